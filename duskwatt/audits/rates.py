@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from duskwatt.operators.estimates import estimate_rentals, lookup_wattage
 from duskwatt.operators.joins import splittable_join
-from duskwatt.operators.rates import PAIR, filter_active, join_equipment_class, latest_rate, scope_rate_history
+from duskwatt.operators.rates import PAIR, active_pairs, filter_active, join_equipment_class, latest_rate, scope_rate_history
 from duskwatt.plans.model import LightingModel
 
 
 def _active_and_history(model: LightingModel) -> tuple[DataFrame, DataFrame]:
     active = filter_active(model.staged("connections"), model.rules)
-    return active, scope_rate_history(model.staged("rate_history"), active, model.rules)
+    return active, scope_rate_history(model.staged("rate_history"), active_pairs(active), model.rules)
 
 
 def estimate_gaps(model: LightingModel, month: int) -> DataFrame:
@@ -67,8 +67,7 @@ def borrowed_rates(model: LightingModel) -> DataFrame:
     applied = latest_rate(own).select(
         "equipment_key", model.rules.key("rate1").alias("applied_rate"), F.col("location_key").alias("source_location")
     )
-    pairs = active.select(PAIR).dropna().distinct()
-    elsewhere = splittable_join(pairs, applied, ["equipment_key"]).where(
+    elsewhere = splittable_join(active_pairs(active), applied, ["equipment_key"]).where(
         F.col("location_key") != F.col("source_location")
     )
     compared = splittable_join(elsewhere, own.select(*PAIR, model.rules.key("rate1").alias("own_rate")), PAIR, "left")

@@ -8,7 +8,6 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructType, Tim
 
 from duskwatt.functions.dates import cast_date
 from duskwatt.functions.text import left_chars, match_key
-from duskwatt.operators.joins import splittable_join, union_all
 from duskwatt.operators.ordering import greatest_per_key, with_next
 from duskwatt.operators.rates import PAIR, with_pair_keys
 from duskwatt.schemas import BILLING_CONNECTIONS, CONNECTION_CHANGES, ID_WIDTH, schema_of
@@ -22,6 +21,15 @@ CHANGE_ORDER = ["changed_at", "change_id"]
 # The equipment as the estimate knows it, by its cut id.
 ESTIMATED_AS = "estimated_as"
 
+_REPLICA_KEY = [*PAIR, ESTIMATED_AS]
+_REPLICA = StructType(
+    [
+        *BILLING_CONNECTIONS,
+        *schema_of(**dict.fromkeys(_REPLICA_KEY, StringType())),
+        *schema_of(changed_at=TimestampNTZType(), change_id=LongType(), deleted=BooleanType()),
+    ]
+)
+
 
 def has_both_ids() -> Column:
     return F.col("location_id").isNotNull() & F.col("equipment_id").isNotNull()
@@ -43,7 +51,8 @@ def versions(changes: DataFrame) -> DataFrame:
     edits = with_pair_keys(changes.where(has_both_ids())).withColumnRenamed("changed_at", "valid_from")
     state = ["connection_status", "consumption"]
     in_force = greatest_per_key(edits, [*PAIR, "valid_from"], ["change_id"], ["change_type", *state])
-    dated = with_next(in_force, PAIR, "valid_from", cast_date("valid_from"), "valid_from", "valid_to")
+    hour = F.unix_date(cast_date("valid_from")) * 24 + F.hour("valid_from")
+    dated = with_next(in_force, PAIR, order="valid_from", band=hour, value="valid_from", name="valid_to")
     return dated.where(~is_delete()).select("change_id", *PAIR, "valid_from", "valid_to", *state)
 
 
@@ -63,23 +72,14 @@ class ConnectionReplica:
     number of times. Rows are bucketed by equipment, the unit in which estimates are recomputed.
     """
 
-    _SCHEMA = StructType(
-        [
-            *BILLING_CONNECTIONS,
-            *schema_of(
-                estimated_as=StringType(), changed_at=TimestampNTZType(), change_id=LongType(), deleted=BooleanType()
-            ),
-        ]
-    )
-
     def __init__(self, warehouse: Warehouse, name: str = "connections", buckets: int | None = None):
-        self.spark = warehouse.spark
-        self.table = KeyedTable(self.spark, warehouse.path(LIVE, name), self._SCHEMA, [ESTIMATED_AS], buckets)
+        self.spark, path = warehouse.spark, warehouse.path(LIVE, name)
+        self.table = KeyedTable(self.spark, path, _REPLICA, _REPLICA_KEY, [ESTIMATED_AS], buckets)
         self.set_aside = PartitionedTable(self.spark, warehouse.path(QUARANTINE, name), CONNECTION_CHANGES)
 
     def start(self, billing_connections: DataFrame) -> None:
-        """Begin from a full copy."""
-        unchanged = billing_connections.select(
+        """Begin from a full copy. Its rows have no time of change, so any change outranks them."""
+        unchanged = with_pair_keys(billing_connections).select(
             "*",
             estimated_as(),
             F.lit(None).cast("timestamp_ntz").alias("changed_at"),
@@ -90,10 +90,10 @@ class ConnectionReplica:
 
     def apply(self, batch_number: int, changes: DataFrame) -> None:
         """Apply a batch. Changes that lack an id are stored in `set_aside` under the batch's number."""
-        usable = changes.where(has_both_ids()).select("*", estimated_as(), is_delete().alias("deleted"))
+        usable = with_pair_keys(changes.where(has_both_ids())).select("*", estimated_as(), is_delete().alias("deleted"))
         side_by_side(
             self.spark,
-            lambda: self.table.merge(usable.select(self._SCHEMA.names), self._merged),
+            lambda: self.table.merge(_winners(usable), lambda stored, new: _winners(stored.unionByName(new))),
             lambda: self.set_aside.replace_part(batch_number, changes.where(~has_both_ids())),
         )
 
@@ -102,10 +102,6 @@ class ConnectionReplica:
         rows = self.table.read() if equipment is None else self.table.lookup(equipment)
         return rows.where(~F.col("deleted")).select(BILLING_CONNECTIONS.names)
 
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        stored, changes = with_pair_keys(stored), with_pair_keys(changes)
-        never_changed = F.col("change_id").isNull()
-        untouched = splittable_join(stored.where(never_changed), changes.select(PAIR).distinct(), PAIR, "anti")
-        values = [name for name in self._SCHEMA.names if name not in CHANGE_ORDER]
-        winners = greatest_per_key(stored.where(~never_changed).unionByName(changes), PAIR, CHANGE_ORDER, values)
-        return union_all([untouched, winners]).drop(*PAIR)
+
+def _winners(rows: DataFrame) -> DataFrame:
+    return greatest_per_key(rows, _REPLICA_KEY, CHANGE_ORDER, ["deleted", *BILLING_CONNECTIONS.names])

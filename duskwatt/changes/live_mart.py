@@ -1,67 +1,79 @@
 """A rental mart that follows billing's change log between monthly runs."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, StringType
 
 from duskwatt.changes.connections import ESTIMATED_AS, ConnectionReplica, estimated_as, has_both_ids
 from duskwatt.functions.dates import report_month
-from duskwatt.operators.conform import filter_prefix
+from duskwatt.operators.conform import conform_connections, filter_prefix
 from duskwatt.operators.joins import splittable_join
 from duskwatt.operators.marts import RENTAL
+from duskwatt.operators.rates import PAIR, latest_rate, with_pair_keys
 from duskwatt.plans.delivery import mart_schema
 from duskwatt.plans.model import LightingModel
-from duskwatt.rules import DEFAULT_RULES, Rules
+from duskwatt.schemas import schema_of
 from duskwatt.session import side_by_side
 from duskwatt.sources.partitioned import KeyedTable
 from duskwatt.sources.tables import Sources
 from duskwatt.sources.warehouse import LIVE, Warehouse
 
+_NEWEST_RATES = schema_of(
+    estimated_as=StringType(), location_key=StringType(), connect_seq=IntegerType(), rate1=StringType()
+)
+
 
 class LiveRentalMart:
     """One month's rental mart, in which each batch of changes re-estimates only the equipment that it names.
 
     The unit is the equipment and not the connection, because a change at one location decides which history
-    rows count, and so can alter the rate everywhere else that the equipment is active.
+    rows count, and so can alter the rate everywhere else that the equipment is active. Whichever pairs become
+    active, only the newest history row of each can win, so the history is read once and just those are kept.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        sources: Sources,
-        month: int,
-        rules: Rules = DEFAULT_RULES,
-        buckets: int | None = None,
-    ):
-        self.sources, self.month, self.rules = sources, report_month(month), rules
-        name, schema = f"rental_mart_{self.month:02d}", mart_schema(RENTAL).add(ESTIMATED_AS, StringType())
-        self.replica = ConnectionReplica(warehouse, f"{name}_connections", buckets)
-        self.table = KeyedTable(warehouse.spark, warehouse.path(LIVE, name), schema, [ESTIMATED_AS], buckets)
+    def __init__(self, warehouse: Warehouse, sources: Sources, month: int, buckets: int | None = None):
+        self.spark, self.sources, self.month = warehouse.spark, sources, report_month(month)
+        self._inputs = LightingModel.from_sources(sources)
+        name = f"rental_mart_{self.month:02d}"
+        self._connections = ConnectionReplica(warehouse, f"{name}_connections", buckets)
+        self._rates, self._mart = (
+            KeyedTable(self.spark, warehouse.path(LIVE, table), schema, [ESTIMATED_AS], buckets=buckets)
+            for table, schema in (
+                (f"{name}_rates", _NEWEST_RATES),
+                (name, mart_schema(RENTAL).add(ESTIMATED_AS, StringType())),
+            )
+        )
 
     def start(self) -> None:
-        """Store the connections and the whole mart."""
-        connections = self.sources("billing_connections")
+        """Store the connections, their newest rates and the whole mart."""
+        newest = latest_rate(with_pair_keys(self._inputs.staged("rate_history")), per=tuple(PAIR))
         side_by_side(
-            self.table.spark,
-            lambda: self.replica.start(filter_prefix(connections, self.rules)),
-            lambda: self.table.overwrite(self._estimate(connections)),
+            self.spark,
+            lambda: self._connections.start(filter_prefix(self.sources("billing_connections"))),
+            lambda: self._rates.overwrite(newest.withColumnRenamed("equipment_key", ESTIMATED_AS)),
         )
+        classes = self._inputs.staged("equipment")
+        self._mart.overwrite(self._estimate(self._connections.read(), classes, self._rates.read()))
 
     def apply(self, batch_number: int, changes: DataFrame) -> None:
         """Apply a batch to the connections and then to the mart. After a stop, apply the same batch again."""
-        changes = filter_prefix(changes, self.rules)
-        self.replica.apply(batch_number, changes)
-        self.table.merge(changes.where(has_both_ids()).select(estimated_as()).distinct(), self._restated)
+        changes = filter_prefix(changes)
+        self._connections.apply(batch_number, changes)
+        touched = changes.where(has_both_ids()).select(estimated_as()).distinct()
+        self._mart.merge(touched, lambda _, equipment: self._restate(equipment))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(ESTIMATED_AS)
-
-    def _restated(self, stored: DataFrame, equipment: DataFrame) -> DataFrame:
-        others = splittable_join(stored, equipment, [ESTIMATED_AS], "anti")
-        return others.unionByName(self._estimate(self.replica.read(equipment)))
+        return self._mart.read().drop(ESTIMATED_AS)
 
-    def _estimate(self, connections: DataFrame) -> DataFrame:
-        def sources(name: str) -> DataFrame:
-            return connections if name == "billing_connections" else self.sources(name)
+    def _restate(self, equipment: DataFrame) -> DataFrame:
+        all_classes = self._inputs.staged("equipment").select("*", estimated_as())
+        classes = splittable_join(all_classes, equipment, [ESTIMATED_AS], "semi")
+        return self._estimate(self._connections.read(equipment), classes, self._rates.lookup(equipment))
 
-        mart = LightingModel.from_sources(sources, self.rules).mart(RENTAL, self.month)
-        return mart.select("*", estimated_as("EquipmentID"))
+    def _estimate(self, connections: DataFrame, classes: DataFrame, rates: DataFrame) -> DataFrame:
+        billing = {
+            "connections": conform_connections(connections),
+            "equipment": classes,
+            "rate_history": rates.withColumnsRenamed({ESTIMATED_AS: "equipment_id", "location_key": "location_id"}),
+        }
+        model = LightingModel(lambda name: billing[name] if name in billing else self._inputs.staged(name))
+        return model.mart(RENTAL, self.month).select("*", estimated_as("EquipmentID"))

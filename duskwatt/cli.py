@@ -1,0 +1,193 @@
+"""The command line. It exits with 1 if a load was rejected or a check failed."""
+
+import argparse
+import json
+import logging
+import os
+from collections.abc import Callable, Sequence
+from inspect import getdoc
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from duskwatt.catalog import named_queries
+from duskwatt.functions.dates import report_month
+from duskwatt.operators.marts import POPULATIONS
+from duskwatt.plans.delivery import MartArchive, export_importer_file
+from duskwatt.plans.layers import publish_layers
+from duskwatt.plans.model import LightingModel
+from duskwatt.plans.refresh import Outcome, RunFailed, build, held_month, mart_table, publish_mart, refresh, verify
+from duskwatt.plans.sync import load_seeds, sync_billing
+from duskwatt.rules import DEFAULT_RULES, Rules
+from duskwatt.schemas import SEEDS
+from duskwatt.session import start_session
+from duskwatt.sources.csv_files import csv_seeds
+from duskwatt.sources.jdbc import Database, SourceTable
+from duskwatt.sources.scratch import release_scratch
+from duskwatt.sources.tables import Sources, folder_sources
+from duskwatt.sources.warehouse import Warehouse
+
+log = logging.getLogger("duskwatt")
+
+Options = argparse.Namespace
+
+
+def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.schema_prefix)
+
+
+def _rules(options: Options) -> Rules:
+    return Rules(equipment_prefix=options.equipment_prefix, ignore_case=not options.match_case)
+
+
+def _billing_database(spark: SparkSession, settings_file: str) -> Sources:
+    settings = json.loads(Path(settings_file).read_text(encoding="utf-8"))
+    properties = {name: os.path.expandvars(value) for name, value in settings.get("properties", {}).items()}
+    tables = {name: SourceTable(**table) for name, table in settings.get("tables", {}).items()}
+    return Database(settings["url"], properties).sources(spark, **tables)
+
+
+def _sources(spark: SparkSession, options: Options) -> Sources:
+    def read(name: str) -> DataFrame:
+        if name in SEEDS and options.seeds:
+            return csv_seeds(spark, options.seeds)(name)
+        if name not in SEEDS and options.billing_db:
+            return _billing_database(spark, options.billing_db)(name)
+        if not options.data:
+            raise SystemExit(f"No source for {name}: give --data or {'--seeds' if name in SEEDS else '--billing-db'}")
+        return folder_sources(spark, options.data)(name)
+
+    return read
+
+
+def _deliver(rows: DataFrame, options: Options) -> None:
+    if options.out:
+        rows.write.parquet(options.out)
+    else:
+        rows.show(options.show, truncate=False)
+
+
+def _refresh(spark: SparkSession, options: Options) -> None:
+    """The whole monthly run: sync, seed, check and publish."""
+    warehouse, sources = _warehouse(spark, options), _sources(spark, options)
+    refresh(warehouse, sources, options.month, populations=options.only, rules=_rules(options))
+
+
+def _sync(spark: SparkSession, options: Options) -> None:
+    """Replicate the three billing tables into the raw layer."""
+    Outcome(loads=sync_billing(_warehouse(spark, options), _sources(spark, options), rules=_rules(options))).or_raise()
+
+
+def _seed(spark: SparkSession, options: Options) -> None:
+    """Reload the rate lookup, the darkness profile and the inventory."""
+    load_seeds(_warehouse(spark, options), _sources(spark, options))
+
+
+def _build(spark: SparkSession, options: Options) -> None:
+    """Check and publish the marts from the raw layer as it is."""
+    warehouse = _warehouse(spark, options)
+    model = LightingModel.from_warehouse(warehouse, _rules(options))
+    if not options.skip_checks:
+        build(warehouse, model, options.month, options.only)
+        return
+    month = report_month(options.month)
+    for population in options.only:
+        publish_mart(warehouse, model, population, month)
+
+
+def _check(spark: SparkSession, options: Options) -> None:
+    """Run the data checks and publish nothing."""
+    verify(LightingModel.from_warehouse(_warehouse(spark, options), _rules(options)), options.month, options.only)
+
+
+def _export(spark: SparkSession, options: Options) -> None:
+    """Write the published marts as the importers' CSV files."""
+    warehouse = _warehouse(spark, options)
+    for population in options.only:
+        mart = mart_table(warehouse, population)
+        log.info("Wrote %s", export_importer_file(mart.read(), options.out, population, held_month(mart), options.parts))
+
+
+def _archive(spark: SparkSession, options: Options) -> None:
+    """Archive the importer rows of all months, or with --month restate just that one."""
+    warehouse = _warehouse(spark, options)
+    model = LightingModel.from_warehouse(warehouse, _rules(options))
+    for population in options.only:
+        archive = MartArchive(warehouse, population)
+        if options.month:
+            archive.restate(model, options.month)
+        else:
+            archive.backfill(model)
+
+
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Query the warehouse: raw.*, staging.*, intermediate_* and marts.*."""
+    warehouse = _warehouse(spark, options)
+    publish_layers(warehouse, _rules(options))
+    for population in POPULATIONS:
+        mart_table(warehouse, population)
+    _deliver(spark.sql(options.statement), options)
+
+
+def _query(spark: SparkSession, options: Options) -> None:
+    """Run a named query over a data folder."""
+    _deliver(named_queries()[options.name](spark, options.data), options)
+
+
+def _parser() -> argparse.ArgumentParser:
+    stored, inputs, month, only, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    stored.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    stored.add_argument("--schema-prefix", default="", help="put before the names of its catalog schemas")
+    stored.add_argument("--equipment-prefix", default=DEFAULT_RULES.equipment_prefix, help="how ids of lights start")
+    stored.add_argument("--match-case", action="store_true", help="let case count when ids and codes are matched")
+    inputs.add_argument("--data", help="folder of Parquet tables, for each input that has no other source")
+    inputs.add_argument("--billing-db", metavar="FILE", help="JSON file that describes the billing database")
+    inputs.add_argument("--seeds", help=f"folder with {', '.join(f'{name}.csv' for name in SEEDS)}")
+    month.add_argument("--month", type=report_month, help="report month, 1 to 12")
+    only.add_argument("--only", nargs=1, choices=POPULATIONS, default=POPULATIONS, help="just one population")
+    result.add_argument("--out", help="new folder for the whole result as Parquet")
+    result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if there is no --out")
+
+    parser = argparse.ArgumentParser(prog="duskwatt", description="Monthly energy estimates for unmetered lighting.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=parents, help=getdoc(action), description=getdoc(action))
+        command.set_defaults(action=action)
+        return command
+
+    add("refresh", _refresh, stored, inputs, month, only)
+    add("sync", _sync, stored, inputs)
+    add("seed", _seed, stored, inputs)
+    add("build", _build, stored, month, only).add_argument("--skip-checks", action="store_true")
+    add("check", _check, stored, month, only)
+    export = add("export", _export, stored, only)
+    export.add_argument("--out", required=True, help="folder that receives <population>_<mm>.csv")
+    export.add_argument("--parts", type=int, help="number of files in each export")
+    add("archive", _archive, stored, month, only)
+    add("sql", _sql, stored, result).add_argument("statement")
+    query = add("query", _query, result)
+    query.add_argument("name", choices=named_queries(), metavar="name", help="see the `queries` command")
+    query.add_argument("--data", required=True, help="folder of Parquet tables")
+    commands.add_parser("queries", help="List the named queries.").set_defaults(action=None)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = _parser().parse_args(arguments)
+    if options.action is None:
+        for name, query in named_queries().items():
+            print(f"{name:32} {getdoc(query).splitlines()[0]}")
+        return 0
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = start_session()
+    try:
+        options.action(spark, options)
+    except RunFailed as failure:
+        log.error("The run failed: %s", failure)
+        return 1
+    finally:
+        release_scratch(spark)
+    return 0

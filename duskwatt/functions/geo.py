@@ -29,6 +29,19 @@ def distance_m(
     return F.nanvl(F.asin(half_chord), F.pi() / 2) * (2 * EARTH_RADIUS_M)
 
 
+def bearing(
+    latitude: ColumnOrName,
+    longitude: ColumnOrName,
+    other_latitude: ColumnOrName,
+    other_longitude: ColumnOrName,
+) -> Column:
+    """The direction in which the other position lies, in degrees east of north from -180 to 180."""
+    here, there = F.radians(latitude), F.radians(other_latitude)
+    apart = F.radians(as_column(other_longitude) - as_column(longitude))
+    northward = F.cos(here) * F.sin(there) - F.sin(here) * F.cos(there) * F.cos(apart)
+    return F.degrees(F.atan2(F.sin(apart) * F.cos(there), northward))
+
+
 def earth_centred(latitude: ColumnOrName, longitude: ColumnOrName) -> list[Column]:
     """A position as metres along three axes. Unlike degrees, these have no seam and no poles."""
     north, east = F.radians(latitude), F.radians(longitude)

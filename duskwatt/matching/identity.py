@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duskwatt.functions.geo import distance_m, has_position
-from duskwatt.functions.text import filled_key
+from duskwatt.functions.text import filled_key, null_string
 from duskwatt.operators.inventory import LIGHT_ID
 from duskwatt.operators.joins import splittable_join, union_all
 from duskwatt.operators.ordering import greatest_per_key
@@ -35,33 +35,33 @@ _SIGNATURES = [
     ["legacy_id"],
     ["image_key"],
     ["pole_key"],
-    ["latitude", "longitude"],
+    ["north", "east"],
     ["pole_key", LIGHT_ID],
     ["pole_key", "tag_key"],
     ["pole_key", "date_installed"],
-    ["latitude", "longitude", "tag_key"],
+    ["north", "east", "tag_key"],
     ["tag_key", "date_installed"],
 ]
 
-FIELDS = [*_EVIDENCE, "latitude", "longitude"]
+FIELDS = [*_EVIDENCE, "north", "east"]
 
 
-def with_fingerprint(export: DataFrame) -> DataFrame:
-    """Add the identifying `FIELDS` in comparable form, and their hash as `fingerprint`."""
-    comparable = export.withColumns(
+def _with_fields(export: DataFrame) -> DataFrame:
+    """Add those of the identifying `FIELDS` that are a comparable form of an inventory column."""
+    return export.withColumns(
         {
             "legacy_id": F.nullifzero("object_id"),
             "image_key": filled_key("image_path"),
             "tag_key": filled_key("tag_number"),
             "pole_key": filled_key("pole"),
-            **{axis: F.when(has_position(), F.col(axis)) for axis in ("latitude", "longitude")},
+            "north": F.when(has_position(), F.col("latitude")),
+            "east": F.when(has_position(), F.col("longitude")),
         }
     )
-    return comparable.withColumn("fingerprint", F.md5(F.to_json(F.struct(*FIELDS))))
 
 
 def _distance() -> Column:
-    return distance_m("old.latitude", "old.longitude", "new.latitude", "new.longitude")
+    return distance_m("old.north", "old.east", "new.north", "new.east")
 
 
 def _points() -> Column:
@@ -73,83 +73,83 @@ def _points() -> Column:
     return F.expr(fields) + F.zeroifnull(spot)
 
 
+def _changes() -> Column:
+    return F.concat_ws(
+        ",",
+        F.when(F.expr(f"NOT old.{LIGHT_ID} <=> new.{LIGHT_ID}"), "renumbered"),
+        F.when(F.expr("NOT old.tag_key <=> new.tag_key"), "retagged"),
+        F.when(_distance() > 0, "moved"),
+        F.when(F.expr("old.date_installed != new.date_installed"), "relamped"),
+    )
+
+
 def _best_pairs(leftovers: DataFrame) -> DataFrame:
-    """One-to-one pairs of an `old` and a `new` record among those that have no identical counterpart."""
+    """Pair known lights that are not in the export as they were with records that are not yet known."""
     signatures = ", ".join(
         f"if({' AND '.join(f'{name} IS NOT NULL' for name in names)}, xxhash64({number}, {', '.join(names)}), NULL)"
         for number, names in enumerate(_SIGNATURES)
     )
-    is_old, record = F.col("light_key").isNotNull(), F.struct("fingerprint", "light_key", *FIELDS)
     pairs = (
-        leftovers.withColumn("signature", F.expr(f"explode(array_compact(array({signatures})))"))
+        leftovers.selectExpr("light_key", "is_known", f"explode(array({signatures})) AS signature")
+        .where(F.col("signature").isNotNull())
         .groupBy("signature")
         .agg(
             F.count("*").alias("records"),
-            F.max(F.when(is_old, record)).alias("old"),
-            F.max(F.when(~is_old, record)).alias("new"),
+            F.max(F.when(F.col("is_known"), F.col("light_key"))).alias("old_key"),
+            F.max(F.when(~F.col("is_known"), F.col("light_key"))).alias("new_key"),
         )
-        .where("records = 2 AND old IS NOT NULL AND new IS NOT NULL")
-        .select("old", "new", _points().alias("points"))
-        .where(F.col("points") >= _POINTS_TO_MATCH)
+        .where(F.col("records") == 2)
+        .select("old_key", "new_key")
+        .distinct()
     )
-    return greatest_per_key(greatest_per_key(pairs, ["new"], ["points", "old"]), ["old"], ["points", "new"])
+    for side in ("old", "new"):
+        described = leftovers.select(F.col("light_key").alias(f"{side}_key"), F.struct(*FIELDS).alias(side))
+        pairs = pairs.join(described, f"{side}_key")
+    likely = pairs.withColumns({"points": _points(), "changes": _changes()}).where(F.col("points") >= _POINTS_TO_MATCH)
+    best_for_new = greatest_per_key(likely, ["new_key"], ["points", "old_key"], ["changes"])
+    return greatest_per_key(best_for_new, ["old_key"], ["points", "new_key"], ["changes"])
 
 
 @dataclass(frozen=True)
 class Identities:
-    """Every light seen so far, with its `light_key` and its latest identifying fields.
+    """Every light seen so far, with its `light_key` and its latest identifying `FIELDS`.
 
-    Store `rows` between exports. `copies` is the number of rows that the light has in the latest export,
-    and null if it was absent; an absent light is remembered, and recognised if it returns.
+    Start with no `rows`, and store them between exports. `copies` is the number of rows that a light has in
+    the latest export, and null if it was absent; an absent light is remembered, and recognised if it returns.
     """
 
-    rows: DataFrame
-
-    @classmethod
-    def start(cls, export_name: str, export: DataFrame) -> "Identities":
-        """Give each distinct record of a first export a new key."""
-        return cls._stored(export_name, _records(export).withColumns(dict.fromkeys(_FOUND, F.lit(None).cast("string"))))
+    rows: DataFrame | None = None
 
     def carry_to(self, export_name: str, export: DataFrame) -> "Identities":
         """Recognise the known lights in the next export, and give its other records new keys."""
-        known = self.rows.select("fingerprint", F.struct(*FIELDS).alias("old"), "light_key")
-        arrived = _records(export).select("fingerprint", F.struct(*FIELDS).alias("new"), "copies")
-        both = known.join(arrived, "fingerprint", "full").withColumn("fields", F.coalesce("new", "old"))
-        both = materialize(both.select("fingerprint", "fields.*", "copies", "light_key"))
-
-        is_known, is_present = F.col("light_key").isNotNull(), F.col("copies").isNotNull()
-        changes = F.concat_ws(
-            ",",
-            F.when(~F.col(f"old.{LIGHT_ID}").eqNullSafe(F.col(f"new.{LIGHT_ID}")), "renumbered"),
-            F.when(~F.col("old.tag_key").eqNullSafe(F.col("new.tag_key")), "retagged"),
-            F.when(_distance() > 0, "moved"),
-            F.when(F.col("old.date_installed") != F.col("new.date_installed"), "relamped"),
+        arrived = _with_fields(export).select(*FIELDS, null_string().alias("light_key"), F.lit(1).alias("copies"))
+        known = [] if self.rows is None else [self.rows.select(*FIELDS, "light_key")]
+        new_key = F.md5(F.to_json(F.struct(F.lit(export_name).alias("first_seen"), *FIELDS)))
+        records = materialize(
+            union_all([arrived, *known])
+            .groupBy(*FIELDS)
+            .agg(F.sum("copies").alias("copies"), F.max("light_key").alias("light_key"))
+            .withColumns({"is_known": F.col("light_key").isNotNull(), "light_key": F.coalesce("light_key", new_key)})
         )
-        pairs = _best_pairs(both.where(is_known != is_present))
-        pairs = materialize(pairs.select("new.fingerprint", "old.light_key", changes.alias("changes")))
-
-        identical = both.where(is_known & is_present).withColumn("match", F.lit("identical"))
-        absent = splittable_join(both.where(~is_present), pairs.select("light_key"), ["light_key"], "anti")
-        paired = pairs.withColumn("match", F.lit("similar"))
-        others = splittable_join(both.where(~is_known).drop("light_key"), paired, ["fingerprint"], "left")
-        return self._stored(export_name, union_all([identical, absent, others]))
+        if not known:
+            return Identities(records.drop("is_known").withColumns({"match": F.lit("new"), "changes": null_string()}))
+
+        is_known, is_present = F.col("is_known"), F.col("copies").isNotNull()
+        pairs = materialize(_best_pairs(records.where(is_known != is_present)))
+        identical = records.where(is_known & is_present).withColumn("match", F.lit("identical"))
+        absent = records.where(~is_present).join(pairs, F.col("light_key") == F.col("old_key"), "anti")
+        others = records.where(~is_known).join(pairs, F.col("light_key") == F.col("new_key"), "left").withColumns(
+            {"light_key": F.coalesce("old_key", "light_key"), "match": F.nvl2("old_key", F.lit("similar"), F.lit("new"))}
+        )
+        return Identities(union_all([identical, absent, others]).drop("is_known", "old_key", "new_key"))
 
     def present(self) -> DataFrame:
-        """The records of the latest export: `light_key`, how each came to `match`, and its `changes`.
-
-        Join to `with_fingerprint(export)` on `fingerprint` to put the key on every row.
-        """
+        """The distinct records of the latest export: `light_key`, how each came to `match`, and its `changes`."""
         return self.rows.where(F.col("copies").isNotNull())
 
-    @classmethod
-    def _stored(cls, export_name: str, rows: DataFrame) -> "Identities":
-        new_key = F.md5(F.concat(F.lit(export_name), "fingerprint"))
-        keyed = rows.withColumns({"light_key": F.coalesce("light_key", new_key), "match": F.ifnull("match", F.lit("new"))})
-        return cls(materialize(keyed))
-
-
-_FOUND = ["light_key", "match", "changes"]
-
-
-def _records(export: DataFrame) -> DataFrame:
-    return with_fingerprint(export).groupBy("fingerprint", *FIELDS).agg(F.count("*").alias("copies"))
+    def attach(self, export: DataFrame) -> DataFrame:
+        """Every row of the latest export with its `light_key`."""
+        keys = self.present().select(*FIELDS, "light_key")
+        return splittable_join(_with_fields(export), keys, FIELDS, "left", nulls_match=True).select(
+            *export.columns, "light_key"
+        )

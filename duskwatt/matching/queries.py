@@ -43,10 +43,10 @@ def street_energy(spark: SparkSession, data_dir: str, month: int = REPORT_MONTH)
 def light_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record of the prior, current and next export, with the lasting key of its light."""
     checked = materialize(check_lines(read_table(spark, data_dir, "light_export_lines")))
-    prior = Identities.start("prior", read_table(spark, data_dir, "street_lights_prior"))
+    prior = Identities().carry_to("prior", read_table(spark, data_dir, "street_lights_prior"))
     current = prior.carry_to("current", read_table(spark, data_dir, "street_lights"))
     upcoming = current.carry_to("next", checked.where(F.col("verdict") == ACCEPTED))
-    shown = ["light_key", LIGHT_ID, "tag_key", "pole_key", "latitude", "longitude", "copies", "match", "changes"]
+    shown = ["light_key", LIGHT_ID, "tag_key", "pole_key", "copies", "match", "changes"]
     return union_all(
         identities.present().select(F.lit(name).alias("export_name"), *shown)
         for name, identities in {"prior": prior, "current": current, "next": upcoming}.items()

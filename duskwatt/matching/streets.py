@@ -14,7 +14,6 @@ import unicodedata
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duskwatt.functions.columns import ColumnOrName
 from duskwatt.functions.geo import has_position
 from duskwatt.functions.text import known_circuit
 from duskwatt.learning.backoff import most_common
@@ -44,99 +43,99 @@ DIRECTIONS = {"e": "east", "n": "north", "s": "south", "w": "west"}
 # About 200 m: cells touch across a few unlit or unnamed poles, but not across a district.
 _CELL_DEGREES = 0.002
 
+_WORD = r"[\p{L}\p{N}]+"
+_SHORTEST_FORGIVEN_WORD = 4
+_APOSTROPHES = "'’"
 _ACCENTED = [char for char in map(chr, range(0xE0, 0x180)) if len(unicodedata.normalize("NFD", char)) > 1]
 
 
-def standard_name(street: ColumnOrName) -> Column:
-    """A street name in lower case, without accents or punctuation and unabbreviated; null if blank."""
+def standard_names(spellings: DataFrame) -> DataFrame:
+    """Add `name` to rows with a `street`: lower case, no accents or punctuation, unabbreviated. Blanks drop out."""
 
     def spelled_out(word: Column, meanings: dict[str, str]) -> Column:
-        lookup = F.create_map(*(F.lit(text) for entry in meanings.items() for text in entry))
+        lookup = F.str_to_map(F.lit(",".join(f"{short}:{full}" for short, full in meanings.items())))
         return F.coalesce(F.try_element_at(lookup, word), word)
 
-    unaccented = "".join(unicodedata.normalize("NFD", char)[0] for char in _ACCENTED)
-    plain = F.translate(F.lower(street), "".join(_ACCENTED) + "'’", unaccented)
-    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0)
-
-    def expand(parts: Column) -> Column:
-        count = F.size(parts)
-        return F.transform(
-            parts,
-            lambda word, at: F.when((at > 0) & (at == count - 1), spelled_out(word, STREET_KINDS))
-            .when((at == 0) & (count > 2), spelled_out(word, DIRECTIONS))
-            .otherwise(word),
-        )
+    def expanded(word: Column, at: Column) -> Column:
+        count = F.size("words")
+        kind = F.when((at > 0) & (at == count - 1), spelled_out(word, STREET_KINDS))
+        return kind.when((at == 0) & (count > 2), spelled_out(word, DIRECTIONS)).otherwise(word)
 
-    # Passing the words through a lambda has them extracted once, however often `expand` looks at them.
-    return F.transform(F.array(words), lambda parts: F.when(F.size(parts) > 0, F.array_join(expand(parts), " ")))[0]
+    unaccented = "".join(unicodedata.normalize("NFD", char)[0] for char in _ACCENTED)
+    plain = F.translate(F.lower("street"), "".join(_ACCENTED) + _APOSTROPHES, unaccented)
+    return (
+        spellings.where(F.col("street").rlike(_WORD))
+        .withColumn("words", F.regexp_extract_all(plain, F.lit(_WORD), 0))
+        .withColumn("name", F.array_join(F.transform("words", expanded), " "))
+        .drop("words")
+    )
 
 
-def _slip_keys(name: str) -> Column:
-    """Hashes of a name and of its forms with one letter left out. Names one slip apart share one.
+def _slips(names: DataFrame) -> DataFrame:
+    """Each distinct `name` with `slip` keys, of which two names share one if they are one typing slip apart.
 
+    The keys are the name and its forms with one letter left out; forms that no other name has are dropped.
     Digits and the letters of short words must be right: 1st and 2nd, or Elm and Elk, are different streets.
     """
-    return F.expr(
-        f"array_distinct(array_append(transform("
-        f"  filter(sequence(1, length({name})), at -> substr(regexp_replace({name}, '[0-9]', ' '), at, 1) != ' '"
-        f"    AND length(substring_index(left({name}, at), ' ', -1))"
-        f"      + length(substring_index(substr({name}, at), ' ', 1)) > 4),"
-        f"  at -> xxhash64(overlay({name}, '', at, 1))), xxhash64({name})))"
+    letter = F.expr("substr(name, at, 1)")
+    word_length = F.expr("length(substring_index(left(name, at), ' ', -1) || substring_index(substr(name, at), ' ', 1)) - 1")
+    forms = (
+        names.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
+        .where((letter == "") | (letter.rlike(r"\p{L}") & (word_length >= _SHORTEST_FORGIVEN_WORD)))
+        .select("name", F.xxhash64(F.overlay("name", F.lit(""), "at", 1)).alias("slip"))
+        .distinct()
     )
+    shared = forms.groupBy("slip").count().where(F.col("count") > 1).select("slip")
+    whole = names.select("name", F.xxhash64("name").alias("slip"))
+    return splittable_join(forms, shared, ["slip"], "semi").union(whole).distinct()
 
 
-def _with_patch(inventory: DataFrame) -> DataFrame:
-    """Add the standard name and the `patch`: that name in one map cell or, without a position, on one circuit."""
-    row, column = (
-        F.when(has_position(), F.floor(F.col(axis) / _CELL_DEGREES)) for axis in ("latitude", "longitude")
-    )
-    placed = inventory.withColumns(
-        {"_name": standard_name("street"), "_row": row, "_column": column, "_circuit": known_circuit()}
-    )
-    patch = F.xxhash64("_name", "_row", "_column", F.when(F.col("_row").isNull(), F.col("_circuit")))
-    return placed.withColumn("_patch", F.when(F.col("_name").isNotNull(), patch))
+def _whereabouts() -> dict[str, Column]:
+    row, column = (F.when(has_position(), F.floor(F.col(axis) / _CELL_DEGREES)) for axis in ("latitude", "longitude"))
+    return {"cell_row": row, "cell_column": column, "circuit_key": known_circuit()}
 
 
 def _corners() -> list[Column]:
-    """The corners of a patch's cell. Two cells touch exactly if they share one."""
+    """The corners of a sighting's cell, or nulls without one. Two cells touch exactly if they share a corner."""
     return [
-        F.when(F.col("_row").isNotNull(), F.xxhash64(F.col("_row") + north, F.col("_column") + east))
+        F.expr(f"nvl2(cell_row, xxhash64(cell_row + {north}, cell_column + {east}), NULL)")
         for north in (0, 1)
         for east in (0, 1)
     ]
 
 
-def _with_stretch(patches: DataFrame) -> DataFrame:
-    """Patches link to their name at each corner, so touching ones connect without being compared."""
-    links = patches.select("_patch", "_name", F.explode(F.array_compact(F.array(*_corners()))).alias("corner"))
-    links = links.hint("rebalance", "_name").select(F.col("_patch").alias("a"), F.xxhash64("_name", "corner").alias("b"))
-    components = connected_components(links).withColumnRenamed("node", "_patch")
-    joined = splittable_join(patches, components, ["_patch"], "left")
-    return joined.withColumn("stretch", F.coalesce("component", "_patch")).drop("component")
-
+def _with_stretch(sightings: DataFrame) -> DataFrame:
+    """A sighting ties its name to its cell's four corners, so touching cells connect without being compared.
 
-def _streets_of_stretches(patches: DataFrame, dominance: int) -> DataFrame:
-    """The `street` that each stretch belongs to: its own description, or that of the stretch that it joins."""
-    spellings = patches.groupBy("stretch", "_name", "spelling").agg(F.sum("count").alias("count"))
-    stretches = most_common(spellings, ["stretch", "_name"], "spelling").select(
-        "stretch", "_name", F.struct("count", "stretch", "_name", "spelling").alias("own")
+    Sightings without a position form a stretch per name and circuit.
+    """
+    first, *others = (F.xxhash64("name", corner) for corner in _corners())
+    links = (
+        sightings.where(F.col("cell_row").isNotNull())
+        .hint("rebalance", "name")
+        .select(first.alias("a"), F.explode(F.array(*others)).alias("b"))
+    )
+    node = F.when(F.col("cell_row").isNotNull(), first).otherwise(F.xxhash64("name", "circuit_key"))
+    joined = splittable_join(sightings.withColumn("node", node), connected_components(links), ["node"], "left")
+    return joined.withColumn("stretch", F.coalesce("component", "node")).drop("node", "component")
+
+
+def _adoptions(sightings: DataFrame, stretches: DataFrame, dominance: int) -> DataFrame:
+    """The stretches that belong to another, each with the `street_id` of that one."""
+    circuit = F.when(F.col("circuit_key").isNotNull(), F.xxhash64("circuit_key"))
+    places = sightings.select("stretch", F.explode(F.array(*_corners(), circuit)).alias("place")).dropna().distinct()
+    spelt = splittable_join(stretches, _slips(stretches.select("name").distinct()), ["name"])
+    meetings = splittable_join(places, spelt, ["stretch"]).select(
+        F.xxhash64("place", "slip").alias("meeting"),
+        F.struct("count", "stretch", F.xxhash64("name").alias("name")).alias("own"),
     )
-    circuit = F.when(F.col("_circuit").isNotNull(), F.xxhash64("_circuit"))
-    places = patches.select("stretch", F.explode(F.array_compact(F.array(*_corners(), circuit))).alias("place"))
-    meetings = splittable_join(places.distinct(), stretches.withColumn("slips", _slip_keys("_name")), ["stretch"])
-    meetings = meetings.withColumn("slip", F.explode("slips")).select("own", F.xxhash64("place", "slip").alias("meeting"))
-
     # Only the largest stretch at a meeting can be joined, so the stretches there are never paired up.
-    leaders = meetings.groupBy("meeting").agg(F.max("own").alias("street"), F.count("*").alias("present"))
+    leaders = meetings.groupBy("meeting").agg(F.max("own").alias("leader"), F.count("*").alias("present"))
     offers = splittable_join(meetings, leaders.where(F.col("present") > 1), ["meeting"]).where(
-        f"street != own AND (street._name = own._name OR street.count >= {dominance:d} * own.count)"
-    )
-    moves = materialize(offers.groupBy(F.col("own.stretch").alias("stretch")).agg(F.max("street").alias("street")))
-    movers = moves.select(F.col("stretch").alias("target"))
-    final = splittable_join(moves.withColumn("target", F.col("street.stretch")), movers, ["target"], "anti")
-    return splittable_join(stretches, final, ["stretch"], "left").select(
-        "stretch", F.coalesce("street", "own").alias("street")
+        f"leader != own AND (leader.name = own.name OR leader.count >= {dominance:d} * own.count)"
     )
+    moves = materialize(offers.groupBy("own.stretch").agg(F.max("leader")["stretch"].alias("street_id")))
+    return splittable_join(moves, moves.select(F.col("stretch").alias("street_id")), ["street_id"], "anti")
 
 
 def resolve_streets(inventory: DataFrame, dominance: int = 2) -> DataFrame:
@@ -146,16 +145,16 @@ def resolve_streets(inventory: DataFrame, dominance: int = 2) -> DataFrame:
     columns are null for a light without a name. A name is taken for a slip only if the other spelling has at
     least `dominance` times as many lights.
     """
-    lights = materialize(_with_patch(inventory))
-    described = ["_patch", "_name", "_row", "_column", "_circuit"]
-    patches = lights.dropna(subset="_patch").groupBy(*described, F.trim("street").alias("spelling")).count()
-    patches = materialize(_with_stretch(patches))
-    streets = splittable_join(
-        patches.select("_patch", "stretch").distinct(), _streets_of_stretches(patches, dominance), ["stretch"]
-    )
-    return splittable_join(lights, streets.select("_patch", F.col("street").alias("_street")), ["_patch"], "left").select(
-        *inventory.columns,
-        F.col("_street.stretch").alias("street_id"),
-        F.col("_street.spelling").alias("street_name"),
-        (F.col("_street._name") != F.col("_name")).alias("respelt"),
-    )
+    sighting = ["street", *_whereabouts()]
+    lights = inventory.withColumns(_whereabouts())
+    names = standard_names(inventory.select("street").distinct())
+    sightings = materialize(splittable_join(lights.groupBy(sighting).count(), names, ["street"]))
+    sightings = materialize(_with_stretch(sightings))
+
+    spellings = sightings.groupBy("stretch", "name", F.trim("street").alias("spelling")).agg(F.sum("count").alias("count"))
+    stretches = materialize(most_common(spellings, ["stretch", "name"], "spelling"))
+    assigned = splittable_join(sightings, _adoptions(sightings, stretches, dominance), ["stretch"], "left")
+    streets = stretches.selectExpr("stretch AS street_id", "spelling AS street_name", "name AS right_name")
+    resolved = splittable_join(assigned.withColumn("street_id", F.coalesce("street_id", "stretch")), streets, ["street_id"])
+    found = resolved.select(*sighting, "street_id", "street_name", (F.col("name") != F.col("right_name")).alias("respelt"))
+    return splittable_join(lights, found, sighting, "left", nulls_match=True).drop(*_whereabouts())

@@ -6,9 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
-_KEY = "_key"
-
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -25,14 +22,11 @@ def splittable_join(
     if unlike:
         raise TypeError(f"Join keys must have the same type on both sides: {', '.join(unlike)}")
 
-    added = {_KEY_HASH: F.xxhash64(*keys)}
-    if nulls_match:
-        added[_KEY] = F.struct(*keys)
-        joined = left.withColumns(added).join(right.withColumns(added).drop(*keys), list(added), how)
-    else:
-        joined = left.withColumns(added).join(right.withColumns(added), [_KEY_HASH, *keys], how)
-    looked_up = [] if how in ("semi", "anti") else [name for name in right_types if name not in keys]
-    return joined.select(*left_types, *looked_up)
+    theirs = {key: f"_right_{key}" for key in keys}
+    hashes = [f"xxhash64({', '.join(f'`{name}`' for name in names)})" for names in (keys, theirs.values())]
+    equalities = [f"`{key}` {'<=>' if nulls_match else '='} `{other}`" for key, other in theirs.items()]
+    condition = F.expr(" AND ".join([" = ".join(hashes), *equalities]))
+    return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
 def repeat_for_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def filter_active(spark: SparkSession, data_dir: str) -> DataFrame:
 def scope_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows that can decide a current rate: those at a location where the equipment is active."""
     history = LightingModel.from_folder(spark, data_dir).staged("rate_history")
-    return rates.scope_rate_history(history, filter_active(spark, data_dir))
+    return rates.scope_rate_history(history, rates.active_pairs(filter_active(spark, data_dir)))
 
 
 def rank_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,12 +31,17 @@ def filter_active(connections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return with_pair_keys(connections.where(rules.is_active()), rules)
 
 
-def scope_rate_history(history: DataFrame, active: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The history rows, with their pair keys, of equipment at the locations where it is active.
+def active_pairs(active: DataFrame) -> DataFrame:
+    """The distinct pair keys of the active connections. One without a location can match nothing."""
+    return active.select(PAIR).where(F.col("location_key").isNotNull()).distinct()
+
+
+def scope_rate_history(history: DataFrame, pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The history rows, with their pair keys, that belong to the `active_pairs`.
 
     This comes before choosing the newest row: a higher sequence left at a former location must not win.
     """
-    return splittable_join(with_pair_keys(history, rules), active.select(PAIR).distinct(), PAIR, "semi")
+    return splittable_join(with_pair_keys(history, rules), pairs, PAIR, "semi")
 
 
 def newest_first() -> list[ColumnOrName]:
@@ -83,5 +88,5 @@ def connection_info(
 ) -> DataFrame:
     """Active connections with their current rate and equipment class."""
     active = filter_active(connections, rules)
-    rated = join_current_rate(active, latest_rate(scope_rate_history(history, active, rules)))
+    rated = join_current_rate(active, latest_rate(scope_rate_history(history, active_pairs(active), rules)))
     return join_equipment_class(rated, equipment, rules).select(CONNECTION_INFO)

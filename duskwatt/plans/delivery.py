@@ -16,14 +16,16 @@ def mart_schema(population: str) -> StructType:
     return schema_of(**dict.fromkeys(field_names(population), StringType()))
 
 
-def export_importer_file(mart: DataFrame, out_dir: str, population: str, month: int, **csv_options) -> str:
+def export_importer_file(
+    mart: DataFrame, out_dir: str, population: str, month: int, parts: int | None = None, **csv_options
+) -> str:
     """Write a mart as CSV, in place of any earlier export of that population and month, and return its path.
 
-    The rows carry no month, so the name does: `<out_dir>/<population>_<mm>.csv`. It is a folder of parts,
-    each with the header, so that no single task has to write everything.
+    The rows carry no month, so the name does: `<out_dir>/<population>_<mm>.csv`. It is a folder of files, each
+    with the header. Their number follows the data unless `parts` sets it.
     """
-    path = f"{out_dir}/{population}_{report_month(month):02d}.csv"
-    write_csv(mart.select(field_names(population)), path, mode="overwrite", **csv_options)
+    path, rows = f"{out_dir}/{population}_{report_month(month):02d}.csv", mart.select(field_names(population))
+    write_csv(rows.repartition(parts) if parts else rows, path, mode="overwrite", **csv_options)
     return path
 
 

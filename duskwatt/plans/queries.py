@@ -22,7 +22,7 @@ from duskwatt.plans.delivery import MartArchive, export_importer_file, mart_sche
 from duskwatt.plans.extracts import BILLING_EXTRACTS, Extract, raw_rows
 from duskwatt.plans.layers import VIEWS, publish_layers, publish_staging
 from duskwatt.plans.model import LightingModel
-from duskwatt.plans.refresh import build, mart_name, mart_table, outcome_of, publish_mart, refresh, verify
+from duskwatt.plans.refresh import build, held_month, mart_name, mart_table, outcome_of, publish_mart, refresh, verify
 from duskwatt.plans.sync import SKIPPED, Load, sync_billing
 from duskwatt.rules import DEFAULT_RULES
 from duskwatt.session import side_by_side
@@ -102,9 +102,9 @@ def refresh_blocked_by_check(
     spark: SparkSession, data_dir: str, month: int = REPORT_MONTH, inventory: str = "street_lights_prior"
 ) -> DataFrame:
     """Build a month from a doubtful inventory export over last month's marts, and say what each then holds."""
-    warehouse, held_month = Warehouse.scratch(spark), _month_before(month)
+    warehouse, last_month = Warehouse.scratch(spark), _month_before(month)
     trusted = LightingModel.from_folder(spark, data_dir)
-    side_by_side(spark, *(partial(publish_mart, warehouse, trusted, name, held_month) for name in POPULATIONS))
+    side_by_side(spark, *(partial(publish_mart, warehouse, trusted, name, last_month) for name in POPULATIONS))
     outcome = outcome_of(build, warehouse, LightingModel.from_folder(spark, data_dir, inventory), month)
 
     def describe(population: str) -> DataFrame:
@@ -113,7 +113,7 @@ def refresh_blocked_by_check(
             mart=population,
             status=PUBLISHED if published else SKIPPED,
             failed_checks=len(outcome.failed_checks(population)),
-            held_month=month if published else held_month,
+            held_month=held_month(mart_table(warehouse, population)),
         )
         return _stored_totals(warehouse, population).select(*labels, "row_count", "total_kwh")
 

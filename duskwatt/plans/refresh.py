@@ -1,6 +1,6 @@
 """The monthly run."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -57,11 +57,16 @@ def mart_table(warehouse: Warehouse, population: str) -> Table:
     return warehouse.table(MARTS, mart_name(population))
 
 
+def held_month(mart: Table) -> int:
+    """The month whose estimates a published mart holds, which its rows do not say."""
+    return mart.properties["month"]
+
+
 def publish_mart(warehouse: Warehouse, model: LightingModel, population: str, month: int | str) -> Table:
     """Recreate one mart without running any check."""
-    rows = model.mart(population, report_month(month))
+    month = report_month(month)
     table = mart_table(warehouse, population)
-    table.recreate(rows)
+    table.recreate(model.mart(population, month), month=month)
     return table
 
 
@@ -98,7 +103,7 @@ def build(
 
     with drafting(warehouse.spark, {population: partial(write, population) for population in cleared}) as drafts:
         for population in cleared:
-            drafts[population].publish()
+            drafts[population].publish(month=month)
             progress(mart_name(population))
     return replace(checked, published=cleared).or_raise()
 
@@ -128,7 +133,7 @@ def refresh(
     return replace(outcome_of(build, warehouse, model, month, populations, progress), loads=loads).or_raise()
 
 
-def outcome_of(job, *arguments, **options) -> Outcome:
+def outcome_of(job: Callable[..., Outcome], *arguments, **options) -> Outcome:
     """Run `verify`, `build` or `refresh` and return its outcome, failed or not, for a caller that reports it."""
     try:
         return job(*arguments, **options)

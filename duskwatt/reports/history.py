@@ -27,7 +27,7 @@ def rate_transitions(history: DataFrame) -> DataFrame:
     )
     band = F.shiftright("connect_seq", _SEQUENCE_BAND_BITS)
     moves = (
-        with_next(steps, PAIR, "connect_seq", band, "from_rate", "to_rate")
+        with_next(steps, PAIR, order="connect_seq", band=band, value="from_rate", name="to_rate")
         .where(F.col("from_rate") != F.col("to_rate"))
         .groupBy("from_rate", "to_rate")
         .agg(F.count("*").alias("moves"), F.count_distinct(*PAIR).alias("connections"))

@@ -61,7 +61,7 @@ FROM (
 )
 """
 
-KWH_QUANTILES = f"""
+APPROX_KWH_QUANTILES = f"""
 SELECT population, month_num, len(kwh) AS estimates, kwh[1] AS min_kwh,
        kwh[(len(kwh) * 50 + 99) // 100] AS p50_kwh, kwh[(len(kwh) * 90 + 99) // 100] AS p90_kwh,
        kwh[(len(kwh) * 99 + 99) // 100] AS p99_kwh, kwh[-1] AS max_kwh

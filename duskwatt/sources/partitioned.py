@@ -13,6 +13,10 @@ from duskwatt.sources.versions import Version, VersionedFolder
 
 _PART = "part"
 
+# The keys of an update are broadcast if they are measured to be no larger than this.
+MAX_BROADCAST_KEY_BYTES = 32 * 2**20
+_BYTES_PER_FIELD = 16
+
 
 class PartitionedTable:
     """Parquet rows in numbered parts. However many parts a write replaces, they change all at once."""
@@ -62,8 +66,10 @@ class PartitionedTable:
 class KeyedTable(PartitionedTable):
     """A table that is updated by key. Keys are hashed into buckets, and only touched buckets are rewritten.
 
-    The number of buckets is fixed by the first write. It defaults to the cluster's cores; aim for buckets
-    of a few hundred megabytes.
+    Args:
+        keys: The columns by which rows are replaced. A key may have several rows, and null is a value.
+        bucket_by: Those of the keys that decide the bucket; by default all.
+        buckets: Fixed by the first write, and by default the cluster's cores. Aim at a few hundred MB each.
     """
 
     def __init__(
@@ -72,48 +78,54 @@ class KeyedTable(PartitionedTable):
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
         buckets: int | None = None,
     ):
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        self.keys, self.bucket_by = list(keys), list(bucket_by or keys)
         count = self._current().properties.get("buckets") or buckets or spark.sparkContext.defaultParallelism
         self._properties = {"buckets": count}
-        self._bucket = F.pmod(F.xxhash64(*self.keys), F.lit(count))
+        self._bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(count))
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows with the given distinct keys, read from their buckets alone."""
-        buckets = keys.agg(F.collect_set(self._bucket)).first()[0]
-        return splittable_join(self.read(set(buckets)), keys, self.keys, "semi")
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows with any of the distinct `bucket_by` values in `wanted`, from their buckets alone."""
+        buckets = wanted.agg(F.collect_set(self._bucket)).first()[0]
+        return splittable_join(self.read(set(buckets)), wanted, self.bucket_by, "semi")
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._write(rows, None)
+        self.replace_parts(self._by_bucket(rows), _PART)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Let `rows` take the place of the stored rows with their keys."""
+        self.merge(rows, lambda stored, updates: updates)
 
-    def merge(self, updates: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that hold the keys of `updates` by `combine(their stored rows, updates)`.
+    def merge(self, updates: DataFrame, rebuild: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the rows of the keys in `updates`, one row for each, by `rebuild(those rows, updates)`.
 
-        The updates are computed once and set down first. That finds the buckets, and lets Spark see whether
-        they are small enough to be joined to the stored rows without shuffling those.
+        The updates are computed once and set down first, which finds their buckets and measures their keys.
+        If those are small enough to broadcast, the other rows of the buckets are copied without a shuffle.
         """
+        if not self.parts():
+            self.overwrite(rebuild(self.read(), updates))
+            return
         place, seen = self.folder.new_child("updates"), Observation()
+        key_bytes = sum(F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + _BYTES_PER_FIELD for key in self.keys)
+        measures = F.collect_set(self._bucket).alias("buckets"), F.sum(key_bytes).alias("key_bytes")
         try:
-            observed = updates.observe(seen, F.collect_set(self._bucket).alias("buckets"))
-            observed.write.parquet(self.folder / place)
-            touched = set(seen.get["buckets"])
-            if touched:
+            updates.observe(seen, *measures).write.parquet(self.folder / place)
+            if buckets := set(seen.get["buckets"]):
                 staged = self.spark.read.schema(updates.schema).parquet(self.folder / place)
-                self._write(combine(self.read(touched), staged), touched)
+                self._rewrite(buckets, staged, rebuild, seen.get["key_bytes"] <= MAX_BROADCAST_KEY_BYTES)
         finally:
             self.folder.remove_own_child(place)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Let `rows` take the place of the stored rows with their keys. Null is a key like any other."""
-
-        def combine(stored: DataFrame, updates: DataFrame) -> DataFrame:
-            others = splittable_join(stored, updates.select(self.keys), self.keys, "anti", nulls_match=True)
-            return others.unionByName(updates)
-
-        self.merge(rows, combine)
+    def _rewrite(self, buckets: set[int], updates: DataFrame, rebuild: Callable, few_keys: bool) -> None:
+        stored, keys = self.read(buckets), updates.select(self.keys)
+        keys = F.broadcast(keys) if few_keys else keys
+        affected, others = (splittable_join(stored, keys, self.keys, how, nulls_match=True) for how in ("semi", "anti"))
+        others = others.withColumn(_PART, self._bucket) if few_keys else self._by_bucket(others)
+        self.replace_parts(others.unionByName(self._by_bucket(rebuild(affected, updates))), _PART, buckets)
 
-    def _write(self, rows: DataFrame, buckets: Collection[int] | None) -> None:
-        # Rebalancing gives each bucket few files, yet spreads a bucket with a hot key over many tasks.
-        self.replace_parts(rows.withColumn(_PART, self._bucket).hint("rebalance", _PART), _PART, buckets)
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives each bucket few files, yet spreads a bucket with a hot key over many tasks."""
+        return rows.withColumn(_PART, self._bucket).hint("rebalance", _PART)

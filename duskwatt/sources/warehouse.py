@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from uuid import uuid4
 
@@ -54,6 +54,11 @@ class Table:
     def schema(self) -> StructType:
         return self.read().schema
 
+    @property
+    def properties(self) -> dict[str, int]:
+        """What was recorded about the current rows when they were published."""
+        return self.folder.current().properties
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -70,7 +75,7 @@ class Table:
         if name not in self.schema.names:
             added = _column_list(StructType([StructField(name, kind)]))
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added})")
-            self.folder.commit(Version(self.schema, self.folder.current().parts))
+            self.folder.commit(replace(self.folder.current(), schema=self.schema))
 
     def fit(self, rows: DataFrame) -> DataFrame:
         """Rows in this table's column order and types. Missing columns are null; unknown ones are refused."""
@@ -95,15 +100,15 @@ class Table:
         """Replace every row and keep the table's definition. Returns the number of rows written."""
         return self.recreate(self.fit(rows))
 
-    def recreate(self, rows: DataFrame) -> int:
+    def recreate(self, rows: DataFrame, **properties: int) -> int:
         """Replace the rows and the definition too. Returns the number of rows written."""
         draft = self.draft(rows)
-        draft.publish()
+        draft.publish(**properties)
         return draft.row_count
 
-    def adopt(self, place: str, schema: StructType) -> None:
+    def adopt(self, place: str, schema: StructType, **properties: int) -> None:
         """Make the finished files in a subfolder this table's rows."""
-        self.folder.commit(Version(schema, {_WHOLE: place}))
+        self.folder.commit(Version(schema, {_WHOLE: place}, properties))
         self._point_catalog_at(place, schema)
 
     def _point_catalog_at(self, place: str, schema: StructType) -> None:
@@ -138,10 +143,10 @@ class Draft:
     def read(self) -> DataFrame:
         return self.table.spark.read.schema(self.schema).parquet(self.table.folder / self.place)
 
-    def publish(self) -> None:
+    def publish(self, **properties: int) -> None:
         # Set first: once the commit may have happened, the files must never be discarded.
         self.published = True
-        self.table.adopt(self.place, self.schema)
+        self.table.adopt(self.place, self.schema, **properties)
 
     def discard(self) -> None:
         if not self.published:

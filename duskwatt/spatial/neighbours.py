@@ -7,17 +7,21 @@ coordinates, as thousands may where a default position was filled in, are search
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duskwatt.functions.geo import bearing
 from duskwatt.functions.text import filled_key, known_circuit
 from duskwatt.operators.graph import connected_components, nearest_sources
 from duskwatt.operators.inventory import LIGHT_ID, placed_lights
 from duskwatt.operators.joins import splittable_join
 from duskwatt.operators.ordering import least_per_key
 from duskwatt.sources.scratch import materialize
-from duskwatt.spatial.proximity import POSITION, pairs_within
+from duskwatt.spatial.proximity import POSITION, TARGET_POSITION, pairs_within, widening_search
 
 # Graph passes work on regions this many degrees wide, about 20 km, which few streets cross.
 _REGION_DEGREES = 0.2
 
+_MILLIMETRE = 0.001
+_SECTORS = 7
+
 
 def _region() -> Column:
     return F.xxhash64(*(F.floor(F.col(axis) / _REGION_DEGREES) for axis in POSITION)).alias("region")
@@ -54,22 +58,39 @@ def nearest_circuit(inventory: DataFrame, radius_m: float = 200) -> DataFrame:
     lights = _lights_with_circuit(inventory)
     unknown = lights.where(F.col("circuit_key").isNull()).drop("circuit_key")
     known = least_per_key(lights.dropna(subset="circuit_key"), POSITION, [LIGHT_ID], ["circuit_key"])
-    near = pairs_within(
-        unknown.select(POSITION).distinct(), known.withColumnRenamed(LIGHT_ID, "neighbour_id"), radius_m
+    near = widening_search(
+        unknown.select(POSITION).distinct(),
+        known.withColumnRenamed(LIGHT_ID, "neighbour_id"),
+        radius_m,
+        has_enough=lambda searched_m: F.min("distance_m") < searched_m - _MILLIMETRE,
     )
     millimetres = F.floor(F.col("distance_m") * 1000 + 0.5)
     nearest = least_per_key(near, POSITION, [millimetres, "neighbour_id"], ["circuit_key", "distance_m"])
     return splittable_join(unknown, nearest, POSITION, "left").drop(*POSITION)
 
 
+def _is_surrounded(searched_m: float) -> Column:
+    """Whether a site has found a neighbour in every sector of the compass.
+
+    Sectors are under 60 degrees wide, so any farther site is nearer to one of those neighbours than to this
+    site. It is therefore in the same run through shorter links, and this site needs no link to it.
+    """
+    sector = F.floor((bearing(*POSITION, *TARGET_POSITION) + 180) * _SECTORS / 360) % _SECTORS
+    return F.count_distinct(F.when(F.col("distance_m") > _MILLIMETRE / 100, sector)) == _SECTORS
+
+
 def runs(inventory: DataFrame, link_m: float = 50) -> DataFrame:
     """Each light with its run, the lights that chains of short gaps join it to, and the run's known circuits."""
     lights = _lights_with_circuit(inventory)
-    # A site is linked to itself too, so that one without neighbours still forms a component.
-    links = pairs_within(_sites(lights, "a"), _sites(lights, "b"), link_m).where(F.col("a") <= F.col("b"))
-    components = connected_components(links.select("a", "b", _region()).hint("rebalance", "region"))
-    members = splittable_join(lights, splittable_join(_sites(lights, "node"), components, ["node"]), POSITION)
-    members = materialize(members.select(LIGHT_ID, "circuit_key", "component"))
+    sites = materialize(_sites(lights, "node"))
+    near = widening_search(*(sites.withColumnRenamed("node", end) for end in "ab"), link_m, _is_surrounded)
+    links = near.where(F.col("a") != F.col("b")).select("a", "b", _region()).hint("rebalance", "region")
+    labelled = splittable_join(sites, connected_components(links), ["node"], "left")
+    members = materialize(
+        splittable_join(lights, labelled, POSITION).select(
+            LIGHT_ID, "circuit_key", F.coalesce("component", "node").alias("component")
+        )
+    )
     summaries = members.groupBy("component").agg(
         F.min(LIGHT_ID).alias("run_id"),
         F.count("*").alias("run_lights"),
@@ -87,11 +108,14 @@ def spread_circuits(inventory: DataFrame, link_m: float = 50) -> DataFrame:
     is_known = F.col("circuit_key").isNotNull()
     unknown = lights.where(~is_known).drop("circuit_key")
     nodes = _sites(unknown, "node")
-    origins = lights.groupBy(*POSITION, is_known.alias("is_known")).agg(F.min(LIGHT_ID).alias("origin"))
-    # A shortest path ends at the first known light, so links that lead into known lights are never needed.
-    near = materialize(pairs_within(nodes, origins, link_m).select(_region(), "origin", "node", "is_known"))
-    first_hops = near.where("is_known").select("region", "node", F.lit(1).alias("hops"), F.col("origin").alias("source"))
-    reached = nearest_sources(near.where("NOT is_known AND origin != node").drop("is_known"), first_hops)
+    beside_known = pairs_within(nodes, _sites(lights.where(is_known), "source"), link_m)
+    first_hops = materialize(
+        beside_known.groupBy(_region(), "node").agg(F.lit(1).alias("hops"), F.min("source").alias("source"))
+    )
+    # Nothing beats one hop, so links are needed only into the sites that no known light is beside.
+    further = splittable_join(nodes, first_hops.select("node"), ["node"], "anti")
+    links = pairs_within(further, _sites(unknown, "origin"), link_m).where(F.col("origin") != F.col("node"))
+    reached = nearest_sources(materialize(links.select(_region(), "origin", "node")), first_hops)
 
     circuits = lights.where(is_known).select(F.col(LIGHT_ID).alias("source"), "circuit_key")
     by_site = splittable_join(splittable_join(nodes, reached, ["node"]), circuits, ["source"])

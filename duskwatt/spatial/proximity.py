@@ -1,63 +1,100 @@
-"""Finding the points within a distance of each other, by an equi-join on cubes of space."""
+"""Finding the points within a distance of each other, by an equi-join on cubes of space.
 
-from pyspark.sql import DataFrame
+Probes and targets have a valid `latitude` and `longitude`, and their other column names must differ. A target
+lies in one cube of an earth-centred grid, and a probe visits the few cubes that its radius touches. A chord is
+never longer than its arc, so no pair is missed, poles and date line included.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from duskwatt.functions.geo import distance_m, earth_centred
-from duskwatt.operators.joins import splittable_join
+from duskwatt.operators.joins import splittable_join, union_all
+from duskwatt.sources.scratch import materialize
+from duskwatt.sources.tables import small_table
 
 POSITION = ["latitude", "longitude"]
+TARGET_POSITION = ["target_latitude", "target_longitude"]
 
 _AXES = ("x", "y", "z")
 _CUBE_SIDE_IN_RADII = 4
-_ROUNDING_SLACK_M = 0.001
+_ROUNDING_SLACK_M = 1e-6
+
+# A cube with more targets than this is crowded, and is shared out among several join keys. The list of such
+# cubes is broadcast, so it holds only the fullest; any others are joined whole, with the same result.
+TARGETS_PER_SHARE = 1000
+_MAX_SHARED_CUBES = 10_000
 
-# A cube with more targets than this is shared out among several join keys. The list of such cubes is
-# broadcast, so it is limited to the fullest ones; any others are simply joined whole.
-_TARGETS_PER_SHARE = 500
-_MAX_SHARED_CUBES = 100_000
+_WIDENING = 4
+_NARROWEST_M = 0.005
 
 
 def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
-    """Each probe with each target at most `radius_m` away, and their great-circle `distance_m`.
+    """Each probe with each target at most `radius_m` away, its `TARGET_POSITION`, and their `distance_m`."""
+    return _join(probes, targets, radius_m, _crowded_cubes(targets, radius_m))
+
+
+def widening_search(
+    probes: DataFrame, targets: DataFrame, radius_m: float, has_enough: Callable[[float], Column]
+) -> DataFrame:
+    """`pairs_within` for probes at distinct positions that need only the nearer of their targets.
 
-    Both have a valid `latitude` and `longitude`, of which the result keeps the probe's. Their other column
-    names must differ. A target lies in one cube of an earth-centred grid, and a probe visits the few cubes
-    that its radius touches. A chord is never longer than its arc, so no pair is missed, poles and date line
-    included.
+    Where targets crowd together, nearly all of them are within reach of each other. The search then starts
+    with a radius at which no cube is crowded and widens it step by step. A probe drops out as soon as
+    `has_enough(radius)`, an aggregate over its pairs within that radius, is true. A pair may be given twice.
     """
-    side, reach = radius_m * _CUBE_SIDE_IN_RADII, radius_m + _ROUNDING_SLACK_M
-    coordinates = dict(zip(_AXES, earth_centred(*POSITION), strict=True))
-    located = [*POSITION, *_AXES]
+    crowded = _crowded_cubes(targets, radius_m)
+    if not crowded or radius_m <= _NARROWEST_M:
+        return _join(probes, targets, radius_m, crowded)
+    narrower_m = radius_m / _WIDENING
+    nearer = materialize(widening_search(probes, targets, narrower_m, has_enough))
+    content = nearer.groupBy(*POSITION).agg(has_enough(narrower_m).alias("done")).where("done").select(POSITION)
+    return union_all([nearer, _join(splittable_join(probes, content, POSITION, "anti"), targets, radius_m, crowded)])
 
-    homes = (
-        targets.withColumns(coordinates)
-        .withColumn("cube", F.xxhash64(*(F.floor(F.col(axis) / side) for axis in _AXES)))
-        .withColumnsRenamed({name: f"target_{name}" for name in located})
-    )
-    visits = probes.withColumns(coordinates)
+
+def _with_coordinates(points: DataFrame) -> DataFrame:
+    return points.withColumns(dict(zip(_AXES, earth_centred(*POSITION), strict=True)))
+
+
+def _in_home_cube(targets: DataFrame, radius_m: float) -> DataFrame:
+    side = radius_m * _CUBE_SIDE_IN_RADII
+    return _with_coordinates(targets).withColumn("cube", F.xxhash64(*(F.floor(F.col(axis) / side) for axis in _AXES)))
+
+
+def _in_touched_cubes(probes: DataFrame, radius_m: float) -> DataFrame:
+    side, reach = radius_m * _CUBE_SIDE_IN_RADII, radius_m + _ROUNDING_SLACK_M
+    visits = _with_coordinates(probes)
     for axis in _AXES:
         touched = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
         visits = visits.withColumn(f"cube_{axis}", F.explode(touched))
-    visits = visits.withColumn("cube", F.xxhash64(*(f"cube_{axis}" for axis in _AXES)))
-
-    payload = [name for name in targets.columns if name not in POSITION]
-    crowded = F.broadcast(
-        homes.groupBy("cube")
-        .agg(F.ceil(F.count("*") / _TARGETS_PER_SHARE).alias("shares"))
-        .where(F.col("shares") > 1)
-        .orderBy(F.desc("shares"), "cube")
-        .limit(_MAX_SHARED_CUBES)
-    )
-    shares = F.coalesce("shares", F.lit(1))
-    homes = homes.join(crowded, "cube", "left").withColumn("share", F.pmod(F.xxhash64(*payload), shares))
-    visits = visits.join(crowded, "cube", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return visits.withColumn("cube", F.xxhash64(*(f"cube_{axis}" for axis in _AXES)))
+
+
+def _crowded_cubes(targets: DataFrame, radius_m: float) -> list[Row]:
+    shares = F.ceil(F.count("*") / TARGETS_PER_SHARE).alias("shares")
+    cubes = _in_home_cube(targets, radius_m).groupBy("cube").agg(shares).where(F.col("shares") > 1)
+    return cubes.orderBy(F.desc("shares")).limit(_MAX_SHARED_CUBES).collect()
+
+
+def _join(probes: DataFrame, targets: DataFrame, radius_m: float, crowded: list[Row]) -> DataFrame:
+    visits, homes, keys = _in_touched_cubes(probes, radius_m), _in_home_cube(targets, radius_m), ["cube"]
+    if crowded:
+        listed = F.broadcast(small_table(probes.sparkSession, crowded, "cube long, shares long"))
+        shares, keys = F.coalesce("shares", F.lit(1)), ["cube", "share"]
+        homes = homes.join(listed, "cube", "left").withColumn("share", F.pmod(F.xxhash64(*targets.columns), shares))
+        visits = visits.join(listed, "cube", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        # These rows are few bytes but much work, so Spark must not merge their partitions by size.
+        tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        visits, homes = visits.repartition(tasks, *keys), homes.drop("shares")
 
+    homes = homes.withColumnsRenamed({name: f"target_{name}" for name in (*POSITION, *_AXES)})
     squared_chord = " + ".join(f"({axis} - target_{axis}) * ({axis} - target_{axis})" for axis in _AXES)
+    target_columns = [f"target_{name}" if name in POSITION else name for name in targets.columns]
     return (
-        splittable_join(visits, homes.drop("shares"), ["cube", "share"])
-        .where(F.expr(squared_chord) <= reach * reach)
-        .withColumn("distance_m", distance_m(*POSITION, "target_latitude", "target_longitude"))
+        splittable_join(visits, homes, keys)
+        .where(F.expr(squared_chord) <= (radius_m + _ROUNDING_SLACK_M) ** 2)
+        .select(*probes.columns, *target_columns, distance_m(*POSITION, *TARGET_POSITION).alias("distance_m"))
         .where(F.col("distance_m") <= radius_m)
-        .select(*probes.columns, *payload, "distance_m")
     )

@@ -27,10 +27,15 @@ def zones(inventory: DataFrame, count: int = 12, tolerance: float = 0.01, seed:
     positions, weights = _sample(lights, seed)
     if len(positions) <= count:
         return _assign(lights, positions)
-    centres = _rough_centres(positions, weights, count, np.random.default_rng(seed))
+    rough = _rough_centres(positions, weights, count, np.random.default_rng(seed))
+    return _assign(lights, settle(lights, rough, tolerance))
+
+
+def settle(lights: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray:
+    """Improve (latitude, longitude) centres, such as last year's, over all lights until they are good enough."""
     while (improved := _improve(lights, centres, tolerance)) is not None:
         centres = improved
-    return _assign(lights, centres)
+    return centres
 
 
 def _sample(lights: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:

@@ -10,8 +10,9 @@ from duskwatt.functions.columns import whole_number
 from duskwatt.functions.dates import cast_date
 from duskwatt.operators.conform import conform_rate_history, filter_prefix
 from duskwatt.operators.ordering import greatest_per_key
-from duskwatt.operators.rates import PAIR, filter_active, latest_rate, scope_rate_history, with_pair_keys
+from duskwatt.operators.rates import PAIR, active_pairs, filter_active, latest_rate, scope_rate_history, with_pair_keys
 from duskwatt.rules import DEFAULT_RULES, Rules
+from duskwatt.sources.scratch import materialize
 from duskwatt.sources.warehouse import Warehouse
 from duskwatt.streaming.runner import StreamJob, keep_aggregate, keep_winners
 
@@ -24,7 +25,7 @@ def track_current_rates(
 ) -> StreamJob:
     """Keep the current history row of all equipment that is active in the staged, static `connections`."""
     history = conform_rate_history(filter_prefix(rate_history, rules))
-    scoped = scope_rate_history(history, filter_active(connections, rules), rules)
+    scoped = scope_rate_history(history, materialize(active_pairs(filter_active(connections, rules))), rules)
     candidates = scoped.select(*PAIR, "connect_seq", "rate1")
     return keep_winners(warehouse, "current_rates", candidates, ["equipment_key"], latest_rate)
 

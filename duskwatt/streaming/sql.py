@@ -4,26 +4,26 @@ from duskwatt.changes.sql import CHECKED_LINES, KEYED_CHANGES, WINNING_CHANGES
 from duskwatt.operators.sql import IS_STREET_LIGHT, LATEST_RATE, key, lighting
 from duskwatt.reports.sql import FEEDER_MONTHLY_LOAD
 
-EXPORT_FILE_TALLY = f"""
+STREAM_LIGHT_EXPORT = f"""
 SELECT file_name, count(*) FILTER (accepted) AS accepted_lines, count(*) FILTER (NOT accepted) AS rejected_lines,
        count(*) FILTER (accepted AND {IS_STREET_LIGHT}) AS street_light_lines
 FROM ({CHECKED_LINES}) GROUP BY ALL
 """
 
-FEEDER_LOAD = f"""
+STREAM_FEEDER_LOAD = f"""
 SELECT * EXCLUDE (grain, month_num) FROM ({FEEDER_MONTHLY_LOAD}) WHERE grain = 'feeder' AND month_num = 3
 """
 
-CURRENT_RATES = f"SELECT equipment_key, location_key, connect_seq, rate1 FROM ({LATEST_RATE})"
+STREAM_CURRENT_RATES = f"SELECT equipment_key, location_key, connect_seq, rate1 FROM ({LATEST_RATE})"
 
-CONNECTION_STATE = f"""
+STREAM_CONNECTION_STATE = f"""
 SELECT location_key, equipment_key, change_id, changed_at,
        if(change_type = 'delete', 'deleted', if({key("connection_status")} = 'active', 'active', 'inactive')) AS state,
        trunc(consumption)::INTEGER AS fixed_mult
 FROM ({WINNING_CHANGES}) WHERE equipment_key LIKE 'zz%'
 """
 
-DAILY_CHANGES = f"""
+STREAM_DAILY_CHANGES = f"""
 SELECT changed_at::DATE AS change_day, change_type, count(*) AS changes,
        count(*) FILTER (posted_at > changed_at + INTERVAL 24 HOURS) AS late_changes,
        count(*) FILTER (
@@ -32,7 +32,7 @@ SELECT changed_at::DATE AS change_day, change_type, count(*) AS changes,
 FROM (SELECT DISTINCT * FROM {lighting("connection_changes")}) GROUP BY ALL
 """
 
-CHANGE_BURSTS = f"""
+STREAM_CHANGE_BURSTS = f"""
 SELECT location_key, min(changed_at) AS first_at, max(changed_at) AS last_at, count(*) AS changes,
        count(*) FILTER (change_type = 'delete') AS deletes
 FROM (

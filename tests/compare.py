@@ -51,3 +51,8 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(result.toArrow(), run_sql(data_dir, statement))
+
+
+def rows_of(frame: DataFrame) -> Counter:
+    """A DataFrame's rows as tuples, each with the number of times it occurs."""
+    return Counter(map(tuple, frame.collect()))
