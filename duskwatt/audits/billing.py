@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duskwatt.functions.dates import cast_date, recorded_day
 from duskwatt.functions.text import left_chars, match_key
 from duskwatt.operators.graph import connected_components
-from duskwatt.operators.joins import splittable_join, union_all
+from duskwatt.operators.joins import salted_join, salts_used, splittable_join, union_all
 from duskwatt.operators.rates import PAIR, with_pair_keys
 from duskwatt.operators.stays import stays
 from duskwatt.plans.extracts import BILLING_EXTRACTS
@@ -173,8 +173,9 @@ def shared_equipment_groups(connections: DataFrame) -> DataFrame:
     linking all of them to each other, with no more links than there are rows.
     """
     pairs = with_pair_keys(connections).select(PAIR).dropna()
-    anchors = materialize(pairs.groupBy("equipment_key").agg(F.min("location_key").alias("b")))
-    links = splittable_join(pairs, anchors, ["equipment_key"]).select(F.col("location_key").alias("a"), "b")
+    per_equipment = pairs.groupBy("equipment_key")
+    anchors = materialize(per_equipment.agg(F.min("location_key").alias("b"), salts_used("location_key")))
+    links = salted_join(pairs, anchors, ["equipment_key"], "location_key").selectExpr("location_key AS a", "b")
     anchored = anchors.groupBy(F.col("b").alias("node")).count()
     members = connected_components(links)
     groups = (
@@ -184,6 +185,8 @@ def shared_equipment_groups(connections: DataFrame) -> DataFrame:
             F.min("node").alias("group_key"),
             F.count("*").alias("group_locations"),
             F.sum("count").alias("group_equipment"),
+            salts_used("node"),
         )
     )
-    return splittable_join(members, groups, ["component"]).drop("component").withColumnRenamed("node", "location_key")
+    described = salted_join(members, groups, ["component"], "node")
+    return described.drop("component").withColumnRenamed("node", "location_key")

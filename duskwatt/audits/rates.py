@@ -7,25 +7,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskwatt.operators.estimates import estimate_rentals, lookup_wattage
-from duskwatt.operators.joins import splittable_join
-from duskwatt.operators.rates import PAIR, active_pairs, filter_active, join_equipment_class, latest_rate, scope_rate_history
+from duskwatt.operators.joins import splittable_join, union_all
+from duskwatt.operators.ordering import greatest_per_key
+from duskwatt.operators.rates import (
+    PAIR,
+    current_rates,
+    filter_active,
+    join_current_rate,
+    join_equipment_class,
+    own_rates,
+    with_pair_keys,
+)
 from duskwatt.plans.model import LightingModel
+from duskwatt.sources.scratch import materialize
 
 
-def _active_and_history(model: LightingModel) -> tuple[DataFrame, DataFrame]:
+def _active_and_own_rates(model: LightingModel) -> tuple[DataFrame, DataFrame]:
     active = filter_active(model.staged("connections"), model.rules)
-    return active, scope_rate_history(model.staged("rate_history"), active_pairs(active), model.rules)
+    return active, own_rates(active, model.staged("rate_history"), model.rules)
 
 
 def estimate_gaps(model: LightingModel, month: int) -> DataFrame:
     """The rental rows that get no estimate, each with the first missing link from connection to kWh."""
-    active, history = _active_and_history(model)
-    current = latest_rate(history).select("equipment_key", "rate1", F.lit(True).alias("has_history"))
-    rated = splittable_join(active, current, ["equipment_key"], "left")
+    active, own = _active_and_own_rates(model)
+    rated = join_current_rate(active, current_rates(own), ["rate1", "no_history"])
     priced = lookup_wattage(rated, model.staged("rate_wattage"), model.rules, ("bill_rate", "wattage"))
     gaps = estimate_rentals(priced, model.darkness(month)).where(F.col("est_kwh").isNull())
     reason = (
-        F.when(F.col("has_history").isNull(), "no_history")
+        F.when(F.col("no_history"), "no_history")
         .when(F.col("rate1").isNull(), "no_rate")
         .when(F.col("bill_rate").isNull(), "unknown_rate")
         .when(F.col("wattage").isNull(), "no_wattage")
@@ -37,13 +46,27 @@ def estimate_gaps(model: LightingModel, month: int) -> DataFrame:
 
 
 def ambiguous_rates(model: LightingModel) -> DataFrame:
-    """Equipment whose newest history rows tie with different rates, and the range of wattage between them."""
-    history = _active_and_history(model)[1].where(F.col("connect_seq").isNotNull())
-    at_sequence = ["equipment_key", "connect_seq"]
-    per_code = history.groupBy(*at_sequence, model.rules.key("rate1").alias("rate_key")).count()
+    """Equipment whose newest history rows tie with different rates, and the range of wattage between them.
+
+    Only a row with its pair's highest sequence can have its equipment's, so the others are dropped first.
+    """
+    rules, at_sequence = model.rules, ["equipment_key", "connect_seq"]
+    history = with_pair_keys(model.staged("rate_history"), rules)
+    marked = union_all(
+        [
+            history.select(*PAIR, "connect_seq"),
+            filter_active(model.staged("connections"), rules).selectExpr(*PAIR, "true AS is_active"),
+        ]
+    )
+    tops = marked.groupBy(*PAIR).agg(F.max("connect_seq").alias("connect_seq"), F.max("is_active").alias("is_active"))
+    per_code = (
+        splittable_join(history, tops.where("is_active"), [*PAIR, "connect_seq"], "semi")
+        .groupBy(*at_sequence, rules.key("rate1").alias("rate_key"))
+        .count()
+    )
     watts = (
         model.staged("rate_wattage")
-        .groupBy(model.rules.key("bill_rate").alias("rate_key"))
+        .groupBy(rules.key("bill_rate").alias("rate_key"))
         .agg(F.min("wattage").alias("min_wattage"), F.max("wattage").alias("max_wattage"))
     )
     ties = (
@@ -56,21 +79,13 @@ def ambiguous_rates(model: LightingModel) -> DataFrame:
             F.max("max_wattage").alias("max_wattage"),
         )
     )
-    newest = ties.groupBy("equipment_key").agg(*(F.max_by(name, "connect_seq").alias(name) for name in ties.columns[1:]))
-    return newest.where(F.col("rate_count") > 1)
+    return greatest_per_key(ties, ["equipment_key"], ["connect_seq"], ties.columns[2:]).where("rate_count > 1")
 
 
 def borrowed_rates(model: LightingModel) -> DataFrame:
     """Active pairs that are estimated with a rate from another location, unlike the one their history gives."""
-    active, history = _active_and_history(model)
-    own = latest_rate(history, per=tuple(PAIR))
-    applied = latest_rate(own).select(
-        "equipment_key", model.rules.key("rate1").alias("applied_rate"), F.col("location_key").alias("source_location")
-    )
-    elsewhere = splittable_join(active_pairs(active), applied, ["equipment_key"]).where(
-        F.col("location_key") != F.col("source_location")
-    )
-    compared = splittable_join(elsewhere, own.select(*PAIR, model.rules.key("rate1").alias("own_rate")), PAIR, "left")
-    return compared.where(~F.col("own_rate").eqNullSafe(F.col("applied_rate"))).select(
-        *PAIR, "own_rate", "applied_rate", "source_location"
-    )
+    own = materialize(_active_and_own_rates(model)[1].where("location_key IS NOT NULL"))
+    rate_key = model.rules.key("rate1")
+    applied = [rate_key.alias("applied_rate"), F.col("location_key").alias("source_location")]
+    compared = join_current_rate(own.select(*PAIR, rate_key.alias("own_rate")), current_rates(own), applied)
+    return compared.where("NOT own_rate <=> applied_rate")

@@ -4,32 +4,20 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructType, TimestampNTZType
 
 from duskwatt.functions.dates import cast_date
-from duskwatt.functions.text import left_chars, match_key
+from duskwatt.operators.joins import splittable_join
 from duskwatt.operators.ordering import greatest_per_key, with_next
 from duskwatt.operators.rates import PAIR, with_pair_keys
-from duskwatt.schemas import BILLING_CONNECTIONS, CONNECTION_CHANGES, ID_WIDTH, schema_of
+from duskwatt.rules import DEFAULT_RULES, Rules
+from duskwatt.schemas import BILLING_CONNECTIONS, CONNECTION_CHANGES
 from duskwatt.session import side_by_side
-from duskwatt.sources.partitioned import KeyedTable, PartitionedTable
+from duskwatt.sources.partitioned import PartitionedTable
 from duskwatt.sources.warehouse import LIVE, QUARANTINE, Warehouse
 
 # Edits take effect in this order. When they reached the log plays no part.
 CHANGE_ORDER = ["changed_at", "change_id"]
 
-# The equipment as the estimate knows it, by its cut id.
-ESTIMATED_AS = "estimated_as"
-
-_REPLICA_KEY = [*PAIR, ESTIMATED_AS]
-_REPLICA = StructType(
-    [
-        *BILLING_CONNECTIONS,
-        *schema_of(**dict.fromkeys(_REPLICA_KEY, StringType())),
-        *schema_of(changed_at=TimestampNTZType(), change_id=LongType(), deleted=BooleanType()),
-    ]
-)
-
 
 def has_both_ids() -> Column:
     return F.col("location_id").isNotNull() & F.col("equipment_id").isNotNull()
@@ -39,10 +27,6 @@ def is_delete() -> Column:
     return F.col("change_type") == "delete"
 
 
-def estimated_as(equipment_id: str = "equipment_id") -> Column:
-    return match_key(left_chars(equipment_id, ID_WIDTH)).alias(ESTIMATED_AS)
-
-
 def versions(changes: DataFrame) -> DataFrame:
     """Each state that a connection was in, from `valid_from` until its next change of any kind.
 
@@ -67,41 +51,36 @@ def monthly_batches(changes: DataFrame) -> Iterator[tuple[int, DataFrame]]:
 class ConnectionReplica:
     """A stored copy of `billing_connections` that follows the change log.
 
-    A changed pair keeps the time and id of its winning change, and a deleted pair stays as a hidden marker.
-    So a late, older change can neither override nor revive anything, and batches may come in any order, any
-    number of times. Rows are bucketed by equipment, the unit in which estimates are recomputed.
+    It is kept as two tables: the full copy that it started from, and the winning change of every pair that
+    was edited since. A batch rewrites only the second, so its cost does not depend on the size of the copy.
+    A winning delete stays there too. So a late, older change can neither override nor revive anything, and
+    batches may come in any order, any number of times.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str = "connections", buckets: int | None = None):
-        self.spark, path = warehouse.spark, warehouse.path(LIVE, name)
-        self.table = KeyedTable(self.spark, path, _REPLICA, _REPLICA_KEY, [ESTIMATED_AS], buckets)
+    def __init__(self, warehouse: Warehouse, name: str = "connections", rules: Rules = DEFAULT_RULES):
+        self.spark, self.rules = warehouse.spark, rules
+        self._copy = warehouse.table(LIVE, f"{name}_copy")
+        self._winners = warehouse.table(LIVE, f"{name}_edits")
         self.set_aside = PartitionedTable(self.spark, warehouse.path(QUARANTINE, name), CONNECTION_CHANGES)
 
     def start(self, billing_connections: DataFrame) -> None:
-        """Begin from a full copy. Its rows have no time of change, so any change outranks them."""
-        unchanged = with_pair_keys(billing_connections).select(
-            "*",
-            estimated_as(),
-            F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-            F.lit(None).cast("long").alias("change_id"),
-            F.lit(False).alias("deleted"),
-        )
-        self.table.overwrite(unchanged)
+        """Begin, or begin again, from a full copy. Any change outranks its rows."""
+        self._copy.recreate(billing_connections.select(BILLING_CONNECTIONS.names))
+        self._winners.clear(CONNECTION_CHANGES)
 
     def apply(self, batch_number: int, changes: DataFrame) -> None:
         """Apply a batch. Changes that lack an id are stored in `set_aside` under the batch's number."""
-        usable = with_pair_keys(changes.where(has_both_ids())).select("*", estimated_as(), is_delete().alias("deleted"))
+        candidates = with_pair_keys(self._winners.read().unionByName(changes.where(has_both_ids())), self.rules)
+        values = [name for name in CONNECTION_CHANGES.names if name not in CHANGE_ORDER]
+        winners = greatest_per_key(candidates, PAIR, CHANGE_ORDER, values).select(CONNECTION_CHANGES.names)
         side_by_side(
             self.spark,
-            lambda: self.table.merge(_winners(usable), lambda stored, new: _winners(stored.unionByName(new))),
+            lambda: self._winners.recreate(winners),
             lambda: self.set_aside.replace_part(batch_number, changes.where(~has_both_ids())),
         )
 
-    def read(self, equipment: DataFrame | None = None) -> DataFrame:
-        """The connections as they are now: all, or those of the distinct `estimated_as` keys in `equipment`."""
-        rows = self.table.read() if equipment is None else self.table.lookup(equipment)
-        return rows.where(~F.col("deleted")).select(BILLING_CONNECTIONS.names)
-
-
-def _winners(rows: DataFrame) -> DataFrame:
-    return greatest_per_key(rows, _REPLICA_KEY, CHANGE_ORDER, ["deleted", *BILLING_CONNECTIONS.names])
+    def read(self) -> DataFrame:
+        """The connections as they are now."""
+        copy, winners = (with_pair_keys(table.read(), self.rules) for table in (self._copy, self._winners))
+        unedited = splittable_join(copy, winners.select(PAIR), PAIR, "anti").drop(*PAIR)
+        return unedited.union(winners.where(~is_delete()).select(unedited.columns))

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from duskwatt.functions.columns import total
 from duskwatt.functions.text import account_number, filled_key
 from duskwatt.operators.estimates import estimate_street_lights, filter_subtype
-from duskwatt.operators.inventory import LIGHT_ID, identified_lights
+from duskwatt.operators.inventory import LIGHT_ID
 from duskwatt.operators.joins import splittable_join
 from duskwatt.operators.ordering import greatest_per_key
-from duskwatt.operators.quality import check_unique
 from duskwatt.rules import DEFAULT_RULES, Rules
 from duskwatt.schemas import INVENTORY, INVENTORY_WIDTHS
 from duskwatt.session import side_by_side
 from duskwatt.sources.export_lines import ACCEPTED, ACCEPTED_ROWS, QUARANTINED_LINES, REJECTED, check_lines
+from duskwatt.sources.scratch import materialize
 from duskwatt.sources.warehouse import LIVE, QUARANTINE, RAW, Table, Warehouse, recreate_by_value
 
 EXPORT_TABLE = "light_export"
@@ -37,9 +37,12 @@ def ingest_export(warehouse: Warehouse, lines: DataFrame) -> Table:
 def start_inventory(warehouse: Warehouse, inventory: DataFrame) -> Table:
     """Store one row per light id. Rows with a null or shared id go to `quarantine.light_inventory_start`."""
     table = warehouse.table(LIVE, INVENTORY_TABLE)
-    usable = identified_lights(inventory, *_VALUES).withColumn("outcome", F.lit("inserted"))
-    shared = splittable_join(inventory, check_unique(inventory, LIGHT_ID).select(LIGHT_ID), [LIGHT_ID], "semi")
-    unusable = shared.union(inventory.where(F.col(LIGHT_ID).isNull()))
+    # Only the ids are shuffled to find the few that are unusable; the wide rows then pass straight through.
+    bad_ids = materialize(inventory.groupBy(LIGHT_ID).count().where(f"count > 1 OR {LIGHT_ID} IS NULL").drop("count"))
+    usable, unusable = (
+        splittable_join(inventory, bad_ids, [LIGHT_ID], how, nulls_match=True) for how in ("anti", "semi")
+    )
+    usable = usable.withColumn("outcome", F.lit("inserted"))
     set_aside = warehouse.table(QUARANTINE, f"{INVENTORY_TABLE}_start")
     side_by_side(warehouse.spark, lambda: table.recreate(usable), lambda: set_aside.recreate(unusable))
     return table

@@ -1,26 +1,22 @@
 """A rental mart that follows billing's change log between monthly runs."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql import Column, DataFrame
 
-from duskwatt.changes.connections import ESTIMATED_AS, ConnectionReplica, estimated_as, has_both_ids
+from duskwatt.changes.connections import ConnectionReplica, has_both_ids
 from duskwatt.functions.dates import report_month
+from duskwatt.functions.text import left_chars
 from duskwatt.operators.conform import conform_connections, filter_prefix
 from duskwatt.operators.joins import splittable_join
 from duskwatt.operators.marts import RENTAL
 from duskwatt.operators.rates import PAIR, latest_rate, with_pair_keys
-from duskwatt.plans.delivery import mart_schema
 from duskwatt.plans.model import LightingModel
-from duskwatt.schemas import schema_of
+from duskwatt.rules import DEFAULT_RULES, Rules
+from duskwatt.schemas import ID_WIDTH, STATUS_WIDTH
 from duskwatt.session import side_by_side
-from duskwatt.sources.partitioned import KeyedTable
+from duskwatt.sources.scratch import materialize
 from duskwatt.sources.tables import Sources
 from duskwatt.sources.warehouse import LIVE, Warehouse
 
-_NEWEST_RATES = schema_of(
-    estimated_as=StringType(), location_key=StringType(), connect_seq=IntegerType(), rate1=StringType()
-)
-
 
 class LiveRentalMart:
     """One month's rental mart, in which each batch of changes re-estimates only the equipment that it names.
@@ -30,50 +26,53 @@ class LiveRentalMart:
     active, only the newest history row of each can win, so the history is read once and just those are kept.
     """
 
-    def __init__(self, warehouse: Warehouse, sources: Sources, month: int, buckets: int | None = None):
-        self.spark, self.sources, self.month = warehouse.spark, sources, report_month(month)
-        self._inputs = LightingModel.from_sources(sources)
+    def __init__(self, warehouse: Warehouse, sources: Sources, month: int, rules: Rules = DEFAULT_RULES):
+        self.spark, self.sources, self.month, self.rules = warehouse.spark, sources, report_month(month), rules
         name = f"rental_mart_{self.month:02d}"
-        self._connections = ConnectionReplica(warehouse, f"{name}_connections", buckets)
-        self._rates, self._mart = (
-            KeyedTable(self.spark, warehouse.path(LIVE, table), schema, [ESTIMATED_AS], buckets=buckets)
-            for table, schema in (
-                (f"{name}_rates", _NEWEST_RATES),
-                (name, mart_schema(RENTAL).add(ESTIMATED_AS, StringType())),
-            )
-        )
+        self.table = warehouse.table(LIVE, name)
+        self._connections = ConnectionReplica(warehouse, f"{name}_connections", rules)
+        self._newest_rates = warehouse.table(LIVE, f"{name}_rates")
+        self._inputs = LightingModel.from_sources(sources, rules)
 
     def start(self) -> None:
-        """Store the connections, their newest rates and the whole mart."""
-        newest = latest_rate(with_pair_keys(self._inputs.staged("rate_history")), per=tuple(PAIR))
-        side_by_side(
-            self.spark,
-            lambda: self._connections.start(filter_prefix(self.sources("billing_connections"))),
-            lambda: self._rates.overwrite(newest.withColumnRenamed("equipment_key", ESTIMATED_AS)),
+        """Store the active connections, every pair's newest rate and the whole mart."""
+        active = filter_prefix(self.sources("billing_connections"), self.rules).where(self._is_active())
+        history = with_pair_keys(self._inputs.staged("rate_history"), self.rules)
+        newest = latest_rate(history, per=PAIR).selectExpr(
+            "location_key AS location_id", "equipment_key AS equipment_id", "connect_seq", "rate1"
         )
-        classes = self._inputs.staged("equipment")
-        self._mart.overwrite(self._estimate(self._connections.read(), classes, self._rates.read()))
+        side_by_side(self.spark, lambda: self._connections.start(active), lambda: self._newest_rates.recreate(newest))
+        self.table.recreate(self._inputs.with_staged(**self._billing()).mart(RENTAL, self.month))
 
     def apply(self, batch_number: int, changes: DataFrame) -> None:
         """Apply a batch to the connections and then to the mart. After a stop, apply the same batch again."""
-        changes = filter_prefix(changes)
-        self._connections.apply(batch_number, changes)
-        touched = changes.where(has_both_ids()).select(estimated_as()).distinct()
-        self._mart.merge(touched, lambda _, equipment: self._restate(equipment))
+        changes = filter_prefix(changes, self.rules)
+        named = changes.where(has_both_ids()).select(self._equipment_key("equipment_id")).distinct()
+        touched, _ = side_by_side(
+            self.spark, lambda: materialize(named), lambda: self._connections.apply(batch_number, changes)
+        )
 
-    def read(self) -> DataFrame:
-        return self._mart.read().drop(ESTIMATED_AS)
+        def by_equipment(rows: DataFrame, id_column: str, how: str) -> DataFrame:
+            keyed = rows.select("*", self._equipment_key(id_column))
+            return splittable_join(keyed, touched, ["equipment_key"], how).drop("equipment_key")
 
-    def _restate(self, equipment: DataFrame) -> DataFrame:
-        all_classes = self._inputs.staged("equipment").select("*", estimated_as())
-        classes = splittable_join(all_classes, equipment, [ESTIMATED_AS], "semi")
-        return self._estimate(self._connections.read(equipment), classes, self._rates.lookup(equipment))
+        affected = {name: by_equipment(rows, "equipment_id", "semi") for name, rows in self._billing().items()}
+        restated = self._inputs.with_staged(**affected).mart(RENTAL, self.month)
+        self.table.recreate(by_equipment(self.read(), "EquipmentID", "anti").union(restated))
 
-    def _estimate(self, connections: DataFrame, classes: DataFrame, rates: DataFrame) -> DataFrame:
-        billing = {
-            "connections": conform_connections(connections),
-            "equipment": classes,
-            "rate_history": rates.withColumnsRenamed({ESTIMATED_AS: "equipment_id", "location_key": "location_id"}),
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _billing(self) -> dict[str, DataFrame]:
+        return {
+            "connections": conform_connections(self._connections.read()),
+            "equipment": self._inputs.staged("equipment"),
+            "rate_history": self._newest_rates.read(),
         }
-        model = LightingModel(lambda name: billing[name] if name in billing else self._inputs.staged(name))
-        return model.mart(RENTAL, self.month).select("*", estimated_as("EquipmentID"))
+
+    def _is_active(self) -> Column:
+        return self.rules.is_active(left_chars("connection_status", STATUS_WIDTH))
+
+    def _equipment_key(self, id_column: str) -> Column:
+        """The equipment as the estimate knows it, by its cut id."""
+        return self.rules.key(left_chars(id_column, ID_WIDTH)).alias("equipment_key")

@@ -2,20 +2,26 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from zlib import crc32
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALTS = "salts"
+
+# The rows of one key are spread over at most this many join keys.
+_SALT_COUNT = 4096
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", nulls_match: bool = False
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join whose hot keys adaptive execution can always split.
+    """An inner, left, semi or anti equi-join whose oversized partitions adaptive execution is free to split.
 
-    Spark spreads an oversized join partition over many tasks only if both sides were shuffled for this very
-    join and no later step counts on its partitioning. A join with an aggregate on the same key, or followed
-    by one, meets neither condition, and the hot key stays in one task. Joining on a hash of the keys as well
-    gives the join a partitioning of its own. Sides that Spark measures to be small are still broadcast.
+    Spark spreads such a partition over many tasks only if both sides were shuffled for this very join and no
+    later step counts on its partitioning. Next to an aggregate or another join on the same key that is not
+    so, and the hot key stays in one task. Joining on a hash of the keys as well, seeded by the columns at
+    hand, gives the join a partitioning of its own. Sides that Spark measures to be small are still broadcast.
     """
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     unlike = [key for key in keys if left_types[key] != right_types[key]]
@@ -23,12 +29,34 @@ def splittable_join(
         raise TypeError(f"Join keys must have the same type on both sides: {', '.join(unlike)}")
 
     theirs = {key: f"_right_{key}" for key in keys}
-    hashes = [f"xxhash64({', '.join(f'`{name}`' for name in names)})" for names in (keys, theirs.values())]
+    seed = crc32(" ".join([*left_types, how, *right_types]).encode())
+    hashes = [f"xxhash64({seed}, {', '.join(f'`{name}`' for name in names)})" for names in (keys, theirs.values())]
     equalities = [f"`{key}` {'<=>' if nulls_match else '='} `{other}`" for key, other in theirs.items()]
     condition = F.expr(" AND ".join([" = ".join(hashes), *equalities]))
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def _salt(spread_by: str) -> Column:
+    return F.expr(f"pmod(xxhash64(`{spread_by}`), {_SALT_COUNT})")
+
+
+def salts_used(spread_by: str) -> Column:
+    """The aggregate that prepares a summary for `salted_join`: the salts on which the group's rows fall."""
+    return F.collect_set(_salt(spread_by)).alias(SALTS)
+
+
+def salted_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to a summary of themselves, with each key's rows spread over tasks by the column `spread_by`.
+
+    The summary must have `salts_used(spread_by)` of the same rows. It is copied once for each of these, so
+    an ordinary key costs one copy and only a hot key many, and nobody has to know which keys are hot.
+    """
+    copies = summary.withColumn(SALTS, F.explode(SALTS))
+    return splittable_join(rows.withColumn(SALTS, _salt(spread_by)), copies, [*keys, SALTS], how).drop(SALTS)
+
+
 def repeat_for_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each row once for every entry of a calendar table, with that entry's columns.
 

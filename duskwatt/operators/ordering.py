@@ -6,7 +6,7 @@ work within the bands, and pass only a summary of each band between them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from duskwatt.functions.columns import ColumnOrName
@@ -16,25 +16,39 @@ from duskwatt.sources.scratch import materialize
 _BAND = "_band"
 
 
+def grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """`groupBy` for aggregates that Spark computes by sorting, as it does those of text, structs and sets.
+
+    A sort is quick only while the first eight bytes of the first key tell groups apart, so a composite key
+    is led by its hash. Select the wanted columns afterwards.
+    """
+    return rows.groupBy(F.xxhash64(*keys), *keys) if len(keys) > 1 else rows.groupBy(*keys)
+
+
 def least_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], carry: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    carry: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """For each key, the row that sorts first by `order`, ascending with nulls first, and then by `carry`.
 
-    The result has the keys, the columns that `order` gives by name, and `carry`. This is an aggregate, so a
-    task passes on one row per key however many it has read.
+    The result has the keys, the columns that `order` gives by name, `carry`, and the aggregates in `also`.
+    This is an aggregate itself, so a task passes on one row per key however many it has read.
     """
-    fields = [term if isinstance(term, str) else term.alias(f"_{place}") for place, term in enumerate(order)]
-    named = [term for term in order if isinstance(term, str)]
-    least = rows.groupBy(*keys).agg(F.min(F.struct(*fields, *carry)).alias("_least"))
-    return least.select(*keys, *(f"_least.{name}" for name in [*named, *carry]))
+    terms = [term for term in order if not (isinstance(term, str) and term in keys)]
+    fields = [term if isinstance(term, str) else term.alias(f"_{place}") for place, term in enumerate(terms)]
+    kept = [f"_least.{name}" for name in [*terms, *carry] if isinstance(name, str)]
+    least = grouped(rows, keys).agg(F.min(F.struct(*fields, *carry)).alias("_least"), F.struct(*also).alias("_also"))
+    return least.select(*keys, *kept, "_also.*")
 
 
 def greatest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
 ) -> DataFrame:
     """Like `least_per_key`, for the row that sorts last."""
-    return rows.groupBy(*keys).agg(F.max(F.struct(*order, *carry)).alias("_most")).select(*keys, "_most.*")
+    return grouped(rows, keys).agg(F.max(F.struct(*order, *carry)).alias("_most")).select(*keys, "_most.*")
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: str, band: Column, value: str, name: str) -> DataFrame:

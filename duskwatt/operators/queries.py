@@ -80,7 +80,8 @@ def latest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_current_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active connections with their equipment's current rate."""
-    return rates.join_current_rate(filter_active(spark, data_dir), latest_rate(spark, data_dir))
+    active, history = filter_active(spark, data_dir), LightingModel.from_folder(spark, data_dir).staged("rate_history")
+    return rates.join_current_rate(active, rates.current_rates(rates.own_rates(active, history)))
 
 
 def join_equipment_class(spark: SparkSession, data_dir: str) -> DataFrame:

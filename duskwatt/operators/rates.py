@@ -1,10 +1,12 @@
 """Which rental connections are active, and on which billing rate."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskwatt.functions.columns import ColumnOrName
-from duskwatt.operators.joins import splittable_join
+from duskwatt.operators.joins import SALTS, salted_join, salts_used, splittable_join, union_all
 from duskwatt.operators.ordering import least_per_key, with_row_number
 from duskwatt.rules import DEFAULT_RULES, Rules
 
@@ -33,7 +35,7 @@ def filter_active(connections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def active_pairs(active: DataFrame) -> DataFrame:
     """The distinct pair keys of the active connections. One without a location can match nothing."""
-    return active.select(PAIR).where(F.col("location_key").isNotNull()).distinct()
+    return active.where("location_id IS NOT NULL").select(PAIR).distinct()
 
 
 def scope_rate_history(history: DataFrame, pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -47,15 +49,9 @@ def scope_rate_history(history: DataFrame, pairs: DataFrame, rules: Rules = DEFA
 def newest_first() -> list[ColumnOrName]:
     """The order of an equipment's history: highest sequence, then smallest location and code; nulls last.
 
-    Billing lets sequences tie, so the last two terms make the choice the same on every run.
+    Billing lets sequences tie, so location and code make the choice the same on every run.
     """
-    return [
-        F.col("connect_seq").isNull(),
-        F.bitwise_not("connect_seq"),
-        "location_key",
-        F.col("rate1").isNull(),
-        "rate1",
-    ]
+    return [F.isnull("connect_seq"), F.bitwise_not("connect_seq"), "location_key", F.isnull("rate1"), "rate1"]
 
 
 def rank_rate_history(scoped_history: DataFrame) -> DataFrame:
@@ -63,30 +59,58 @@ def rank_rate_history(scoped_history: DataFrame) -> DataFrame:
     return with_row_number(scoped_history, ["equipment_key"], newest_first(), "recency")
 
 
-def latest_rate(scoped_history: DataFrame, per: tuple[str, ...] = ("equipment_key",)) -> DataFrame:
-    """The current history row of each equipment: its keys, `connect_seq` and `rate1`.
+def latest_rate(history: DataFrame, per: Sequence[str] = ("equipment_key",)) -> DataFrame:
+    """The newest of each equipment's history rows: its pair keys, `rate1` and `connect_seq`.
 
     A null code on that row stands; older rows are not consulted.
     """
-    order = [term for term in newest_first() if not (isinstance(term, str) and term in per)]
-    return least_per_key(scoped_history, per, order, carry=["connect_seq"])
+    return least_per_key(history, per, newest_first(), carry=["connect_seq"])
+
 
+def own_rates(active: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each distinct active pair with `rate1` and `connect_seq` of its own newest row, or with `no_history`.
+
+    Every active connection stands in as one more history row, which loses to any real one. A single
+    aggregate then both scopes and ranks, and the history is down to a row per pair before it is shuffled.
+    """
+    located = with_pair_keys(history.where("location_id IS NOT NULL"), rules)
+    recorded = located.selectExpr(*PAIR, "connect_seq", "rate1", "false AS no_history")
+    rows = union_all([recorded, active.selectExpr(*PAIR, "true AS no_history")])
+    is_active = F.bool_or("no_history").alias("is_active")
+    newest = least_per_key(rows, PAIR, ["no_history", *newest_first()], ["connect_seq"], also=[is_active])
+    return newest.where("is_active").drop("is_active")
 
-def join_current_rate(active: DataFrame, current_rates: DataFrame) -> DataFrame:
-    """Add `rate1` by equipment alone, so equipment that is active in several places has one rate in all."""
-    return splittable_join(active, current_rates.select("equipment_key", "rate1"), ["equipment_key"], "left")
+
+def current_rates(own: DataFrame) -> DataFrame:
+    """For each piece of active equipment, the newest of its `own_rates`, ready for `join_current_rate`."""
+    return least_per_key(own, ["equipment_key"], ["no_history", *newest_first()], also=[salts_used("location_key")])
+
+
+def join_current_rate(active: DataFrame, current: DataFrame, columns: Sequence[ColumnOrName] = ("rate1",)) -> DataFrame:
+    """Add columns of `current_rates` by equipment alone, so equipment in several places has one rate in all.
+
+    The connections of a catch-all tag are spread over tasks by their location.
+    """
+    wanted = current.select("equipment_key", SALTS, *columns)
+    return salted_join(active, wanted, ["equipment_key"], "location_key", "left")
+
+
+def _classes(equipment: DataFrame, rules: Rules) -> DataFrame:
+    return equipment.select(rules.key("equipment_id").alias("equipment_key"), "equip_class")
 
 
 def join_equipment_class(active: DataFrame, equipment: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add `equip_class`: null for unlisted equipment, and one row for each listing of repeated equipment."""
-    classes = equipment.select(rules.key("equipment_id").alias("equipment_key"), "equip_class")
-    return splittable_join(active, classes, ["equipment_key"], "left")
+    return splittable_join(active, _classes(equipment, rules), ["equipment_key"], "left")
 
 
 def connection_info(
     connections: DataFrame, equipment: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Active connections with their current rate and equipment class."""
+    """Active connections with their current rate and equipment class.
+
+    Rate and class meet while each piece of equipment is still one row, so the connections are joined once.
+    """
     active = filter_active(connections, rules)
-    rated = join_current_rate(active, latest_rate(scope_rate_history(history, active_pairs(active), rules)))
-    return join_equipment_class(rated, equipment, rules).select(CONNECTION_INFO)
+    current = current_rates(own_rates(active, history, rules)).join(_classes(equipment, rules), "equipment_key", "left")
+    return join_current_rate(active, current, ["rate1", "equip_class"]).select(CONNECTION_INFO)

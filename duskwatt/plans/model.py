@@ -70,6 +70,10 @@ class LightingModel:
         """One month of a population in its importer's layout."""
         return self.monthly_kwh(population, month).select(importer_fields(population))
 
+    def with_staged(self, **replacements: DataFrame) -> "LightingModel":
+        """The same model with other rows for some of its staged inputs."""
+        return LightingModel(lambda name: replacements[name] if name in replacements else self.staged(name), self.rules)
+
     def with_stored_rentals(self) -> "LightingModel":
         """A model that has run the billing joins once, for callers that go on to run several actions."""
         stored = copy(self)

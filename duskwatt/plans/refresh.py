@@ -12,8 +12,9 @@ from duskwatt.plans.layers import publish_layers
 from duskwatt.plans.model import LightingModel
 from duskwatt.plans.sync import REJECTED, Load, Progress, load_seeds, log_progress, sync_billing
 from duskwatt.rules import DEFAULT_RULES, Rules
+from duskwatt.session import side_by_side
 from duskwatt.sources.tables import Sources
-from duskwatt.sources.warehouse import MARTS, Draft, Table, Warehouse, drafting
+from duskwatt.sources.warehouse import MARTS, Table, Warehouse, drafting
 
 
 @dataclass(frozen=True)
@@ -89,22 +90,26 @@ def build(
 ) -> Outcome:
     """Run the checks, then recreate each mart that none of them blocks. A blocked mart is left as it is.
 
+    The new rows are drafted while the checks run, and readers see them only once those have passed.
+
     Raises:
         RunFailed: A check failed. The other population's mart has still been published.
     """
     month = report_month(month)
-    if RENTAL in populations:
-        model = model.with_stored_rentals()
-    checked = Outcome(month, checks=run_checks(model, month, populations))
-    cleared = [population for population in populations if not checked.failed_checks(population)]
-
-    def write(population: str) -> Draft:
-        return mart_table(warehouse, population).draft(model.mart(population, month))
-
-    with drafting(warehouse.spark, {population: partial(write, population) for population in cleared}) as drafts:
-        for population in cleared:
-            drafts[population].publish(month=month)
-            progress(mart_name(population))
+    with drafting() as write:
+
+        def prepare(population: str) -> list:
+            own = model.with_stored_rentals() if population == RENTAL else model
+            draft = partial(write, mart_table(warehouse, population), own.mart(population, month))
+            return side_by_side(warehouse.spark, draft, partial(run_checks, own, month, [population]))
+
+        prepared = side_by_side(warehouse.spark, *(partial(prepare, population) for population in populations))
+        checked = Outcome(month, checks=[result for _, results in prepared for result in results])
+        cleared = [population for population in populations if not checked.failed_checks(population)]
+        for population, (draft, _) in zip(populations, prepared, strict=True):
+            if population in cleared:
+                draft.publish(month=month)
+                progress(mart_name(population))
     return replace(checked, published=cleared).or_raise()
 
 
@@ -126,9 +131,12 @@ def refresh(
         RunFailed: A load was rejected, which holds back both marts, or a check failed.
     """
     month = report_month(month, run_at)
-    loads = sync_billing(warehouse, sources, rules=rules, progress=progress)
+    loads, _ = side_by_side(
+        warehouse.spark,
+        partial(sync_billing, warehouse, sources, rules=rules, progress=progress),
+        partial(load_seeds, warehouse, sources),
+    )
     Outcome(month, loads).or_raise()
-    load_seeds(warehouse, sources)
     model = publish_layers(warehouse, rules)
     return replace(outcome_of(build, warehouse, model, month, populations, progress), loads=loads).or_raise()
 

@@ -44,7 +44,7 @@ def _own_wattage(history: DataFrame, rate_wattage: DataFrame) -> DataFrame:
     """Each pair's wattage by its own newest history row, whatever its status."""
     coded = with_pair_keys(history).withColumn("rate1", match_key("rate_code"))
     watts = rate_wattage.groupBy(match_key("bill_rate").alias("rate1")).agg(F.max("wattage").alias("wattage"))
-    return splittable_join(latest_rate(coded, per=tuple(PAIR)), watts, ["rate1"]).select(*PAIR, "wattage")
+    return splittable_join(latest_rate(coded, per=PAIR), watts, ["rate1"]).select(*PAIR, "wattage")
 
 
 def prorated_kwh(

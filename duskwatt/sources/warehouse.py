@@ -3,14 +3,12 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from duskwatt.session import side_by_side
 from duskwatt.sources.folders import Folder
 from duskwatt.sources.scratch import scratch_path
 from duskwatt.sources.versions import Version, VersionedFolder
@@ -65,11 +63,15 @@ class Table:
     def ensure(self, schema: StructType) -> "Table":
         """Create the table, empty, if it is missing. An existing one keeps its columns and rows."""
         if not self.exists:
-            place = self.folder.new_data_folder()
-            self.folder.make(place)
-            self.adopt(place, schema)
+            self.clear(schema)
         return self
 
+    def clear(self, schema: StructType) -> None:
+        """Make this an empty table with the given columns."""
+        place = self.folder.new_data_folder()
+        self.folder.make(place)
+        self.adopt(place, schema)
+
     def add_column(self, name: str, kind: DataType) -> None:
         """Add a nullable column unless it is there already. No file is rewritten; old rows read null."""
         if name not in self.schema.names:
@@ -172,18 +174,18 @@ def recreate_by_value(rows: DataFrame, column: str, targets: Mapping[str, tuple[
 
 
 @contextmanager
-def drafting(spark: SparkSession, writers: Mapping[str, Callable[[], Draft]]) -> Iterator[dict[str, Draft]]:
-    """Write several drafts side by side, and on leaving discard those that were not published."""
-    drafts: dict[str, Draft] = {}
+def drafting() -> Iterator[Callable[[Table, DataFrame], Draft]]:
+    """Gives a function that drafts rows for a table. On leaving, drafts that were not published are discarded."""
+    drafts: list[Draft] = []
 
-    def write(name: str) -> None:
-        drafts[name] = writers[name]()
+    def write(table: Table, rows: DataFrame) -> Draft:
+        drafts.append(draft := table.draft(rows))
+        return draft
 
     try:
-        side_by_side(spark, *(partial(write, name) for name in writers))
-        yield drafts
+        yield write
     finally:
-        for draft in drafts.values():
+        for draft in drafts:
             draft.discard()
 
 

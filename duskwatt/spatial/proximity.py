@@ -33,7 +33,7 @@ _NARROWEST_M = 0.005
 
 def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
     """Each probe with each target at most `radius_m` away, its `TARGET_POSITION`, and their `distance_m`."""
-    return _join(probes, targets, radius_m, _crowded_cubes(targets, radius_m))
+    return _join(probes, targets, radius_m, _fullest_cubes(targets, radius_m, TARGETS_PER_SHARE))
 
 
 def widening_search(
@@ -42,16 +42,21 @@ def widening_search(
     """`pairs_within` for probes at distinct positions that need only the nearer of their targets.
 
     Where targets crowd together, nearly all of them are within reach of each other. The search then starts
-    with a radius at which no cube is crowded and widens it step by step. A probe drops out as soon as
-    `has_enough(radius)`, an aggregate over its pairs within that radius, is true. A pair may be given twice.
+    with a radius at which even the crowds have thinned out, and widens it step by step. A probe drops out as
+    soon as `has_enough(radius)`, an aggregate over its pairs within that radius, is true. A pair may be given
+    more than once.
     """
-    crowded = _crowded_cubes(targets, radius_m)
-    if not crowded or radius_m <= _NARROWEST_M:
-        return _join(probes, targets, radius_m, crowded)
-    narrower_m = radius_m / _WIDENING
-    nearer = materialize(widening_search(probes, targets, narrower_m, has_enough))
-    content = nearer.groupBy(*POSITION).agg(has_enough(narrower_m).alias("done")).where("done").select(POSITION)
-    return union_all([nearer, _join(splittable_join(probes, content, POSITION, "anti"), targets, radius_m, crowded)])
+    steps = [(radius_m, _fullest_cubes(targets, radius_m, TARGETS_PER_SHARE))]
+    while steps[-1][1] and steps[-1][0] > _NARROWEST_M:
+        narrower_m = steps[-1][0] / _WIDENING
+        steps.append((narrower_m, _fullest_cubes(targets, narrower_m, TARGETS_PER_SHARE // _WIDENING**2)))
+
+    found = []
+    for step_m, full_cubes in reversed(steps[1:]):
+        found.append(materialize(_join(probes, targets, step_m, full_cubes)))
+        content = found[-1].groupBy(*POSITION).agg(has_enough(step_m).alias("done")).where("done").select(POSITION)
+        probes = materialize(splittable_join(probes, content, POSITION, "anti"))
+    return union_all([*found, _join(probes, targets, *steps[0])])
 
 
 def _with_coordinates(points: DataFrame) -> DataFrame:
@@ -72,15 +77,16 @@ def _in_touched_cubes(probes: DataFrame, radius_m: float) -> DataFrame:
     return visits.withColumn("cube", F.xxhash64(*(f"cube_{axis}" for axis in _AXES)))
 
 
-def _crowded_cubes(targets: DataFrame, radius_m: float) -> list[Row]:
-    shares = F.ceil(F.count("*") / TARGETS_PER_SHARE).alias("shares")
-    cubes = _in_home_cube(targets, radius_m).groupBy("cube").agg(shares).where(F.col("shares") > 1)
-    return cubes.orderBy(F.desc("shares")).limit(_MAX_SHARED_CUBES).collect()
+def _fullest_cubes(targets: DataFrame, radius_m: float, more_than: int) -> list[Row]:
+    """Cubes with more than so many targets, each with the number of `shares` to make of it."""
+    cubes = _in_home_cube(targets, radius_m).groupBy("cube").count().where(F.col("count") > more_than)
+    shared = cubes.select("cube", F.ceil(F.col("count") / TARGETS_PER_SHARE).alias("shares"))
+    return shared.orderBy(F.desc("shares")).limit(_MAX_SHARED_CUBES).collect()
 
 
-def _join(probes: DataFrame, targets: DataFrame, radius_m: float, crowded: list[Row]) -> DataFrame:
+def _join(probes: DataFrame, targets: DataFrame, radius_m: float, full_cubes: list[Row]) -> DataFrame:
     visits, homes, keys = _in_touched_cubes(probes, radius_m), _in_home_cube(targets, radius_m), ["cube"]
-    if crowded:
+    if crowded := [cube for cube in full_cubes if cube.shares > 1]:
         listed = F.broadcast(small_table(probes.sparkSession, crowded, "cube long, shares long"))
         shares, keys = F.coalesce("shares", F.lit(1)), ["cube", "share"]
         homes = homes.join(listed, "cube", "left").withColumn("share", F.pmod(F.xxhash64(*targets.columns), shares))

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from duskwatt.catalog import named_queries
-from duskwatt.operators.joins import splittable_join
+from duskwatt.operators.joins import salted_join, salts_used, splittable_join
 from duskwatt.operators.marts import RENTAL, STREET
 from duskwatt.operators.ordering import with_next, with_row_number, with_totals_before
 from duskwatt.operators.rates import connection_info
@@ -20,6 +20,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+UNAIDED = {"spark.sql.adaptive.skewJoin.enabled": "false"}
 
 
 @pytest.fixture
@@ -39,8 +40,9 @@ def lopsided(spark):
 
 
 def largest_task_share(frame) -> float:
-    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    """Reads every column, as an aggregate over the frame would be planned without most of them."""
+    tasks = frame.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    return tasks.value_counts(normalize=True).max()
 
 
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(lopsided, configure):
@@ -50,8 +52,26 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(lopsided, conf
     assert largest_task_share(splittable_join(lopsided, totals, ["equipment_id"])) < 0.1
 
 
-def test_a_catch_all_tag_is_spread_over_tasks_in_the_estimate(lopsided, configure, plan_of):
+def test_a_hot_key_is_split_in_each_of_two_joins_in_a_row(lopsided, configure, plan_of):
     configure(AS_IF_LARGE)
+    joined = lopsided
+    for aggregate in (F.min("id").alias("first"), F.max("id").alias("last")):
+        joined = splittable_join(joined, lopsided.groupBy("equipment_id").agg(aggregate), ["equipment_id"], "left")
+    assert len(joined.toArrow()) == 60_000
+    assert plan_of(joined).split("== Initial Plan ==")[0].count("skew=true") == 2
+
+
+def test_salting_spreads_a_hot_key_unaided_and_changes_no_row(lopsided, configure):
+    configure(AS_IF_LARGE | UNAIDED)
+    rows = lopsided.withColumn("id", F.nullif("id", F.lit(3)))
+    totals = rows.groupBy("equipment_id").agg(F.sum("id").alias("total"), salts_used("id"))
+    salted = salted_join(rows, totals, ["equipment_id"], "id")
+    assert largest_task_share(salted.select("equipment_id")) < 0.1
+    assert rows_of(salted) == rows_of(rows.join(totals, "equipment_id").select(salted.columns))
+
+
+def test_a_catch_all_tag_is_spread_over_tasks_in_the_estimate(lopsided, configure):
+    configure(AS_IF_LARGE | UNAIDED)
     located = lopsided.selectExpr("string(id) AS location_id", "equipment_id")
     connections = located.selectExpr(
         "*",
@@ -63,7 +83,7 @@ def test_a_catch_all_tag_is_spread_over_tasks_in_the_estimate(lopsided, configur
     equipment = lopsided.select("equipment_id", F.lit("YARD").alias("equip_class")).distinct()
     info = connection_info(connections, equipment, located.selectExpr("*", "1 AS connect_seq", "'R1' AS rate1"))
     assert len(info.toArrow()) == 60_000
-    assert plan_of(info).split("== Initial Plan ==")[0].count("skew=true") == 2
+    assert largest_task_share(info) < 0.1
 
 
 def test_keys_of_different_types_are_refused(spark):

@@ -19,6 +19,9 @@ from tests.town import connection, light, town
 
 WARNINGS = {"rental_kwh": 4, "street_kwh": 2}
 
+# Of the town's 13 connections one is a meter, which is never loaded.
+LIGHT_CONNECTIONS, HISTORY_ROWS = 12, 14
+
 
 @pytest.fixture
 def sources_of(spark, folder_of):
@@ -97,18 +100,19 @@ def test_a_rejected_load_ends_the_run_and_later_tables_keep_their_rows(warehouse
     with pytest.raises(RunFailed, match="equipment was rejected") as raised:
         refresh(warehouse, faulty, 3)
     assert raised.value.outcome.loads == [
-        Load("connections", "loaded", 14, 0),
+        Load("connections", "loaded", LIGHT_CONNECTIONS + 1, 0),
         Load("equipment", "rejected", 3, 2),
         Load("rate_history", "skipped"),
     ]
-    assert [warehouse.read(RAW, load.table).count() for load in raised.value.outcome.loads] == [14, 2, 14]
+    stored = [warehouse.read(RAW, load.table).count() for load in raised.value.outcome.loads]
+    assert stored == [LIGHT_CONNECTIONS + 1, 2, HISTORY_ROWS]
     assert not mart_table(warehouse, RENTAL).exists
 
 
 def test_an_empty_extract_does_not_wipe_the_table(spark, warehouse, sources_of, empty_dir):
     sync_billing(warehouse, sources_of())
     assert sync_billing(warehouse, folder_sources(spark, empty_dir))[0] == Load("connections", "rejected", 0, 0)
-    assert warehouse.read(RAW, "connections").count() == 13
+    assert warehouse.read(RAW, "connections").count() == LIGHT_CONNECTIONS
 
 
 def test_a_stop_leaves_each_table_all_old_or_all_new_and_a_restart_finishes(warehouse, sources_of):
@@ -126,7 +130,8 @@ def test_a_stop_leaves_each_table_all_old_or_all_new_and_a_restart_finishes(ware
             refresh(warehouse, grown, 3, progress=stop)
 
     run_until("connections")
-    assert [warehouse.read(RAW, name).count() for name in ("connections", "rate_history")] == [14, 14]
+    stored = [warehouse.read(RAW, name).count() for name in ("connections", "rate_history")]
+    assert stored == [LIGHT_CONNECTIONS + 1, HISTORY_ROWS]
     assert marts(warehouse) == february
     run_until("rental_mart")
     assert marts(warehouse) == {RENTAL: march[RENTAL], STREET: february[STREET]}

@@ -35,10 +35,11 @@ def test_a_write_that_fails_halfway_leaves_the_old_rows_and_no_files(spark, ware
 def test_a_draft_is_invisible_until_published_and_is_discarded_otherwise(spark, warehouse):
     kept, dropped = warehouse.table(RAW, "kept"), warehouse.table(RAW, "dropped")
     kept.recreate(spark.range(1))
-    writers = {"kept": lambda: kept.draft(spark.range(5)), "dropped": lambda: dropped.draft(spark.range(5))}
-    with drafting(spark, writers) as drafts:
-        assert (kept.read().count(), drafts["kept"].row_count) == (1, 5)
-        drafts["kept"].publish()
+    with drafting() as write:
+        draft = write(kept, spark.range(5))
+        write(dropped, spark.range(5))
+        assert (kept.read().count(), draft.row_count) == (1, 5)
+        draft.publish()
     assert kept.read().count() == 5
     assert (dropped.exists, dropped.folder.names()) == (False, [])
 
