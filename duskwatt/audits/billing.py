@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from duskwatt.functions.dates import cast_date, recorded_day
 from duskwatt.functions.text import left_chars, match_key
+from duskwatt.operators.conform import loaded_key
 from duskwatt.operators.graph import connected_components
 from duskwatt.operators.joins import salted_join, salts_used, splittable_join, union_all
 from duskwatt.operators.rates import PAIR, with_pair_keys
 from duskwatt.operators.stays import stays
 from duskwatt.plans.extracts import BILLING_EXTRACTS
 from duskwatt.rules import DEFAULT_RULES, Rules
-from duskwatt.schemas import ID_WIDTH, STATUS_WIDTH
+from duskwatt.schemas import STATUS_WIDTH
 from duskwatt.sources.scratch import materialize
 from duskwatt.sources.tables import Sources
 
@@ -28,10 +29,6 @@ def _one_row_per_fault(rows: DataFrame, name: str, faults: Mapping[str, Column])
     return faulty.withColumn(name, F.explode(labels)).where(F.col(name).isNotNull())
 
 
-def _loaded_key(id_column: str, rules: Rules) -> Column:
-    return rules.key(left_chars(id_column, ID_WIDTH))
-
-
 def _is_light(equipment: str, rules: Rules) -> Column:
     return F.coalesce(rules.is_light(equipment), F.lit(False))
 
@@ -53,7 +50,7 @@ def missing_ids(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def duplicate_equipment(billing_equipment: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Equipment ids that are on several rows once cut to their loaded width, and how many classes they have."""
     per_class = billing_equipment.groupBy(
-        _loaded_key("equipment_id", rules).alias("equipment_key"), rules.key("equipment_class").alias("class_key")
+        loaded_key("equipment_id", rules).alias("equipment_key"), rules.key("equipment_class").alias("class_key")
     ).count()
     return (
         per_class.where(F.col("equipment_key").isNotNull())
@@ -69,8 +66,8 @@ def duplicate_connections(billing_connections: DataFrame, rules: Rules = DEFAULT
     is_active = rules.is_active(left_chars("connection_status", STATUS_WIDTH))
     return (
         billing_connections.groupBy(
-            _loaded_key("location_id", rules).alias("location_key"),
-            _loaded_key("equipment_id", rules).alias("equipment_key"),
+            loaded_key("location_id", rules).alias("location_key"),
+            loaded_key("equipment_id", rules).alias("equipment_key"),
         )
         .agg(F.count("*").alias("row_count"), F.count_if(is_active).alias("active_rows"))
         .where(F.col("row_count") > 1)

@@ -48,6 +48,20 @@ def monthly_batches(changes: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield year * 100 + month, changes.where(f"posted_at >= {start} AND posted_at < {start} + INTERVAL 1 MONTH")
 
 
+def winning_changes(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The change that was made last to each pair. One that lacks an id belongs to no pair."""
+    candidates = with_pair_keys(changes.where(has_both_ids()), rules)
+    values = [name for name in CONNECTION_CHANGES.names if name not in CHANGE_ORDER]
+    return greatest_per_key(candidates, PAIR, CHANGE_ORDER, values).select(CONNECTION_CHANGES.names)
+
+
+def with_changes(billing_connections: DataFrame, winners: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The connections after their `winning_changes`, each of which takes the place of all its pair's rows."""
+    edited = with_pair_keys(winners, rules).select(PAIR)
+    unedited = splittable_join(with_pair_keys(billing_connections, rules), edited, PAIR, "anti").drop(*PAIR)
+    return unedited.union(winners.where(~is_delete()).select(unedited.columns))
+
+
 class ConnectionReplica:
     """A stored copy of `billing_connections` that follows the change log.
 
@@ -70,9 +84,7 @@ class ConnectionReplica:
 
     def apply(self, batch_number: int, changes: DataFrame) -> None:
         """Apply a batch. Changes that lack an id are stored in `set_aside` under the batch's number."""
-        candidates = with_pair_keys(self._winners.read().unionByName(changes.where(has_both_ids())), self.rules)
-        values = [name for name in CONNECTION_CHANGES.names if name not in CHANGE_ORDER]
-        winners = greatest_per_key(candidates, PAIR, CHANGE_ORDER, values).select(CONNECTION_CHANGES.names)
+        winners = winning_changes(self._winners.read().unionByName(changes), self.rules)
         side_by_side(
             self.spark,
             lambda: self._winners.recreate(winners),
@@ -81,6 +93,4 @@ class ConnectionReplica:
 
     def read(self) -> DataFrame:
         """The connections as they are now."""
-        copy, winners = (with_pair_keys(table.read(), self.rules) for table in (self._copy, self._winners))
-        unedited = splittable_join(copy, winners.select(PAIR), PAIR, "anti").drop(*PAIR)
-        return unedited.union(winners.where(~is_delete()).select(unedited.columns))
+        return with_changes(self._copy.read(), self._winners.read(), self.rules)

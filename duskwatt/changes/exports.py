@@ -36,7 +36,7 @@ def ingest_export(warehouse: Warehouse, lines: DataFrame) -> Table:
 
 def start_inventory(warehouse: Warehouse, inventory: DataFrame) -> Table:
     """Store one row per light id. Rows with a null or shared id go to `quarantine.light_inventory_start`."""
-    table = warehouse.table(LIVE, INVENTORY_TABLE)
+    table, inventory = warehouse.table(LIVE, INVENTORY_TABLE), inventory.select(INVENTORY.names)
     # Only the ids are shuffled to find the few that are unusable; the wide rows then pass straight through.
     bad_ids = materialize(inventory.groupBy(LIGHT_ID).count().where(f"count > 1 OR {LIGHT_ID} IS NULL").drop("count"))
     usable, unusable = (

@@ -1,64 +1,87 @@
-"""A rental mart that follows billing's change log between monthly runs."""
+"""The rental mart between monthly runs: following billing's change log, and correcting a run for late edits.
+
+Both re-estimate only the equipment that changes name. The unit is the equipment and not the connection,
+because a change at one location decides which history rows count, and so can alter the rate everywhere else
+that the equipment is active.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from duskwatt.changes.connections import ConnectionReplica, has_both_ids
-from duskwatt.functions.dates import report_month
+from duskwatt.changes.connections import ConnectionReplica, has_both_ids, winning_changes, with_changes
+from duskwatt.functions.dates import report_month, utc_moment
 from duskwatt.functions.text import left_chars
-from duskwatt.operators.conform import conform_connections, filter_prefix
+from duskwatt.operators.conform import conform_connections, filter_prefix, loaded_key
 from duskwatt.operators.joins import splittable_join
-from duskwatt.operators.marts import RENTAL
+from duskwatt.operators.marts import RENTAL, corrections
 from duskwatt.operators.rates import PAIR, latest_rate, with_pair_keys
 from duskwatt.plans.model import LightingModel
 from duskwatt.rules import DEFAULT_RULES, Rules
-from duskwatt.schemas import ID_WIDTH, STATUS_WIDTH
+from duskwatt.schemas import STATUS_WIDTH
 from duskwatt.session import side_by_side
 from duskwatt.sources.scratch import materialize
 from duskwatt.sources.tables import Sources
 from duskwatt.sources.warehouse import LIVE, Warehouse
 
 
-class LiveRentalMart:
-    """One month's rental mart, in which each batch of changes re-estimates only the equipment that it names.
+class _NamedEquipment:
+    """The equipment that some changes name, by the cut id under which the estimate knows it."""
+
+    def __init__(self, changes: DataFrame, rules: Rules):
+        self._rules = rules
+        self._keys = materialize(changes.where(has_both_ids()).select(self._key("equipment_id")).distinct())
+
+    def among(self, billing_rows: DataFrame) -> DataFrame:
+        return self._join(billing_rows, "equipment_id", "semi")
+
+    def removed_from(self, mart: DataFrame) -> DataFrame:
+        return self._join(mart, "EquipmentID", "anti")
+
+    def _join(self, rows: DataFrame, id_column: str, how: str) -> DataFrame:
+        return splittable_join(rows.select("*", self._key(id_column)), self._keys, ["named"], how).drop("named")
+
+    def _key(self, id_column: str) -> Column:
+        return loaded_key(id_column, self._rules).alias("named")
+
+
+def _newest_per_pair(history: DataFrame, rules: Rules) -> DataFrame:
+    """All of the staged history that can matter: whichever pairs are active, no older row of theirs can win."""
+    return latest_rate(with_pair_keys(history, rules), per=PAIR).selectExpr(
+        "location_key AS location_id", "equipment_key AS equipment_id", "connect_seq", "rate1"
+    )
 
-    The unit is the equipment and not the connection, because a change at one location decides which history
-    rows count, and so can alter the rate everywhere else that the equipment is active. Whichever pairs become
-    active, only the newest history row of each can win, so the history is read once and just those are kept.
-    """
 
-    def __init__(self, warehouse: Warehouse, sources: Sources, month: int, rules: Rules = DEFAULT_RULES):
+class LiveRentalMart:
+    """One month's rental mart, stored as `live.rental_mart_<mm>` and updated by batches of changes."""
+
+    def __init__(self, warehouse: Warehouse, sources: Sources, month: int | None, rules: Rules = DEFAULT_RULES):
         self.spark, self.sources, self.month, self.rules = warehouse.spark, sources, report_month(month), rules
         name = f"rental_mart_{self.month:02d}"
         self.table = warehouse.table(LIVE, name)
         self._connections = ConnectionReplica(warehouse, f"{name}_connections", rules)
-        self._newest_rates = warehouse.table(LIVE, f"{name}_rates")
+        self._history = warehouse.table(LIVE, f"{name}_rates")
         self._inputs = LightingModel.from_sources(sources, rules)
 
     def start(self) -> None:
-        """Store the active connections, every pair's newest rate and the whole mart."""
-        active = filter_prefix(self.sources("billing_connections"), self.rules).where(self._is_active())
-        history = with_pair_keys(self._inputs.staged("rate_history"), self.rules)
-        newest = latest_rate(history, per=PAIR).selectExpr(
-            "location_key AS location_id", "equipment_key AS equipment_id", "connect_seq", "rate1"
-        )
-        side_by_side(self.spark, lambda: self._connections.start(active), lambda: self._newest_rates.recreate(newest))
-        self.table.recreate(self._inputs.with_staged(**self._billing()).mart(RENTAL, self.month))
+        """Store the active connections, every pair's newest rate and the whole mart. Only this reads the history."""
+        is_active = self.rules.is_active(left_chars("connection_status", STATUS_WIDTH))
+        active = filter_prefix(self.sources("billing_connections"), self.rules).where(is_active)
+        newest = _newest_per_pair(self._inputs.staged("rate_history"), self.rules)
+        side_by_side(self.spark, lambda: self._connections.start(active), lambda: self._history.recreate(newest))
+        self.table.recreate(self._estimate(self._billing()))
 
     def apply(self, batch_number: int, changes: DataFrame) -> None:
         """Apply a batch to the connections and then to the mart. After a stop, apply the same batch again."""
         changes = filter_prefix(changes, self.rules)
-        named = changes.where(has_both_ids()).select(self._equipment_key("equipment_id")).distinct()
-        touched, _ = side_by_side(
-            self.spark, lambda: materialize(named), lambda: self._connections.apply(batch_number, changes)
+        named, _ = side_by_side(
+            self.spark,
+            lambda: _NamedEquipment(changes, self.rules),
+            lambda: self._connections.apply(batch_number, changes),
         )
-
-        def by_equipment(rows: DataFrame, id_column: str, how: str) -> DataFrame:
-            keyed = rows.select("*", self._equipment_key(id_column))
-            return splittable_join(keyed, touched, ["equipment_key"], how).drop("equipment_key")
-
-        affected = {name: by_equipment(rows, "equipment_id", "semi") for name, rows in self._billing().items()}
-        restated = self._inputs.with_staged(**affected).mart(RENTAL, self.month)
-        self.table.recreate(by_equipment(self.read(), "EquipmentID", "anti").union(restated))
+        restated = self._estimate({name: named.among(rows) for name, rows in self._billing().items()})
+        self.table.recreate(named.removed_from(self.read()).union(restated))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -67,12 +90,29 @@ class LiveRentalMart:
         return {
             "connections": conform_connections(self._connections.read()),
             "equipment": self._inputs.staged("equipment"),
-            "rate_history": self._newest_rates.read(),
+            "rate_history": self._history.read(),
         }
 
-    def _is_active(self) -> Column:
-        return self.rules.is_active(left_chars("connection_status", STATUS_WIDTH))
+    def _estimate(self, billing: dict[str, DataFrame]) -> DataFrame:
+        return self._inputs.with_staged(**billing).mart(RENTAL, self.month)
+
+
+def late_corrections(sources: Sources, changes: DataFrame, run_at: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The `corrections` to a run's rental mart for edits that were made by `run_at` but posted only later.
+
+    `sources` give billing as it was when the log began.
+    """
+    changes, inputs = filter_prefix(changes, rules), LightingModel.from_sources(sources, rules)
+    was_made, was_posted = (F.col(moment) <= utc_moment(run_at) for moment in ("changed_at", "posted_at"))
+    named = _NamedEquipment(changes.where(was_made & ~was_posted), rules)
+    model = inputs.with_staged(
+        equipment=named.among(inputs.staged("equipment")),
+        rate_history=materialize(_newest_per_pair(named.among(inputs.staged("rate_history")), rules)),
+    )
+    first_copy, changes = named.among(filter_prefix(sources("billing_connections"), rules)), named.among(changes)
+
+    def mart_after(applied: Column) -> DataFrame:
+        connections = with_changes(first_copy, winning_changes(changes.where(applied), rules), rules)
+        return model.with_staged(connections=conform_connections(connections)).mart(RENTAL, report_month(None, run_at))
 
-    def _equipment_key(self, id_column: str) -> Column:
-        """The equipment as the estimate knows it, by its cut id."""
-        return self.rules.key(left_chars(id_column, ID_WIDTH)).alias("equipment_key")
+    return corrections(mart_after(was_posted), mart_after(was_posted | was_made))

@@ -1,11 +1,13 @@
 """The change jobs over a data folder. Those that store tables do so in a scratch warehouse."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duskwatt.changes import exports
 from duskwatt.changes.connections import ConnectionReplica, monthly_batches, versions
-from duskwatt.changes.live_mart import LiveRentalMart
-from duskwatt.defaults import REPORT_MONTH
+from duskwatt.changes.live_mart import LiveRentalMart, late_corrections
+from duskwatt.defaults import NEXT_RUN_AT, REPORT_MONTH
 from duskwatt.plans.model import LightingModel
 from duskwatt.session import side_by_side
 from duskwatt.sources.tables import folder_sources, read_table
@@ -71,3 +73,8 @@ def incremental_rental_mart(spark: SparkSession, data_dir: str, month: int = REP
     for number, batch in monthly_batches(read_table(spark, data_dir, "connection_changes")):
         mart.apply(number, batch)
     return mart.read()
+
+
+def late_change_corrections(spark: SparkSession, data_dir: str, run_at: datetime = NEXT_RUN_AT) -> DataFrame:
+    """The rental importer rows that a monthly run got wrong, because edits made before it were posted after it."""
+    return late_corrections(folder_sources(spark, data_dir), read_table(spark, data_dir, "connection_changes"), run_at)

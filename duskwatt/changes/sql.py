@@ -129,3 +129,16 @@ FROM ({KEYED_CHANGES}) QUALIFY change_type <> 'delete' AND valid_from IS DISTINC
 """
 
 INCREMENTAL_RENTAL_MART = RENTAL_MART.replace("FROM billing_connections", f"FROM ({MERGE_CONNECTION_CHANGES})")
+
+
+def _april_mart(applied: str) -> str:
+    mart = INCREMENTAL_RENTAL_MART.replace("month_num = 3", "month_num = 4")
+    return mart.replace("FROM connection_changes", f"FROM (SELECT * FROM connection_changes WHERE {applied})")
+
+
+LATE_CHANGE_CORRECTIONS = f"""
+WITH delivered AS ({_april_mart("posted_at <= TIMESTAMP '2025-04-01 06:00'")}),
+     corrected AS ({_april_mart("least(posted_at, changed_at) <= TIMESTAMP '2025-04-01 06:00'")})
+SELECT 'withdraw' AS action, *, count(*) AS copies FROM (FROM delivered EXCEPT ALL FROM corrected) GROUP BY ALL
+UNION ALL SELECT 'add', *, count(*) FROM (FROM corrected EXCEPT ALL FROM delivered) GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ warehouse go by the clock instead.
 from datetime import datetime, timezone
 
 RUN_AT = datetime(2025, 3, 1, 6, 0, tzinfo=timezone.utc)
+NEXT_RUN_AT = datetime(2025, 4, 1, 6, 0, tzinfo=timezone.utc)
 AS_OF = RUN_AT.date()
 REPORT_MONTH = RUN_AT.month
 LAST_FULL_YEAR = RUN_AT.year - 1

@@ -26,14 +26,23 @@ def iso_date(day: ColumnOrName) -> Column:
     return cast_date(day).cast("string")
 
 
+def _in_utc(moment: datetime) -> datetime:
+    """A time without its zone, as UTC. One that has no zone is taken to be UTC already."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def utc_moment(moment: datetime) -> Column:
+    """A time that compares with billing's timestamps, which are UTC and carry no zone."""
+    return F.lit(_in_utc(moment).isoformat()).cast("timestamp_ntz")
+
+
 def report_month(override: int | str | None = None, run_at: datetime | None = None) -> int:
     """The month to report: the override if there is one, else the UTC month in which the run started.
 
     A `run_at` without a zone is read as UTC. An override that is not a whole number from 1 to 12 is refused.
     """
     if override is None:
-        started = run_at or datetime.now(timezone.utc)
-        return (started.astimezone(timezone.utc) if started.tzinfo else started).month
+        return _in_utc(run_at or datetime.now(timezone.utc)).month
     digits = str(override).strip()
     if not (digits.isdecimal() and 1 <= int(digits) <= 12):
         raise ValueError(f"The report month must be a whole number from 1 to 12, not {override!r}")

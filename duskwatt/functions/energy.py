@@ -51,3 +51,8 @@ def round_kwh(kwh: ColumnOrName) -> Column:
 def guarded_fallback(measured: Column, nameplate: Column, rules: Rules = DEFAULT_RULES) -> Column:
     """Choose by what is known of a street light: a plausible `kwh_hr`, else a positive `wattage`, else null."""
     return F.when(rules.is_measured(), measured).when(F.col("wattage") > 0, nameplate)
+
+
+def draw_kw(rules: Rules = DEFAULT_RULES) -> Column:
+    """The kilowatts that a street light is taken to draw, or null if nothing is known."""
+    return guarded_fallback(F.col("kwh_hr"), F.col("wattage") / 1000, rules)

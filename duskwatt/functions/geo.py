@@ -1,4 +1,6 @@
-"""Positions and distances on a spherical earth."""
+"""Positions, distances and the length of the night on a spherical earth."""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +9,13 @@ from duskwatt.functions.columns import ColumnOrName, as_column
 
 EARTH_RADIUS_M = 6_371_000.0
 
+# The sun's declination in radians as a Fourier series over the year (Spencer, 1971): the cosine and sine
+# coefficient of each harmonic from 0 to 3.
+DECLINATION_SERIES = ((0.006918, 0.0), (-0.399912, 0.070257), (-0.006758, 0.000907), (-0.002697, 0.00148))
+
+# At sunset the sun's centre is this far below the horizon, because of its size and of refraction.
+SUNSET_DEGREES = 0.833
+
 
 def has_position(latitude: ColumnOrName = "latitude", longitude: ColumnOrName = "longitude") -> Column:
     """Whether coordinates are on the globe and are not the (0, 0) that stands for "unknown"."""
@@ -47,3 +56,13 @@ def earth_centred(latitude: ColumnOrName, longitude: ColumnOrName) -> list[Colum
     north, east = F.radians(latitude), F.radians(longitude)
     from_axis = F.cos(north) * EARTH_RADIUS_M
     return [from_axis * F.cos(east), from_axis * F.sin(east), F.sin(north) * EARTH_RADIUS_M]
+
+
+def night_hours(latitude: ColumnOrName, day_of_year: ColumnOrName) -> Column:
+    """The hours from sunset to sunrise: 0 under the midnight sun and 24 in the polar night."""
+    season = (as_column(day_of_year) - 1) * (2 * math.pi / 365)
+    declination = sum(a * F.cos(n * season) + b * F.sin(n * season) for n, (a, b) in enumerate(DECLINATION_SERIES))
+    north = F.radians(latitude)
+    height = math.sin(math.radians(SUNSET_DEGREES)) + F.sin(north) * F.sin(declination)
+    half_night_cosine = height / (F.cos(north) * F.cos(declination))
+    return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), half_night_cosine))) * (24 / math.pi)

@@ -6,11 +6,15 @@ Every fifth light, by id, is held out as `test`, so each result carries the mean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duskwatt.functions.columns import total
+from duskwatt.functions.columns import total, whole_number
+from duskwatt.functions.energy import draw_kw, whole_kwh
 from duskwatt.functions.text import filled_key, match_key
 from duskwatt.learning.backoff import most_common, predict
+from duskwatt.operators.estimates import expand_months, filter_subtype
 from duskwatt.operators.inventory import LIGHT_ID, identified_lights
+from duskwatt.operators.joins import splittable_join
 from duskwatt.operators.ordering import lower_median
+from duskwatt.operators.staging import split_circuit
 from duskwatt.rules import DEFAULT_RULES, Rules
 from duskwatt.sources.scratch import materialize
 
@@ -56,6 +60,25 @@ def impute_wattage(inventory: DataFrame) -> DataFrame:
     )
 
 
+def unestimated_energy(inventory: DataFrame, one_month: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per substation, the street lights that get no estimate, and the kWh that their imputed wattage gives.
+
+    Loss analysis books that energy as a loss. A light without an id of its own is counted but not imputed.
+    """
+    unestimated = split_circuit(filter_subtype(inventory, rules)).where(draw_kw(rules).isNull())
+    imputed = impute_wattage(inventory).where("split_name = 'missing'").select(LIGHT_ID, "predicted_wattage")
+    lights = splittable_join(unestimated.select(LIGHT_ID, "substation"), imputed, [LIGHT_ID], "left")
+    return (
+        expand_months(lights, one_month)
+        .groupBy(rules.key("substation").alias("substation_key"))
+        .agg(
+            F.count("*").alias("unestimated_lights"),
+            F.count("predicted_wattage").alias("imputed_lights"),
+            total(whole_kwh(whole_number("predicted_wattage"), "ticks")).alias("imputed_kwh"),
+        )
+    )
+
+
 def classify_type(inventory: DataFrame) -> DataFrame:
     """A lamp technology for every identified light, by its model or else by its size, efficacy and age."""
     watts = F.when(F.col("wattage") > 0, F.col("wattage"))

@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duskwatt.defaults import AS_OF, LAST_FULL_YEAR
+from duskwatt.defaults import AS_OF, LAST_FULL_YEAR, REPORT_MONTH
 from duskwatt.learning import fleet, lamps
+from duskwatt.plans.model import LightingModel
 from duskwatt.reports.queries import connected_lights_by_month
 from duskwatt.sources.tables import read_lighting, read_table
 
@@ -15,6 +16,12 @@ def impute_lamp_wattage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lamps.impute_wattage(read_table(spark, data_dir, "street_lights"))
 
 
+def unestimated_street_energy(spark: SparkSession, data_dir: str, month: int = REPORT_MONTH) -> DataFrame:
+    """The energy that each substation's street lights without an estimate probably use in a month."""
+    one_month = LightingModel.from_folder(spark, data_dir).darkness(month)
+    return lamps.unestimated_energy(read_table(spark, data_dir, "street_lights"), one_month)
+
+
 def classify_light_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A learnt lamp technology for every light, to size the LED conversion that remains."""
     return lamps.classify_type(read_table(spark, data_dir, "street_lights"))

@@ -16,6 +16,11 @@ def filter_prefix(billing_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     return billing_rows.where(rules.is_light())
 
 
+def loaded_key(id_column: str, rules: Rules = DEFAULT_RULES) -> Column:
+    """The form in which a billing id is matched once it is loaded, and so cut."""
+    return rules.key(bounded_string(id_column, ID_WIDTH))
+
+
 def conform_connections(billing_connections: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """Cut ids and status, keep only the days, and read `consumption` as the number of lights."""
     return billing_connections.select(

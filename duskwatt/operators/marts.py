@@ -65,3 +65,11 @@ def mart_totals(population: str) -> list[Column]:
         F.count_if(kwh.isNull()).alias("missing_kwh"),
         total(kwh).alias("total_kwh"),
     ]
+
+
+def corrections(delivered: DataFrame, right: DataFrame) -> DataFrame:
+    """What turns the delivered rows into the right ones: each row to `withdraw` or `add`, and how many `copies`."""
+    signed = delivered.withColumn("sign", F.lit(-1)).unionByName(right.withColumn("sign", F.lit(1)))
+    surplus = signed.groupBy(delivered.columns).agg(F.sum("sign").alias("surplus")).where("surplus != 0")
+    action = F.when(F.col("surplus") > 0, "add").otherwise("withdraw")
+    return surplus.select(action.alias("action"), *delivered.columns, F.abs("surplus").alias("copies"))

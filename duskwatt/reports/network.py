@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duskwatt.functions.columns import total
-from duskwatt.functions.energy import guarded_fallback
+from duskwatt.functions.energy import draw_kw
 from duskwatt.functions.text import match_key
 from duskwatt.operators.estimates import estimate_street_lights
 from duskwatt.operators.joins import repeat_for_calendar
@@ -62,8 +62,7 @@ def top_lights(street_lights: DataFrame, monthly: DataFrame, count: int, rules:
 
 def nightly_load(street_lights: DataFrame, darkness_daily: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each substation's lighting demand, and its unrounded energy on every night of the year."""
-    draw_kw = guarded_fallback(F.col("kwh_hr"), F.col("wattage") / 1000, rules)
-    demand = _with_feeder_keys(street_lights).groupBy("substation_key").agg(total(draw_kw).alias("load_kw"))
+    demand = _with_feeder_keys(street_lights).groupBy("substation_key").agg(total(draw_kw(rules)).alias("load_kw"))
     return repeat_for_calendar(demand, darkness_daily).select(
         "substation_key",
         "month_num",

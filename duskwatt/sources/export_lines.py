@@ -1,10 +1,11 @@
 """Reading an inventory export line by line, so that a bad line costs that line and not the whole export."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from duskwatt.schemas import EXPORT_LINES, INVENTORY, INVENTORY_WIDTHS, schema_of
+from duskwatt.sources.scratch import materialize
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 
@@ -21,6 +22,28 @@ _TEXT_FIELDS = schema_of(**dict.fromkeys([*INVENTORY.names, _MISCOUNTED], String
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISCOUNTED}
 
 
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a text file, or of a folder of them, numbered within each file and through all in name order.
+
+    Large files are read in splits. Only the number of lines in each split is gathered, to say where it starts.
+    """
+    split = ["file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(path).select(
+            *(f"_metadata.{name}" for name in [*split, "file_name"]), F.monotonically_increasing_id().alias("at"), "value"
+        )
+    )
+    in_file, in_export = Window.partitionBy(split[0]).orderBy(split[1]), Window.orderBy(*split)
+    ends = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("at").alias("last_at"))
+        .withColumns({"last_no": F.sum("lines").over(in_file), "last_id": F.sum("lines").over(in_export)})
+    )
+    return lines.join(ends, split).selectExpr(
+        "last_id - (last_at - at) AS line_id", "file_name", "int(last_no - (last_at - at)) AS line_no", "value AS line_text"
+    )
+
+
 def _typed(field: StructField) -> str:
     """SQL for a field in its declared type, which is null if the text is empty or does not qualify."""
     text = f"fields.{field.name}"

@@ -215,6 +215,16 @@ class Warehouse:
             self._tables[layer, name] = Table(self.spark, self._database(layer), name, self.path(layer, name))
         return self._tables[layer, name]
 
+    def open_tables(self) -> None:
+        """Enter every stored `Table` in the catalog, which a new session may lack."""
+        for layer, name, folder in self._stored():
+            if _WHOLE in folder.current().parts:
+                self.table(layer, name)
+
+    def superseded(self) -> list[str]:
+        """Paths of the data that no table uses any more. While a job runs, its drafts are among them."""
+        return [path for _, _, folder in self._stored() for path in folder.superseded()]
+
     def publish_view(self, layer: str, name: str, select_list: Sequence[str], source: Table) -> None:
         """Store a view in the catalog, where every session finds it and it follows its table's reloads."""
         self.spark.sql(
@@ -235,6 +245,13 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.sql_name(layer, name))
 
+    def _stored(self) -> Iterator[tuple[str, str, VersionedFolder]]:
+        root = Folder(self.spark, self.root)
+        for layer in root.names():
+            for name in root.names(layer):
+                if (folder := VersionedFolder(self.spark, self.path(layer, name))).current():
+                    yield layer, name, folder
+
     def _database(self, layer: str) -> str:
         database = self.prefix + layer
         if database not in self._databases:

@@ -6,7 +6,7 @@ from duskwatt.defaults import REPORT_MONTH
 from duskwatt.operators.estimates import estimate_street_lights
 from duskwatt.plans.model import LightingModel
 from duskwatt.sources.tables import read_table
-from duskwatt.spatial import neighbours
+from duskwatt.spatial import almanac, neighbours
 from duskwatt.spatial.grid import load_grid
 from duskwatt.spatial.proximity import POSITION
 from duskwatt.spatial.zones import zones
@@ -41,3 +41,9 @@ def lighting_load_grid(spark: SparkSession, data_dir: str, month: int = REPORT_M
 def maintenance_zones(spark: SparkSession, data_dir: str, count: int = 12) -> DataFrame:
     """All lights clustered into compact zones for inspection and relamping crews."""
     return zones(read_table(spark, data_dir, "street_lights"), count).drop(*POSITION)
+
+
+def almanac_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each substation's monthly energy is off because one almanac stands for every latitude."""
+    model = LightingModel.from_folder(spark, data_dir)
+    return almanac.almanac_bias(model.street_lights, model.darkness())

@@ -1,6 +1,6 @@
 """What the spatial analyses must return, stated plainly in DuckDB SQL. The tests compare the two."""
 
-from duskwatt.operators.sql import IDENTIFIED_LIGHTS, STREET_ESTIMATES, key
+from duskwatt.operators.sql import FILTER_SUBTYPE, IDENTIFIED_LIGHTS, IS_MEASURED, MONTHS, STREET_ESTIMATES, key
 
 _HAS_POSITION = "abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)"
 
@@ -80,3 +80,24 @@ FROM cells own JOIN cells around ON around.cell_row BETWEEN own.cell_row - 1 AND
                                 AND around.cell_col BETWEEN own.cell_col - 1 AND own.cell_col + 1
 GROUP BY ALL
 """
+
+ALMANAC_BIAS = f"""
+WITH demand AS (
+    SELECT {key("substation")} AS substation_key, if({_HAS_POSITION}, floor(latitude * 10 + 0.5) / 10, NULL) AS north,
+           sum(if({IS_MEASURED}, kwh_hr, if(wattage > 0, wattage / 1000, 0))) AS load_kw
+    FROM ({FILTER_SUBTYPE}) GROUP BY ALL
+), sun AS (
+    SELECT month(DATE '2023-01-01' + day::INTEGER) AS month_num, 2 * pi() * day / 365 AS t,
+           0.006918 - 0.399912 * cos(t) + 0.070257 * sin(t) - 0.006758 * cos(2 * t) + 0.000907 * sin(2 * t)
+           - 0.002697 * cos(3 * t) + 0.00148 * sin(3 * t) AS tilt
+    FROM range(365) days(day)
+), nights AS (
+    SELECT north, month_num, sum(24 - 2 * degrees(acos(least(1, greatest(-1,
+               cos(radians(90.833)) / cos(radians(north)) / cos(tilt) - tan(radians(north)) * tan(tilt)
+           )))) / 15) AS local_hours
+    FROM (SELECT DISTINCT north FROM demand), sun GROUP BY ALL
+)
+SELECT substation_key, month_num, sum(load_kw * hours) AS almanac_kwh,
+       sum(load_kw * coalesce(local_hours, hours)) AS local_kwh, almanac_kwh / nullif(local_kwh, 0) - 1 AS bias
+FROM (FROM demand, {MONTHS}) LEFT JOIN nights USING (north, month_num) GROUP BY substation_key, month_num
+"""

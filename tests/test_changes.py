@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duskwatt.changes import sql
 from duskwatt.changes.connections import ConnectionReplica
 from duskwatt.changes.exports import INVENTORY_TABLE, start_inventory, upsert_inventory
-from duskwatt.changes.live_mart import LiveRentalMart
+from duskwatt.changes.live_mart import LiveRentalMart, late_corrections
 from duskwatt.schemas import BILLING_CONNECTIONS, CONNECTION_CHANGES
 from duskwatt.sources.tables import folder_sources, read_table, small_table
 from duskwatt.sources.warehouse import QUARANTINE
@@ -52,6 +52,18 @@ def test_a_change_at_one_location_alters_the_rate_at_another(spark, warehouse, f
         assert after - before == Counter([("L0", "R1000", "373"), ("L2", "R1000", "373"), ("L3", "R039", "15")])
 
 
+def test_a_late_edit_is_corrected_wherever_it_has_an_effect(spark, folder_of):
+    made_before_the_run = (5, "update", connection("L4", "zz03", "Disconnected"))
+    made_after_it = (20, "delete", connection("L1", "zz01"))
+    sources, log = folder_sources(spark, folder_of(**town())), log_of(spark, made_before_the_run, made_after_it)
+    corrections = late_corrections(sources, log, run_at=datetime(2025, 3, 10))
+    assert sorted(corrections.select("action", "LocationID", "KWH", "copies").collect()) == [
+        ("add", "L3", "15", 1),
+        ("withdraw", "L3", "56", 1),
+        ("withdraw", "L4", "56", 1),
+    ]
+
+
 def test_merging_an_export_twice_changes_nothing_and_unusable_ids_are_set_aside(spark, warehouse, folder_of):
     folder = folder_of(
         street_lights=[light(1), light(2, tag=""), light(3), light(4), light(4), light(None)],

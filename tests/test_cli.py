@@ -2,17 +2,25 @@
 
 import csv
 import json
+from datetime import datetime
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
 from duskwatt import cli
+from duskwatt.changes.exports import INVENTORY_TABLE
+from duskwatt.operators.marts import STREET
 from duskwatt.plans.extracts import BILLING_EXTRACTS
-from duskwatt.schemas import SEEDS
-from duskwatt.sources.csv_files import write_csv
-from duskwatt.sources.jdbc import Database
-from duskwatt.sources.tables import folder_sources
-from tests.town import ESTIMATED_CONNECTIONS, light, town
+from duskwatt.plans.model import LightingModel
+from duskwatt.plans.refresh import publish_mart
+from duskwatt.schemas import INVENTORY, SEEDS
+from duskwatt.sources.csv_files import csv_seeds, write_csv
+from duskwatt.sources.jdbc import Database, SourceTable
+from duskwatt.sources.tables import folder_sources, read_table
+from duskwatt.sources.warehouse import LIVE
+from tests.compare import rows_of
+from tests.town import ESTIMATED_CONNECTIONS, connection, light, town
 
 
 @pytest.fixture
@@ -20,14 +28,19 @@ def run(spark, warehouse, monkeypatch):
     monkeypatch.setattr(cli, "start_session", lambda: spark)
 
     def run_command(command, *arguments):
-        where = [] if command == "query" else ["--warehouse", warehouse.root, "--schema-prefix", warehouse.prefix]
-        return cli.main([command, *where, *map(str, arguments)])
+        where = ["--warehouse", warehouse.root, "--schema-prefix", warehouse.prefix]
+        return cli.main([command, *([] if command in ("query", "replicate", "almanac") else where), *map(str, arguments)])
 
     return run_command
 
 
-def test_a_month_from_the_database_to_the_importer_file(spark, run, folder_of, tmp_path):
-    sources, database = folder_sources(spark, folder_of(**town())), Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+@pytest.fixture
+def database():
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
+
+
+def test_a_month_from_the_database_to_the_importer_file(spark, run, database, folder_of, tmp_path):
+    sources = folder_sources(spark, folder_of(**town()))
     tables = {extract.source: {"name": f"crm_{extract.table}"} for extract in BILLING_EXTRACTS}
     for name, table in tables.items():
         database.append(sources(name), table["name"])
@@ -43,7 +56,7 @@ def test_a_month_from_the_database_to_the_importer_file(spark, run, folder_of, t
     assert delivered == {row[0]: "" if row[-1] is None else str(row[-1]) for row in ESTIMATED_CONNECTIONS.values()}
 
 
-def test_the_steps_run_alone_and_a_failed_check_sets_the_exit_code(run, warehouse, folder_of, capsys):
+def test_the_steps_run_alone_and_a_failed_check_sets_the_exit_code(run, warehouse, folder_of, tmp_path, capsys):
     folder = folder_of(**town(street_lights=[light(1)]))
     assert run("sync", "--data", folder) == 0
     assert run("seed", "--data", folder) == 0
@@ -53,6 +66,51 @@ def test_the_steps_run_alone_and_a_failed_check_sets_the_exit_code(run, warehous
     assert run("archive", "--only", "street") == 0
     assert run("sql", f"SELECT count(*) * 1001 FROM {warehouse.prefix}marts.street_mart") == 0
     assert "9009" in capsys.readouterr().out
+    assert run("failures", "street_grain", "--out", tmp_path / "failures") == 0
+    assert sorted(warehouse.spark.read.parquet(str(tmp_path / "failures")).collect()) == [(1, 2, 2), (1, 3, 2)]
+
+
+def test_raw_tables_and_marts_can_be_delivered_to_a_database(spark, run, warehouse, database, folder_of, tmp_path):
+    folder, target = folder_of(**town()), tmp_path / "target.json"
+    target.write_text(json.dumps({"url": database.url, "tables": {"street_mart": {"name": "street_import"}}}))
+    assert run("replicate", "--data", folder, "--to-db", target) == 0
+    assert database.read(spark, SourceTable("equipment")).count() == 2
+
+    mart = publish_mart(warehouse, LightingModel.from_folder(spark, folder), STREET, 3)
+    assert run("export", "--only", "street", "--to-db", target) == 0
+    assert rows_of(database.read(spark, SourceTable("street_import"))) == rows_of(mart.read())
+
+
+def test_a_computed_almanac_loads_as_a_seed(spark, run, tmp_path):
+    assert run("almanac", "--latitude", 45, "--seeds", tmp_path) == 0
+    assert len(csv_seeds(spark, str(tmp_path))("darkness_daily").collect()) == 365
+
+
+def test_an_export_file_is_merged_and_old_data_is_listed(run, warehouse, folder_of, tmp_path, capsys):
+    export = tmp_path / "lights.csv"
+    # The last line is cut short on purpose.
+    export.write_text("\n".join([",".join(INVENTORY.names), "1" + "," * 19, "99" + "," * 19, "5,"]))
+    assert run("seed", "--data", folder_of(**town())) == 0
+    assert run("ingest", export, "--merge") == 0
+    inventory = warehouse.table(LIVE, INVENTORY_TABLE).read()
+    assert rows_of(inventory.select("outcome")) == {("kept",): 9, ("updated",): 1, ("inserted",): 1}
+
+    assert run("superseded") == 0
+    listed = tuple(capsys.readouterr().out.splitlines())
+    assert any(INVENTORY_TABLE in path for path in listed)
+    assert not any(Path(file).parent.name in path for file in inventory.inputFiles() for path in listed)
+
+
+def test_the_change_log_is_followed_and_streamed(spark, run, warehouse, folder_of, tmp_path):
+    moment = datetime(2025, 3, 9)
+    folder = folder_of(**town(connection_changes=[(1, "delete", moment, moment, *connection("L1", "zz01"))]))
+    inbox = tmp_path / "inbox"
+    read_table(spark, folder, "connection_changes").write.parquet(str(inbox))
+    assert run("follow", "rental_mart", "--start", "--month", 3, "--data", folder, "--log", inbox) == 0
+    assert warehouse.read(LIVE, "rental_mart_03").count() == len(ESTIMATED_CONNECTIONS) - 1
+
+    assert run("stream", "connection_state", "--inbox", inbox, "--out", tmp_path / "states") == 0
+    assert spark.read.parquet(str(tmp_path / "states")).select("state").collect() == [("deleted",)]
 
 
 def test_a_rejected_load_sets_the_exit_code(run, empty_dir):
@@ -70,3 +128,5 @@ def test_named_queries_can_be_listed_and_run(spark, run, folder_of, tmp_path, ca
     assert "feeder_monthly_load" in capsys.readouterr().out
     assert run("query", "darkness_monthly", "--data", folder_of(**town()), "--out", tmp_path / "result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
+    with pytest.raises(SystemExit, match="does not depend on month"):
+        run("query", "darkness_monthly", "--data", tmp_path, "--month", 3)

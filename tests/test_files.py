@@ -12,7 +12,7 @@ from duskwatt.plans.delivery import export_importer_file, mart_schema, read_impo
 from duskwatt.plans.sync import load_seeds
 from duskwatt.schemas import EXPORT_LINES, INVENTORY
 from duskwatt.sources.csv_files import csv_seeds, read_csv, write_csv
-from duskwatt.sources.export_lines import check_lines
+from duskwatt.sources.export_lines import check_lines, read_export_files
 from duskwatt.sources.tables import small_table
 from duskwatt.sources.warehouse import QUARANTINE, RAW
 from tests.compare import rows_of
@@ -74,6 +74,17 @@ def test_the_importer_file_to_the_byte_and_its_replacement(spark, tmp_path):
     assert read_importer_file(spark, february, RENTAL).collect() == [tuple("abcdefgh")]
 
 
+def test_lines_are_numbered_through_splits_and_files(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+    files = {"a.csv": [f"é{number}" for number in range(500)], "b.csv": ["head", "", " tail "], "c.csv": ["only"]}
+    for name, texts in files.items():
+        (tmp_path / name).write_bytes("\r\n".join(texts).encode())
+    expected = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
+    lines = read_export_files(spark, str(tmp_path))
+    assert lines.dtypes == [(field.name, field.dataType.simpleString()) for field in EXPORT_LINES]
+    assert sorted(lines.collect()) == [(line_id, *rest) for line_id, rest in enumerate(expected, 1)]
+
+
 def test_each_bad_line_gets_its_reason(spark):
     reasons = {
         line(object_id_1="+7", kwh_hr="-.5e-1", date_installed="2024-02-29", circuit="é" * 16, street="NULL"): None,

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from duskwatt.learning import queries
 from duskwatt.learning.fleet import disconnection_risk, forecast_fleet
 from duskwatt.learning.lamps import classify_type, impute_wattage
-from duskwatt.operators.sql import IDENTIFIED_LIGHTS
+from duskwatt.operators.sql import CHECK_NOT_NULL, IDENTIFIED_LIGHTS, key
+from duskwatt.reports.queries import connected_lights_by_month
 from duskwatt.reports.sql import STAYS
 from duskwatt.sources.tables import read_lighting, read_table, small_table
 from tests.compare import assert_matches_sql, rows_of
-from tests.town import light
+from tests.town import light, town
 
 HELD_OUT = "object_id_1 % 5 = 0"
 
@@ -62,6 +63,21 @@ def test_without_training_rows_nothing_is_predicted(spark, folder_of):
     assert sorted(queries.impute_lamp_wattage(spark, folder).collect()) == [(5, "test", 100, None), (6, "missing", None, None)]
 
 
+def test_only_lights_without_an_estimate_are_valued_by_their_imputed_wattage(spark, folder_of):
+    known = [light(number, watts=150) for number in (1, 2, 3)]
+    others = [light(4, watts=None), light(None, watts=0), light(6, draw=0.1, watts=None), light(7, "", "Rental Light")]
+    folder = folder_of(**town() | {"street_lights": known + others})
+    assert queries.unestimated_street_energy(spark, folder).collect() == [("21", 2, 1, 56)]
+
+
+def test_every_odd_light_without_an_estimate_is_counted(spark, odd_dir):
+    expected = f"""
+        SELECT {key("substation")} AS substation_key, count(*) AS unestimated_lights FROM ({CHECK_NOT_NULL}) GROUP BY 1
+    """
+    result = queries.unestimated_street_energy(spark, odd_dir)
+    assert_matches_sql(result.select("substation_key", "unestimated_lights"), odd_dir, expected)
+
+
 def test_disconnection_risk_ranks_those_that_ended_higher(spark, data_dir):
     result = queries.disconnection_risk(spark, data_dir(0.1)).toPandas()
     ended, stayed = result.disconnected.sum(), (~result.disconnected).sum()
@@ -95,10 +111,15 @@ def test_later_disconnections_and_status_do_not_reach_the_risk(spark, sample_dir
     assert rows_of(before) == rows_of(after)
 
 
-def test_the_fleet_forecast_is_within_one_percent(spark, data_dir):
+def test_the_fleet_forecast_is_within_one_percent_and_beats_standing_still(spark, data_dir):
     result = queries.rental_fleet_forecast(spark, data_dir(0.1)).toPandas()
     assert set(result.groupby("class_key", dropna=False).size()) == {12}
-    assert (result.forecast_lights - result.actual_lights).abs().sum() < 0.01 * result.actual_lights.sum()
+    error = (result.forecast_lights - result.actual_lights).abs().sum()
+    assert error < 0.01 * result.actual_lights.sum()
+
+    last_known = connected_lights_by_month(spark, data_dir(0.1)).where("month_start = '2024-02-01'").toPandas()
+    standing_still = result.merge(last_known, on="class_key")
+    assert error < (standing_still.lights - standing_still.actual_lights).abs().sum() / 2
 
 
 def test_the_forecast_follows_the_past_alone_and_stops_at_zero(spark):
