@@ -29,7 +29,7 @@ def _sql(run: Invocation) -> None:
 
 
 def _superseded(run: Invocation) -> None:
-    """List the data folders that no table uses any more, for a retention job to expire."""
+    """List what no table uses any more, for a retention job that runs while no other job does."""
     for path in run.warehouse.superseded():
         print(path)
 

@@ -64,6 +64,8 @@ def _export(run: Invocation) -> None:
     options = run.options
     for population in options.only:
         mart = mart_table(run.warehouse, population)
+        if not mart.exists:
+            raise SystemExit(f"The {population} mart has not been published yet")
         if options.to_db:
             target, tables = read_database(options.to_db)
             place = _name_in(tables, mart_name(population))

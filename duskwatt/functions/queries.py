@@ -17,7 +17,8 @@ _IDS = ["location_id", "equipment_id"]
 def left_chars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections by the first two characters of their equipment id, which tell lights from meters."""
     connections = read_table(spark, data_dir, "billing_connections")
-    return connections.groupBy(text.left_chars("equipment_id", 2).alias("prefix")).agg(F.count("*").alias("connections"))
+    prefix = text.left_chars("equipment_id", 2)
+    return connections.groupBy(prefix.alias("prefix")).agg(F.count("*").alias("connections"))
 
 
 def trimmed_length(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,18 @@ def most_common(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return counts.groupBy(*keys).agg(winner.alias(value), F.sum("count").alias("count"))
 
 
+def _with_contexts(profiles: DataFrame, features: Sequence[str], contexts: Sequence[Sequence[str]]) -> DataFrame:
+    """Each profile once per context that it can use, as its `level` and the features with all others blanked."""
+
+    def as_struct(level: int, context: Sequence[str]) -> str:
+        is_usable = " AND ".join(f"{name} IS NOT NULL" for name in context) or "true"
+        values = ", ".join(f"{name if name in context else 'NULL'} AS context_{name}" for name in features)
+        return f"struct(if({is_usable}, {level}, NULL) AS level, {values})"
+
+    options = ", ".join(as_struct(level, context) for level, context in enumerate(contexts))
+    return profiles.selectExpr("*", f"inline(array({options}))").dropna(subset="level")
+
+
 def predict(
     rows: DataFrame, label: str, contexts: Sequence[Sequence[str]], summary: Summary, min_support: int = 3
 ) -> DataFrame:
@@ -29,24 +41,15 @@ def predict(
     that the summary of all training rows. So the prediction is null only if there are none.
     """
     features = list(dict.fromkeys(name for context in contexts for name in context))
+    levels, in_context = [*contexts, ()], ["level", *(f"context_{name}" for name in features)]
     profiles = materialize(rows.groupBy(*features, label).count())
 
-    in_context = ["level", *(f"context_{name}" for name in features)]
-
-    def with_contexts(profile_rows: DataFrame) -> DataFrame:
-        """Each profile once per context that it can use, with the features outside of it blanked."""
-        options = ", ".join(
-            f"struct(if({' AND '.join([*(f'{name} IS NOT NULL' for name in context), 'true'])}, {level}, NULL) AS level, "
-            + ", ".join(f"if({name in context}, {name}, NULL) AS context_{name}" for name in features)
-            + ")"
-            for level, context in enumerate([*contexts, ()])
-        )
-        return profile_rows.selectExpr("*", f"inline(array({options}))").dropna(subset="level")
-
-    counts = with_contexts(profiles.dropna(subset=label)).groupBy(*in_context, label).agg(F.sum("count").alias("count"))
+    training = _with_contexts(profiles.dropna(subset=label), features, levels)
+    counts = training.groupBy(*in_context, label).agg(F.sum("count").alias("count"))
     fitted = summary(counts, in_context, label).withColumnRenamed(label, "prediction")
     trusted = fitted.where((F.col("count") >= min_support) | (F.col("level") == len(contexts)))
 
-    answers = splittable_join(with_contexts(profiles.select(features).distinct()), trusted, in_context, nulls_match=True)
+    asked = _with_contexts(profiles.select(features).distinct(), features, levels)
+    answers = splittable_join(asked, trusted, in_context, nulls_match=True)
     best = least_per_key(answers, features, ["level"], ["prediction"]).drop("level")
     return splittable_join(rows, best, features, "left", nulls_match=True)

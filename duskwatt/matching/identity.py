@@ -26,7 +26,10 @@ _EVIDENCE = {
     "pole_key": (2, -2),
     "date_installed": (2, 0),
 }
-_SAME_SPOT_M, _SAME_SPOT_POINTS, _OTHER_SPOT_POINTS = 12, 2, -3
+
+# Points for the very same coordinates, for a position that may have been measured again, and for any other.
+_SAME_COORDINATES_POINTS, _SAME_SPOT_POINTS, _OTHER_SPOT_POINTS = 3, 2, -3
+_SAME_SPOT_M = 12
 _POINTS_TO_MATCH = 4
 
 # Records are compared only if one of these combinations singles out exactly one on each side.
@@ -60,16 +63,16 @@ def _with_fields(export: DataFrame) -> DataFrame:
     )
 
 
-def _distance() -> Column:
-    return distance_m("old.north", "old.east", "new.north", "new.east")
-
-
 def _points() -> Column:
     fields = " + ".join(
         f"CASE WHEN old.{name} = new.{name} THEN {agree} WHEN old.{name} != new.{name} THEN {differ} ELSE 0 END"
         for name, (agree, differ) in _EVIDENCE.items()
     )
-    spot = F.when(_distance() <= _SAME_SPOT_M, _SAME_SPOT_POINTS).when(_distance().isNotNull(), _OTHER_SPOT_POINTS)
+    spot = (
+        F.when(F.col("moved_m") == 0, _SAME_COORDINATES_POINTS)
+        .when(F.col("moved_m") <= _SAME_SPOT_M, _SAME_SPOT_POINTS)
+        .when(F.col("moved_m").isNotNull(), _OTHER_SPOT_POINTS)
+    )
     return F.expr(fields) + F.zeroifnull(spot)
 
 
@@ -78,7 +81,7 @@ def _changes() -> Column:
         ",",
         F.when(F.expr(f"NOT old.{LIGHT_ID} <=> new.{LIGHT_ID}"), "renumbered"),
         F.when(F.expr("NOT old.tag_key <=> new.tag_key"), "retagged"),
-        F.when(_distance() > 0, "moved"),
+        F.when(F.col("moved_m") > 0, "moved"),
         F.when(F.expr("old.date_installed != new.date_installed"), "relamped"),
     )
 
@@ -105,6 +108,7 @@ def _best_pairs(leftovers: DataFrame) -> DataFrame:
     for side in ("old", "new"):
         described = leftovers.select(F.col("light_key").alias(f"{side}_key"), F.struct(*FIELDS).alias(side))
         pairs = pairs.join(described, f"{side}_key")
+    pairs = pairs.withColumn("moved_m", distance_m("old.north", "old.east", "new.north", "new.east"))
     likely = pairs.withColumns({"points": _points(), "changes": _changes()}).where(F.col("points") >= _POINTS_TO_MATCH)
     best_for_new = greatest_per_key(likely, ["new_key"], ["points", "old_key"], ["changes"])
     return greatest_per_key(best_for_new, ["old_key"], ["points", "new_key"], ["changes"])
@@ -138,8 +142,11 @@ class Identities:
         pairs = materialize(_best_pairs(records.where(is_known != is_present)))
         identical = records.where(is_known & is_present).withColumn("match", F.lit("identical"))
         absent = records.where(~is_present).join(pairs, F.col("light_key") == F.col("old_key"), "anti")
-        others = records.where(~is_known).join(pairs, F.col("light_key") == F.col("new_key"), "left").withColumns(
-            {"light_key": F.coalesce("old_key", "light_key"), "match": F.nvl2("old_key", F.lit("similar"), F.lit("new"))}
+        others = (
+            records.where(~is_known)
+            .join(pairs, F.col("light_key") == F.col("new_key"), "left")
+            .withColumn("light_key", F.coalesce("old_key", "light_key"))
+            .withColumn("match", F.when(F.col("old_key").isNull(), "new").otherwise("similar"))
         )
         return Identities(union_all([identical, absent, others]).drop("is_known", "old_key", "new_key"))
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from duskwatt.functions.geo import has_position
 from duskwatt.functions.text import known_circuit
-from duskwatt.learning.backoff import most_common
 from duskwatt.operators.graph import connected_components
 from duskwatt.operators.joins import splittable_join
 from duskwatt.sources.scratch import materialize
@@ -78,10 +77,10 @@ def _slips(names: DataFrame) -> DataFrame:
     Digits and the letters of short words must be right: 1st and 2nd, or Elm and Elk, are different streets.
     """
     letter = F.expr("substr(name, at, 1)")
-    word_length = F.expr("length(substring_index(left(name, at), ' ', -1) || substring_index(substr(name, at), ' ', 1)) - 1")
+    word = F.expr("substring_index(left(name, at - 1), ' ', -1) || substring_index(substr(name, at), ' ', 1)")
     forms = (
         names.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
-        .where((letter == "") | (letter.rlike(r"\p{L}") & (word_length >= _SHORTEST_FORGIVEN_WORD)))
+        .where((letter == "") | (letter.rlike(r"\p{L}") & (F.length(word) >= _SHORTEST_FORGIVEN_WORD)))
         .select("name", F.xxhash64(F.overlay("name", F.lit(""), "at", 1)).alias("slip"))
         .distinct()
     )
@@ -120,6 +119,18 @@ def _with_stretch(sightings: DataFrame) -> DataFrame:
     return joined.withColumn("stretch", F.coalesce("component", "node")).drop("node", "component")
 
 
+def _stretches(sightings: DataFrame) -> DataFrame:
+    """Each stretch with its `name`, its `count` of lights and its best `spelling`.
+
+    That is the commonest of those that are written out in full and in mixed case, as far as it has such.
+    """
+    spellings = sightings.groupBy("stretch", "name", F.trim("street").alias("spelling")).agg(F.sum("count").alias("n"))
+    faults = F.expr("(length(spelling) < length(name), spelling IN (upper(spelling), lower(spelling)), -n, spelling)")
+    return spellings.groupBy("stretch", "name").agg(
+        F.min_by("spelling", faults).alias("spelling"), F.sum("n").alias("count")
+    )
+
+
 def _adoptions(sightings: DataFrame, stretches: DataFrame, dominance: int) -> DataFrame:
     """The stretches that belong to another, each with the `street_id` of that one."""
     circuit = F.when(F.col("circuit_key").isNotNull(), F.xxhash64("circuit_key"))
@@ -139,7 +150,7 @@ def _adoptions(sightings: DataFrame, stretches: DataFrame, dominance: int) -> Da
 
 
 def resolve_streets(inventory: DataFrame, dominance: int = 2) -> DataFrame:
-    """Add `street_id`, the street's commonest spelling as `street_name`, and whether the name was `respelt`.
+    """Add `street_id`, the street's best spelling as `street_name`, and whether the name was `respelt`.
 
     `inventory` needs `street`, `latitude`, `longitude` and `circuit`, and keeps all its rows. The three new
     columns are null for a light without a name. A name is taken for a slip only if the other spelling has at
@@ -150,11 +161,12 @@ def resolve_streets(inventory: DataFrame, dominance: int = 2) -> DataFrame:
     names = standard_names(inventory.select("street").distinct())
     sightings = materialize(splittable_join(lights.groupBy(sighting).count(), names, ["street"]))
     sightings = materialize(_with_stretch(sightings))
+    stretches = materialize(_stretches(sightings))
 
-    spellings = sightings.groupBy("stretch", "name", F.trim("street").alias("spelling")).agg(F.sum("count").alias("count"))
-    stretches = materialize(most_common(spellings, ["stretch", "name"], "spelling"))
-    assigned = splittable_join(sightings, _adoptions(sightings, stretches, dominance), ["stretch"], "left")
+    adopted = splittable_join(sightings, _adoptions(sightings, stretches, dominance), ["stretch"], "left")
+    assigned = adopted.withColumn("street_id", F.coalesce("street_id", "stretch"))
     streets = stretches.selectExpr("stretch AS street_id", "spelling AS street_name", "name AS right_name")
-    resolved = splittable_join(assigned.withColumn("street_id", F.coalesce("street_id", "stretch")), streets, ["street_id"])
-    found = resolved.select(*sighting, "street_id", "street_name", (F.col("name") != F.col("right_name")).alias("respelt"))
+    found = splittable_join(assigned, streets, ["street_id"]).selectExpr(
+        *sighting, "street_id", "street_name", "name != right_name AS respelt"
+    )
     return splittable_join(lights, found, sighting, "left", nulls_match=True).drop(*_whereabouts())

@@ -107,8 +107,8 @@ def lower_median(counts: DataFrame, keys: Sequence[str], value: str) -> DataFram
     wattages: only the distinct ones are ever brought together.
     """
     group = Window.partitionBy(*keys)
-    running = counts.select(
-        *keys, value, F.sum("count").over(group).alias("_all"), F.sum("count").over(group.orderBy(value)).alias("_up_to")
+    running = counts.withColumns(
+        {"_all": F.sum("count").over(group), "_up_to": F.sum("count").over(group.orderBy(value))}
     )
     upper_half = running.where(F.col("_up_to") * 2 >= F.col("_all"))
     return upper_half.groupBy(*keys).agg(F.min(value).alias(value), F.max("_all").alias("count"))

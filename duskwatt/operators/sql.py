@@ -1,7 +1,5 @@
 """What the estimate and its steps must return, stated plainly in DuckDB SQL. The tests compare the two."""
 
-from duskwatt.schemas import INVENTORY
-
 
 def key(text: str) -> str:
     return f"lower(rtrim({text}, ' '))"
@@ -15,7 +13,6 @@ def recorded_day(moment: str) -> str:
     return f"nullif({moment}::DATE, DATE '1900-01-01')"
 
 
-INVENTORY_COLUMNS = ", ".join(INVENTORY.names)
 PAIR_KEYS = f"{key('location_id')} AS location_key, {key('equipment_id')} AS equipment_key"
 IS_STREET_LIGHT = f"{key('subtype_cd')} IN ('streetlight', 'decorative streetlight')"
 IS_MEASURED = "(kwh_hr > 0 AND kwh_hr <= 1)"

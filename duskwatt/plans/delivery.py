@@ -1,5 +1,7 @@
 """Importer files, and the archive of every month's importer rows."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ShortType, StringType, StructType
 
@@ -8,6 +10,7 @@ from duskwatt.operators.marts import field_names, importer_fields
 from duskwatt.plans.model import LightingModel
 from duskwatt.schemas import schema_of
 from duskwatt.sources.csv_files import read_csv, write_csv
+from duskwatt.sources.folders import Folder
 from duskwatt.sources.partitioned import PartitionedTable
 from duskwatt.sources.warehouse import ARCHIVE, Warehouse
 
@@ -22,11 +25,19 @@ def export_importer_file(
     """Write a mart as CSV, in place of any earlier export of that population and month, and return its path.
 
     The rows carry no month, so the name does: `<out_dir>/<population>_<mm>.csv`. It is a folder of files, each
-    with the header. Their number follows the data unless `parts` sets it.
+    with the header. Their number follows the data unless `parts` sets it. The name appears only once all rows
+    are written, and an earlier export, which an importer may already have read, is kept under `_replaced`.
     """
-    path, rows = f"{out_dir}/{population}_{report_month(month):02d}.csv", mart.select(field_names(population))
-    write_csv(rows.repartition(parts) if parts else rows, path, mode="overwrite", **csv_options)
-    return path
+    folder, name = Folder(mart.sparkSession, out_dir), f"{population}_{report_month(month):02d}.csv"
+    pending, rows = folder.new_child("_pending"), mart.select(field_names(population))
+    try:
+        write_csv(rows.repartition(parts) if parts else rows, folder / pending, **csv_options)
+        if name in folder.names():
+            folder.move(name, folder / f"_replaced/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}/{name}")
+        folder.move(pending, folder / name)
+    finally:
+        folder.remove_own_child(pending)
+    return f"{out_dir}/{name}"
 
 
 def read_importer_file(spark: SparkSession, path: str, population: str, **csv_options) -> DataFrame:

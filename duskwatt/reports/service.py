@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duskwatt.functions.columns import total
@@ -87,8 +87,8 @@ def prorated_kwh(
 def fleet_by_month(connections: DataFrame, equipment: DataFrame, first_month: date, months: int) -> DataFrame:
     """Connections and lights in service on the first of each month, per equipment class, with no gaps.
 
-    Each connection adds itself in the month it enters and takes itself out in the month it leaves; the
-    series is the running sum of those steps.
+    Each connection adds itself in the month it enters and takes itself out in the month it leaves. Those steps
+    are summed per class and month first, so no connection is ever expanded to the months that it serves.
     """
 
     def month_index(day: str, if_open: int) -> Column:
@@ -103,17 +103,12 @@ def fleet_by_month(connections: DataFrame, equipment: DataFrame, first_month: da
         with_class_key(stays(connections), equipment)
         .select("class_key", "lights", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("index", "sign"))
         .groupBy("class_key", "index")
-        .agg(F.struct(F.sum("sign").alias("connections"), total(F.col("sign") * F.col("lights")).alias("lights")).alias("step"))
+        .agg(F.sum("sign").alias("connections"), F.sum(F.col("sign") * F.col("lights")).alias("lights"))
     )
-    every_month = (
-        steps.groupBy("class_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("index", "step"))).alias("steps"))
-        .withColumn("index", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-        .select("class_key", "index", F.try_element_at("steps", "index").alias("step"))
-    )
-    so_far = Window.partitionBy("class_key").orderBy("index")
-    return every_month.select(
-        "class_key",
-        F.add_months(F.lit(first_month.replace(day=1)), F.col("index")).alias("month_start"),
-        *(F.zeroifnull(F.sum(f"step.{name}").over(so_far)).alias(name) for name in ("connections", "lights")),
+    month_start = F.add_months(F.lit(first_month.replace(day=1)), F.col("month"))
+    was_taken = F.col("index") <= F.col("month")
+    return (
+        steps.withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+        .groupBy("class_key", month_start.alias("month_start"))
+        .agg(*(total(F.when(was_taken, F.col(name))).alias(name) for name in ("connections", "lights")))
     )

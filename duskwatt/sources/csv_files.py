@@ -31,9 +31,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options) -> D
     return spark.read.schema(schema).options(**{**_DIALECT, **_STRICT, "multiLine": True, **options}).csv(path)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists", **options) -> None:
-    """Write a folder of files, each with the header."""
-    rows.write.mode(mode).options(**{**_DIALECT, **options}).csv(path)
+def write_csv(rows: DataFrame, path: str, **options) -> None:
+    """Write a new folder of files, each with the header."""
+    rows.write.options(**{**_DIALECT, **options}).csv(path)
 
 
 def csv_seeds(spark: SparkSession, seed_dir: str) -> Sources:

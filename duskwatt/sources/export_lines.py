@@ -28,11 +28,8 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     Large files are read in splits. Only the number of lines in each split is gathered, to say where it starts.
     """
     split = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path).select(
-            *(f"_metadata.{name}" for name in [*split, "file_name"]), F.monotonically_increasing_id().alias("at"), "value"
-        )
-    )
+    origin = [f"_metadata.{name}" for name in [*split, "file_name"]]
+    lines = materialize(spark.read.text(path).select(*origin, "value", F.monotonically_increasing_id().alias("at")))
     in_file, in_export = Window.partitionBy(split[0]).orderBy(split[1]), Window.orderBy(*split)
     ends = (
         lines.groupBy(*split)
@@ -40,7 +37,10 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
         .withColumns({"last_no": F.sum("lines").over(in_file), "last_id": F.sum("lines").over(in_export)})
     )
     return lines.join(ends, split).selectExpr(
-        "last_id - (last_at - at) AS line_id", "file_name", "int(last_no - (last_at - at)) AS line_no", "value AS line_text"
+        "last_id - (last_at - at) AS line_id",
+        "file_name",
+        "int(last_no - (last_at - at)) AS line_no",
+        "value AS line_text",
     )
 
 

@@ -71,3 +71,4 @@ class Folder:
         finally:
             stream.close()
         self.move(pending, self / name)
+        self._own.add(name)

@@ -56,11 +56,9 @@ class PartitionedTable:
         return self.folder.current() or Version(self.schema, {})
 
     def _commit(self, written: dict[str, str], replaced: Collection[int] | None) -> None:
-        before = self._current()
-        kept = {} if replaced is None else {p: at for p, at in before.parts.items() if int(p) not in replaced}
-        after = Version(self.schema, kept | written, self._properties)
-        self.folder.commit(after)
-        self.folder.expire_own_data(keep=[before, after])
+        stored = {} if replaced is None else self._current().parts
+        kept = {part: place for part, place in stored.items() if int(part) not in replaced}
+        self.folder.commit(Version(self.schema, kept | written, self._properties))
 
 
 class KeyedTable(PartitionedTable):
@@ -68,29 +66,17 @@ class KeyedTable(PartitionedTable):
 
     Args:
         keys: The columns by which rows are replaced. A key may have several rows, and null is a value.
-        bucket_by: Those of the keys that decide the bucket; by default all.
         buckets: Fixed by the first write, and by default the cluster's cores. Aim at a few hundred MB each.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        bucket_by: Sequence[str] = (),
-        buckets: int | None = None,
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int | None = None
     ):
         super().__init__(spark, path, schema)
-        self.keys, self.bucket_by = list(keys), list(bucket_by or keys)
+        self.keys = list(keys)
         count = self._current().properties.get("buckets") or buckets or spark.sparkContext.defaultParallelism
         self._properties = {"buckets": count}
-        self._bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(count))
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows with any of the distinct `bucket_by` values in `wanted`, from their buckets alone."""
-        buckets = wanted.agg(F.collect_set(self._bucket)).first()[0]
-        return splittable_join(self.read(set(buckets)), wanted, self.bucket_by, "semi")
+        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(count))
 
     def overwrite(self, rows: DataFrame) -> None:
         self.replace_parts(self._by_bucket(rows), _PART)

@@ -5,15 +5,16 @@ table. Here every write goes to a new folder, and counts only once a small versi
 """
 
 import json
-from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from duskwatt.sources.folders import Folder
 
 _VERSION = "version-"
 _DATA = "data"
+_KEPT_VERSIONS = 2
 
 
 @dataclass(frozen=True)
@@ -32,26 +33,29 @@ class Version:
 class VersionedFolder(Folder):
     """The folder of one table, which has one writer at a time and any number of readers."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._committed: dict[str, Version] = {}
+
     def new_data_folder(self) -> str:
         return self.new_child(_DATA)
 
     def current(self) -> Version | None:
-        number = self._last_number()
-        if not number:
+        files = self._version_files()
+        if not files:
             return None
-        stored = json.loads(self.read_text(self._file_name(number)))
+        stored = json.loads(self.read_text(files[-1]))
         return Version(StructType.fromJson(stored["schema"]), stored["parts"], stored["properties"])
 
     def commit(self, version: Version) -> None:
+        """Make a version the current one. A writer keeps its last two, for readers that are still at work."""
+        numbers = [int(name.removeprefix(_VERSION).removesuffix(".json")) for name in self._version_files()]
+        name = f"{_VERSION}{max(numbers, default=0) + 1:010d}.json"
         stored = {"schema": version.schema.jsonValue(), "parts": version.parts, "properties": version.properties}
-        self.create_text(self._file_name(self._last_number() + 1), json.dumps(stored))
-
-    def expire_own_data(self, keep: Iterable[Version]) -> None:
-        """Remove data that this writer made and that none of the given versions uses any more."""
-        used = set().union(*(version.data_folders for version in keep))
-        for name in self.own_children - used:
-            if name.startswith(_DATA):
-                self.remove_own_child(name)
+        self.create_text(name, json.dumps(stored))
+        self._committed[name] = version
+        if len(self._committed) > _KEPT_VERSIONS:
+            self._expire(min(self._committed))
 
     def superseded(self) -> list[str]:
         """Paths of the data that the current version does not use, for a retention job to expire."""
@@ -59,10 +63,16 @@ class VersionedFolder(Folder):
         used = current.data_folders if current else set()
         return [self / name for name in self.names() if name.startswith(_DATA) and name not in used]
 
-    def _last_number(self) -> int:
-        files = [name for name in self.names() if name.startswith(_VERSION)]
-        return int(files[-1].removeprefix(_VERSION).removesuffix(".json")) if files else 0
+    def earlier_versions(self) -> list[str]:
+        """Paths of the version files before the current one, which can be expired with their data."""
+        return [self / name for name in self._version_files()[:-1]]
+
+    def _version_files(self) -> list[str]:
+        return [name for name in self.names() if name.startswith(_VERSION)]
 
-    @staticmethod
-    def _file_name(number: int) -> str:
-        return f"{_VERSION}{number:010d}.json"
+    def _expire(self, version_file: str) -> None:
+        """Remove a version of this writer's, and the data that it wrote and no later version uses."""
+        expired = self._committed.pop(version_file)
+        used = set().union(*(version.data_folders for version in self._committed.values()))
+        for name in [version_file, *((expired.data_folders & self.own_children) - used)]:
+            self.remove_own_child(name)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from duskwatt.sources.folders import Folder
+from duskwatt.sources.partitioned import PartitionedTable
 from duskwatt.sources.scratch import scratch_path
 from duskwatt.sources.versions import Version, VersionedFolder
 
@@ -216,14 +217,17 @@ class Warehouse:
         return self._tables[layer, name]
 
     def open_tables(self) -> None:
-        """Enter every stored `Table` in the catalog, which a new session may lack."""
+        """Give every stored table its name in SQL, which a new session may lack. Those in parts get session views."""
         for layer, name, folder in self._stored():
-            if _WHOLE in folder.current().parts:
+            version = folder.current()
+            if _WHOLE in version.parts:
                 self.table(layer, name)
+            else:
+                self.publish_session_view(layer, name, PartitionedTable(self.spark, folder.path, version.schema).read())
 
     def superseded(self) -> list[str]:
-        """Paths of the data that no table uses any more. While a job runs, its drafts are among them."""
-        return [path for _, _, folder in self._stored() for path in folder.superseded()]
+        """Paths of what no table uses any more. While a job runs, its drafts are among them."""
+        return [path for _, _, folder in self._stored() for path in folder.superseded() + folder.earlier_versions()]
 
     def publish_view(self, layer: str, name: str, select_list: Sequence[str], source: Table) -> None:
         """Store a view in the catalog, where every session finds it and it follows its table's reloads."""

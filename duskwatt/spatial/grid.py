@@ -25,9 +25,7 @@ def load_grid(estimates: DataFrame, cells_per_degree: int = 100) -> DataFrame:
     return (
         cells.withColumn("north", F.explode(steps))
         .withColumn("east", F.explode(steps))
-        .groupBy(
-            (F.col("cell_row") + F.col("north")).alias("cell_row"), (F.col("cell_col") + F.col("east")).alias("cell_col")
-        )
+        .groupBy(F.expr("cell_row + north AS cell_row"), F.expr("cell_col + east AS cell_col"))
         .agg(
             F.max(F.when(is_own, F.col("lights"))).alias("lights"),
             F.max(F.when(is_own, F.col("kwh"))).alias("total_kwh"),

@@ -10,7 +10,7 @@ from duskwatt.functions.columns import whole_number
 from duskwatt.functions.dates import cast_date
 from duskwatt.operators.conform import conform_rate_history, filter_prefix
 from duskwatt.operators.ordering import greatest_per_key
-from duskwatt.operators.rates import PAIR, active_pairs, filter_active, latest_rate, scope_rate_history, with_pair_keys
+from duskwatt.operators.rates import PAIR, active_pairs, filter_active, latest_rate, with_pair_keys
 from duskwatt.rules import DEFAULT_RULES, Rules
 from duskwatt.sources.scratch import materialize
 from duskwatt.sources.warehouse import Warehouse
@@ -24,10 +24,14 @@ def track_current_rates(
     warehouse: Warehouse, rate_history: DataFrame, connections: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> StreamJob:
     """Keep the current history row of all equipment that is active in the staged, static `connections`."""
-    history = conform_rate_history(filter_prefix(rate_history, rules))
-    scoped = scope_rate_history(history, materialize(active_pairs(filter_active(connections, rules))), rules)
-    candidates = scoped.select(*PAIR, "connect_seq", "rate1")
-    return keep_winners(warehouse, "current_rates", candidates, ["equipment_key"], latest_rate)
+    history = with_pair_keys(conform_rate_history(filter_prefix(rate_history, rules)), rules)
+    pairs = materialize(active_pairs(filter_active(connections, rules)))
+
+    def newest_of_active_pairs(batch: DataFrame) -> DataFrame:
+        return latest_rate(batch, per=PAIR).join(pairs, PAIR, "semi")
+
+    rows = history.select(*PAIR, "connect_seq", "rate1")
+    return keep_winners(warehouse, "current_rates", rows, ["equipment_key"], latest_rate, newest_of_active_pairs)
 
 
 def track_connection_state(warehouse: Warehouse, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> StreamJob:

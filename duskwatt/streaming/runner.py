@@ -14,6 +14,8 @@ from duskwatt.sources.partitioned import KeyedTable
 from duskwatt.sources.scratch import scratch_path
 from duskwatt.sources.warehouse import LIVE, Warehouse
 
+Step = Callable[[DataFrame], DataFrame]
+
 # No row may be dropped for being late, so state is never evicted. RocksDB keeps it on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -72,9 +74,9 @@ def keep_aggregate(warehouse: Warehouse, name: str, aggregate: DataFrame, keys:
 
 
 def keep_winners(
-    warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str], pick: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str], pick: Step, narrow: Step = lambda rows: rows
 ) -> StreamJob:
-    """Keep a table of the one row per key that `pick` prefers among all the rows so far.
+    """Keep a table of the one row per key that `pick` prefers among all that `narrow` has let through so far.
 
     A row can only displace a worse one, so the table is all the state there is, and arrival order and
     repeats do not matter.
@@ -82,7 +84,7 @@ def keep_winners(
     table = _live_table(warehouse, name, pick(rows).schema, keys)
 
     def merge(batch: DataFrame, _: int) -> None:
-        table.merge(pick(batch), lambda stored, winners: pick(stored.unionByName(winners)))
+        table.merge(pick(narrow(batch)), lambda stored, winners: pick(stored.unionByName(winners)))
 
     return StreamJob(warehouse, name, rows.writeStream.foreachBatch(merge), table.read)
 

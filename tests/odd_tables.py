@@ -31,7 +31,8 @@ def write_tables(folder: Path, **tables: list) -> str:
     """Write a data folder from rows given as tuples or dicts. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, schema in TABLES.items():
-        rows = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
+        given = tables.get(name, [])
+        rows = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in given]
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
     return str(folder)
 
@@ -169,13 +170,15 @@ class OddTables:
 
     def edited(self, lights: list[dict]) -> list[dict]:
         """Another export of the same lights, with some gone and some changed in a column or two."""
-        kept = self.random.sample(lights, len(lights) * 9 // 10)
-        return [
-            light
-            | {name: self.random.choice(lights)[name] for name in self.random.sample(INVENTORY.names, self.pick([0, 0, 2], 0))}
-            | ({"object_id_1": self.random.randrange(2000, 2050)} if self.random.random() < 0.05 else {})
-            for light in kept
-        ]
+
+        def edit(light: dict) -> dict:
+            columns = self.random.sample(INVENTORY.names, self.pick([0, 0, 2], 0))
+            changes = {name: self.random.choice(lights)[name] for name in columns}
+            if self.random.random() < 0.05:
+                changes["object_id_1"] = self.random.randrange(2000, 2050)
+            return light | changes
+
+        return [edit(light) for light in self.random.sample(lights, len(lights) * 9 // 10)]
 
     def export_lines(self, lights: list[dict]) -> list[tuple]:
         texts = ["", " ", "," * 19, ",".join(['""'] * 20), "," * 18, "," * 20, "#" + "," * 19]

@@ -11,7 +11,7 @@ def nights(spark, latitude):
 
 
 def test_a_profile_has_the_shape_of_the_seed(spark):
-    assert darkness_profile(spark, 0.0).dtypes == [(field.name, field.dataType.simpleString()) for field in DARKNESS_DAILY]
+    assert darkness_profile(spark, 0.0).schema.toNullable() == DARKNESS_DAILY
     year = nights(spark, 0.0)
     assert len(year) == 365 and (2, 29) not in year
 

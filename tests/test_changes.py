@@ -44,7 +44,8 @@ def test_a_change_at_one_location_alters_the_rate_at_another(spark, warehouse, f
     mart = LiveRentalMart(warehouse, folder_sources(spark, folder_of(**town())), month=3)
     mart.start()
     before = rows_of(mart.read().select("LocationID", "Rate1", "KWH"))
-    batch = log_of(spark, (5, "update", connection("L4", "zz03", "Disconnected")), (6, "update", connection("L0", "zz02")))
+    ended, resumed = connection("L4", "zz03", "Disconnected"), connection("L0", "zz02")
+    batch = log_of(spark, (5, "update", ended), (6, "update", resumed))
     for _ in range(2):
         mart.apply(1, batch)
         after = rows_of(mart.read().select("LocationID", "Rate1", "KWH"))

@@ -29,7 +29,8 @@ def run(spark, warehouse, monkeypatch):
 
     def run_command(command, *arguments):
         where = ["--warehouse", warehouse.root, "--schema-prefix", warehouse.prefix]
-        return cli.main([command, *([] if command in ("query", "replicate", "almanac") else where), *map(str, arguments)])
+        needs_warehouse = command not in ("query", "replicate", "almanac")
+        return cli.main([command, *(where if needs_warehouse else []), *map(str, arguments)])
 
     return run_command
 

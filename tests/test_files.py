@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from duskwatt.changes.exports import EXPORT_TABLE, ingest_export
 from duskwatt.operators.marts import RENTAL
@@ -71,7 +73,18 @@ def test_the_importer_file_to_the_byte_and_its_replacement(spark, tmp_path):
         "LocationID,ConnectionDate,DisConnectionDate,EquipmentID,Rate1,EquipClass,Wattage,KWH\n"
         '007,2020-01-15,1900-01-01,zz1  ,,"Façade, 30"" arm",250,186\n'
     ]
-    assert read_importer_file(spark, february, RENTAL).collect() == [tuple("abcdefgh")]
+    (replaced,) = tmp_path.glob("_replaced/*/rental_03.csv")
+    for earlier in (february, str(replaced)):
+        assert read_importer_file(spark, earlier, RENTAL).collect() == [tuple("abcdefgh")]
+
+
+def test_an_export_that_fails_leaves_the_earlier_one(spark, tmp_path):
+    mart = spark.range(3).select(*(F.col("id").cast("string").alias(name) for name in mart_schema(RENTAL).names))
+    path = export_importer_file(mart, str(tmp_path), RENTAL, 3)
+    with pytest.raises(PySparkException):
+        export_importer_file(mart.where("assert_true(KWH != '2') IS NULL"), str(tmp_path), RENTAL, 3)
+    assert rows_of(read_importer_file(spark, path, RENTAL)) == rows_of(mart)
+    assert [child.name for child in tmp_path.iterdir()] == ["rental_03.csv"]
 
 
 def test_lines_are_numbered_through_splits_and_files(spark, tmp_path, configure):
@@ -81,7 +94,7 @@ def test_lines_are_numbered_through_splits_and_files(spark, tmp_path, configure)
         (tmp_path / name).write_bytes("\r\n".join(texts).encode())
     expected = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
     lines = read_export_files(spark, str(tmp_path))
-    assert lines.dtypes == [(field.name, field.dataType.simpleString()) for field in EXPORT_LINES]
+    assert lines.schema.simpleString() == EXPORT_LINES.simpleString()
     assert sorted(lines.collect()) == [(line_id, *rest) for line_id, rest in enumerate(expected, 1)]
 
 

@@ -84,7 +84,7 @@ def test_nearest_sources_across_regions(spark, configure):
     links += [(b, a) for a, b in links]
     offers = [(0, 1, 900), (60, 1, 800)]
     found = nearest_sources(
-        small_table(spark, [(node // 12, origin, node) for origin, node in links], "region long, origin long, node long"),
-        small_table(spark, [(offer[0] // 12, *offer) for offer in offers], "region long, node long, hops int, source long"),
+        small_table(spark, links, "origin long, node long").selectExpr("node DIV 12 AS region", "*"),
+        small_table(spark, offers, "node long, hops int, source long").selectExpr("node DIV 12 AS region", "*"),
     )
     assert {node: (hops, source) for node, hops, source in found.collect()} == true_labels(links, offers)

@@ -60,7 +60,8 @@ def test_held_out_answers_do_not_reach_the_lamp_models(spark, odd_dir, learn, an
 
 def test_without_training_rows_nothing_is_predicted(spark, folder_of):
     folder = folder_of(street_lights=[light(5), light(6, watts=None)])
-    assert sorted(queries.impute_lamp_wattage(spark, folder).collect()) == [(5, "test", 100, None), (6, "missing", None, None)]
+    result = queries.impute_lamp_wattage(spark, folder)
+    assert sorted(result.collect()) == [(5, "test", 100, None), (6, "missing", None, None)]
 
 
 def test_only_lights_without_an_estimate_are_valued_by_their_imputed_wattage(spark, folder_of):
@@ -100,7 +101,8 @@ def test_every_odd_connection_at_risk_gets_a_probability(spark, odd_dir):
 
 
 def test_later_disconnections_and_status_do_not_reach_the_risk(spark, sample_dir):
-    connections, equipment = (read_lighting(spark, sample_dir, f"billing_{name}") for name in ("connections", "equipment"))
+    connections = read_lighting(spark, sample_dir, "billing_connections")
+    equipment = read_lighting(spark, sample_dir, "billing_equipment")
     unaware = connections.withColumns(
         {
             "disconnection_date": F.when(F.year("disconnection_date") < 2024, F.col("disconnection_date")),
@@ -125,7 +127,8 @@ def test_the_fleet_forecast_is_within_one_percent_and_beats_standing_still(spark
 def test_the_forecast_follows_the_past_alone_and_stops_at_zero(spark):
     series = {"growing": [10, 12, 14, 999, 0], "fading": [9, 6, 3, 999, 0], None: [-4, -4, -4, 999, 0]}
     rows = [(name, date(2024, month, 1), n) for name, lights in series.items() for month, n in enumerate(lights, 1)]
-    forecast = forecast_fleet(small_table(spark, rows, "class_key string, month_start date, lights long"), date(2024, 4, 1))
+    fleet = small_table(spark, rows, "class_key string, month_start date, lights long")
+    forecast = forecast_fleet(fleet, date(2024, 4, 1))
     assert {(row.class_key, row.month_start.month): row.forecast_lights for row in forecast.collect()} == {
         ("growing", 4): 16,
         ("growing", 5): 18,

@@ -26,8 +26,9 @@ def groups_of(labelled) -> set[frozenset]:
 
 def street(first_id, names, north=30.0, east=-119.0, circuit=None) -> list[dict]:
     """Lights in a row, about 30 m apart, with the given names."""
+    shared = {"latitude": north, "circuit": circuit}
     return [
-        {"object_id_1": first_id + n, "street": name, "latitude": north, "longitude": east + n * POLE_SPACING, "circuit": circuit}
+        shared | {"object_id_1": first_id + n, "street": name, "longitude": east + n * POLE_SPACING}
         for n, name in enumerate(names)
     ]
 
@@ -47,7 +48,8 @@ def test_standard_names(spark):
 
 
 def test_spellings_are_joined_only_where_they_meet(spark, folder_of):
-    alder = ["Alder Street"] * 5 + ["ALDER ST", "Aldr Street", "Adler St.", "Aldor Street", "Allder Street"] + ["Alder Street"] * 30
+    variants = ["ALDER ST", "Aldr Street", "Adler St.", "Aldor Street", "Allder Street"]
+    alder = ["Alder Street"] * 5 + variants + ["Alder Street"] * 30
     streets = [
         [*street(0, alder, circuit="21F1"), {"object_id_1": 99, "street": "Aldr St", "circuit": "21f1 "}],
         street(100, ["Alder Street"] * 5, north=30.1),
@@ -69,6 +71,12 @@ def test_spellings_are_joined_only_where_they_meet(spark, folder_of):
     assert {row.street_id for row in result if row.object_id_1 >= 1000} == {None}
 
 
+def test_a_street_is_shown_written_out_even_if_that_is_the_rarer_spelling(spark, folder_of):
+    lights = street(0, ["Birch Rd", "Birch Rd", "BIRCH ROAD", "BIRCH ROAD", "Birch Road "])
+    result = queries.street_name_matching(spark, folder_of(street_lights=lights))
+    assert rows_of(result.select("street_name")) == {("Birch Road",): 5}
+
+
 def test_slips_planted_in_the_sample_town_are_undone(spark, sample_dir, tmp_path):
     before = queries.street_name_matching(spark, sample_dir).where("NOT respelt")
     slipped = F.col("object_id_1") % 23 == 0
@@ -86,7 +94,8 @@ def test_matching_keeps_every_odd_row_and_all_energy(spark, odd_dir):
     matched = queries.street_name_matching(spark, odd_dir).select("object_id_1", "street")
     assert_matches_sql(matched, odd_dir, "SELECT object_id_1, street FROM street_lights")
     totals = queries.street_energy(spark, odd_dir).agg(F.sum("lights").alias("n"), F.sum("total_kwh").alias("kwh"))
-    assert_matches_sql(totals, odd_dir, f"SELECT count(*) AS n, sum(est_kwh)::BIGINT AS kwh FROM ({FILTER_REPORT_MONTH})")
+    expected = f"SELECT count(*) AS n, sum(est_kwh)::BIGINT AS kwh FROM ({FILTER_REPORT_MONTH})"
+    assert_matches_sql(totals, odd_dir, expected)
 
 
 def physical_lights(count: int, random: Random) -> list[dict]:

@@ -29,7 +29,8 @@ def crowded_dir(folder_of, monkeypatch):
     spots += [(10, -45)] * 40 + [(10, 200 + 40 * step) for step in range(8)]
     ids = random.sample(range(10_000), len(spots))
     circuits = [f"21F{random.randrange(3)}" if east < 20 and random.random() < 0.8 else None for _, east in spots]
-    return folder_of(street_lights=[light_at(n, *spot, code) for n, spot, code in zip(ids, spots, circuits, strict=True)])
+    lights = [light_at(n, *spot, code) for n, spot, code in zip(ids, spots, circuits, strict=True)]
+    return folder_of(street_lights=lights)
 
 
 @pytest.mark.parametrize("name", ["colocated_lights", "nearest_circuit_fill", "lighting_runs", "circuit_spread"])
@@ -72,5 +73,6 @@ def test_few_positions_get_a_zone_each(spark, folder_of):
 
 
 def test_a_centre_that_attracts_no_light_is_moved_to_one(spark):
-    lights = small_table(spark, [(n, 1.0, float(n)) for n in (1, 2, 9)], "object_id_1 long, latitude double, longitude double")
+    rows = [(n, 1.0, float(n)) for n in (1, 2, 9)]
+    lights = small_table(spark, rows, "object_id_1 long, latitude double, longitude double")
     assert settle(lights, np.array([[1.0, 1.0], [80.0, 80.0]]), tolerance=0.01).tolist() == [[1.0, 1.5], [1.0, 9.0]]

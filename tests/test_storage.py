@@ -15,7 +15,7 @@ from duskwatt.sources.folders import Folder
 from duskwatt.sources.partitioned import KeyedTable, PartitionedTable
 from duskwatt.sources.scratch import materialize, scratch_path
 from duskwatt.sources.tables import small_table
-from duskwatt.sources.warehouse import RAW, STAGING, Warehouse, drafting
+from duskwatt.sources.warehouse import ARCHIVE, RAW, STAGING, Warehouse, drafting
 from tests.compare import rows_of
 
 
@@ -122,8 +122,17 @@ def test_a_long_running_writer_keeps_just_its_last_two_versions(spark, tmp_path)
     table = PartitionedTable(spark, str(tmp_path), spark.range(0).schema)
     for size in range(2, 6):
         table.replace_part(0, spark.range(size))
-    assert len(table.folder.own_children) == 2
-    assert len(table.folder.superseded()) == 2
+    assert Counter(name.split("-")[0] for name in table.folder.own_children) == {"data": 2, "version": 2}
+    assert len(table.folder.superseded()) == len(table.folder.earlier_versions()) == 2
+    assert numbers(table.read()) == [0, 1, 2, 3, 4]
+
+
+def test_all_stored_tables_can_be_opened_for_sql(spark, warehouse):
+    warehouse.table(RAW, "whole").recreate(spark.range(1))
+    PartitionedTable(spark, warehouse.path(ARCHIVE, "parted"), spark.range(0).schema).replace_part(3, spark.range(2))
+    prefix = f"{warehouse.prefix}later_"
+    Warehouse(spark, warehouse.root, prefix).open_tables()
+    assert numbers(spark.sql(f"TABLE {prefix}raw.whole UNION ALL TABLE {prefix}archive_parted")) == [0, 0, 1]
 
 
 def test_a_folder_removes_nothing_that_it_did_not_make(spark, tmp_path):

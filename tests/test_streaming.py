@@ -62,7 +62,8 @@ def test_feeder_totals_are_current_after_each_batch_and_a_replayed_one_counts_on
     spark, warehouse, folder_of, inbox, crash_after_writing
 ):
     stream, deliver = inbox("street_lights")
-    job = inventory.track_feeder_load(warehouse, stream, LightingModel.from_folder(spark, folder_of(**town())).darkness(3))
+    march = LightingModel.from_folder(spark, folder_of(**town())).darkness(3)
+    job = inventory.track_feeder_load(warehouse, stream, march)
     deliver(light(1), light(2, circuit=None, watts=None))
     job.catch_up()
     assert rows_of(job.read()) == Counter([("21", "b4", 1, 0, 37), (None, None, 1, 1, 0)])
