@@ -2,7 +2,7 @@
 
 import logging
 
-from duskwatt.cli.options import INPUTS, MONTH, POPULATION, WAREHOUSE, AddCommand, Invocation, read_database
+from duskwatt.cli.options import INPUTS, MONTH, POPULATION, RULES, WAREHOUSE, AddCommand, Invocation, read_database
 from duskwatt.functions.dates import report_month
 from duskwatt.plans.delivery import MartArchive, export_importer_file
 from duskwatt.plans.extracts import BILLING_EXTRACTS
@@ -31,7 +31,7 @@ def _replicate(run: Invocation) -> None:
     """Replicate the three billing tables into another database."""
     target, tables = read_database(run.options.to_db)
     for extract in BILLING_EXTRACTS:
-        replicate_to_database(run.source, target, extract, _name_in(tables, extract.table))
+        replicate_to_database(run.source, target, extract, _name_in(tables, extract.table), run.rules)
 
 
 def _seed(run: Invocation) -> None:
@@ -105,7 +105,9 @@ def register(add: AddCommand) -> None:
     command.add_argument("--parts", type=int, help="number of files in each export")
 
     add("archive", _archive, WAREHOUSE, MONTH, POPULATION)
-    add("replicate", _replicate, INPUTS).add_argument("--to-db", required=True, metavar="FILE", help=_TARGET_HELP)
+
+    command = add("replicate", _replicate, INPUTS, RULES)
+    command.add_argument("--to-db", required=True, metavar="FILE", help=_TARGET_HELP)
 
     command = add("almanac", _almanac)
     command.add_argument("--latitude", type=float, required=True, help="in degrees, negative for the south")

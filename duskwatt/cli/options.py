@@ -24,12 +24,14 @@ from duskwatt.sources.warehouse import Warehouse
 # Adds a command, given its name, its action and its shared options, and returns it for options of its own.
 AddCommand = Callable[..., ArgumentParser]
 
-WAREHOUSE, INPUTS, MONTH, POPULATION, RESULT = (ArgumentParser(add_help=False) for _ in range(5))
+RULES, INPUTS, MONTH, POPULATION, RESULT = (ArgumentParser(add_help=False) for _ in range(5))
 
+RULES.add_argument("--equipment-prefix", default=DEFAULT_RULES.equipment_prefix, help="how ids of lights start")
+RULES.add_argument("--match-case", action="store_true", help="let case count when ids and codes are matched")
+
+WAREHOUSE = ArgumentParser(add_help=False, parents=[RULES])
 WAREHOUSE.add_argument("--warehouse", required=True, help="root folder of the warehouse")
 WAREHOUSE.add_argument("--schema-prefix", default="", help="put before the names of its catalog schemas")
-WAREHOUSE.add_argument("--equipment-prefix", default=DEFAULT_RULES.equipment_prefix, help="how ids of lights start")
-WAREHOUSE.add_argument("--match-case", action="store_true", help="let case count when ids and codes are matched")
 
 INPUTS.add_argument("--data", help="folder of Parquet tables, for each input that has no other source")
 INPUTS.add_argument("--billing-db", metavar="FILE", help="JSON file that describes the billing database")

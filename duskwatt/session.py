@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # With a file open for each month, the archive is written without being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A batch or a run needs more generated classes than the 100 that Spark would keep for the next one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     # Recording the Python line behind every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

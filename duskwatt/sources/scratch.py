@@ -3,6 +3,8 @@
 import atexit
 import shutil
 import tempfile
+from collections import defaultdict
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from duskwatt.sources.folders import Folder
 
 _folders: dict[tuple[str, str], Folder] = {}
+_cleanups: dict[str, list[Callable[[], None]]] = defaultdict(list)
 _lock = Lock()
 
 
@@ -42,8 +45,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return folder / folder.new_child(f"duskwatt-{label}")
 
 
+def on_release(spark: SparkSession, cleanup: Callable[[], None]) -> None:
+    """Have `release_scratch` also undo something that refers to scratch files."""
+    _cleanups[spark.sparkContext.applicationId].append(cleanup)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove what this process wrote under `scratch_path`. DataFrames that read from there become invalid."""
+    for cleanup in _cleanups.pop(spark.sparkContext.applicationId, []):
+        cleanup()
     for (application, _), folder in list(_folders.items()):
         if application == spark.sparkContext.applicationId:
             for name in folder.own_children:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from duskwatt.sources.folders import Folder
 from duskwatt.sources.partitioned import PartitionedTable
-from duskwatt.sources.scratch import scratch_path
+from duskwatt.sources.scratch import on_release, scratch_path
 from duskwatt.sources.versions import Version, VersionedFolder
 
 RAW, STAGING, INTERMEDIATE, MARTS = "raw", "staging", "intermediate", "marts"
@@ -203,8 +203,10 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder, whose names clash with no other."""
-        return cls(spark, scratch_path(spark, "warehouse"), f"w{uuid4().hex[:12]}_")
+        """An empty warehouse in the shared scratch folder, whose names clash with no other and go with it."""
+        warehouse = cls(spark, scratch_path(spark, "warehouse"), f"w{uuid4().hex[:12]}_")
+        on_release(spark, warehouse._leave_catalog)
+        return warehouse
 
     def path(self, layer: str | None, name: str) -> str:
         return f"{self.root}/{self._layer(layer)}/{name}"
@@ -249,6 +251,12 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.sql_name(layer, name))
 
+    def _leave_catalog(self) -> None:
+        for layer, name in self._session_views:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name(layer, name)}")
+        for database in self._databases:
+            self.spark.sql(f"DROP SCHEMA IF EXISTS `{database}` CASCADE")
+
     def _stored(self) -> Iterator[tuple[str, str, VersionedFolder]]:
         root = Folder(self.spark, self.root)
         for layer in root.names():

@@ -131,3 +131,9 @@ def test_named_queries_can_be_listed_and_run(spark, run, folder_of, tmp_path, ca
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
     with pytest.raises(SystemExit, match="does not depend on month"):
         run("query", "darkness_monthly", "--data", tmp_path, "--month", 3)
+
+
+def test_a_named_query_leaves_nothing_in_the_catalog(spark, run, folder_of):
+    before = rows_of(spark.sql("SHOW SCHEMAS"))
+    assert run("query", "street_mart", "--data", folder_of(**town()), "--month", 2) == 0
+    assert rows_of(spark.sql("SHOW SCHEMAS")) <= before

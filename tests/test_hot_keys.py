@@ -70,22 +70,30 @@ def test_salting_spreads_a_hot_key_unaided_and_changes_no_row(lopsided, configur
     assert rows_of(salted) == rows_of(rows.join(totals, "equipment_id").select(salted.columns))
 
 
-def test_a_catch_all_tag_is_spread_over_tasks_in_the_estimate(lopsided, configure):
-    configure(AS_IF_LARGE | UNAIDED)
-    located = lopsided.selectExpr("string(id) AS location_id", "equipment_id")
+def estimated(located):
     connections = located.selectExpr(
         "*",
-        "date(NULL) AS connection_date",
+        "date_from_unix_date(int(id)) AS connection_date",
         "date(NULL) AS disconnection_date",
         "'Active' AS connection_status",
         "1 AS fixed_mult",
     )
-    equipment = lopsided.select("equipment_id", F.lit("YARD").alias("equip_class")).distinct()
-    info = connection_info(connections, equipment, located.selectExpr("*", "1 AS connect_seq", "'R1' AS rate1"))
+    equipment = located.select("equipment_id", F.lit("YARD").alias("equip_class")).distinct()
+    return connection_info(connections, equipment, located.selectExpr("*", "1 AS connect_seq", "'R1' AS rate1"))
+
+
+def test_a_catch_all_tag_is_spread_over_tasks_in_the_estimate(lopsided, configure):
+    configure(AS_IF_LARGE | UNAIDED)
+    info = estimated(lopsided.selectExpr("*", "string(id) AS location_id"))
     assert len(info.toArrow()) == 60_000
     assert largest_task_share(info) < 0.1
 
 
+def test_so_is_a_catch_all_tag_at_a_single_location(lopsided, configure):
+    configure(AS_IF_LARGE)
+    assert largest_task_share(estimated(lopsided.selectExpr("*", "reverse(equipment_id) AS location_id"))) < 0.1
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same type"):
         splittable_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
