@@ -1,5 +1,6 @@
 """The monthly run."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -14,7 +15,9 @@ from duskwatt.plans.sync import REJECTED, Load, Progress, load_seeds, log_progre
 from duskwatt.rules import DEFAULT_RULES, Rules
 from duskwatt.session import side_by_side
 from duskwatt.sources.tables import Sources
-from duskwatt.sources.warehouse import MARTS, Table, Warehouse, drafting
+from duskwatt.sources.warehouse import MARTS, Draft, Table, Warehouse, drafting
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -98,10 +101,16 @@ def build(
     month = report_month(month)
     with drafting() as write:
 
-        def prepare(population: str) -> list:
+        def prepare(population: str) -> tuple[Draft, list[CheckResult]]:
             own = model.with_stored_rentals() if population == RENTAL else model
-            draft = partial(write, mart_table(warehouse, population), own.mart(population, month))
-            return side_by_side(warehouse.spark, draft, partial(run_checks, own, month, [population]))
+            draft, results = side_by_side(
+                warehouse.spark,
+                lambda: write(mart_table(warehouse, population), own.mart(population, month)),
+                lambda: run_checks(own, month, [population]),
+            )
+            if not draft.row_count:
+                log.warning("No %s light has a row for month %d: is the darkness profile complete?", population, month)
+            return draft, results
 
         prepared = side_by_side(warehouse.spark, *(partial(prepare, population) for population in populations))
         checked = Outcome(month, checks=[result for _, results in prepared for result in results])

@@ -14,7 +14,7 @@ from duskwatt.operators.inventory import LIGHT_ID, placed_lights
 from duskwatt.operators.joins import splittable_join
 from duskwatt.operators.ordering import least_per_key
 from duskwatt.sources.scratch import materialize
-from duskwatt.spatial.proximity import POSITION, TARGET_POSITION, pairs_within, widening_search
+from duskwatt.spatial.proximity import POSITION, TARGET_POSITION, least_within, pairs_within, widening_search
 
 # Graph passes work on regions this many degrees wide, about 20 km, which few streets cross.
 _REGION_DEGREES = 0.2
@@ -108,10 +108,8 @@ def spread_circuits(inventory: DataFrame, link_m: float = 50) -> DataFrame:
     is_known = F.col("circuit_key").isNotNull()
     unknown = lights.where(~is_known).drop("circuit_key")
     nodes = _sites(unknown, "node")
-    beside_known = pairs_within(nodes, _sites(lights.where(is_known), "source"), link_m)
-    first_hops = materialize(
-        beside_known.groupBy(_region(), "node").agg(F.lit(1).alias("hops"), F.min("source").alias("source"))
-    )
+    beside_known = least_within(nodes, _sites(lights.where(is_known), "source"), link_m, "source")
+    first_hops = materialize(beside_known.select(_region(), "node", F.lit(1).alias("hops"), "source"))
     # Nothing beats one hop, so links are needed only into the sites that no known light is beside.
     further = splittable_join(nodes, first_hops.select("node"), ["node"], "anti")
     links = pairs_within(further, _sites(unknown, "origin"), link_m).where(F.col("origin") != F.col("node"))

@@ -6,8 +6,9 @@ never longer than its arc, so no pair is missed, poles and date line included.
 """
 
 from collections.abc import Callable
+from math import ceil, log
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duskwatt.functions.geo import distance_m, earth_centred
@@ -29,6 +30,7 @@ _MAX_SHARED_CUBES = 10_000
 
 _WIDENING = 4
 _NARROWEST_M = 0.005
+_WAVE_GROWTH = 16
 
 
 def pairs_within(probes: DataFrame, targets: DataFrame, radius_m: float) -> DataFrame:
@@ -59,6 +61,36 @@ def widening_search(
     return union_all([*found, _join(probes, targets, *steps[0])])
 
 
+def least_within(probes: DataFrame, targets: DataFrame, radius_m: float, number: str) -> DataFrame:
+    """Those of the probes, at distinct positions, that have targets in reach, with the least `number` of these.
+
+    Where targets crowd together, a few with the lowest numbers are tried first, and then ever more. A probe
+    that finds any of them is done, so one that stands in the crowd meets only a small part of it.
+    """
+
+    def least(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy(probes.columns).agg(F.min(number).alias(number))
+
+    full_cubes, found = _fullest_cubes(targets, radius_m, TARGETS_PER_SHARE), []
+    for bound in _wave_bounds(targets, radius_m, number, full_cubes):
+        found.append(materialize(least(pairs_within(probes, targets.where(F.col(number) <= bound), radius_m))))
+        probes = splittable_join(probes, found[-1].select(POSITION), POSITION, "anti")
+    return union_all([*found, least(_join(probes, targets, radius_m, full_cubes))])
+
+
+def _wave_bounds(targets: DataFrame, radius_m: float, number: str, full_cubes: list[Row]) -> list[int]:
+    """Rising numbers below which lies a growing share of the targets in crowded cubes; none without a crowd."""
+    if not full_cubes:
+        return []
+    waves = ceil(log(max(cube.shares for cube in full_cubes), _WAVE_GROWTH))
+    crowd = _in_home_cube(targets, radius_m).join(_listed(targets.sparkSession, full_cubes), "cube", "semi")
+    return crowd.agg(F.percentile_approx(number, [_WAVE_GROWTH**-wave for wave in range(waves, 0, -1)])).first()[0]
+
+
+def _listed(spark: SparkSession, cubes: list[Row]) -> DataFrame:
+    return F.broadcast(small_table(spark, cubes, "cube long, shares long"))
+
+
 def _with_coordinates(points: DataFrame) -> DataFrame:
     return points.withColumns(dict(zip(_AXES, earth_centred(*POSITION), strict=True)))
 
@@ -87,7 +119,7 @@ def _fullest_cubes(targets: DataFrame, radius_m: float, more_than: int) -> list[
 def _join(probes: DataFrame, targets: DataFrame, radius_m: float, full_cubes: list[Row]) -> DataFrame:
     visits, homes, keys = _in_touched_cubes(probes, radius_m), _in_home_cube(targets, radius_m), ["cube"]
     if crowded := [cube for cube in full_cubes if cube.shares > 1]:
-        listed = F.broadcast(small_table(probes.sparkSession, crowded, "cube long, shares long"))
+        listed = _listed(probes.sparkSession, crowded)
         shares, keys = F.coalesce("shares", F.lit(1)), ["cube", "share"]
         homes = homes.join(listed, "cube", "left").withColumn("share", F.pmod(F.xxhash64(*targets.columns), shares))
         visits = visits.join(listed, "cube", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))

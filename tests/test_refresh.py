@@ -43,6 +43,12 @@ def test_a_run_publishes_despite_warnings_and_any_day_of_the_month_gives_the_sam
     assert marts(warehouse) == first
 
 
+def test_a_month_that_the_profile_lacks_is_published_empty_with_a_warning(warehouse, sources_of, caplog):
+    build(warehouse, LightingModel.from_sources(sources_of()), 4, [STREET])
+    assert mart_table(warehouse, STREET).read().isEmpty()
+    assert "No street light has a row for month 4" in caplog.text
+
+
 def test_a_bad_month_is_refused_before_anything_is_read(warehouse):
     with pytest.raises(ValueError, match="from 1 to 12"):
         refresh(warehouse, sources=None, month=13)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from duskwatt.sources.tables import read_table, small_table
 from duskwatt.spatial import proximity, queries, sql
 from duskwatt.spatial.zones import settle, zones
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of
 from tests.town import light
 
 DEGREES_PER_METRE = 1 / 111_195
@@ -44,6 +44,15 @@ def test_a_widening_search_does_not_pair_up_a_crowd(spark, crowded_dir):
     assert found.count() < proximity.pairs_within(points, points, 50).count() / 10
 
 
+@pytest.mark.parametrize("number", ["xxhash64(latitude)", "bigint(longitude * 1e9)"])
+def test_searching_in_waves_finds_the_least_however_the_crowd_is_numbered(spark, crowded_dir, monkeypatch, number):
+    monkeypatch.setattr(proximity, "TARGETS_PER_SHARE", 10)
+    probes = read_table(spark, crowded_dir, "street_lights").select(proximity.POSITION).distinct()
+    targets = probes.withColumn("n", F.expr(number))
+    among_all = proximity.pairs_within(probes, targets, 50).groupBy(proximity.POSITION).min("n")
+    assert rows_of(proximity.least_within(probes, targets, 50, "n")) == rows_of(among_all)
+
+
 def assert_good_zones(result, zone_count):
     """Returns the cost of the zones as a share of that of a single centre."""
     table = result.toPandas()

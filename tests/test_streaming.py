@@ -88,6 +88,21 @@ def test_an_older_change_that_comes_late_leaves_the_state(warehouse, inbox, cras
     assert job.read().select("change_id", "state").collect() == [(4, "inactive")]
 
 
+def test_the_current_rate_follows_only_newer_rows_at_active_locations(spark, warehouse, folder_of, inbox):
+    stream, deliver = inbox("rate_history")
+    connections = LightingModel.from_folder(spark, folder_of(**town())).staged("connections")
+    deliveries = [
+        ([("L2", "zz02", 2, "R150"), ("L0", "zz02", 9, "R1000")], "R150"),
+        ([("L2", "zz02", 1, "R039"), (None, "zz02", 9, "R1000")], "R150"),
+        ([("l2 ", "ZZ02", 3, None)], None),
+    ]
+    for rows, rate in deliveries:
+        deliver(*rows)
+        job = billing.track_current_rates(warehouse, stream, connections)
+        job.catch_up()
+        assert job.read().select("equipment_key", "rate1").collect() == [("zz02", rate)]
+
+
 def test_a_late_row_corrects_its_day_and_a_repeat_does_not(warehouse, inbox):
     stream, deliver = inbox("connection_changes")
     job = billing.track_daily_changes(warehouse, stream)
