@@ -36,6 +36,9 @@ WAREHOUSE.add_argument("--schema-prefix", default="", help="put before the names
 INPUTS.add_argument("--data", help="folder of Parquet tables, for each input that has no other source")
 INPUTS.add_argument("--billing-db", metavar="FILE", help="JSON file that describes the billing database")
 INPUTS.add_argument("--seeds", help=f"folder with {', '.join(f'{name}.csv' for name in SEEDS)}")
+INPUTS.add_argument(
+    "--called", nargs=2, action="append", metavar=("NAME", "OTHER"), help="a seed file or column has another name"
+)
 
 MONTH.add_argument("--month", type=report_month, help="report month, 1 to 12")
 POPULATION.add_argument("--only", nargs=1, choices=POPULATIONS, default=POPULATIONS, help="just one population")
@@ -82,7 +85,7 @@ class Invocation:
         """An input of the monthly run, from wherever the options say it is."""
         options = self.options
         if name in SEEDS and options.seeds:
-            return csv_seeds(self.spark, options.seeds)(name)
+            return csv_seeds(self.spark, options.seeds, **dict(options.called or ()))(name)
         if name not in SEEDS and options.billing_db:
             database, tables = read_database(options.billing_db)
             return database.sources(self.spark, **tables)(name)

@@ -36,6 +36,15 @@ def write_csv(rows: DataFrame, path: str, **options) -> None:
     rows.write.options(**{**_DIALECT, **options}).csv(path)
 
 
-def csv_seeds(spark: SparkSession, seed_dir: str) -> Sources:
-    """The rate lookup, the darkness profile and the inventory, from `<name>.csv` in a folder."""
-    return lambda name: read_csv(spark, f"{seed_dir}/{name}.csv", schemas.SEEDS[name])
+def csv_seeds(spark: SparkSession, seed_dir: str, **called: str) -> Sources:
+    """The rate lookup, the darkness profile and the inventory, from `<name>.csv` in a folder.
+
+    `called` gives the folder's own name for any file or column that it calls something else.
+    """
+
+    def read(name: str) -> DataFrame:
+        declared = schemas.SEEDS[name]
+        in_file = schemas.schema_of(**{called.get(field.name, field.name): field.dataType for field in declared})
+        return read_csv(spark, f"{seed_dir}/{called.get(name, name)}.csv", in_file).toDF(*declared.names)
+
+    return read

@@ -18,7 +18,7 @@ from duskwatt.schemas import INVENTORY, SEEDS
 from duskwatt.sources.csv_files import csv_seeds, write_csv
 from duskwatt.sources.jdbc import Database, SourceTable
 from duskwatt.sources.tables import folder_sources, read_table
-from duskwatt.sources.warehouse import LIVE
+from duskwatt.sources.warehouse import LIVE, RAW
 from tests.compare import rows_of
 from tests.town import ESTIMATED_CONNECTIONS, connection, light, town
 
@@ -82,6 +82,16 @@ def test_raw_tables_and_marts_can_be_delivered_to_a_database(spark, run, warehou
     assert rows_of(database.read(spark, SourceTable("street_import"))) == rows_of(mart.read())
 
 
+def test_seed_files_and_columns_may_have_other_names(spark, run, warehouse, folder_of, tmp_path):
+    sources = folder_sources(spark, folder_of(**town()))
+    for name in SEEDS:
+        file = tmp_path / "seeds" / f"{name.replace('street_lights', 'map')}.csv"
+        write_csv(sources(name).withColumnRenamed("tag_number", "Painted No"), str(file))
+    names = ["--called", "street_lights", "map", "--called", "tag_number", "Painted No"]
+    assert run("seed", "--seeds", tmp_path / "seeds", *names) == 0
+    assert warehouse.read(RAW, "street_lights").where("tag_number = 'A1'").count() == 1
+
+
 def test_a_computed_almanac_loads_as_a_seed(spark, run, tmp_path):
     assert run("almanac", "--latitude", 45, "--seeds", tmp_path) == 0
     assert len(csv_seeds(spark, str(tmp_path))("darkness_daily").collect()) == 365
