@@ -9,6 +9,7 @@ from duskwatt.changes.exports import INVENTORY_TABLE, ingest_export, start_inven
 from duskwatt.changes.live_mart import LiveRentalMart
 from duskwatt.cli.options import INPUTS, MONTH, RESULT, WAREHOUSE, AddCommand, Invocation
 from duskwatt.functions.dates import report_month
+from duskwatt.matching.identity import track_identities
 from duskwatt.schemas import CONNECTION_CHANGES, TABLES
 from duskwatt.sources.export_lines import read_export_files
 from duskwatt.sources.warehouse import LIVE
@@ -47,6 +48,9 @@ def _ingest(run: Invocation) -> None:
         if not run.warehouse.table(LIVE, INVENTORY_TABLE).exists:
             start_inventory(run.warehouse, run.model.staged("street_lights"))
         upsert_inventory(run.warehouse, accepted.read())
+    if run.options.identify:
+        keyed = track_identities(run.warehouse, run.options.identify, accepted.read())
+        run.warehouse.table(LIVE, "keyed_export").recreate(keyed)
 
 
 def _follow(run: Invocation) -> None:
@@ -78,6 +82,7 @@ def register(add: AddCommand) -> None:
     command = add("ingest", _ingest, WAREHOUSE)
     command.add_argument("files", help="a headed CSV file, or a folder of them")
     command.add_argument("--merge", action="store_true", help="insert and update by light id")
+    command.add_argument("--identify", metavar="EXPORT_NAME", help="give each light its lasting key: live.keyed_export")
 
     command = add("follow", _follow, WAREHOUSE, INPUTS, MONTH)
     command.add_argument("table", choices=("connections", "rental_mart"))

@@ -2,7 +2,17 @@
 
 import logging
 
-from duskwatt.cli.options import INPUTS, MONTH, POPULATION, RULES, WAREHOUSE, AddCommand, Invocation, read_database
+from duskwatt.cli.options import (
+    EXTRAS,
+    INPUTS,
+    MONTH,
+    POPULATION,
+    RULES,
+    WAREHOUSE,
+    AddCommand,
+    Invocation,
+    read_database,
+)
 from duskwatt.functions.dates import report_month
 from duskwatt.plans.delivery import MartArchive, export_importer_file
 from duskwatt.plans.extracts import BILLING_EXTRACTS
@@ -19,12 +29,13 @@ _TARGET_HELP = "JSON file that describes the target database"
 
 def _refresh(run: Invocation) -> None:
     """The whole monthly run: sync, seed, check and publish."""
-    refresh(run.warehouse, run.source, run.options.month, populations=run.options.only, rules=run.rules)
+    options = run.options
+    refresh(run.warehouse, run.source, options.month, populations=options.only, rules=run.rules, extracts=run.extracts)
 
 
 def _sync(run: Invocation) -> None:
     """Replicate the three billing tables into the raw layer."""
-    Outcome(loads=sync_billing(run.warehouse, run.source, rules=run.rules)).or_raise()
+    Outcome(loads=sync_billing(run.warehouse, run.source, run.extracts, run.rules)).or_raise()
 
 
 def _replicate(run: Invocation) -> None:
@@ -90,8 +101,8 @@ def _name_in(tables: dict[str, SourceTable], name: str) -> str:
 
 
 def register(add: AddCommand) -> None:
-    add("refresh", _refresh, WAREHOUSE, INPUTS, MONTH, POPULATION)
-    add("sync", _sync, WAREHOUSE, INPUTS)
+    add("refresh", _refresh, WAREHOUSE, INPUTS, EXTRAS, MONTH, POPULATION)
+    add("sync", _sync, WAREHOUSE, INPUTS, EXTRAS)
     add("seed", _seed, WAREHOUSE, INPUTS)
     add("check", _check, WAREHOUSE, MONTH, POPULATION)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duskwatt.functions.dates import report_month
 from duskwatt.operators.marts import POPULATIONS
+from duskwatt.plans.extracts import BILLING_EXTRACTS, Extract
 from duskwatt.plans.model import LightingModel
 from duskwatt.rules import DEFAULT_RULES, Rules
 from duskwatt.schemas import SEEDS
@@ -24,7 +25,7 @@ from duskwatt.sources.warehouse import Warehouse
 # Adds a command, given its name, its action and its shared options, and returns it for options of its own.
 AddCommand = Callable[..., ArgumentParser]
 
-RULES, INPUTS, MONTH, POPULATION, RESULT = (ArgumentParser(add_help=False) for _ in range(5))
+RULES, INPUTS, EXTRAS, MONTH, POPULATION, RESULT = (ArgumentParser(add_help=False) for _ in range(6))
 
 RULES.add_argument("--equipment-prefix", default=DEFAULT_RULES.equipment_prefix, help="how ids of lights start")
 RULES.add_argument("--match-case", action="store_true", help="let case count when ids and codes are matched")
@@ -40,6 +41,10 @@ INPUTS.add_argument(
     "--called", nargs=2, action="append", metavar=("NAME", "OTHER"), help="a seed file or column has another name"
 )
 
+EXTRAS.add_argument(
+    "--carry", nargs=3, action="append", metavar=("TABLE", "COLUMN", "SQL"), help="fill one more column of a raw table"
+)
+
 MONTH.add_argument("--month", type=report_month, help="report month, 1 to 12")
 POPULATION.add_argument("--only", nargs=1, choices=POPULATIONS, default=POPULATIONS, help="just one population")
 
@@ -76,6 +81,15 @@ class Invocation:
     def rules(self) -> Rules:
         return Rules(equipment_prefix=self.options.equipment_prefix, ignore_case=not self.options.match_case)
 
+    @cached_property
+    def extracts(self) -> list[Extract]:
+        by_table = {extract.table: extract for extract in BILLING_EXTRACTS}
+        for table, column, expression in self.options.carry or ():
+            if table not in by_table:
+                raise SystemExit(f"--carry needs one of {', '.join(by_table)}, not {table}")
+            by_table[table] = by_table[table].with_column(column, expression)
+        return list(by_table.values())
+
     @cached_property
     def model(self) -> LightingModel:
         """The estimate over the raw layer as it is."""

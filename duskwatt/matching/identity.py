@@ -16,6 +16,9 @@ from duskwatt.operators.inventory import LIGHT_ID
 from duskwatt.operators.joins import splittable_join, union_all
 from duskwatt.operators.ordering import greatest_per_key
 from duskwatt.sources.scratch import materialize
+from duskwatt.sources.warehouse import LIVE, Warehouse
+
+IDENTITY_TABLE = "light_identities"
 
 # Points for a field that agrees and for one that differs. A field that either record lacks gives none.
 _EVIDENCE = {
@@ -160,3 +163,14 @@ class Identities:
         return splittable_join(_with_fields(export), keys, FIELDS, "left", nulls_match=True).select(
             *export.columns, "light_key"
         )
+
+
+def track_identities(warehouse: Warehouse, export_name: str, export: DataFrame) -> DataFrame:
+    """Carry the stored `live.light_identities` on to an export, and return its rows with their `light_key`.
+
+    Doing so twice with one export gives the same keys.
+    """
+    table = warehouse.table(LIVE, IDENTITY_TABLE)
+    known = Identities(table.read() if table.exists else None)
+    table.recreate(known.carry_to(export_name, export).rows)
+    return Identities(table.read()).attach(export)

@@ -9,6 +9,7 @@ from functools import partial
 from duskwatt.functions.dates import report_month
 from duskwatt.operators.marts import POPULATIONS, RENTAL
 from duskwatt.plans.checks import FAIL, CheckResult, run_checks
+from duskwatt.plans.extracts import BILLING_EXTRACTS, Extract
 from duskwatt.plans.layers import publish_layers
 from duskwatt.plans.model import LightingModel
 from duskwatt.plans.sync import REJECTED, Load, Progress, load_seeds, log_progress, sync_billing
@@ -130,6 +131,7 @@ def refresh(
     populations: Sequence[str] = POPULATIONS,
     rules: Rules = DEFAULT_RULES,
     progress: Progress = log_progress,
+    extracts: Sequence[Extract] = BILLING_EXTRACTS,
 ) -> Outcome:
     """Replicate billing, reload the lookups and the inventory, name the layers, check, and publish the marts.
 
@@ -142,7 +144,7 @@ def refresh(
     month = report_month(month, run_at)
     loads, _ = side_by_side(
         warehouse.spark,
-        partial(sync_billing, warehouse, sources, rules=rules, progress=progress),
+        partial(sync_billing, warehouse, sources, extracts, rules, progress),
         partial(load_seeds, warehouse, sources),
     )
     Outcome(month, loads).or_raise()

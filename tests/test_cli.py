@@ -18,7 +18,7 @@ from duskwatt.schemas import INVENTORY, SEEDS
 from duskwatt.sources.csv_files import csv_seeds, write_csv
 from duskwatt.sources.jdbc import Database, SourceTable
 from duskwatt.sources.tables import folder_sources, read_table
-from duskwatt.sources.warehouse import LIVE, RAW
+from duskwatt.sources.warehouse import LIVE, RAW, STAGING
 from tests.compare import rows_of
 from tests.town import ESTIMATED_CONNECTIONS, connection, light, town
 
@@ -82,6 +82,14 @@ def test_raw_tables_and_marts_can_be_delivered_to_a_database(spark, run, warehou
     assert rows_of(database.read(spark, SourceTable("street_import"))) == rows_of(mart.read())
 
 
+def test_a_run_can_carry_one_more_column_that_staging_does_not_show(run, warehouse, folder_of):
+    folder = folder_of(**town())
+    assert run("sync", "--data", folder) == 0
+    assert run("refresh", "--data", folder, "--month", 3, "--carry", "connections", "at", "hour(connection_date)") == 0
+    assert warehouse.read(RAW, "connections").select("at").distinct().collect() == [(9,)]
+    assert "at" not in warehouse.read(STAGING, "connections").columns
+
+
 def test_seed_files_and_columns_may_have_other_names(spark, run, warehouse, folder_of, tmp_path):
     sources = folder_sources(spark, folder_of(**town()))
     for name in SEEDS:
@@ -102,7 +110,8 @@ def test_an_export_file_is_merged_and_old_data_is_listed(run, warehouse, folder_
     # The last line is cut short on purpose.
     export.write_text("\n".join([",".join(INVENTORY.names), "1" + "," * 19, "99" + "," * 19, "5,"]))
     assert run("seed", "--data", folder_of(**town())) == 0
-    assert run("ingest", export, "--merge") == 0
+    assert run("ingest", export, "--merge", "--identify", "march") == 0
+    assert warehouse.read(LIVE, "keyed_export").select("light_key").dropna().distinct().count() == 2
     inventory = warehouse.table(LIVE, INVENTORY_TABLE).read()
     assert rows_of(inventory.select("outcome")) == {("kept",): 9, ("updated",): 1, ("inserted",): 1}
 

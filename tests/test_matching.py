@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duskwatt.matching import queries
-from duskwatt.matching.identity import Identities
+from duskwatt.matching.identity import Identities, track_identities
 from duskwatt.matching.streets import standard_names
 from duskwatt.operators.sql import FILTER_REPORT_MONTH
 from duskwatt.sources.tables import read_table, small_table
@@ -148,6 +148,18 @@ def test_lights_keep_their_key_through_three_drifting_exports(spark, folder_of):
     assert sum(len({light for _, light in group}) > 1 for group in found) <= 2
 
 
+def test_stored_keys_outlast_a_renumbering_and_a_repeated_export(spark, warehouse, folder_of):
+    def keys(name, lights):
+        export = read_table(spark, folder_of(street_lights=lights), "street_lights")
+        return dict(track_identities(warehouse, name, export).select("comments", "light_key").collect())
+
+    lights = physical_lights(30, Random(3))
+    first = keys("first", lights)
+    assert len(set(first.values())) == 30
+    renumbered = [light | {"object_id_1": light["object_id_1"] + 500} for light in lights]
+    assert [keys("second", renumbered) for _ in range(2)] == [first, first]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_every_row_is_counted_and_no_export_uses_a_key_twice(spark, request, folder):
     path = request.getfixturevalue(folder)
