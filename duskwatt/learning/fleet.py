@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duskwatt.operators.joins import splittable_join
 from duskwatt.operators.rates import PAIR
-from duskwatt.operators.stays import stays, with_class_key
+from duskwatt.operators.stays import class_keys, stays
 from duskwatt.sources.scratch import materialize
 
 _STAY = [*PAIR, "start_day"]
@@ -43,7 +43,7 @@ def disconnection_risk(connections: DataFrame, equipment: DataFrame, year: int)
         .agg(F.count("*").alias("rows"), F.max("end_day").alias("end_day"), F.max("lights").alias("lights"))
         .where(F.col("rows") == 1)
     )
-    single_stays = materialize(with_class_key(single_stays, equipment))
+    single_stays = materialize(splittable_join(single_stays, class_keys(equipment), ["equipment_key"], "left"))
     past, scored = _at_risk(single_stays, year - 1), _at_risk(single_stays, year)
 
     # The scored rows join in without weight, so that combinations unseen in training get a hazard too.

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from duskwatt.functions.columns import whole_number
 from duskwatt.functions.dates import recorded_day
 from duskwatt.functions.text import match_key
-from duskwatt.operators.joins import splittable_join
 
 
 def stays(billing_connections: DataFrame) -> DataFrame:
@@ -23,9 +22,8 @@ def stays(billing_connections: DataFrame) -> DataFrame:
     )
 
 
-def with_class_key(rows: DataFrame, billing_equipment: DataFrame) -> DataFrame:
-    """Add one `class_key` by `equipment_key`: the smallest of the equipment's classes, or null."""
-    classes = billing_equipment.groupBy(match_key("equipment_id").alias("equipment_key")).agg(
+def class_keys(billing_equipment: DataFrame) -> DataFrame:
+    """One `class_key` for each `equipment_key`: the smallest of the equipment's classes, or null."""
+    return billing_equipment.groupBy(match_key("equipment_id").alias("equipment_key")).agg(
         F.min(match_key("equipment_class")).alias("class_key")
     )
-    return splittable_join(rows, classes, ["equipment_key"], "left")

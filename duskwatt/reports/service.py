@@ -10,9 +10,10 @@ from duskwatt.functions.energy import hour_ticks, whole_kwh
 from duskwatt.functions.text import match_key
 from duskwatt.operators.joins import repeat_for_calendar, splittable_join
 from duskwatt.operators.rates import PAIR, latest_rate, with_pair_keys
-from duskwatt.operators.stays import stays, with_class_key
+from duskwatt.operators.stays import class_keys, stays
 
 _LONGEST_MONTH = 31
+_FLEET_COUNTS = ("connections", "lights")
 
 
 def _running_darkness(darkness_daily: DataFrame, year: int) -> DataFrame:
@@ -99,16 +100,22 @@ def fleet_by_month(connections: DataFrame, equipment: DataFrame, first_month: da
 
     enters = month_index("start_day", 0)
     leaves = F.greatest(enters, month_index("end_day", months))
+    # Counted by months, even a catch-all tag has few distinct spans to take to the join.
+    spans = (
+        stays(connections)
+        .groupBy("equipment_key", enters.alias("enters"), leaves.alias("leaves"))
+        .agg(F.count("*").alias("connections"), F.sum("lights").alias("lights"))
+    )
     steps = (
-        with_class_key(stays(connections), equipment)
-        .select("class_key", "lights", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("index", "sign"))
+        spans.join(class_keys(equipment), "equipment_key", "left")
+        .selectExpr("class_key", *_FLEET_COUNTS, "stack(2, enters, 1, leaves, -1) AS (index, sign)")
         .groupBy("class_key", "index")
-        .agg(F.sum("sign").alias("connections"), F.sum(F.col("sign") * F.col("lights")).alias("lights"))
+        .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in _FLEET_COUNTS))
     )
     month_start = F.add_months(F.lit(first_month.replace(day=1)), F.col("month"))
     was_taken = F.col("index") <= F.col("month")
     return (
         steps.withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .groupBy("class_key", month_start.alias("month_start"))
-        .agg(*(total(F.when(was_taken, F.col(name))).alias(name) for name in ("connections", "lights")))
+        .agg(*(total(F.when(was_taken, F.col(name))).alias(name) for name in _FLEET_COUNTS))
     )
