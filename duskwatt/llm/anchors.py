@@ -42,7 +42,7 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int, seed: int) ->
     """For a bounded segment at a time: its start, its seeds' hashes, and the anchors of its windows inside one text."""
     for low in range(0, len(data) - length + 1, _SEGMENT_BYTES):
         hashes = gram_hashes(data[low : low + _SEGMENT_BYTES + length - 1], seed)
-        anchors = _sliding(np.minimum, hashes, length - seed + 1)
+        anchors = _sliding(np.minimum, hashes, length - seed + 1).copy()
         first, last = np.searchsorted(offsets, [low, low + _SEGMENT_BYTES + length])
         for border in offsets[first:last] - low:
             anchors[max(border - length + 1, 0) : border] = _NO_WINDOW
