@@ -4,7 +4,7 @@ Text blocks with the same root-to-leaf path of block-level tags play the same pa
 blocks, and a one-word paragraph stays with its neighbours.
 
 1. Aggregate: each path's unlinked text length and punctuation, in total and per element that holds the path's nodes.
-2. Fuse: the geometric mean of those four. An article is long, punctuated and in one place; comments are scattered.
+2. Fuse: their geometric mean, with the ratios counted twice. An article is in one place; comments are scattered.
 3. Smooth: scores spread over the tree of paths, freely among headings, lists and tables, weakly through layout boxes.
 4. Threshold: paths near the best score are content, unless they are mostly links.
 
@@ -63,8 +63,9 @@ class _Path:
 
     def fused(self) -> float:
         prose, places = self.length - self.linked, max(len(self.holders), 1)
-        ratios = prose * (prose / places) * (1 + self.punctuation) * (1 + self.punctuation / places)
-        return ratios**0.25 * _FURNITURE_WEIGHT**self.furniture * (_ARTICLE_WEIGHT if self.in_article else 1)
+        totals, ratios = prose * (1 + self.punctuation), prose / places * (1 + self.punctuation / places)
+        weight = _FURNITURE_WEIGHT**self.furniture * (_ARTICLE_WEIGHT if self.in_article else 1)
+        return (totals * ratios**2) ** (1 / 6) * weight
 
     def passed_up(self) -> float:
         """Boxes that repeat are the paragraphs or sections of their parent, and keep nothing from it."""
