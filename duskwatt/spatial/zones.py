@@ -1,21 +1,15 @@
-"""Compact zones for field crews, by k-means on longitude and latitude.
-
-Nearly all the passes that k-means needs go into finding roughly where the centres lie. That is done on a
-weighted sample of fixed size, after which a pass or two over all lights settles them.
-"""
+"""Compact zones for field crews, by k-means on the longitude and latitude of all lights."""
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duskwatt.operators.inventory import LIGHT_ID, placed_lights
-from duskwatt.sources.scratch import materialize
+from duskwatt.sources.scratch import materialize, materialize_counted
 from duskwatt.spatial.proximity import POSITION
 
-_SAMPLED_POSITIONS = 4096
-_SAMPLE_STARTS = 4
-_SAMPLE_PASSES = 25
-
 
 def zones(inventory: DataFrame, count: int = 12, tolerance: float = 0.01, seed: int = 0) -> DataFrame:
     """Each placed light with its `zone` and the zone's centre, which is the nearest of all the centres.
@@ -24,11 +18,13 @@ def zones(inventory: DataFrame, count: int = 12, tolerance: float = 0.01, seed:
     once moving each centre to its lights' mean would cut the squared distances by at most `tolerance`.
     """
     lights = materialize(placed_lights(inventory))
-    positions, weights = _sample(lights, seed)
-    if len(positions) <= count:
-        return _assign(lights, positions)
-    rough = _rough_centres(positions, weights, count, np.random.default_rng(seed))
-    return _assign(lights, settle(lights, rough, tolerance))
+    sites, distinct = materialize_counted(lights.groupBy(*POSITION).count())
+    if distinct <= count:
+        return _assign(lights, np.array(sorted(sites.select(POSITION).collect())).reshape(-1, 2))
+    points = sites.select(array_to_vector(F.array(*POSITION)).alias("features"), "count")
+    centres = KMeans(k=count, seed=seed, weightCol="count").fit(points).clusterCenters()
+    # Should there be too few, their repeats attract no light and are moved to where they are needed most.
+    return _assign(lights, settle(lights, np.resize(centres, (count, 2)), tolerance))
 
 
 def settle(lights: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray:
@@ -38,49 +34,6 @@ def settle(lights: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarr
     return centres
 
 
-def _sample(lights: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of distinct positions, each with the number of lights that it stands for.
-
-    Crowded and outlying positions weigh most in the result, so they are the likeliest to be drawn.
-    """
-    *mean, spread = lights.agg(*map(F.avg, POSITION), F.var_pop(POSITION[0]) + F.var_pop(POSITION[1])).first()
-    outlying = sum((F.col(axis) - middle) ** 2 for axis, middle in zip(POSITION, mean, strict=True))
-    importance = F.col("count") * (1 + outlying / (spread or 1.0))
-    luck = (F.pmod(F.xxhash64(F.lit(seed), *POSITION), F.lit(2**53)) + 1) / 2**53
-    drawn = (
-        lights.groupBy(*POSITION)
-        .count()
-        .select(*POSITION, "count", importance.alias("importance"), (importance / luck).alias("priority"))
-        .orderBy(F.desc("priority"))
-        .limit(_SAMPLED_POSITIONS)
-    )
-    rows = np.array(drawn.collect(), dtype=float).reshape(-1, 5)
-    counts, importances, priorities = rows[:, 2:].T
-    threshold = priorities[-1] if len(rows) == _SAMPLED_POSITIONS else 0.0
-    return rows[:, :2], counts * np.maximum(1.0, threshold / importances)
-
-
-def _rough_centres(positions: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The best of a few runs of weighted k-means++ on the sample."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return (positions[:, :1] - centres[:, 0]) ** 2 + (positions[:, 1:] - centres[:, 1]) ** 2
-
-    def one_run() -> np.ndarray:
-        centres, odds = np.empty((0, 2)), weights
-        while len(centres) < count and odds.any():
-            centres = np.vstack([centres, random.choice(positions, p=odds / odds.sum())])
-            odds = weights * squared_distances(centres).min(axis=1)
-        for _ in range(_SAMPLE_PASSES):
-            shares = np.eye(len(centres))[squared_distances(centres).argmin(axis=1)].T * weights
-            filled = shares.any(axis=1)
-            centres[filled] = shares[filled] @ positions / shares[filled].sum(axis=1, keepdims=True)
-        return centres
-
-    attempts = [one_run() for _ in range(_SAMPLE_STARTS)]
-    return min(attempts, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
-
-
 def _assign(lights: DataFrame, centres: np.ndarray) -> DataFrame:
     def doubles(terms) -> str:
         return f"CAST(array({', '.join(terms)}) AS array<double>)"
