@@ -14,8 +14,8 @@ from duskwatt.functions.geo import distance_m, has_position
 from duskwatt.functions.text import filled_key, null_string
 from duskwatt.operators.inventory import LIGHT_ID
 from duskwatt.operators.joins import splittable_join, union_all
-from duskwatt.operators.ordering import greatest_per_key
-from duskwatt.sources.scratch import materialize
+from duskwatt.operators.ordering import greatest_per_key, with_row_number
+from duskwatt.sources.scratch import materialize, materialize_counted
 from duskwatt.sources.warehouse import LIVE, Warehouse
 
 IDENTITY_TABLE = "light_identities"
@@ -35,7 +35,7 @@ _SAME_COORDINATES_POINTS, _SAME_SPOT_POINTS, _OTHER_SPOT_POINTS = 3, 2, -3
 _SAME_SPOT_M = 12
 _POINTS_TO_MATCH = 4
 
-# Records are compared only if one of these combinations singles out exactly one on each side.
+# Records are compared only if they agree in one of these combinations.
 _SIGNATURES = [
     [LIGHT_ID],
     ["legacy_id"],
@@ -49,7 +49,11 @@ _SIGNATURES = [
     ["tag_key", "date_installed"],
 ]
 
-FIELDS = [*_EVIDENCE, "north", "east"]
+# Lamps get replaced, so they are no evidence. But they tell apart lights that are otherwise alike, such as twin heads.
+_LAMP = ["model_key", "wattage"]
+_REFINEMENTS = [[], ["model_key"], ["wattage"], _LAMP, [*_LAMP, "north", "east", "date_installed"]]
+
+FIELDS = [*_EVIDENCE, "north", "east", *_LAMP]
 
 
 def _with_fields(export: DataFrame) -> DataFrame:
@@ -60,6 +64,7 @@ def _with_fields(export: DataFrame) -> DataFrame:
             "image_key": filled_key("image_path"),
             "tag_key": filled_key("tag_number"),
             "pole_key": filled_key("pole"),
+            "model_key": filled_key("model"),
             "north": F.when(has_position(), F.col("latitude")),
             "east": F.when(has_position(), F.col("longitude")),
         }
@@ -89,32 +94,63 @@ def _changes() -> Column:
     )
 
 
-def _best_pairs(leftovers: DataFrame) -> DataFrame:
-    """Pair known lights that are not in the export as they were with records that are not yet known."""
+def _candidates(leftovers: DataFrame) -> DataFrame:
+    """The `old_key` and `new_key` of records worth comparing: a bounded number for each, however many are alike.
+
+    A block of records with one signature and several on a side is also divided by each refinement. Within every
+    block, the two sides are lined up in the same order, and records of the same rank are paired.
+    """
     signatures = ", ".join(
         f"if({' AND '.join(f'{name} IS NOT NULL' for name in names)}, xxhash64({number}, {', '.join(names)}), NULL)"
         for number, names in enumerate(_SIGNATURES)
     )
-    pairs = (
-        leftovers.selectExpr("light_key", "is_known", f"explode(array({signatures})) AS signature")
-        .where(F.col("signature").isNotNull())
-        .groupBy("signature")
-        .agg(
-            F.count("*").alias("records"),
-            F.max(F.when(F.col("is_known"), F.col("light_key"))).alias("old_key"),
-            F.max(F.when(~F.col("is_known"), F.col("light_key"))).alias("new_key"),
-        )
-        .where(F.col("records") == 2)
-        .select("old_key", "new_key")
-        .distinct()
-    )
+    sides = [
+        F.max(F.when(F.col("is_known"), F.col("light_key"))).alias("old_key"),
+        F.max(F.when(~F.col("is_known"), F.col("light_key"))).alias("new_key"),
+    ]
+    signed = leftovers.selectExpr("*", f"explode(array({signatures})) AS block").where(F.col("block").isNotNull())
+    blocks = materialize(signed.groupBy("block").agg(F.count("*").alias("records"), *sides).dropna())
+    crowded = splittable_join(signed, blocks.where("records > 2").select("block"), ["block"], "semi")
+    finer = F.array([F.xxhash64("block", F.lit(number), *names) for number, names in enumerate(_REFINEMENTS)])
+    refined, count = materialize_counted(crowded.withColumn("block", F.explode(finer)))
+    pairs = [blocks.where("records = 2")]
+    if count:
+        ranked = with_row_number(refined, ["block", "is_known"], [*_LAMP, LIGHT_ID, "light_key"], "rank")
+        pairs.append(ranked.groupBy("block", "rank").agg(*sides).dropna())
+    return union_all(pairs).select("old_key", "new_key").distinct()
+
+
+def _likely_pairs(leftovers: DataFrame) -> DataFrame:
+    pairs = _candidates(leftovers)
     for side in ("old", "new"):
         described = leftovers.select(F.col("light_key").alias(f"{side}_key"), F.struct(*FIELDS).alias(side))
         pairs = pairs.join(described, f"{side}_key")
-    pairs = pairs.withColumn("moved_m", distance_m("old.north", "old.east", "new.north", "new.east"))
-    likely = pairs.withColumns({"points": _points(), "changes": _changes()}).where(F.col("points") >= _POINTS_TO_MATCH)
-    best_for_new = greatest_per_key(likely, ["new_key"], ["points", "old_key"], ["changes"])
-    return greatest_per_key(best_for_new, ["old_key"], ["points", "new_key"], ["changes"])
+    same_lamp = F.expr(" + ".join(f"int(old.{name} <=> new.{name})" for name in _LAMP))
+    scored = pairs.withColumn("moved_m", distance_m("old.north", "old.east", "new.north", "new.east")).select(
+        "old_key", "new_key", _points().alias("points"), same_lamp.alias("lamp"), _changes().alias("changes")
+    )
+    return scored.where(F.col("points") >= _POINTS_TO_MATCH)
+
+
+def _best_pairs(leftovers: DataFrame) -> DataFrame:
+    """Pair, one to one, known lights that are not in the export as they were with records that are not yet known.
+
+    Records that lose their match to a better claim are tried again among those that are still free.
+    """
+
+    def records_in(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("old_key", "new_key")).alias("light_key"))
+
+    found = []
+    while True:
+        likely, claims = materialize_counted(_likely_pairs(leftovers))
+        for_new = greatest_per_key(likely, ["new_key"], ["points", "lamp", "old_key"], ["changes"])
+        for_both = greatest_per_key(for_new, ["old_key"], ["points", "lamp", "new_key"], ["changes"])
+        pairs, granted = materialize_counted(for_both.drop("lamp"))
+        found.append(pairs)
+        if granted == claims or records_in(likely).join(records_in(pairs), "light_key", "anti").isEmpty():
+            return union_all(found)
+        leftovers = materialize(leftovers.join(records_in(pairs), "light_key", "anti"))
 
 
 @dataclass(frozen=True)
@@ -130,7 +166,7 @@ class Identities:
     def carry_to(self, export_name: str, export: DataFrame) -> "Identities":
         """Recognise the known lights in the next export, and give its other records new keys."""
         arrived = _with_fields(export).select(*FIELDS, null_string().alias("light_key"), F.lit(1).alias("copies"))
-        known = [] if self.rows is None else [self.rows.select(*FIELDS, "light_key")]
+        known = [] if self.rows is None else [self.rows.drop("copies", "match", "changes")]
         new_key = F.md5(F.to_json(F.struct(F.lit(export_name).alias("first_seen"), *FIELDS)))
         records = materialize(
             union_all([arrived, *known])
@@ -142,7 +178,7 @@ class Identities:
             return Identities(records.drop("is_known").withColumns({"match": F.lit("new"), "changes": null_string()}))
 
         is_known, is_present = F.col("is_known"), F.col("copies").isNotNull()
-        pairs = materialize(_best_pairs(records.where(is_known != is_present)))
+        pairs = _best_pairs(records.where(is_known != is_present))
         identical = records.where(is_known & is_present).withColumn("match", F.lit("identical"))
         absent = records.where(~is_present).join(pairs, F.col("light_key") == F.col("old_key"), "anti")
         others = (

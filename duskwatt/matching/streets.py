@@ -6,7 +6,7 @@ streets. So spellings are compared only where they meet, on the map or on a circ
 1. Case, accents, punctuation and abbreviations are standardised.
 2. Lights of one standard name in touching map cells form a stretch.
 3. A stretch joins the largest one that it meets whose name is the same or, if that one is clearly larger,
-   one typing slip away.
+   one typing slip away. If that one joins another in turn, they all go with it.
 """
 
 import unicodedata
@@ -145,8 +145,16 @@ def _adoptions(sightings: DataFrame, stretches: DataFrame, dominance: int) -> Da
     offers = splittable_join(meetings, leaders.where(F.col("present") > 1), ["meeting"]).where(
         f"leader != own AND (leader.name = own.name OR leader.count >= {dominance:d} * own.count)"
     )
-    moves = materialize(offers.groupBy("own.stretch").agg(F.max("leader")["stretch"].alias("street_id")))
-    return splittable_join(moves, moves.select(F.col("stretch").alias("street_id")), ["street_id"], "anti")
+    return _to_roots(materialize(offers.groupBy("own.stretch").agg(F.max("leader")["stretch"].alias("street_id"))))
+
+
+def _to_roots(moves: DataFrame) -> DataFrame:
+    """Follow each move to the stretch that joins no other. Moves lead to larger ones, and a pass halves each chain."""
+    while True:
+        onward = splittable_join(moves, moves.toDF("street_id", "further"), ["street_id"], "left")
+        if onward.where(F.col("further").isNotNull()).isEmpty():
+            return moves
+        moves = materialize(onward.select("stretch", F.coalesce("further", "street_id").alias("street_id")))
 
 
 def resolve_streets(inventory: DataFrame, dominance: int = 2) -> DataFrame:

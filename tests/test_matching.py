@@ -71,6 +71,14 @@ def test_spellings_are_joined_only_where_they_meet(spark, folder_of):
     assert {row.street_id for row in result if row.object_id_1 >= 1000} == {None}
 
 
+def test_a_chain_of_three_stretches_becomes_one_street(spark, folder_of):
+    near = street(1, ["Alder Street"] * 10, circuit="21F1")
+    far = street(20, ["Alder Street"] * 30, 30.1, circuit="21F1")
+    result = queries.street_name_matching(spark, folder_of(street_lights=street(0, ["Aldr Street"]) + near + far))
+    assert list(rows_of(result.select("street_id", "street_name")).values()) == [41]
+    assert result.where("respelt").select("object_id_1", "street_name").collect() == [(0, "Alder Street")]
+
+
 def test_a_street_is_shown_written_out_even_if_that_is_the_rarer_spelling(spark, folder_of):
     lights = street(0, ["Birch Rd", "Birch Rd", "BIRCH ROAD", "BIRCH ROAD", "Birch Road "])
     result = queries.street_name_matching(spark, folder_of(street_lights=lights))
@@ -148,6 +156,22 @@ def test_lights_keep_their_key_through_three_drifting_exports(spark, folder_of):
     assert sum(len({light for _, light in group}) > 1 for group in found) <= 2
 
 
+def test_renumbered_heads_of_one_pole_keep_their_keys_however_many_they_are(spark, folder_of):
+    def head(pole, north, model, watts):
+        place = {"pole": pole, "latitude": north, "longitude": -119.0}
+        return place | {"date_installed": date(2010, 5, 5), "model": model, "wattage": watts}
+
+    twins, mast = [head("P1", 30.0, "A", 100), head("P1", 30.0, "B", 250)], [head("P2", 31.0, "C", 400)] * 12
+    identities, keys = Identities(), []
+    for name, ids in {"first": range(14), "second": [901, 900, *range(502, 514)]}.items():
+        lights = [light | {"object_id_1": ids[n], "comments": str(n)} for n, light in enumerate(twins + mast)]
+        export = read_table(spark, folder_of(street_lights=lights), "street_lights")
+        identities = identities.carry_to(name, export)
+        keys.append(dict(identities.attach(export).select("comments", "light_key").collect()))
+    assert keys[0] == keys[1]
+    assert len(set(keys[1].values())) == 14
+
+
 def test_stored_keys_outlast_a_renumbering_and_a_repeated_export(spark, warehouse, folder_of):
     def keys(name, lights):
         export = read_table(spark, folder_of(street_lights=lights), "street_lights")
