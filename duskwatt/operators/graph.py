@@ -5,6 +5,7 @@ settles its own chunk of links completely, and Spark only reconciles what the ch
 pass is stored in the shared folder, so a lost executor costs one pass at most.
 """
 
+from collections.abc import Callable
 from functools import partial
 from math import ceil
 
@@ -19,6 +20,9 @@ from duskwatt.sources.scratch import materialize, materialize_counted
 
 LINKS_PER_CHUNK = 2_000_000
 
+_LABEL = ["hops", "source"]
+_PASSES_PER_MERGE = 8
+
 # The tasks carry these few functions with them, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_chunks)
 
@@ -55,30 +59,47 @@ def connected_components(links: DataFrame, chunk: int = LINKS_PER_CHUNK) -> Data
     return splittable_join(roots, merged, ["b"], "left").select("node", F.coalesce("component", "b").alias("component"))
 
 
-def nearest_sources(links: DataFrame, offers: DataFrame, chunk: int = LINKS_PER_CHUNK) -> DataFrame:
+def _improvements(labels: DataFrame, settled: list[DataFrame]) -> DataFrame:
+    """The labels that are better than all that their node has had."""
+    if not settled:
+        return labels
+    held = union_all(settled).select(F.col("node").alias("holder"), F.struct(*_LABEL).alias("held"))
+    return labels.join(held, (F.col("node") == F.col("holder")) & (F.col("held") <= F.struct(*_LABEL)), "anti")
+
+
+def nearest_sources(
+    links: DataFrame,
+    offers: DataFrame,
+    chunk: int = LINKS_PER_CHUNK,
+    unlisted: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """For each reachable `node`, the fewest `hops` from any source and the smallest `source` that near.
 
     Args:
         links: Directed links from `origin` to `node`, both bigint, with the `region` in which `node` lies.
         offers: Where the search starts: `region`, `node`, `hops` and `source`.
+        unlisted: Stands in for links too many to list. Given new labels, it returns the offers that they lead to.
 
     A pass settles whole regions, and only those that have a better offer are visited again. So the number of
-    passes is the number of region borders on the longest path, not its length.
+    passes is the number of region borders on the longest path, not its length. A pass stores and passes on only
+    the labels that it changed.
     """
-    label = ["hops", "source"]
     relax = partial(graph_chunks.in_chunks, graph_chunks.relax, chunk)
     settled: list[DataFrame] = []
     while True:
         open_links = splittable_join(links, offers.select("region").distinct(), ["region"], "semi")
         by_region = union_all([open_links, offers]).hint("rebalance", "region").sortWithinPartitions("region")
-        reached = by_region.mapInArrow(relax, "node long, hops int, source long")
-        best = materialize(least_per_key(union_all([reached, *settled]), ["node"], label))
+        reached = least_per_key(by_region.mapInArrow(relax, "node long, hops int, source long"), ["node"], _LABEL)
+        changed = materialize(_improvements(reached, settled))
+        settled.append(changed)
 
-        passed_on = splittable_join(links, best.withColumnRenamed("node", "origin"), ["origin"])
+        passed_on = splittable_join(links, changed.withColumnRenamed("node", "origin"), ["origin"])
         passed_on = passed_on.select("region", "node", (F.col("hops") + 1).alias("hops"), "source")
-        compared = splittable_join(passed_on, best.select("node", F.struct(*label).alias("held")), ["node"], "left")
-        is_better = F.col("held").isNull() | (F.struct(*label) < F.col("held"))
-        offers, count = materialize_counted(compared.where(is_better).drop("held"))
+        if unlisted:
+            passed_on = passed_on.unionByName(unlisted(changed))
+        offers, count = materialize_counted(_improvements(passed_on, settled))
+        best = least_per_key(union_all(settled), ["node"], _LABEL)
         if not count:
             return best
-        settled = [best]
+        if len(settled) >= _PASSES_PER_MERGE:
+            settled = [materialize(best)]

@@ -4,6 +4,8 @@ All of these use the lights with an id of their own and a usable position. Light
 coordinates, as thousands may where a default position was filled in, are searched as one site.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,16 @@ from duskwatt.functions.text import filled_key, known_circuit
 from duskwatt.operators.graph import connected_components, nearest_sources
 from duskwatt.operators.inventory import LIGHT_ID, placed_lights
 from duskwatt.operators.joins import splittable_join
-from duskwatt.operators.ordering import least_per_key
+from duskwatt.operators.ordering import least_per_key, with_row_number
 from duskwatt.sources.scratch import materialize
-from duskwatt.spatial.proximity import POSITION, TARGET_POSITION, least_within, pairs_within, widening_search
+from duskwatt.spatial.proximity import (
+    POSITION,
+    TARGET_POSITION,
+    least_within,
+    pairs_within,
+    split_off_crowds,
+    widening_search,
+)
 
 # Graph passes work on regions this many degrees wide, about 20 km, which few streets cross.
 _REGION_DEGREES = 0.2
@@ -99,21 +108,40 @@ def runs(inventory: DataFrame, link_m: float = 50) -> DataFrame:
     return splittable_join(members, summaries, ["component"]).drop("circuit_key", "component")
 
 
+def _offers_in_crowds(crowded: DataFrame, link_m: float, labels: DataFrame) -> DataFrame:
+    """For each crowded site, one hop more than the best of the `labels` on crowded sites in reach."""
+    # Equal labels are numbered at random, so that the first few are spread all over their crowd.
+    frontier = crowded.join(labels, "node").withColumns({"everyone": F.lit(0), "luck": F.xxhash64("node")})
+    numbered = materialize(with_row_number(frontier, ["everyone"], ["hops", "source", "luck"], "place"))
+    best = least_within(crowded, numbered.select(*POSITION, "place"), link_m, "place")
+    offered = splittable_join(best, numbered.select("place", "hops", "source"), ["place"])
+    return offered.select(_region(), "node", (F.col("hops") + 1).alias("hops"), "source")
+
+
 def spread_circuits(inventory: DataFrame, link_m: float = 50) -> DataFrame:
     """Each light without a known circuit, and the known light that the fewest short gaps lead to.
 
-    Of several equally few links away, the one with the smallest id is the source.
+    Of several equally few links away, the one with the smallest id is the source. Links within a crowd of
+    lights are never listed: it is searched from those of its lights that were reached last.
     """
     lights = _lights_with_circuit(inventory)
     is_known = F.col("circuit_key").isNotNull()
     unknown = lights.where(~is_known).drop("circuit_key")
-    nodes = _sites(unknown, "node")
+    nodes = materialize(_sites(unknown, "node"))
     beside_known = least_within(nodes, _sites(lights.where(is_known), "source"), link_m, "source")
     first_hops = materialize(beside_known.select(_region(), "node", F.lit(1).alias("hops"), "source"))
-    # Nothing beats one hop, so links are needed only into the sites that no known light is beside.
-    further = splittable_join(nodes, first_hops.select("node"), ["node"], "anti")
-    links = pairs_within(further, _sites(unknown, "origin"), link_m).where(F.col("origin") != F.col("node"))
-    reached = nearest_sources(materialize(links.select(_region(), "origin", "node")), first_hops)
+
+    def links_between(origins: DataFrame, ends: DataFrame) -> DataFrame:
+        # Nothing beats one hop, so links are needed only into the sites that no known light is beside.
+        further = splittable_join(ends, first_hops.select("node"), ["node"], "anti")
+        pairs = pairs_within(further, origins.withColumnRenamed("node", "origin"), link_m)
+        return pairs.where(F.col("origin") != F.col("node")).select(_region(), "origin", "node")
+
+    thin, crowded = split_off_crowds(nodes, link_m)
+    links, in_crowds = links_between(thin, nodes), None
+    if crowded is not None:
+        links, in_crowds = links.union(links_between(crowded, thin)), partial(_offers_in_crowds, crowded, link_m)
+    reached = nearest_sources(materialize(links), first_hops, unlisted=in_crowds)
 
     circuits = lights.where(is_known).select(F.col(LIGHT_ID).alias("source"), "circuit_key")
     by_site = splittable_join(splittable_join(nodes, reached, ["node"]), circuits, ["source"])

@@ -8,13 +8,12 @@ never longer than its arc, so no pair is missed, poles and date line included.
 from collections.abc import Callable
 from math import ceil, log
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duskwatt.functions.geo import distance_m, earth_centred
 from duskwatt.operators.joins import splittable_join, union_all
-from duskwatt.sources.scratch import materialize
-from duskwatt.sources.tables import small_table
+from duskwatt.sources.scratch import materialize, materialize_counted
 
 POSITION = ["latitude", "longitude"]
 TARGET_POSITION = ["target_latitude", "target_longitude"]
@@ -23,10 +22,8 @@ _AXES = ("x", "y", "z")
 _CUBE_SIDE_IN_RADII = 4
 _ROUNDING_SLACK_M = 1e-6
 
-# A cube with more targets than this is crowded, and is shared out among several join keys. The list of such
-# cubes is broadcast, so it holds only the fullest; any others are joined whole, with the same result.
+# A cube with more targets than this is crowded, and is shared out among several join keys.
 TARGETS_PER_SHARE = 1000
-_MAX_SHARED_CUBES = 10_000
 
 _WIDENING = 4
 _NARROWEST_M = 0.005
@@ -49,7 +46,7 @@ def widening_search(
     more than once.
     """
     steps = [(radius_m, _fullest_cubes(targets, radius_m, TARGETS_PER_SHARE))]
-    while steps[-1][1] and steps[-1][0] > _NARROWEST_M:
+    while steps[-1][1] is not None and steps[-1][0] > _NARROWEST_M:
         narrower_m = steps[-1][0] / _WIDENING
         steps.append((narrower_m, _fullest_cubes(targets, narrower_m, TARGETS_PER_SHARE // _WIDENING**2)))
 
@@ -78,19 +75,25 @@ def least_within(probes: DataFrame, targets: DataFrame, radius_m: float, number:
     return union_all([*found, least(_join(probes, targets, radius_m, full_cubes))])
 
 
-def _wave_bounds(targets: DataFrame, radius_m: float, number: str, full_cubes: list[Row]) -> list[int]:
+def split_off_crowds(points: DataFrame, radius_m: float) -> tuple[DataFrame, DataFrame | None]:
+    """The points that stand so thinly that a bounded number of them is in reach of any place, and the rest, if any."""
+    full_cubes = _fullest_cubes(points, radius_m, TARGETS_PER_SHARE // 10)
+    if full_cubes is None:
+        return points, None
+    placed = _in_home_cube(points, radius_m)
+    thin, crowded = (splittable_join(placed, full_cubes, ["cube"], how) for how in ("anti", "semi"))
+    return materialize(thin.select(points.columns)), materialize(crowded.select(points.columns))
+
+
+def _wave_bounds(targets: DataFrame, radius_m: float, number: str, full_cubes: DataFrame | None) -> list[int]:
     """Rising numbers below which lies a growing share of the targets in crowded cubes; none without a crowd."""
-    if not full_cubes:
+    if full_cubes is None:
         return []
-    waves = ceil(log(max(cube.shares for cube in full_cubes), _WAVE_GROWTH))
-    crowd = _in_home_cube(targets, radius_m).join(_listed(targets.sparkSession, full_cubes), "cube", "semi")
+    waves = ceil(log(full_cubes.agg(F.max("shares")).first()[0], _WAVE_GROWTH))
+    crowd = splittable_join(_in_home_cube(targets, radius_m), full_cubes, ["cube"], "semi")
     return crowd.agg(F.percentile_approx(number, [_WAVE_GROWTH**-wave for wave in range(waves, 0, -1)])).first()[0]
 
 
-def _listed(spark: SparkSession, cubes: list[Row]) -> DataFrame:
-    return F.broadcast(small_table(spark, cubes, "cube long, shares long"))
-
-
 def _with_coordinates(points: DataFrame) -> DataFrame:
     return points.withColumns(dict(zip(_AXES, earth_centred(*POSITION), strict=True)))
 
@@ -109,20 +112,20 @@ def _in_touched_cubes(probes: DataFrame, radius_m: float) -> DataFrame:
     return visits.withColumn("cube", F.xxhash64(*(f"cube_{axis}" for axis in _AXES)))
 
 
-def _fullest_cubes(targets: DataFrame, radius_m: float, more_than: int) -> list[Row]:
-    """Cubes with more than so many targets, each with the number of `shares` to make of it."""
+def _fullest_cubes(targets: DataFrame, radius_m: float, more_than: int) -> DataFrame | None:
+    """All cubes with more than so many targets, each with the number of `shares` to make of it, if there are any."""
     cubes = _in_home_cube(targets, radius_m).groupBy("cube").count().where(F.col("count") > more_than)
-    shared = cubes.select("cube", F.ceil(F.col("count") / TARGETS_PER_SHARE).alias("shares"))
-    return shared.orderBy(F.desc("shares")).limit(_MAX_SHARED_CUBES).collect()
+    full, count = materialize_counted(cubes.select("cube", F.ceil(F.col("count") / TARGETS_PER_SHARE).alias("shares")))
+    return full if count else None
 
 
-def _join(probes: DataFrame, targets: DataFrame, radius_m: float, full_cubes: list[Row]) -> DataFrame:
+def _join(probes: DataFrame, targets: DataFrame, radius_m: float, full_cubes: DataFrame | None) -> DataFrame:
     visits, homes, keys = _in_touched_cubes(probes, radius_m), _in_home_cube(targets, radius_m), ["cube"]
-    if crowded := [cube for cube in full_cubes if cube.shares > 1]:
-        listed = _listed(probes.sparkSession, crowded)
+    if full_cubes is not None:
+        visits, homes = (splittable_join(side, full_cubes, keys, "left") for side in (visits, homes))
         shares, keys = F.coalesce("shares", F.lit(1)), ["cube", "share"]
-        homes = homes.join(listed, "cube", "left").withColumn("share", F.pmod(F.xxhash64(*targets.columns), shares))
-        visits = visits.join(listed, "cube", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        homes = homes.withColumn("share", F.pmod(F.xxhash64(*targets.columns), shares))
+        visits = visits.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
         # These rows are few bytes but much work, so Spark must not merge their partitions by size.
         tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         visits, homes = visits.repartition(tasks, *keys), homes.drop("shares")

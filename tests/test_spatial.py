@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duskwatt.sources.tables import read_table, small_table
-from duskwatt.spatial import proximity, queries, sql
+from duskwatt.spatial import neighbours, proximity, queries, sql
 from duskwatt.spatial.zones import settle, zones
 from tests.compare import assert_matches_sql, rows_of
 from tests.town import light
@@ -38,6 +38,24 @@ def test_crowds_give_the_same_result_as_comparing_all_pairs(spark, crowded_dir,
     assert_matches_sql(getattr(queries, name)(spark, crowded_dir), crowded_dir, getattr(sql, name.upper()))
 
 
+@pytest.mark.parametrize("approach", [[], [(-1, 10, -75, "21F1"), (-2, 10, -40, None)]], ids=["alone", "reached"])
+def test_circuits_spread_through_a_crowd_without_its_links_being_stored(spark, folder_of, monkeypatch, approach):
+    search, stored = neighbours.nearest_sources, []
+
+    def counting_search(links, *more, **options):
+        stored.append(links.count())
+        return search(links, *more, **options)
+
+    monkeypatch.setattr(neighbours, "nearest_sources", counting_search)
+    random = Random(1)
+    for size in (1000, 2000):
+        yard = [(n, random.uniform(0, 20), random.uniform(0, 20), None) for n in range(size)]
+        spread = queries.circuit_spread(spark, folder_of(street_lights=[light_at(*spot) for spot in yard + approach]))
+        found = rows_of(spread.where("object_id_1 >= 0").select("hops", "source_id"))
+        assert set(found) == ({(2, -1), (3, -1)} if approach else {(None, None)})
+        assert stored[-1] <= size
+
+
 def test_a_widening_search_does_not_pair_up_a_crowd(spark, crowded_dir):
     points = read_table(spark, crowded_dir, "street_lights").select(proximity.POSITION).distinct()
     found = proximity.widening_search(points, points, 50, has_enough=lambda _: F.count("*") > 1)
