@@ -21,6 +21,13 @@ _MISCOUNTED = "_miscounted"
 _TEXT_FIELDS = schema_of(**dict.fromkeys([*INVENTORY.names, _MISCOUNTED], StringType()))
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MISCOUNTED}
 
+# The CSV parser fails on tens of thousands of fields. No valid line has more commas than this.
+_MOST_COMMAS = len(INVENTORY) - 1 + sum(INVENTORY_WIDTHS.values())
+
+# It also takes U+FFFF for the end of the line, so that character is escaped while the line is parsed.
+_ESCAPED = r"replace(replace({}, '\uFFFE', '\uFFFEa'), '\uFFFF', '\uFFFEb')"
+_UNESCAPED = r"replace(replace({}, '\uFFFEb', '\uFFFF'), '\uFFFEa', '\uFFFE')"
+
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, or of a folder of them, numbered within each file and through all in name order.
@@ -48,6 +55,7 @@ def _typed(field: StructField) -> str:
     """SQL for a field in its declared type, which is null if the text is empty or does not qualify."""
     text = f"fields.{field.name}"
     if isinstance(field.dataType, StringType):
+        text = _UNESCAPED.format(text)
         return f"if(length({text}) <= {INVENTORY_WIDTHS[field.name]}, {text}, NULL) AS {field.name}"
     pattern = {DoubleType(): _DECIMAL, DateType(): _ISO_DATE}.get(field.dataType, _INTEGER)
     return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {field.dataType.simpleString()}), NULL) AS {field.name}"
@@ -74,9 +82,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
         f"WHEN fields.{_MISCOUNTED} IS NOT NULL THEN 'the line does not have {len(INVENTORY)} fields' "
         f"{' '.join(map(_objection, INVENTORY))} END"
     )
+    commas = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(",")))
+    parsable = F.when(commas > _MOST_COMMAS, ",").otherwise(F.expr(_ESCAPED.format("line_text")))
     return (
         lines.where(F.col("line_no") != 1)
-        .withColumn("fields", F.from_csv("line_text", _TEXT_FIELDS.simpleString(), _CSV_OPTIONS))
+        .withColumn("fields", F.from_csv(parsable, _TEXT_FIELDS.simpleString(), _CSV_OPTIONS))
         .selectExpr("*", *map(_typed, INVENTORY))
         .withColumn("reason", F.expr(reason))
         .selectExpr(

@@ -12,7 +12,7 @@ from duskwatt.changes.exports import EXPORT_TABLE, ingest_export
 from duskwatt.operators.marts import RENTAL
 from duskwatt.plans.delivery import export_importer_file, mart_schema, read_importer_file
 from duskwatt.plans.sync import load_seeds
-from duskwatt.schemas import EXPORT_LINES, INVENTORY
+from duskwatt.schemas import EXPORT_LINES, INVENTORY, INVENTORY_WIDTHS
 from duskwatt.sources.csv_files import csv_seeds, read_csv, write_csv
 from duskwatt.sources.export_lines import check_lines, read_export_files
 from duskwatt.sources.tables import small_table
@@ -105,6 +105,8 @@ def test_each_bad_line_gets_its_reason(spark):
         "": "the line is empty",
         line() + ",": "the line does not have 20 fields",
         "1,2": "the line does not have 20 fields",
+        "," * 30_000: "the line does not have 20 fields",
+        line(**{name: "," * width for name, width in INVENTORY_WIDTHS.items()}): None,
         line(object_id="9" * 19): "object_id is not a valid bigint",
         line(wattage="150 W"): "wattage is not a valid int",
         line(wattage=" 150"): "wattage is not a valid int",
@@ -118,6 +120,11 @@ def test_each_bad_line_gets_its_reason(spark):
     assert [row.reason for row in check_lines(export_of(spark, reasons)).collect()] == list(reasons.values())
 
 
+def test_no_character_ends_a_line_early(spark):
+    text = "\uffff\ufffeb\ufffea\ufffe" + "\uffff" * 10
+    assert check_lines(export_of(spark, [line(tag_number=text)])).select("tag_number", "reason").first() == (text, None)
+
+
 def test_a_repeated_ingest_replaces_both_the_rows_and_the_quarantine(spark, warehouse):
     ingest_export(warehouse, export_of(spark, [line(object_id_1="1"), "1,2"]))
     assert warehouse.read(QUARANTINE, EXPORT_TABLE).collect() == [
