@@ -15,9 +15,9 @@ from duskwatt.cli.options import (
 )
 from duskwatt.functions.dates import report_month
 from duskwatt.plans.delivery import MartArchive, export_importer_file
-from duskwatt.plans.extracts import BILLING_EXTRACTS
 from duskwatt.plans.refresh import Outcome, build, held_month, mart_name, mart_table, publish_mart, refresh, verify
-from duskwatt.plans.sync import load_seeds, replicate_to_database, sync_billing
+from duskwatt.plans.sync import load_seeds, sync_billing, sync_to_database
+from duskwatt.schemas import IMPORTER_WIDTH
 from duskwatt.sources.csv_files import write_csv
 from duskwatt.sources.jdbc import SourceTable
 from duskwatt.spatial.almanac import darkness_profile
@@ -39,10 +39,10 @@ def _sync(run: Invocation) -> None:
 
 
 def _replicate(run: Invocation) -> None:
-    """Replicate the three billing tables into another database."""
+    """Replicate the three billing tables into another database, under the same load rules as `sync`."""
     target, tables = read_database(run.options.to_db)
-    for extract in BILLING_EXTRACTS:
-        replicate_to_database(run.source, target, extract, _name_in(tables, extract.table), run.rules)
+    names = {name: table.name for name, table in tables.items()}
+    Outcome(loads=sync_to_database(run.source, target, names, run.extracts, run.rules)).or_raise()
 
 
 def _seed(run: Invocation) -> None:
@@ -80,7 +80,7 @@ def _export(run: Invocation) -> None:
         if options.to_db:
             target, tables = read_database(options.to_db)
             place = _name_in(tables, mart_name(population))
-            target.replace_rows(mart.read(), place)
+            target.replace_rows(mart.read(), place, dict.fromkeys(mart.schema.names, IMPORTER_WIDTH))
         else:
             place = export_importer_file(mart.read(), options.out, population, held_month(mart), options.parts)
         log.info("Wrote %s", place)
@@ -117,7 +117,7 @@ def register(add: AddCommand) -> None:
 
     add("archive", _archive, WAREHOUSE, MONTH, POPULATION)
 
-    command = add("replicate", _replicate, INPUTS, RULES)
+    command = add("replicate", _replicate, INPUTS, EXTRAS, RULES)
     command.add_argument("--to-db", required=True, metavar="FILE", help=_TARGET_HELP)
 
     command = add("almanac", _almanac)

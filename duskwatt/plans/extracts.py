@@ -1,6 +1,6 @@
 """What is copied from billing: three tables, each with its shape and its constraints."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from duskwatt.operators.conform import conform_connections, conform_equipment, conform_rate_history, filter_prefix
 from duskwatt.operators.quality import Constraints
 from duskwatt.rules import DEFAULT_RULES, Rules
+from duskwatt.schemas import CLASS_WIDTH, ID_WIDTH, RATE_WIDTH, STATUS_WIDTH
 from duskwatt.sources.tables import Sources
 
 
@@ -20,6 +21,7 @@ class Extract:
     source: str
     conform: Callable[[DataFrame, Sequence[Column]], DataFrame]
     constraints: Constraints
+    widths: Mapping[str, int]
     extra_columns: tuple[tuple[str, str], ...] = ()
 
     def rows(self, sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -36,18 +38,21 @@ CONNECTIONS = Extract(
     "billing_connections",
     conform_connections,
     Constraints(not_null=("location_id", "equipment_id")),
+    {"location_id": ID_WIDTH, "equipment_id": ID_WIDTH, "connection_status": STATUS_WIDTH},
 )
 EQUIPMENT = Extract(
     "equipment",
     "billing_equipment",
     conform_equipment,
     Constraints(not_null=("equipment_id",), primary_key=("equipment_id",)),
+    {"equipment_id": ID_WIDTH, "equip_class": CLASS_WIDTH},
 )
 RATE_HISTORY = Extract(
     "rate_history",
     "rate_history",
     conform_rate_history,
     Constraints(not_null=("location_id", "equipment_id", "connect_seq")),
+    {"location_id": ID_WIDTH, "equipment_id": ID_WIDTH, "rate1": RATE_WIDTH},
 )
 
 BILLING_EXTRACTS = (CONNECTIONS, EQUIPMENT, RATE_HISTORY)
@@ -57,5 +62,9 @@ def raw_rows(sources: Sources, table: str, rules: Rules = DEFAULT_RULES) -> Data
     """What any of the six raw tables would hold if it were loaded now, constraints aside."""
     for extract in BILLING_EXTRACTS:
         if extract.table == table:
-            return extract.rows(sources, rules)
+            rows = extract.rows(sources, rules)
+            if rules.equipment_prefix is None:
+                return rows
+            # An id with the prefix is not null. Once the planner knows, it scans no table in search of such ids.
+            return rows.fillna({"equipment_id": ""})
     return sources(table)
