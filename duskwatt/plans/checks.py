@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duskwatt.functions.columns import total
 from duskwatt.operators.estimates import expand_months
 from duskwatt.operators.joins import union_all
 from duskwatt.operators.marts import POPULATIONS, RENTAL, STREET
 from duskwatt.operators.quality import check_not_null, check_unique, check_unique_combination
+from duskwatt.operators.rates import PAIR, with_pair_keys
 from duskwatt.plans.model import LightingModel
 
 log = logging.getLogger(__name__)
@@ -83,14 +85,31 @@ CHECKS = (
 )
 
 
+def _rental_failures(model: LightingModel, month: int) -> DataFrame:
+    """The failures of both checks of the rental estimate, in a column each, from one run of the billing joins."""
+    per_pair = with_pair_keys(model.rentals, model.rules).groupBy(PAIR)
+    lacks_a_factor = F.isnull("wattage") | F.isnull("fixed_mult")
+    sizes = per_pair.agg(F.count("*").alias("rows"), F.count_if(lacks_a_factor).alias("gaps"))
+    totals = sizes.agg(F.count_if(F.col("rows") > 1).alias("repeats"), *(total(n).alias(n) for n in ("rows", "gaps")))
+    unestimated = F.when(F.col("month_num") == month, F.nvl2("ticks", "gaps", "rows"))
+    monthly = expand_months(totals, model.darkness())
+    return monthly.agg(total("repeats").alias("rental_grain"), total(unestimated).alias("rental_kwh"))
+
+
+def count_failures(model: LightingModel, month: int, populations: Sequence[str] = POPULATIONS) -> DataFrame:
+    """The `name` and the number of `failures` of each of the populations' checks."""
+    counts = [_rental_failures(model, month)] if RENTAL in populations else []
+    counted = [name for frame in counts for name in frame.columns]
+    for check in CHECKS:
+        if check.population in populations and check.name not in counted:
+            counts.append(check.failing_rows(model, month).agg(F.count("*").alias(check.name)))
+    return union_all(frame.unpivot([], None, "name", "failures") for frame in counts)
+
+
 def run_checks(model: LightingModel, month: int, populations: Sequence[str] = POPULATIONS) -> list[CheckResult]:
     """Count the failures of the populations' checks in one Spark action. Each check is judged on its own."""
     checks = [check for check in CHECKS if check.population in populations]
-    counts = union_all(
-        check.failing_rows(model, month).agg(F.lit(check.name).alias("name"), F.count(F.lit(1)).alias("failures"))
-        for check in checks
-    )
-    failures = dict(counts.collect())
+    failures = dict(count_failures(model, month, populations).collect())
     results = [CheckResult(check, failures[check.name]) for check in checks]
     for result in results:
         level = {PASS: logging.INFO, WARN: logging.WARNING, FAIL: logging.ERROR}[result.status]

@@ -9,6 +9,7 @@ from duskwatt.operators.joins import salted_join, salts_used, splittable_join
 from duskwatt.operators.marts import RENTAL, STREET
 from duskwatt.operators.ordering import with_next, with_row_number, with_totals_before
 from duskwatt.operators.rates import connection_info
+from duskwatt.plans.checks import CHECKS, count_failures
 from duskwatt.plans.model import LightingModel
 from tests.compare import rows_of
 
@@ -118,6 +119,17 @@ def test_the_prefix_and_the_month_reach_the_scans(spark, sample_dir, plan_of):
     assert any("EqualTo(month_num,3)" in line for line in pushed)
 
 
+def test_the_checks_read_the_history_once_and_count_just_their_failing_rows(spark, odd_dir, plan_of):
+    model = LightingModel.from_folder(spark, odd_dir)
+    counts = count_failures(model, 3)
+    scans = [line for line in plan_of(counts, "formatted").splitlines() if line.startswith("Location")]
+    assert sum("rate_history" in scan for scan in scans) == 1
+    failures = dict(counts.collect())
+    for check in CHECKS:
+        if check.name.startswith(RENTAL):
+            assert failures[check.name] == check.failing_rows(model, 3).count() > 0
+
+
 def test_the_street_mart_neither_shuffles_the_inventory_nor_reads_unused_columns(spark, sample_dir, plan_of):
     plan = plan_of(LightingModel.from_folder(spark, sample_dir).mart(STREET, 3), "formatted")
     main_plan = plan.split("===== Subqueries =====")[0]
