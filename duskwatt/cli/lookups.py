@@ -21,7 +21,7 @@ def _failures(run: Invocation) -> None:
 
 
 def _sql(run: Invocation) -> None:
-    """Query the warehouse's tables and, once the raw layer is loaded, staging.* and intermediate_*."""
+    """Query the warehouse's tables and, once the raw layer is loaded, staging.* and intermediate.*."""
     run.warehouse.open_tables()
     if all(run.warehouse.table(RAW, name).exists for name in SELECT_LISTS):
         publish_layers(run.warehouse, run.rules)

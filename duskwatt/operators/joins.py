@@ -36,8 +36,12 @@ def splittable_join(
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def salt_sql(spread_by: str) -> str:
+    return f"pmod(xxhash64(`{spread_by}`), {_SALT_COUNT})"
+
+
 def _salt(spread_by: str) -> Column:
-    return F.expr(f"pmod(xxhash64(`{spread_by}`), {_SALT_COUNT})")
+    return F.expr(salt_sql(spread_by))
 
 
 def salts_used(spread_by: str) -> Column:

@@ -1,33 +1,94 @@
-"""Names for the steps between the raw tables and the marts, so that analysts can query them in SQL."""
+"""Names for the steps between the raw tables and the marts, so that analysts can query them in SQL.
 
+A view in the catalog has to be SQL text. The statements here have the plan of `LightingModel`: the history is reduced
+before it is shuffled, rates reach the connections through a salted join, and the months travel as one array.
+"""
+
+from duskwatt.functions.energy import TICKS_PER_HOUR
+from duskwatt.operators.estimates import RENTAL_MONTHLY_KWH, STREET_MONTHLY_KWH
+from duskwatt.operators.joins import salt_sql
+from duskwatt.operators.rates import CONNECTION_INFO
 from duskwatt.operators.staging import SELECT_LISTS
 from duskwatt.plans.model import LightingModel
 from duskwatt.rules import DEFAULT_RULES, Rules
-from duskwatt.sources.warehouse import INTERMEDIATE, RAW, STAGING, Warehouse
+from duskwatt.sources.warehouse import INTERMEDIATE, RAW, STAGING, Warehouse, sql_literal
+
+VIEWS = [
+    *((STAGING, name) for name in SELECT_LISTS),
+    (INTERMEDIATE, "connection_info"),
+    (INTERMEDIATE, "darkness_monthly"),
+    (INTERMEDIATE, "rental_monthly_kwh"),
+    (INTERMEDIATE, "street_monthly_kwh"),
+]
+
+
+def _intermediate_queries(view: dict[str, str], rules: Rules) -> dict[str, str]:
+    def key(text: str) -> str:
+        return f"lower(rtrim({text}))" if rules.ignore_case else f"rtrim({text})"
 
-_INTERMEDIATE = {
-    "connection_info": lambda model: model.connection_info,
-    "darkness_monthly": LightingModel.darkness,
-    "rental_monthly_kwh": LightingModel.rental_monthly_kwh,
-    "street_monthly_kwh": LightingModel.street_monthly_kwh,
-}
+    def is_one_of(column: str, *labels: str) -> str:
+        return " OR ".join(f"{key(column)} = {key(sql_literal(label))}" for label in labels) or "false"
 
-VIEWS = [*((STAGING, name) for name in SELECT_LISTS), *((INTERMEDIATE, name) for name in _INTERMEDIATE)]
+    pair = f"{key('location_id')} AS location_key, {key('equipment_id')} AS equipment_key"
+    months = f"inline((SELECT collect_list(struct(*)) FROM {view['darkness_monthly']}))"
+    nameplate_kwh = "monthly_darkness_hours * 0.001 * wattage"
+    measured_kwh = f"kwh_hr * (bigint(monthly_darkness_hours * {TICKS_PER_HOUR}) / {TICKS_PER_HOUR})"
+    return {
+        "connection_info": f"""
+            WITH active AS (
+                SELECT *, {pair} FROM {view["connections"]} WHERE {is_one_of("connection_status", rules.active_status)}
+            ), history AS (
+                SELECT {pair}, connect_seq, rate1, false AS no_history
+                FROM {view["rate_history"]} WHERE location_id IS NOT NULL
+                UNION ALL SELECT location_key, equipment_key, NULL, NULL, true FROM active
+            ), own_rates AS (
+                SELECT location_key, equipment_key,
+                    min((no_history, isnull(connect_seq), ~connect_seq, location_key, isnull(rate1), rate1)) AS newest
+                FROM history
+                GROUP BY xxhash64(location_key, equipment_key), location_key, equipment_key HAVING bool_or(no_history)
+            ), current_rates AS (
+                SELECT equipment_key, min(newest).rate1 AS rate1, collect_set({salt_sql("location_key")}) AS salts
+                FROM own_rates GROUP BY equipment_key
+            ), salted AS (
+                SELECT equipment_key AS rated_key, explode(salts) AS salt, rate1, equip_class
+                FROM current_rates LEFT JOIN {view["equipment"]} ON equipment_key = {key("equipment_id")}
+            )
+            SELECT {", ".join(CONNECTION_INFO)}
+            FROM active LEFT JOIN salted ON equipment_key = rated_key AND {salt_sql("location_key")} = salt""",
+        "darkness_monthly": f"""
+            SELECT month_num, CAST(sum(darkness_hours) AS decimal(8, 4)) AS monthly_darkness_hours
+            FROM {view["darkness_daily"]} GROUP BY month_num""",
+        "rental_monthly_kwh": f"""
+            SELECT {", ".join(RENTAL_MONTHLY_KWH[:-1])}, int(round({nameplate_kwh} * fixed_mult)) AS est_kwh
+            FROM (
+                SELECT info.*, wattage, {months}
+                FROM {view["connection_info"]} AS info
+                LEFT JOIN {view["rate_wattage"]} ON {key("rate1")} = {key("bill_rate")}
+            )""",
+        "street_monthly_kwh": f"""
+            SELECT {", ".join(STREET_MONTHLY_KWH[:-1])}, CASE
+                WHEN kwh_hr > 0 AND kwh_hr <= double('{rules.max_draw_kw}') THEN int(round({measured_kwh}))
+                WHEN wattage > 0 THEN int(round({nameplate_kwh}))
+            END AS est_kwh
+            FROM (
+                SELECT *, {months} FROM {view["street_lights"]} WHERE {is_one_of("subtype_cd", *rules.street_subtypes)}
+            )""",
+    }
 
 
 def publish_staging(warehouse: Warehouse, name: str) -> None:
-    warehouse.publish_view(STAGING, name, SELECT_LISTS[name], warehouse.table(RAW, name))
+    raw = warehouse.table(RAW, name)
+    warehouse.publish_view(STAGING, name, f"SELECT {', '.join(SELECT_LISTS[name])} FROM {raw.name}")
 
 
 def publish_layers(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> LightingModel:
-    """Publish the ten `VIEWS`, none of which copies a row, and return the model behind them.
+    """Store the ten `VIEWS` in the catalog, and return the same steps as a model.
 
-    The staging views live in the catalog. The intermediate ones last for the session and show the raw
-    tables as of this call, so call it again in a new session or after a load.
+    No view copies a row. Names are resolved when a view is read, so it follows every later load.
     """
     for name in SELECT_LISTS:
         publish_staging(warehouse, name)
-    model = LightingModel.from_warehouse(warehouse, rules)
-    for name, rows_of in _INTERMEDIATE.items():
-        warehouse.publish_session_view(INTERMEDIATE, name, rows_of(model))
-    return model
+    sql_names = {name: warehouse.sql_name(layer, name) for layer, name in VIEWS}
+    for name, query in _intermediate_queries(sql_names, rules).items():
+        warehouse.publish_view(INTERMEDIATE, name, query)
+    return LightingModel.from_warehouse(warehouse, rules)

@@ -1,18 +1,25 @@
 """Tables of which single parts can be replaced: months of an archive, batches of a stream, buckets of keys."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duskwatt.functions.columns import ColumnOrName, as_column
 from duskwatt.operators.joins import splittable_join
-from duskwatt.sources.tables import small_table
+from duskwatt.sources.tables import estimated_bytes, small_table
 from duskwatt.sources.versions import Version, VersionedFolder
 
 _PART = "part"
 
+# The property that says how many of a table's first columns the catalog shows.
+LISTED = "listed_columns"
+
+BUCKET_BYTES = 32 * 2**20
+
 # The keys of an update are broadcast if they are measured to be no larger than this.
 MAX_BROADCAST_KEY_BYTES = 32 * 2**20
 _BYTES_PER_FIELD = 16
@@ -26,6 +33,11 @@ class PartitionedTable:
         self.schema = schema
         self.folder = VersionedFolder(spark, path)
         self._properties: dict[str, int] = {}
+        self._announce: Callable[[Version], None] = lambda version: None
+
+    def list_with(self, announce: Callable[[Version], None], columns: int) -> None:
+        """Have each new version announced to the catalog, which is to show the table's first `columns`."""
+        self._properties[LISTED], self._announce = columns, announce
 
     def parts(self) -> list[int]:
         return sorted(map(int, self._current().parts))
@@ -58,60 +70,112 @@ class PartitionedTable:
     def _commit(self, written: dict[str, str], replaced: Collection[int] | None) -> None:
         stored = {} if replaced is None else self._current().parts
         kept = {part: place for part, place in stored.items() if int(part) not in replaced}
-        self.folder.commit(Version(self.schema, kept | written, self._properties))
+        version = Version(self.schema, kept | written, dict(self._properties))
+        self.folder.commit(version)
+        self._announce(version)
+
+
+def buckets_for(rows: DataFrame) -> int:
+    """How many buckets of `BUCKET_BYTES` the rows fill. One for each core if their size is unknown."""
+    size = estimated_bytes(rows)
+    return rows.sparkSession.sparkContext.defaultParallelism if size is None else size // BUCKET_BYTES + 1
+
+
+@dataclass(frozen=True)
+class Updates:
+    """Rows that are set down, with the `parts` in which their keys lie and whether those keys measured small."""
+
+    rows: DataFrame
+    parts: frozenset[int]
+    few_keys: bool
+
+    def filter(self, others: DataFrame, keys: Sequence[str], how: str = "semi") -> DataFrame:
+        """Those of `others` that have, or with "anti" have not, the keys of one of these rows."""
+        own = self.rows.select(*keys)
+        own = F.broadcast(own) if self.few_keys else own.distinct()
+        return splittable_join(others, own, keys, how, nulls_match=True)
 
 
 class KeyedTable(PartitionedTable):
-    """A table that is updated by key. Keys are hashed into buckets, and only touched buckets are rewritten.
+    """A table that is updated by key. An update reads and rewrites only the buckets in which its keys lie.
 
     Args:
         keys: The columns by which rows are replaced. A key may have several rows, and null is a value.
-        buckets: Fixed by the first write, and by default the cluster's cores. Aim at a few hundred MB each.
+        buckets: Fixed by the first write. Without it, their number grows with the table.
+        bucket_by: What is hashed to find a row's bucket, if not all of the key. It must follow from the key.
+        part: A non-null number that follows from the key, such as its day, to use in place of hashed buckets.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], buckets: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        buckets: int | None = None,
+        bucket_by: Sequence[str] = (),
+        part: Column | None = None,
     ):
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        count = self._current().properties.get("buckets") or buckets or spark.sparkContext.defaultParallelism
-        self._properties = {"buckets": count}
-        self._bucket = F.pmod(F.xxhash64(*keys), F.lit(count))
-
-    def overwrite(self, rows: DataFrame) -> None:
+        self.keys, self._bucket_by, self._part = list(keys), bucket_by or keys, part
+        chosen = {"buckets": buckets or 1, "grows": int(not buckets and part is None)}
+        self._properties = self._current().properties or chosen
+
+    @property
+    def _bucket(self) -> Column:
+        hashed = F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._properties["buckets"]))
+        return hashed if self._part is None else self._part
+
+    def overwrite(self, rows: DataFrame, buckets: int | None = None) -> None:
+        """Replace all rows, and if asked the number of buckets."""
+        self._properties["buckets"] = buckets or self._properties["buckets"]
         self.replace_parts(self._by_bucket(rows), _PART)
 
     def upsert(self, rows: DataFrame) -> None:
         """Let `rows` take the place of the stored rows with their keys."""
         self.merge(rows, lambda stored, updates: updates)
 
-    def merge(self, updates: DataFrame, rebuild: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the rows of the keys in `updates`, one row for each, by `rebuild(those rows, updates)`.
-
-        The updates are computed once and set down first, which finds their buckets and measures their keys.
-        If those are small enough to broadcast, the other rows of the buckets are copied without a shuffle.
-        """
-        if not self.parts():
-            self.overwrite(rebuild(self.read(), updates))
-            return
+    def merge(self, rows: DataFrame, rebuild: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the stored rows with the keys of `rows` by `rebuild(those stored rows, rows)`."""
+        if self.parts():
+            with self.staged(rows) as updates:
+                self.replace(updates, rebuild(self.matching(updates), updates.rows))
+            self._grow(updates.parts)
+        else:
+            self.overwrite(rebuild(self.read(), rows))
+            self._grow(self.parts())
+
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[Updates]:
+        """Compute rows once and set them down. They serve any table that is divided in the same way as this one."""
         place, seen = self.folder.new_child("updates"), Observation()
         key_bytes = sum(F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + _BYTES_PER_FIELD for key in self.keys)
-        measures = F.collect_set(self._bucket).alias("buckets"), F.sum(key_bytes).alias("key_bytes")
+        measures = F.collect_set(self._bucket).alias("parts"), F.sum(key_bytes).alias("key_bytes")
         try:
-            updates.observe(seen, *measures).write.parquet(self.folder / place)
-            if buckets := set(seen.get["buckets"]):
-                staged = self.spark.read.schema(updates.schema).parquet(self.folder / place)
-                self._rewrite(buckets, staged, rebuild, seen.get["key_bytes"] <= MAX_BROADCAST_KEY_BYTES)
+            rows.observe(seen, *measures).write.parquet(self.folder / place)
+            stored = self.spark.read.schema(rows.schema).parquet(self.folder / place)
+            yield Updates(stored, frozenset(seen.get["parts"]), (seen.get["key_bytes"] or 0) <= MAX_BROADCAST_KEY_BYTES)
         finally:
             self.folder.remove_own_child(place)
 
-    def _rewrite(self, buckets: set[int], updates: DataFrame, rebuild: Callable, few_keys: bool) -> None:
-        stored, keys = self.read(buckets), updates.select(self.keys)
-        keys = F.broadcast(keys) if few_keys else keys
-        affected, others = (splittable_join(stored, keys, self.keys, how, nulls_match=True) for how in ("semi", "anti"))
-        others = others.withColumn(_PART, self._bucket) if few_keys else self._by_bucket(others)
-        self.replace_parts(others.unionByName(self._by_bucket(rebuild(affected, updates))), _PART, buckets)
+    def matching(self, updates: Updates, keys: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that share their key, or the given columns that decide their bucket, with an update."""
+        return updates.filter(self.read(updates.parts), keys or self.keys)
+
+    def replace(self, updates: Updates, rows: DataFrame) -> None:
+        """Let `rows` take the place of all with the keys of `updates`. If those are few, no other row is shuffled."""
+        if updates.parts:
+            others = updates.filter(self.read(updates.parts), self.keys, "anti")
+            others = others.withColumn(_PART, self._bucket) if updates.few_keys else self._by_bucket(others)
+            self.replace_parts(others.unionByName(self._by_bucket(rows)), _PART, updates.parts)
+
+    def _grow(self, written: Collection[int]) -> None:
+        """Divide the table anew once its buckets have doubled, which over time costs a fixed share of all writing."""
+        if self._properties.get("grows") and written and buckets_for(self.read(written)) > 2 * len(written):
+            everything = self.read()
+            if (needed := buckets_for(everything)) >= 2 * self._properties["buckets"]:
+                self.overwrite(everything, needed)
 
     def _by_bucket(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives each bucket few files, yet spreads a bucket with a hot key over many tasks."""
-        return rows.withColumn(_PART, self._bucket).hint("rebalance", _PART)
+        return rows.select(*self.schema.names, self._bucket.alias(_PART)).hint("rebalance", _PART)

@@ -39,3 +39,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def estimated_bytes(rows: DataFrame) -> int | None:
+    """The planner's estimate of the size of rows, if it has one. For a scan it is the size of the files."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size if size < 2**55 else None

@@ -1,6 +1,6 @@
 """The warehouse: layers of Parquet tables and views, named in the session's catalog."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from uuid import uuid4
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from duskwatt.sources.folders import Folder
-from duskwatt.sources.partitioned import PartitionedTable
+from duskwatt.sources.partitioned import LISTED, PartitionedTable
 from duskwatt.sources.scratch import on_release, scratch_path
 from duskwatt.sources.versions import Version, VersionedFolder
 
@@ -20,7 +20,7 @@ ARCHIVE, LIVE, QUARANTINE = "archive", "live", "quarantine"
 _WHOLE = "all"
 
 
-def _literal(text: str) -> str:
+def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -115,7 +115,7 @@ class Table:
         self._point_catalog_at(place, schema)
 
     def _point_catalog_at(self, place: str, schema: StructType) -> None:
-        location, columns = _literal(self.folder / place), _column_list(schema)
+        location, columns = sql_literal(self.folder / place), _column_list(schema)
         if self._in_catalog and _column_list(self.schema) == columns:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
             return
@@ -219,11 +219,13 @@ class Warehouse:
         return self._tables[layer, name]
 
     def open_tables(self) -> None:
-        """Give every stored table its name in SQL, which a new session may lack. Those in parts get session views."""
+        """Give every stored table its name in SQL, which a new session may lack. Unlisted ones get session views."""
         for layer, name, folder in self._stored():
             version = folder.current()
             if _WHOLE in version.parts:
                 self.table(layer, name)
+            elif version.properties.get(LISTED):
+                self.list_parts(layer, name, version)
             else:
                 self.publish_session_view(layer, name, PartitionedTable(self.spark, folder.path, version.schema).read())
 
@@ -231,12 +233,19 @@ class Warehouse:
         """Paths of what no table uses any more. While a job runs, its drafts are among them."""
         return [path for _, _, folder in self._stored() for path in folder.superseded() + folder.earlier_versions()]
 
-    def publish_view(self, layer: str, name: str, select_list: Sequence[str], source: Table) -> None:
-        """Store a view in the catalog, where every session finds it and it follows its table's reloads."""
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW `{self._database(layer)}`.`{name}` "
-            f"AS SELECT {', '.join(select_list)} FROM {source.name}"
-        )
+    def publish_view(self, layer: str, name: str, query: str) -> None:
+        """Store a view in the catalog, where every session finds it and it follows the reloads of its tables."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{self._database(layer)}`.`{name}` AS {query}")
+
+    def list_parts(self, layer: str, name: str, version: Version) -> None:
+        """Make a name in the catalog stand for one version of a table that is stored in parts."""
+        fields = version.schema[: version.properties[LISTED]]
+        if version.parts:
+            files = f"{self.path(layer, name)}/{{{','.join(version.parts.values())}}}"
+            query = f"SELECT {', '.join(f'`{field.name}`' for field in fields)} FROM parquet.`{files}`"
+        else:
+            query = f"SELECT inline(CAST(array() AS array<struct<{_column_list(fields)}>>))"
+        self.publish_view(layer, name, query)
 
     def publish_session_view(self, layer: str, name: str, rows: DataFrame) -> None:
         """Name a DataFrame `<prefix><layer>_<name>` for this session. It reads its tables as they are now."""
@@ -267,7 +276,8 @@ class Warehouse:
     def _database(self, layer: str) -> str:
         database = self.prefix + layer
         if database not in self._databases:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{database}` LOCATION {_literal(f'{self.root}/{layer}')}")
+            location = sql_literal(f"{self.root}/{layer}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{database}` LOCATION {location}")
             self._databases.add(database)
         return database
 

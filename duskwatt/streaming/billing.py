@@ -21,7 +21,11 @@ RUN_HOUR = 6
 
 
 def track_current_rates(
-    warehouse: Warehouse, rate_history: DataFrame, connections: DataFrame, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse,
+    rate_history: DataFrame,
+    connections: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    buckets: int | None = None,
 ) -> StreamJob:
     """Keep the current history row of all equipment that is active in the staged, static `connections`."""
     history = with_pair_keys(conform_rate_history(filter_prefix(rate_history, rules)), rules)
@@ -30,11 +34,13 @@ def track_current_rates(
     def newest_of_active_pairs(batch: DataFrame) -> DataFrame:
         return latest_rate(batch, per=PAIR).join(pairs, PAIR, "semi")
 
-    rows = history.select(*PAIR, "connect_seq", "rate1")
-    return keep_winners(warehouse, "current_rates", rows, ["equipment_key"], latest_rate, newest_of_active_pairs)
+    rows, keys = history.select(*PAIR, "connect_seq", "rate1"), ["equipment_key"]
+    return keep_winners(warehouse, "current_rates", rows, keys, latest_rate, newest_of_active_pairs, buckets)
 
 
-def track_connection_state(warehouse: Warehouse, changes: DataFrame, rules: Rules = DEFAULT_RULES) -> StreamJob:
+def track_connection_state(
+    warehouse: Warehouse, changes: DataFrame, rules: Rules = DEFAULT_RULES, buckets: int | None = None
+) -> StreamJob:
     """Keep the latest change of every edited lighting connection, as `active`, `inactive` or `deleted`."""
     state = F.when(is_delete(), "deleted").when(rules.is_active(), "active").otherwise("inactive")
     edits = with_pair_keys(filter_prefix(changes, rules).where(has_both_ids()), rules).select(
@@ -44,7 +50,7 @@ def track_connection_state(warehouse: Warehouse, changes: DataFrame, rules: Rule
     def latest(rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, PAIR, CHANGE_ORDER, ["state", "fixed_mult"])
 
-    return keep_winners(warehouse, "connection_state", edits, PAIR, latest)
+    return keep_winners(warehouse, "connection_state", edits, PAIR, latest, buckets=buckets)
 
 
 def _next_run(moment: str) -> Column:
@@ -54,7 +60,11 @@ def _next_run(moment: str) -> Column:
 
 
 def track_daily_changes(
-    warehouse: Warehouse, changes: DataFrame, late_after_hours: int = 24, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse,
+    changes: DataFrame,
+    late_after_hours: int = 24,
+    rules: Rules = DEFAULT_RULES,
+    buckets: int | None = None,
 ) -> StreamJob:
     """Keep counts of edits by the day they were made: all, those posted late, and those that missed a run."""
     edits = filter_prefix(changes, rules).select(
@@ -74,7 +84,7 @@ def track_daily_changes(
             F.count_if("missed_run").alias("missed_run"),
         )
     )
-    return keep_aggregate(warehouse, "daily_changes", counts, day)
+    return keep_aggregate(warehouse, "daily_changes", counts, day, buckets=buckets)
 
 
 def track_change_bursts(
@@ -84,7 +94,8 @@ def track_change_bursts(
 
     What is stored is one summary per location and clock slot of that length. Edits within a slot are always
     one burst, a late edit changes just its own slot, and even the busiest location has no more rows than
-    the calendar has slots. Reading joins neighbouring slots up.
+    the calendar has slots. Slots are stored by day, so a batch rewrites only the days on which its edits
+    were made. Reading joins neighbouring slots up.
     """
     edits = filter_prefix(changes, rules).where(has_both_ids()).select(
         "change_id", rules.key("location_id").alias("location_key"), "changed_at", is_delete().alias("is_delete")
@@ -101,7 +112,8 @@ def track_change_bursts(
         .withColumn("slot", F.col("window.start"))
         .drop("window")
     )
-    job = keep_aggregate(warehouse, "change_slots", slots, ["location_key", "slot"])
+    day = F.unix_date(cast_date("slot"))
+    job = keep_aggregate(warehouse, "change_slots", slots, ["location_key", "slot"], part=day)
     return replace(job, read=lambda: _join_slots(job.read(), gap_minutes))
 
 

@@ -42,8 +42,13 @@ def tally_files(checked_lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def track_feeder_load(
-    warehouse: Warehouse, inventory: DataFrame, one_month: DataFrame, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse,
+    inventory: DataFrame,
+    one_month: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    buckets: int | None = None,
 ) -> StreamJob:
     """Keep each feeder's lights, missing estimates and kWh for one month while inventory rows arrive."""
     lights = filter_subtype(stage("street_lights", inventory), rules)
-    return keep_aggregate(warehouse, "feeder_load", feeder_totals(lights, one_month, rules).drop("month_num"), FEEDER)
+    totals = feeder_totals(lights, one_month, rules).drop("month_num")
+    return keep_aggregate(warehouse, "feeder_load", totals, FEEDER, buckets=buckets)

@@ -62,26 +62,35 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
 
-def _live_table(warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
-    return KeyedTable(warehouse.spark, warehouse.path(LIVE, name), schema.toNullable(), keys)
+def _live_table(warehouse: Warehouse, name: str, schema: StructType, keys: Sequence[str], **layout) -> KeyedTable:
+    return KeyedTable(warehouse.spark, warehouse.path(LIVE, name), schema.toNullable(), keys, **layout)
 
 
-def keep_aggregate(warehouse: Warehouse, name: str, aggregate: DataFrame, keys: Sequence[str]) -> StreamJob:
-    """Keep a table equal to a streaming aggregate, by upserting the groups that each batch changed."""
-    table = _live_table(warehouse, name, aggregate.schema, keys)
+def keep_aggregate(warehouse: Warehouse, name: str, aggregate: DataFrame, keys: Sequence[str], **layout) -> StreamJob:
+    """Keep a table equal to a streaming aggregate, by upserting the groups that each batch changed.
+
+    `layout` gives the `buckets` or the `part` of its `KeyedTable`.
+    """
+    table = _live_table(warehouse, name, aggregate.schema, keys, **layout)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     return StreamJob(warehouse, name, writer, table.read)
 
 
 def keep_winners(
-    warehouse: Warehouse, name: str, rows: DataFrame, keys: Sequence[str], pick: Step, narrow: Step = lambda rows: rows
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    pick: Step,
+    narrow: Step = lambda rows: rows,
+    buckets: int | None = None,
 ) -> StreamJob:
     """Keep a table of the one row per key that `pick` prefers among all that `narrow` has let through so far.
 
     A row can only displace a worse one, so the table is all the state there is, and arrival order and
     repeats do not matter.
     """
-    table = _live_table(warehouse, name, pick(rows).schema, keys)
+    table = _live_table(warehouse, name, pick(rows).schema, keys, buckets=buckets)
 
     def merge(batch: DataFrame, _: int) -> None:
         table.merge(pick(narrow(batch)), lambda stored, winners: pick(stored.unionByName(winners)))

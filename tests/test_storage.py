@@ -56,7 +56,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):
 def test_an_added_column_survives_setup_and_reloads_and_stays_out_of_views(spark, warehouse):
     table = warehouse.table(RAW, "numbers").ensure(spark.range(0).schema)
     table.replace_rows(spark.range(1))
-    warehouse.publish_view(STAGING, "numbers", ["id"], table)
+    warehouse.publish_view(STAGING, "numbers", f"SELECT id FROM {table.name}")
     noted = spark.range(5, 6).withColumn("note", F.lit("new"))
     with pytest.raises(ValueError, match="no column note"):
         table.replace_rows(noted)
@@ -117,6 +117,17 @@ def test_upsert_replaces_by_key_and_rewrites_only_touched_buckets(spark, tmp_pat
     assert len(files & set(reopened.read().inputFiles())) >= len(files) - 3
 
 
+def test_buckets_multiply_as_a_table_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "BUCKET_BYTES", 10_000)
+    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"])
+    table.upsert(spark.range(10))
+    assert table.parts() == [0]
+    table.upsert(spark.range(20_000))
+    KeyedTable(spark, str(tmp_path), table.schema, ["id"]).upsert(spark.range(19_999, 20_001))
+    assert len(table.parts()) > 4
+    assert numbers(table.read()) == list(range(20_001))
+
+
 def test_a_long_running_writer_keeps_just_its_last_two_versions(spark, tmp_path):
     PartitionedTable(spark, str(tmp_path), spark.range(0).schema).replace_part(0, spark.range(1))
     table = PartitionedTable(spark, str(tmp_path), spark.range(0).schema)

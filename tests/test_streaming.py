@@ -128,16 +128,29 @@ def test_a_late_edit_joins_two_bursts(warehouse, inbox):
     assert job.read().collect() == [("l1", at(9, 10), at(10, 10), 3, 1)]
 
 
+def test_a_batch_of_edits_leaves_the_bursts_of_other_days_alone(warehouse, inbox):
+    stream, deliver = inbox("connection_changes")
+    job = billing.track_change_bursts(warehouse, stream)
+    deliver(*(change(day, datetime(2025, 4, day)) for day in range(1, 6)))
+    job.catch_up()
+    files = set(job.read().inputFiles())
+
+    deliver(change(9, at(9)))
+    job.catch_up()
+    assert (len(files), len(files - set(job.read().inputFiles())), job.read().count()) == (5, 1, 6)
+
+
 def test_export_lines_are_appended_once_with_their_reasons(warehouse, inbox):
     stream, deliver = inbox("light_export_lines")
-    # The second line is cut short on purpose.
-    for number, text in ((2, "7" + "," * 19), (3, "7,")):
+    # The second line is cut short on purpose, and the third is far too long.
+    for number, text in ((2, "7" + "," * 19), (3, "7,"), (4, "," * 30_000)):
         deliver((number, "a.csv", number, text))
         inventory.ingest_lines(warehouse, stream).catch_up()
     stored = inventory.ingest_lines(warehouse, stream).read().orderBy("line_no")
     assert stored.select("verdict", "line_text", "reason").collect() == [
         ("accepted", None, None),
         ("rejected", "7,", "the line does not have 20 fields"),
+        ("rejected", "," * 30_000, "the line does not have 20 fields"),
     ]
 
 
