@@ -1,23 +1,27 @@
 """Billing's change log: as a dated history, and applied to a stored copy of the connections."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from duskwatt.functions.dates import cast_date
 from duskwatt.operators.joins import splittable_join
 from duskwatt.operators.ordering import greatest_per_key, with_next
 from duskwatt.operators.rates import PAIR, with_pair_keys
 from duskwatt.rules import DEFAULT_RULES, Rules
-from duskwatt.schemas import BILLING_CONNECTIONS, CONNECTION_CHANGES
+from duskwatt.schemas import BILLING_CONNECTIONS, CONNECTION_CHANGES, schema_of
 from duskwatt.session import side_by_side
-from duskwatt.sources.partitioned import PartitionedTable
+from duskwatt.sources.partitioned import KeyedTable, PartitionedTable, buckets_for
 from duskwatt.sources.warehouse import LIVE, QUARANTINE, Warehouse
 
 # Edits take effect in this order. When they reached the log plays no part.
 CHANGE_ORDER = ["changed_at", "change_id"]
 
+_PAIR_FIELDS = schema_of(**dict.fromkeys(PAIR, StringType()))
+
 
 def has_both_ids() -> Column:
     return F.col("location_id").isNotNull() & F.col("equipment_id").isNotNull()
@@ -62,35 +66,60 @@ def with_changes(billing_connections: DataFrame, winners: DataFrame, rules: Rule
     return unedited.union(winners.where(~is_delete()).select(unedited.columns))
 
 
+def newer_changes(winners: DataFrame, applied: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The winners that were made after the change that is `applied` to their key, if there is one."""
+    held = applied.select(*keys, F.struct(*CHANGE_ORDER).alias("_held"))
+    is_newer = F.col("_held").isNull() | (F.struct(*CHANGE_ORDER) > F.col("_held"))
+    return winners.join(held, list(keys), "left").where(is_newer).drop("_held")
+
+
+def quarantine_of(warehouse: Warehouse, name: str) -> PartitionedTable:
+    """Where the changes that lack an id are set aside, each batch under its number."""
+    return PartitionedTable(warehouse.spark, warehouse.path(QUARANTINE, name), CONNECTION_CHANGES)
+
+
 class ConnectionReplica:
-    """A stored copy of `billing_connections` that follows the change log.
+    """A copy of `billing_connections` that follows the change log, stored as `live.connections`.
 
-    It is kept as two tables: the full copy that it started from, and the winning change of every pair that
-    was edited since. A batch rewrites only the second, so its cost does not depend on the size of the copy.
-    A winning delete stays there too. So a late, older change can neither override nor revive anything, and
-    batches may come in any order, any number of times.
+    Beside it lies, for each edited or deleted pair, when its last change was made. So a late, older change can neither
+    override nor revive anything, and batches may come in any order, any number of times. A batch reads and rewrites
+    only the buckets of the pairs that it changes.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "connections", rules: Rules = DEFAULT_RULES):
         self.spark, self.rules = warehouse.spark, rules
-        self._copy = warehouse.table(LIVE, f"{name}_copy")
-        self._winners = warehouse.table(LIVE, f"{name}_edits")
-        self.set_aside = PartitionedTable(self.spark, warehouse.path(QUARANTINE, name), CONNECTION_CHANGES)
-
-    def start(self, billing_connections: DataFrame) -> None:
-        """Begin, or begin again, from a full copy. Any change outranks its rows."""
-        self._copy.recreate(billing_connections.select(BILLING_CONNECTIONS.names))
-        self._winners.clear(CONNECTION_CHANGES)
+        rows = StructType([*BILLING_CONNECTIONS, *_PAIR_FIELDS])
+        edits = StructType([*_PAIR_FIELDS, *(CONNECTION_CHANGES[column] for column in CHANGE_ORDER)])
+        self._table = KeyedTable(self.spark, warehouse.path(LIVE, name), rows, PAIR)
+        self._table.list_with(partial(warehouse.list_parts, LIVE, name), len(BILLING_CONNECTIONS))
+        self._last_edits = KeyedTable(self.spark, warehouse.path(LIVE, f"{name}_last_edits"), edits, PAIR)
+        self.set_aside = quarantine_of(warehouse, name)
+
+    def start(self, billing_connections: DataFrame, buckets: int | None = None) -> None:
+        """Begin, or begin again, from a full copy, by default in buckets to suit its size. Any change outranks it."""
+        buckets = buckets or buckets_for(billing_connections)
+        self._last_edits.overwrite(self._last_edits.read([]), buckets)
+        self._table.overwrite(with_pair_keys(billing_connections, self.rules), buckets)
 
     def apply(self, batch_number: int, changes: DataFrame) -> None:
-        """Apply a batch. Changes that lack an id are stored in `set_aside` under the batch's number."""
-        winners = winning_changes(self._winners.read().unionByName(changes), self.rules)
+        """Apply a batch, and put the changes that lack an id in `set_aside`. After a stop, apply it again."""
         side_by_side(
             self.spark,
-            lambda: self._winners.recreate(winners),
+            lambda: self._merge(with_pair_keys(winning_changes(changes, self.rules), self.rules)),
             lambda: self.set_aside.replace_part(batch_number, changes.where(~has_both_ids())),
         )
 
     def read(self) -> DataFrame:
-        """The connections as they are now."""
-        return with_changes(self._copy.read(), self._winners.read(), self.rules)
+        """The stored connections."""
+        return self._table.read().drop(*PAIR)
+
+    def _merge(self, winners: DataFrame) -> None:
+        if not self._table.folder.current():
+            raise ValueError("The connections must be started from a full copy first")
+        edits = self._last_edits
+        with (
+            edits.staged(winners) as batch,
+            edits.staged(newer_changes(batch.rows, edits.matching(batch), PAIR)) as new,
+        ):
+            self._table.replace(new, new.rows.where(~is_delete()))
+            edits.replace(new, new.rows)

@@ -1,30 +1,53 @@
 """The rental mart between monthly runs: following billing's change log, and correcting a run for late edits.
 
-Both re-estimate only the equipment that changes name. The unit is the equipment and not the connection,
-because a change at one location decides which history rows count, and so can alter the rate everywhere else
-that the equipment is active.
+A change at one location decides which history rows count, and so can alter the rate everywhere else that the
+equipment is active. Both jobs therefore look at all of the equipment that changes name, and at no other.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from duskwatt.changes.connections import ConnectionReplica, has_both_ids, winning_changes, with_changes
+from pyspark.sql.types import StructType
+
+from duskwatt.changes.connections import (
+    CHANGE_ORDER,
+    has_both_ids,
+    is_delete,
+    newer_changes,
+    quarantine_of,
+    winning_changes,
+    with_changes,
+)
 from duskwatt.functions.dates import report_month, utc_moment
 from duskwatt.functions.text import left_chars
 from duskwatt.operators.conform import conform_connections, filter_prefix, loaded_key
-from duskwatt.operators.joins import splittable_join
-from duskwatt.operators.marts import RENTAL, corrections
-from duskwatt.operators.rates import PAIR, latest_rate, with_pair_keys
+from duskwatt.operators.estimates import estimate_rentals, lookup_wattage
+from duskwatt.operators.joins import splittable_join, union_all
+from duskwatt.operators.marts import RENTAL, corrections, field_names, importer_fields
+from duskwatt.operators.rates import PAIR, current_rates, join_current_rate, latest_rate, with_pair_keys
 from duskwatt.plans.model import LightingModel
 from duskwatt.rules import DEFAULT_RULES, Rules
 from duskwatt.schemas import STATUS_WIDTH
 from duskwatt.session import side_by_side
+from duskwatt.sources.partitioned import KeyedTable, Updates, buckets_for
 from duskwatt.sources.scratch import materialize
 from duskwatt.sources.tables import Sources
 from duskwatt.sources.warehouse import LIVE, Warehouse
 
+# Changes name a pair by its whole ids, while the estimate knows it by the cut ones of `PAIR`.
+_BILLED_PAIR = ["billed_location", "billed_equipment"]
+_EQUIPMENT = ["equipment_key"]
+
+_KEYS = "billed_location string, billed_equipment string, equipment_key string"
+_HISTORY = "location_key string, equipment_key string, connect_seq int, own_rate string, no_history boolean"
+_CONNECTIONS = (
+    f"billed_location string, billed_equipment string, {_HISTORY}, rate1 string, location_id string,"
+    " equipment_id string, connection_date date, disconnection_date date, fixed_mult int, is_active boolean,"
+    " is_edited boolean, changed_at timestamp_ntz, change_id long"
+)
+
 
 class _NamedEquipment:
     """The equipment that some changes name, by the cut id under which the estimate knows it."""
@@ -34,13 +57,8 @@ class _NamedEquipment:
         self._keys = materialize(changes.where(has_both_ids()).select(self._key("equipment_id")).distinct())
 
     def among(self, billing_rows: DataFrame) -> DataFrame:
-        return self._join(billing_rows, "equipment_id", "semi")
-
-    def removed_from(self, mart: DataFrame) -> DataFrame:
-        return self._join(mart, "EquipmentID", "anti")
-
-    def _join(self, rows: DataFrame, id_column: str, how: str) -> DataFrame:
-        return splittable_join(rows.select("*", self._key(id_column)), self._keys, ["named"], how).drop("named")
+        keyed = billing_rows.select("*", self._key("equipment_id"))
+        return splittable_join(keyed, self._keys, ["named"], "semi").drop("named")
 
     def _key(self, id_column: str) -> Column:
         return loaded_key(id_column, self._rules).alias("named")
@@ -53,48 +71,107 @@ def _newest_per_pair(history: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def _equipment_rates(connections: DataFrame) -> DataFrame:
+    own = connections.where("is_active").selectExpr(*PAIR, "connect_seq", "own_rate AS rate1", "no_history")
+    return current_rates(own)
+
+
 class LiveRentalMart:
-    """One month's rental mart, stored as `live.rental_mart_<mm>` and updated by batches of changes."""
+    """One month's rental mart, stored as `live.rental_mart_<mm>` and updated by batches of changes.
+
+    Beside it lie the classes, every pair's newest rate, and the active or edited connections with their equipment's
+    current rate, all in the same buckets of equipment. A batch reads only the buckets that it names. It restates the
+    pairs that it changes, and other locations only where their equipment's rate is no longer the same.
+    """
 
     def __init__(self, warehouse: Warehouse, sources: Sources, month: int | None, rules: Rules = DEFAULT_RULES):
         self.spark, self.sources, self.month, self.rules = warehouse.spark, sources, report_month(month), rules
-        name = f"rental_mart_{self.month:02d}"
-        self.table = warehouse.table(LIVE, name)
-        self._connections = ConnectionReplica(warehouse, f"{name}_connections", rules)
-        self._history = warehouse.table(LIVE, f"{name}_rates")
         self._inputs = LightingModel.from_sources(sources, rules)
-
-    def start(self) -> None:
-        """Store the active connections, every pair's newest rate and the whole mart. Only this reads the history."""
-        is_active = self.rules.is_active(left_chars("connection_status", STATUS_WIDTH))
-        active = filter_prefix(self.sources("billing_connections"), self.rules).where(is_active)
-        newest = _newest_per_pair(self._inputs.staged("rate_history"), self.rules)
-        side_by_side(self.spark, lambda: self._connections.start(active), lambda: self._history.recreate(newest))
-        self.table.recreate(self._estimate(self._billing()))
+        name, fields = f"rental_mart_{self.month:02d}", field_names(RENTAL)
+
+        def table(suffix: str, columns: str, keys: list[str]) -> KeyedTable:
+            path = warehouse.path(LIVE, name + suffix)
+            return KeyedTable(self.spark, path, StructType.fromDDL(columns), keys, bucket_by=_EQUIPMENT)
+
+        self._mart = table("", "".join(f"{field} string, " for field in fields) + _KEYS, _BILLED_PAIR)
+        self._mart.list_with(partial(warehouse.list_parts, LIVE, name), len(fields))
+        self._connections = table("_connections", _CONNECTIONS, _BILLED_PAIR)
+        self._history = table("_history", _HISTORY, PAIR)
+        self._classes = table("_classes", "equipment_key string, equip_class string", _EQUIPMENT)
+        self.set_aside = quarantine_of(warehouse, name)
+
+    def start(self, buckets: int | None = None) -> None:
+        """Store the whole mart and what later batches need. Only this reads the billing tables."""
+        billed = filter_prefix(self.sources("billing_connections"), self.rules)
+        buckets = buckets or buckets_for(billed)
+        newest = latest_rate(with_pair_keys(self._inputs.staged("rate_history"), self.rules), per=PAIR)
+        history = newest.selectExpr("*", "rate1 AS own_rate", "false AS no_history")
+        classes = self._inputs.staged("equipment").withColumn("equipment_key", self.rules.key("equipment_id"))
+        side_by_side(
+            self.spark,
+            lambda: self._history.overwrite(history, buckets),
+            lambda: self._classes.overwrite(classes, buckets),
+        )
+        unedited = billed.selectExpr(
+            "*", "'insert' AS change_type", "CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS change_id"
+        )
+        active = self._with_own_rate(self._as_stored(unedited, False).where("is_active"), self._history.read())
+        self._connections.overwrite(join_current_rate(active, _equipment_rates(active)), buckets)
+        self._mart.overwrite(self._estimate(self._connections.read(), self._classes.read()), buckets)
 
     def apply(self, batch_number: int, changes: DataFrame) -> None:
-        """Apply a batch to the connections and then to the mart. After a stop, apply the same batch again."""
+        """Apply a batch, and put the changes that lack an id in `set_aside`. After a stop, apply it again."""
+        if not self._mart.folder.current():
+            raise ValueError("The mart must be started from the billing tables first")
         changes = filter_prefix(changes, self.rules)
-        named, _ = side_by_side(
+        side_by_side(
             self.spark,
-            lambda: _NamedEquipment(changes, self.rules),
-            lambda: self._connections.apply(batch_number, changes),
+            lambda: self._merge(self._as_stored(winning_changes(changes, self.rules), True)),
+            lambda: self.set_aside.replace_part(batch_number, changes.where(~has_both_ids())),
         )
-        restated = self._estimate({name: named.among(rows) for name, rows in self._billing().items()})
-        self.table.recreate(named.removed_from(self.read()).union(restated))
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _billing(self) -> dict[str, DataFrame]:
-        return {
-            "connections": conform_connections(self._connections.read()),
-            "equipment": self._inputs.staged("equipment"),
-            "rate_history": self._history.read(),
-        }
-
-    def _estimate(self, billing: dict[str, DataFrame]) -> DataFrame:
-        return self._inputs.with_staged(**billing).mart(RENTAL, self.month)
+        return self._mart.read().select(field_names(RENTAL))
+
+    def _merge(self, winners: DataFrame) -> None:
+        stored = self._connections
+        with stored.staged(winners) as batch:
+            newer = newer_changes(batch.rows, stored.matching(batch).where("is_edited"), _BILLED_PAIR)
+            with (
+                stored.staged(self._with_own_rate(newer, self._history.matching(batch))) as edits,
+                stored.staged(self._restated(edits)) as restated,
+            ):
+                # The connections go last: until they are replaced, the same batch restates the same rows.
+                self._mart.replace(restated, self._estimate(restated.rows, self._classes.matching(restated)))
+                stored.replace(restated, restated.rows)
+
+    def _restated(self, edits: Updates) -> DataFrame:
+        """The edited connections and those whose rate they alter, all with the rate that they have now."""
+        named = self._connections.matching(edits, _EQUIPMENT).where("is_active")
+        others = edits.filter(named, _BILLED_PAIR, "anti").selectExpr("* EXCEPT (rate1)", "struct(rate1) AS before")
+        everyone = union_all([edits.rows, others])
+        return join_current_rate(everyone, _equipment_rates(everyone)).where("NOT before <=> struct(rate1)")
+
+    def _as_stored(self, changes: DataFrame, is_edited: bool) -> DataFrame:
+        is_active = ~is_delete() & self.rules.is_active(left_chars("connection_status", STATUS_WIDTH))
+        facts = [
+            self.rules.key("location_id").alias("billed_location"),
+            self.rules.key("equipment_id").alias("billed_equipment"),
+            is_active.alias("is_active"),
+            F.lit(is_edited).alias("is_edited"),
+            *map(F.col, CHANGE_ORDER),
+        ]
+        return with_pair_keys(conform_connections(changes, facts), self.rules)
+
+    @staticmethod
+    def _with_own_rate(connections: DataFrame, history: DataFrame) -> DataFrame:
+        return splittable_join(connections, history, PAIR, "left").fillna({"no_history": True})
+
+    def _estimate(self, connections: DataFrame, classes: DataFrame) -> DataFrame:
+        classed = splittable_join(connections.where("is_active"), classes, _EQUIPMENT, "left")
+        rentals = lookup_wattage(classed, self._inputs.staged("rate_wattage"), self.rules)
+        estimated = estimate_rentals(rentals, self._inputs.darkness(self.month))
+        return estimated.select(*importer_fields(RENTAL), *_BILLED_PAIR, *_EQUIPMENT)
 
 
 def late_corrections(sources: Sources, changes: DataFrame, run_at: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from duskwatt.changes.connections import ConnectionReplica, monthly_batches
 from duskwatt.changes.exports import INVENTORY_TABLE, ingest_export, start_inventory, upsert_inventory
 from duskwatt.changes.live_mart import LiveRentalMart
-from duskwatt.cli.options import INPUTS, MONTH, RESULT, WAREHOUSE, AddCommand, Invocation
+from duskwatt.cli.options import BUCKETS, INPUTS, MONTH, RESULT, WAREHOUSE, AddCommand, Invocation
 from duskwatt.functions.dates import report_month
 from duskwatt.matching.identity import track_identities
 from duskwatt.schemas import CONNECTION_CHANGES, TABLES
@@ -18,16 +18,17 @@ from duskwatt.streaming.runner import StreamJob, watch_folder
 
 
 def _current_rates(run: Invocation, rows: DataFrame) -> StreamJob:
-    return billing.track_current_rates(run.warehouse, rows, run.model.staged("connections"), run.rules)
+    connections = run.model.staged("connections")
+    return billing.track_current_rates(run.warehouse, rows, connections, run.rules, run.options.buckets)
 
 
 def _feeder_load(run: Invocation, rows: DataFrame) -> StreamJob:
     one_month = run.model.darkness(report_month(run.options.month))
-    return inventory.track_feeder_load(run.warehouse, rows, one_month, run.rules)
+    return inventory.track_feeder_load(run.warehouse, rows, one_month, run.rules, run.options.buckets)
 
 
 def _of_changes(track: Callable[..., StreamJob]) -> tuple[str, Callable]:
-    return "connection_changes", lambda run, rows: track(run.warehouse, rows, rules=run.rules)
+    return "connection_changes", lambda run, rows: track(run.warehouse, rows, rules=run.rules, buckets=run.options.buckets)
 
 
 # For each stream, the table whose rows arrive and how the job is made.
@@ -58,11 +59,11 @@ def _follow(run: Invocation) -> None:
     if run.options.table == "connections":
         target = ConnectionReplica(run.warehouse, rules=run.rules)
         if run.options.start:
-            target.start(run.source("billing_connections"))
+            target.start(run.source("billing_connections"), run.options.buckets)
     else:
         target = LiveRentalMart(run.warehouse, run.source, run.options.month, run.rules)
         if run.options.start:
-            target.start()
+            target.start(run.options.buckets)
     for number, batch in monthly_batches(run.spark.read.schema(CONNECTION_CHANGES).parquet(run.options.log)):
         target.apply(number, batch)
 
@@ -84,12 +85,12 @@ def register(add: AddCommand) -> None:
     command.add_argument("--merge", action="store_true", help="insert and update by light id")
     command.add_argument("--identify", metavar="EXPORT_NAME", help="give each light its lasting key: live.keyed_export")
 
-    command = add("follow", _follow, WAREHOUSE, INPUTS, MONTH)
+    command = add("follow", _follow, WAREHOUSE, INPUTS, MONTH, BUCKETS)
     command.add_argument("table", choices=("connections", "rental_mart"))
     command.add_argument("--log", required=True, help="Parquet file or folder with each month's changes so far")
     command.add_argument("--start", action="store_true", help="first begin afresh from the billing tables")
 
-    command = add("stream", _stream, WAREHOUSE, MONTH, RESULT)
+    command = add("stream", _stream, WAREHOUSE, MONTH, BUCKETS, RESULT)
     command.add_argument("name", choices=_STREAMS)
     command.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
     command.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")

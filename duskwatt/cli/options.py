@@ -25,7 +25,7 @@ from duskwatt.sources.warehouse import Warehouse
 # Adds a command, given its name, its action and its shared options, and returns it for options of its own.
 AddCommand = Callable[..., ArgumentParser]
 
-RULES, INPUTS, EXTRAS, MONTH, POPULATION, RESULT = (ArgumentParser(add_help=False) for _ in range(6))
+RULES, INPUTS, EXTRAS, MONTH, POPULATION, BUCKETS, RESULT = (ArgumentParser(add_help=False) for _ in range(7))
 
 RULES.add_argument("--equipment-prefix", default=DEFAULT_RULES.equipment_prefix, help="how ids of lights start")
 RULES.add_argument("--match-case", action="store_true", help="let case count when ids and codes are matched")
@@ -47,6 +47,7 @@ EXTRAS.add_argument(
 
 MONTH.add_argument("--month", type=report_month, help="report month, 1 to 12")
 POPULATION.add_argument("--only", nargs=1, choices=POPULATIONS, default=POPULATIONS, help="just one population")
+BUCKETS.add_argument("--buckets", type=int, help="parts of a new table that is updated by key; by default by its size")
 
 RESULT.add_argument("--out", help="new folder for the whole result as Parquet")
 RESULT.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if there is no --out")

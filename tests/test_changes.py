@@ -10,8 +10,9 @@ from duskwatt.changes.connections import ConnectionReplica
 from duskwatt.changes.exports import INVENTORY_TABLE, start_inventory, upsert_inventory
 from duskwatt.changes.live_mart import LiveRentalMart, late_corrections
 from duskwatt.schemas import BILLING_CONNECTIONS, CONNECTION_CHANGES
+from duskwatt.sources.partitioned import KeyedTable
 from duskwatt.sources.tables import folder_sources, read_table, small_table
-from duskwatt.sources.warehouse import QUARANTINE
+from duskwatt.sources.warehouse import LIVE, QUARANTINE
 from tests.compare import assert_matches_sql, rows_of
 from tests.town import connection, light, town
 
@@ -40,6 +41,44 @@ def test_a_late_older_change_does_not_revive_a_deleted_pair(spark, warehouse):
     assert replica.read().isEmpty()
 
 
+def test_each_batch_updates_the_stored_connections_and_leaves_most_files_alone(spark, warehouse):
+    replica = ConnectionReplica(warehouse)
+    replica.start(small_table(spark, [connection(f"L{n}", "zz1") for n in range(200)], BILLING_CONNECTIONS), buckets=16)
+    files = [set(replica.read().inputFiles())]
+    batch = log_of(spark, (5, "delete", connection("L1", "zz1")), (6, "update", connection("L2", "zz1", lights=7)))
+    for _ in range(2):
+        replica.apply(1, batch)
+        files.append(set(replica.read().inputFiles()))
+    stored = spark.newSession().sql(f"SELECT count(*), sum(consumption) FROM {warehouse.sql_name(LIVE, 'connections')}")
+    assert stored.first() == (199, 205)
+    assert warehouse.read(LIVE, "connections").schema == BILLING_CONNECTIONS
+    assert len(files[0] & files[1]) >= 14
+    assert files[1] == files[2]
+
+
+def test_an_edit_to_the_catch_all_tag_restates_other_locations_only_if_it_alters_the_rate(
+    spark, warehouse, folder_of, monkeypatch
+):
+    untagged = [connection(f"N{n}", "zzNOTAG") for n in range(20)]
+    history = [(f"N{n}", "zzNOTAG", n, "R250" if n == 19 else "R039") for n in range(20)]
+    sources = folder_sources(spark, folder_of(**town(billing_connections=untagged, rate_history=history)))
+    mart, replace, restated = LiveRentalMart(warehouse, sources, month=3), KeyedTable.replace, []
+    mart.start(buckets=8)
+
+    def counting_replace(table, updates, rows):
+        restated.append((updates.rows.count(), len(updates.parts)))
+        replace(table, updates, rows)
+
+    def estimates():
+        return rows_of(warehouse.read(LIVE, "rental_mart_03").where("EquipmentID = 'zzNOTAG'").select("Rate1", "KWH"))
+
+    monkeypatch.setattr(KeyedTable, "replace", counting_replace)
+    mart.apply(1, log_of(spark, (5, "update", connection("N3", "zzNOTAG", lights=2))))
+    assert (restated[-1], estimates()) == ((1, 1), {("R250", "93"): 19, ("R250", "186"): 1})
+    mart.apply(2, log_of(spark, (6, "delete", connection("N19", "zzNOTAG"))))
+    assert (restated[-1], estimates()) == ((20, 1), {("R039", "15"): 18, ("R039", "29"): 1})
+
+
 def test_a_change_at_one_location_alters_the_rate_at_another(spark, warehouse, folder_of):
     mart = LiveRentalMart(warehouse, folder_sources(spark, folder_of(**town())), month=3)
     mart.start()
