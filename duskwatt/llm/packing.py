@@ -12,12 +12,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duskwatt.llm.batches import as_binaries, offsets_of, ranges, slices
 from duskwatt.llm.bpe import ENCODING_SLICE_BYTES, ID, Codec, broadcast_codec
 from duskwatt.llm.columns import id_and_text
+from duskwatt.sources.tables import estimated_bytes
 
 POOL_TOKENS = 1 << 24
 
@@ -106,10 +108,16 @@ def _pools(pieces: Iterable[pa.RecordBatch], pool_tokens: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(pool)
 
 
+def _placed(pool: pa.Table, capacity: int) -> np.ndarray:
+    """Windows and offsets that do not depend on the order in which the pool's documents arrived."""
+    order = pc.sort_indices(pool, [("doc_id", "ascending"), ("start", "ascending")]).to_numpy()
+    return np.stack(best_fit_decreasing(pool["length"].to_numpy()[order], capacity))[:, np.argsort(order)]
+
+
 def _without_tiny_partitions(docs: DataFrame) -> DataFrame:
     """Each partition ends in a part-filled window, so those of a few documents are merged, without a shuffle."""
-    size = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return docs.coalesce(min(size // _SMALLEST_PARTITION_BYTES + 1, 2**31 - 1))
+    size = estimated_bytes(docs)
+    return docs if size is None else docs.coalesce(min(size // _SMALLEST_PARTITION_BYTES + 1, 2**31 - 1))
 
 
 def pack_documents(
@@ -129,9 +137,8 @@ def pack_documents(
         cut = (_pieces(rows, codec.value, capacity, end_id) for rows in slices(batches, "text", ENCODING_SLICE_BYTES))
         used = 0
         for pool in _pools(cut, pool_tokens):
-            lengths = pool["length"].to_numpy()
-            windows, offsets = best_fit_decreasing(lengths, capacity)
-            filled = np.bincount(windows, lengths).astype(np.int64)
+            windows, offsets = _placed(pool, capacity)
+            filled = np.bincount(windows, pool["length"].to_numpy()).astype(np.int64)
             first = (pool["part"][0].as_py() << 32) + used
             used += len(filled)
             places = {"sequence_id": first + windows, "offset": offsets, "sequence_tokens": filled[windows]}
