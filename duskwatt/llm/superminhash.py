@@ -72,22 +72,34 @@ def signatures(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """
     least = np.full((len(sizes), SLOTS), _UNSET)
     owner, seeds = np.repeat(np.arange(len(sizes)), sizes), _mixed(elements)
-    shuffles = np.tile(np.arange(SLOTS, dtype=np.uint8), len(seeds))
-    shuffle = np.arange(len(seeds)) * SLOTS
-    for rank in range(SLOTS):
-        draws = _mixed(seeds + np.uint64(_GAMMA * (rank + 1) % 2**64))
-        picked = shuffle + rank + (((draws >> 32) * np.uint64(SLOTS - rank)) >> 32).astype(np.int64)
-        slots = shuffles[picked]
-        shuffles[picked] = shuffles[shuffle + rank]
-        np.minimum.at(least.ravel(), owner * SLOTS + slots, (draws & np.uint64(0xFFFFFFFF)) + np.uint64(rank << 32))
 
+    def draw(rank: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each element, the place in its shuffle that is swapped to this rank, and its offer."""
+        random = _mixed(seeds + np.uint64(_GAMMA * (rank + 1) % 2**64))
+        places = rank + (((random >> 32) * np.uint64(SLOTS - rank)) >> 32).astype(np.int64)
+        return places, (random & np.uint64(0xFFFFFFFF)) + np.uint64(rank << 32)
+
+    def offer(slots: np.ndarray, offers: np.ndarray) -> np.ndarray:
+        """Returns which elements have to go on."""
+        np.minimum.at(least.ravel(), owner * SLOTS + slots, offers)
         going = np.zeros(len(sizes), bool)
         going[owner] = True
         going[going] = least[going].max(axis=1) == _UNSET
-        if not going.any():
+        return going[owner]
+
+    # The first draw needs no table. It fills the slots of a long text, whose elements so never get one.
+    places, offers = draw(0)
+    going = offer(places, offers)
+    shuffles = np.tile(np.arange(SLOTS, dtype=np.uint8), going.sum())
+    shuffle = (np.cumsum(going) - 1) * SLOTS
+    shuffles[(shuffle + places)[going]] = 0
+    for rank in range(1, SLOTS):
+        owner, seeds, shuffle = owner[going], seeds[going], shuffle[going]
+        if not len(owner):
             break
-        keep = going[owner]
-        owner, seeds, shuffle = owner[keep], seeds[keep], shuffle[keep]
+        places, offers = draw(rank)
+        going = offer(shuffles[shuffle + places], offers)
+        shuffles[shuffle + places] = shuffles[shuffle + rank]
     return least
 
 
