@@ -43,12 +43,15 @@ class Rule:
         return F.coalesce(F.when(F.col("n_words") > 0, voiced), F.lit(ABSTAIN))
 
 
+# Text in another script cannot be expected to have any of `STOP_WORDS`.
+_IS_LATIN = "octet_length(text) < 1.4 * length(text)"
+
 RULES = (
     Rule("symbols", bad="n_symbols > 0.1 * n_words", good="n_symbols < 0.02 * n_words"),
     Rule("letters", bad="n_non_letters > 0.15 * word_chars", good="n_non_letters < 0.08 * word_chars"),
     Rule("capitals", bad="n_capitals > 0.3 * word_chars", good="n_capitals < 0.1 * word_chars"),
     Rule("exclamations", bad="n_exclamations > 0.15 * n_words"),
-    Rule("stop_words", bad="n_stop_words < 0.06 * n_words", good="n_stop_words > 0.15 * n_words"),
+    Rule("stop_words", bad=f"{_IS_LATIN} AND n_stop_words < 0.06 * n_words", good="n_stop_words > 0.15 * n_words"),
     Rule("sentences", bad="n_sentences < 0.01 * n_words", good="n_sentences BETWEEN 0.03 * n_words AND 0.25 * n_words"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
     Rule("vocabulary", bad="n_distinct_words < 2 * sqrt(n_words)", good="n_distinct_words > 4 * sqrt(n_words)"),
