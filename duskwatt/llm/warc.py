@@ -25,7 +25,7 @@ from duskwatt.llm.bloom import BloomFilter
 from duskwatt.llm.columns import content_key, or_empty
 from duskwatt.llm.exact_dedup import first_copies, with_first_copy
 from duskwatt.llm.warc_records import DamagedArchive, Record, gzip_members, pack_record, parse_record, sha1_label
-from duskwatt.operators.joins import union_all
+from duskwatt.operators.joins import splittable_join, union_all
 from duskwatt.sources.folders import Folder
 from duskwatt.sources.scratch import materialize_counted
 
@@ -198,3 +198,13 @@ def read_archives(
     is_small, name = F.col("length") < stream_from_bytes, F.col("_metadata.file_path").alias("file")
     sources = [files.where(is_small).select(name, "content"), files.where(~is_small).select(name)]
     return union_all(sources).mapInArrow(read, RECORDS)
+
+
+def archived_pages(records: DataFrame) -> DataFrame:
+    """`page_id`, `url` and `html` of each response and revisit. A revisit whose response is missing has null html."""
+    responses = records.where("record_type = 'response'")
+    revisits, count = materialize_counted(records.where("record_type = 'revisit'").drop("payload"))
+    revisited, _ = BloomFilter.of(revisits, "refers_to_record", count).split(responses, "record_id")
+    originals = revisited.selectExpr("record_id AS refers_to_record", "payload").dropDuplicates(["refers_to_record"])
+    both = responses.unionByName(splittable_join(revisits, originals, ["refers_to_record"], "left"))
+    return both.selectExpr("page_id", "url", "make_valid_utf8(string(payload)) AS html")
