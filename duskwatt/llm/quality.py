@@ -48,7 +48,7 @@ _IS_LATIN = "octet_length(text) < 1.4 * length(text)"
 
 RULES = (
     Rule("symbols", bad="n_symbols > 0.1 * n_words", good="n_symbols < 0.02 * n_words"),
-    Rule("letters", bad="n_non_letters > 0.15 * word_chars", good="n_non_letters < 0.08 * word_chars"),
+    Rule("signs", bad="n_signs > 0.15 * word_chars", good="n_signs < 0.08 * word_chars"),
     Rule("capitals", bad="n_capitals > 0.3 * word_chars", good="n_capitals < 0.1 * word_chars"),
     Rule("exclamations", bad="n_exclamations > 0.15 * n_words"),
     Rule("stop_words", bad=f"{_IS_LATIN} AND n_stop_words < 0.06 * n_words", good="n_stop_words > 0.15 * n_words"),
@@ -113,7 +113,7 @@ def with_signals(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_stop_words": F.size(F.filter("words", lambda word: word.isin(STOP_WORDS))),
-        "n_non_letters": matches(rf"[^\p{{L}}{SPACE}\p{{M}}]"),
+        "n_signs": matches(rf"[^\p{{L}}{SPACE}\p{{M}}\p{{N}}]"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_exclamations": matches("!"),
         "n_sentences": matches(r"[.!?](?<=[\p{L}\p{N})\"].)(?![^\s\"])"),
