@@ -8,10 +8,12 @@ blocks, and a one-word paragraph stays with its neighbours.
 3. Smooth: scores spread over the tree of paths, freely among headings, lists and tables, weakly through layout boxes.
 4. Threshold: paths near the best score are content, unless they are mostly links.
 
-Markup that names a part as article or furniture weights the scores. Pages are independent, so nothing is shuffled.
+Scores are weighted by what the markup says: where the headline is, and what is named an article or furniture.
+Pages are independent, so nothing is shuffled.
 """
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -33,20 +35,25 @@ _FURNITURE_WORDS = frozenset(
     " alert popup modal dialog comment comments reply replies discussion".split()
 )
 _BOX_TAGS = frozenset("div section article main center".split()) | _FURNITURE_TAGS
+_EXHIBIT_TAGS = frozenset("pre table blockquote figure".split())
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？؟،।]")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
-_FURNITURE_WEIGHT, _ARTICLE_WEIGHT, _THROUGH_BOX = 0.01, 4.0, 0.25
+_FURNITURE_WEIGHT, _ARTICLE_WEIGHT, _HEADLINE_WEIGHT, _THROUGH_BOX = 0.01, 4.0, 4.0, 0.25
+_STORY_CHARACTERS, _STORY_SHARE = 100, 0.1
 _LEAST_SCORE = 1.0
 
 
 @dataclass(eq=False)
 class _Path:
+    """A tag path, with the aggregates of the blocks at its end."""
+
     parent: "_Path | None" = None
     tag: str = "html"
     is_box: bool = False
     in_article: bool = False
     furniture: int = 0
+    nearness: float = 1.0
     elements: int = 0
     length: int = 0
     linked: int = 0
@@ -54,17 +61,10 @@ class _Path:
     holders: set = field(default_factory=set)
     score: float = 0.0
 
-    def child(self, element: Element, is_box: bool, words: frozenset[str]) -> "_Path":
-        marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
-        # An article's own header holds its headline, and an article inside another is a comment on it.
-        is_furniture = bool(marks - {"header"} or element.tag == "article") if self.in_article else bool(marks)
-        in_article = self.in_article or element.tag == "article"
-        return _Path(self, element.tag, is_box and not self.in_article, in_article, self.furniture + is_furniture)
-
     def fused(self) -> float:
         prose, places = self.length - self.linked, max(len(self.holders), 1)
         totals, ratios = prose * (1 + self.punctuation), prose / places * (1 + self.punctuation / places)
-        weight = _FURNITURE_WEIGHT**self.furniture * (_ARTICLE_WEIGHT if self.in_article else 1)
+        weight = self.nearness * _FURNITURE_WEIGHT**self.furniture * (_ARTICLE_WEIGHT if self.in_article else 1)
         return (totals * ratios**2) ** (1 / 6) * weight
 
     def passed_up(self) -> float:
@@ -72,25 +72,70 @@ class _Path:
         return self.score * (_THROUGH_BOX if self.is_box and self.elements == 1 else 1)
 
 
-def _aggregate(page: Outline) -> dict[Element, _Path]:
-    """Each element's path. A step is a tag with its names; layout boxes without names each have their own."""
-    path_of, steps = {page.elements[0]: _Path()}, {}
+def _headline(page: Outline) -> tuple[Element | None, Element | None]:
+    """The `h1` that is closest to a fair share of the page's prose, and the story: the element that holds both."""
+    headlines = [element for element in page.elements if element.tag == "h1" and element.blocks]
+    if not headlines:
+        return None, None
+    enough = max(headline.prose for headline in headlines) + max(_STORY_CHARACTERS, _STORY_SHARE * page.root.prose)
+    stories = {page.root: (0, page.root)}
+    for element in page.elements[1:]:
+        distance, story = stories[element.parent]
+        stories[element] = (0, element) if element.prose >= enough else (distance + 1, story)
+    headline = min(reversed(headlines), key=lambda each: stories[each][0])
+    return headline, stories[headline][1]
+
+
+def _wrappers(page: Outline) -> set[Element]:
+    """The `div`s that are no part of the layout: those around just an exhibit, or around each paragraph of a run."""
+    inner = [each for each in page.elements[1:] if each.parent.tag == "div" and each.blocks == each.parent.blocks > 0]
+    paragraphs = [each.parent for each in inner if each.tag == "p"]
+    runs = Counter(wrapper.parent for wrapper in paragraphs)
+    prose = Counter()
+    for wrapper in paragraphs:
+        prose[wrapper.parent] += wrapper.prose
+    in_runs = {each for each in paragraphs if runs[each.parent] > 1 and 2 * prose[each.parent] > each.parent.prose}
+    return in_runs | {each.parent for each in inner if each.tag in _EXHIBIT_TAGS}
+
+
+def _is_furniture(element: Element, words: frozenset[str], in_article: bool) -> bool:
+    marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
+    # An article's own header holds its headline, and an article inside another is a comment on it.
+    return bool(marks - {"header"} or element.tag == "article") if in_article else bool(marks)
+
+
+def _aggregate(page: Outline, story: Element | None) -> dict[Element, _Path]:
+    """Each element's path. A step is a tag and, for a box, its names. A nameless layout box is its own step."""
+    around_story, outer = set(), story
+    while outer:
+        around_story.add(outer)
+        outer = outer.parent
+    path_of, holder_of, steps, wrappers = {page.root: _Path()}, {None: None, page.root: page.root}, {}, _wrappers(page)
     for element in page.elements[1:]:
+        parent, tag = path_of[element.parent], element.tag
         names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
         words = frozenset(map(str.lower, _NAME_WORDS.findall(names)))
-        is_layout = element.tag in ("div", "td") and element.blocks > 1
-        parent = path_of[element.parent]
-        step = (parent, element.tag, element if is_layout and not words else words)
+        # A name such as "has-sidebar" on what holds the story describes the layout.
+        telling = words & {"header"} if element in around_story and len(words) > 1 else words
+        is_furniture = _is_furniture(element, telling, parent.in_article)
+        if element in wrappers and not is_furniture:
+            path_of[element], holder_of[element] = parent, holder_of[element.parent]
+            continue
+        is_layout = tag in ("div", "td") and element.blocks > 1
+        is_box = is_layout or tag in _BOX_TAGS
+        step = (parent, tag, is_furniture, element if is_layout and not words else is_box and words)
         if step not in steps:
-            steps[step] = parent.child(element, is_layout or element.tag in _BOX_TAGS, words)
-        path_of[element] = steps[step]
+            damps, in_article = is_box and not parent.in_article, parent.in_article or tag == "article"
+            nearness = _HEADLINE_WEIGHT if element is story else parent.nearness ** (0.5 if damps else 1)
+            steps[step] = _Path(parent, tag, damps, in_article, parent.furniture + is_furniture, nearness)
+        path_of[element], holder_of[element] = steps[step], element
         steps[step].elements += 1
     for block in page.blocks:
         path = path_of[block.element]
         path.length += len(block.text)
         path.linked += block.linked
         path.punctuation += len(_PUNCTUATION.findall(block.text))
-        path.holders.add(block.element.parent)
+        path.holders.add(holder_of[block.element.parent])
     return path_of
 
 
@@ -107,10 +152,11 @@ def _score(paths: list[_Path]) -> None:
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The content blocks of one page, a line each."""
     page = Outline(html)
-    path_of = _aggregate(page)
+    headline, story = _headline(page)
+    path_of = _aggregate(page, story)
     paths = list(dict.fromkeys(path_of.values()))
     _score(paths)
-    best = max(paths, key=_Path.fused)
+    best = max(paths, key=lambda path: path.score * path.fused() ** 0.5)
     content = {
         path
         for path in paths
@@ -118,6 +164,10 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         and path.furniture <= best.furniture
         and (2 * path.linked <= path.length or path.tag == "h1" or (path.tag == "p" and path.in_article))
     }
+    # A headline is too short to score, and often has a box of its own beside the text that it heads.
+    heads_best = headline and (best.nearness > 1 or headline.parent is page.root)
+    if content and heads_best and path_of[headline].furniture <= best.furniture:
+        content.add(path_of[headline])
     return "\n".join(block.text for block in page.blocks if path_of[block.element] in content)
 
 

@@ -68,12 +68,13 @@ def attributes(source: str) -> dict[str, str]:
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element, with the number of text blocks anywhere inside it."""
+    """A block-level element, with the number of text blocks and of unlinked characters anywhere inside it."""
 
     tag: str
     attributes: dict[str, str]
     parent: "Element | None"
     blocks: int = 0
+    prose: int = 0
 
 
 @dataclass(frozen=True)
@@ -98,9 +99,10 @@ class Outline:
     """A page's block-level `elements`, parents first, and its non-empty text `blocks` in page order."""
 
     def __init__(self, html: str):
-        self.elements, self.blocks = [Element("html", {}, None)], []
+        self.root = Element("html", {}, None)
+        self.elements, self.blocks = [self.root], []
         # Each open tag, the block-level element that it is or is in, and whether it is in a link and out of sight.
-        self._stack = [("html", self.elements[0], False, False)]
+        self._stack = [("html", self.root, False, False)]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
         self._parts, self._linked = [], 0
         for kind, value, source in tokens(html):
@@ -113,6 +115,7 @@ class Outline:
         self._end_block()
         for element in reversed(self.elements[1:]):
             element.parent.blocks += element.blocks
+            element.parent.prose += element.prose
 
     def _add(self, text: str) -> None:
         _, _, in_link, unseen = self._stack[-1]
@@ -122,9 +125,10 @@ class Outline:
 
     def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            element = self._stack[-1][1]
+            element, linked = self._stack[-1][1], min(self._linked, len(text))
             element.blocks += 1
-            self.blocks.append(Block(element, text, min(self._linked, len(text))))
+            element.prose += len(text) - linked
+            self.blocks.append(Block(element, text, linked))
         self._parts, self._linked = [], 0
 
     def _depth(self, *tags: str) -> int:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from duskwatt.llm.html_text import extract_main_text, main_text
 from tests.llm.texts import prose, rows_in
+from tests.llm.web_pages import BARE, MEANINGLESS, SEMANTIC, TELLING, random_page
 
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}, more</a>" for n in range(12)) + "</ul>"
 COMMENTS = "".join(f"<div class='{{0}}'><b>Reader {n}</b><p>{prose(50 + n, 30)}</p></div>" for n in range(6))
@@ -40,6 +41,12 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_text(page).split("\n") == expected
 
 
+@pytest.mark.parametrize(("style", "share"), [(SEMANTIC, 0.99), (TELLING, 0.98), (MEANINGLESS, 0.85), (BARE, 0.85)])
+def test_most_pages_of_varying_build_are_extracted_exactly(style, share):
+    pages = [random_page(seed, style) for seed in range(300)]
+    assert sum(main_text(html) == expected for html, expected in pages) >= share * len(pages)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
@@ -51,6 +58,7 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
         ("If 1 < 2, plain text stays.", "If 1 < 2, plain text stays."),
         (f"<article><h1>Hi</h1></article><footer>{prose(1, 60)}</footer>", "Hi"),
         ("<article><header><h1>Title</h1></header><p>Body.<article>A reply.</article></article>", "Title\nBody."),
+        (f"<div><header><h1>Logo</h1></header><div class=x><p>{NOTE}</div></div>", NOTE),
         (f"<nav>{MENU}</nav><article></article><footer>{NOTE}</footer>", ""),
         (f"<p>Too big: &#{'9' * 5000};", "Too big: \ufffd"),
         ("", ""),
