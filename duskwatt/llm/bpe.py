@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding of whole corpora by a tokenization automaton.
 
-The driver compiles a `tokenizer.json` once and broadcasts the tables, whose size depends on the vocabulary alone.
+A `tokenizer.json` is compiled once. The tables are broadcast; their size depends on the vocabulary alone.
 Nothing is shuffled. A task splits a slice of its texts into words and walks the distinct ones through the automaton
 side by side, so a word that recurs costs a lookup.
 
@@ -118,7 +118,7 @@ class _WithItsCode:
 
 @lru_cache(maxsize=4)
 def broadcast_codec(context: SparkContext, tokenizer: str | None) -> Broadcast:
-    """The `Codec` of a file on the driver, by default `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`."""
+    """The `Codec` of a local file, by default `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`."""
     path = Path(tokenizer) if tokenizer else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     return context.broadcast(_WithItsCode(Codec(path.read_text(encoding="utf-8"))))
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duskwatt.llm.anchors import stretches, text_anchors
@@ -137,17 +137,35 @@ def _search(keyed: DataFrame, min_length: int, nested: bool, stretches_per_ancho
     return _occurrences(keyed.withColumn("copies", F.lit(1).cast("long")), search)
 
 
+def _stitched(found: DataFrame) -> DataFrame:
+    """Make one of the groups that were cut at the ends of stretches: those that overlap alike in every occurrence."""
+    firsts = found.groupBy("group").agg(F.min(F.struct("key", "start"))["start"].alias("origin"))
+    shifted = splittable_join(found, firsts, ["group"]).withColumn("shift", F.col("start") - F.col("origin"))
+    shifted = materialize(shifted.drop("start"))
+    pattern = F.struct(F.count("*"), F.bit_xor(F.xxhash64("key", "shift")), F.bit_xor(F.xxhash64("shift", "key")))
+    links = shifted.groupBy("group", "origin", "length").agg(pattern.alias("pattern"))
+
+    along, end = Window.partitionBy("pattern").orderBy("origin", "length"), F.col("origin") + F.col("length")
+    after_gap = F.col("origin") > F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    chains = links.withColumn("after_gap", after_gap).withColumn("chain", F.count_if("after_gap").over(along))
+    wholes = chains.groupBy("pattern", "chain").agg(
+        F.min("group").alias("group"), F.min("origin").alias("origin"), (F.max(end) - F.min("origin")).alias("length")
+    )
+    placed = splittable_join(shifted.select("group", "key", "shift"), wholes, ["group"])
+    return placed.select("key", (F.col("origin") + F.col("shift")).alias("start"), "length", "group")
+
+
 def repeat_groups(
     docs: DataFrame, min_length: int = 200, stretches_per_anchor: int = STRETCHES_PER_ANCHOR
 ) -> DataFrame:
-    """A row for each occurrence of each repeat: `group`, which names the repeated string, `length`, `doc_id`, `start`.
+    """A row for each occurrence of each maximal repeat: the id of its `group`, `length`, `doc_id` and `start`.
 
-    A repeat is maximal within its stretch: it grows neither way without losing an occurrence or taking in a window with
-    another anchor. So a long passage comes as a chain of overlapping groups, each with all its occurrences. Rows with
-    equal texts also form one group of their whole length.
+    A group has all occurrences of its string, and the string grows neither way without losing one. The exception is
+    where it runs into a passage that has more occurrences: that is a group of its own, and this one may stop there.
+    Reporting such passages again inside every longer repeat would take space quadratic in their length.
     """
     keyed = _keyed(docs)
-    found = _search(keyed, min_length, True, stretches_per_anchor).distinct()
+    found = _stitched(materialize(_search(keyed, min_length, True, stretches_per_anchor).distinct()))
     return splittable_join(keyed.drop("bytes"), found, ["key"]).select("group", "length", "doc_id", "start")
 
 

@@ -19,7 +19,8 @@ from duskwatt.llm.bpe import DEFAULT_TOKENIZER, ID, Codec, decode_documents, enc
 from duskwatt.llm.bpe_automaton import compile_merges
 from tests.llm.texts import ODD_DOCS, plan_of, prose, rows_in
 
-AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "'", " ", "\n", "e\u0301", "İ", "ΑΣ", "각", "\u11a8", "Å"]
+AWKWARD = ["<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "'s", "'LL", "'", " ", "\n"]
+AWKWARD += ["e\u0301", "İ", "ΑΣ", "각", "\u11a8", "Å"]
 
 
 def tokenizer_path(name=DEFAULT_TOKENIZER):

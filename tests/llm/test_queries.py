@@ -124,7 +124,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, docs_of):
 
 def test_the_pipeline_packs_what_its_stages_leave(spark, tmp_path):
     ids, texts = zip(*planted_corpus(), strict=True)
-    pq.write_table(pa.table({"doc_id": ids, "text": texts, "source": ["web"] * len(ids)}), tmp_path / "documents.parquet")
+    table = pa.table({"doc_id": ids, "text": texts, "source": ["web"] * len(ids)})
+    pq.write_table(table, tmp_path / "documents.parquet")
     library, expected = Tokenizer.from_file(tokenizer_path()), Counter()
     for doc_id, text in [*planted_corpus()[:20], (23, f"{prose(23)} token=[REDACTED]")]:
         expected[doc_id, zlib.crc32(np.array([*library.encode(text, add_special_tokens=False).ids, 1], ID))] += 1

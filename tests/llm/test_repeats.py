@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -100,3 +99,17 @@ def test_a_group_lists_every_occurrence_of_its_string(docs_of):
     for (_, string), places in groups.items():
         assert len(string) >= 200 and len(places) > 1
         assert places == {(n, text.index(string)) for n, text in texts.items() if string in text}
+
+
+def test_a_long_passage_is_one_group_of_its_whole_length(docs_of):
+    passage, short, copy = prose(1, 900), prose(2, 60), prose(3)
+    rows = [(1, f"a{passage}b{short}"), (2, f"cc{passage}d{passage}"), (3, f"{passage}e{short}f"), (4, copy), (5, copy)]
+    groups = defaultdict(set)
+    for row in repeat_groups(docs_of(rows)).collect():
+        groups[row.group, row.length].add((row.doc_id, row.start))
+    size = len(passage)
+    assert sorted((length, sorted(places)) for (_, length), places in groups.items()) == [
+        (len(short), [(1, size + 2), (3, size + 1)]),
+        (len(copy), [(4, 0), (5, 0)]),
+        (size, [(1, 1), (2, 2), (2, size + 3), (3, 0)]),
+    ]
