@@ -28,7 +28,14 @@ def _feeder_load(run: Invocation, rows: DataFrame) -> StreamJob:
 
 
 def _of_changes(track: Callable[..., StreamJob]) -> tuple[str, Callable]:
-    return "connection_changes", lambda run, rows: track(run.warehouse, rows, rules=run.rules, buckets=run.options.buckets)
+    def job_for(run: Invocation, rows: DataFrame) -> StreamJob:
+        return track(run.warehouse, rows, rules=run.rules, buckets=run.options.buckets)
+
+    return "connection_changes", job_for
+
+
+def _change_bursts(run: Invocation, rows: DataFrame) -> StreamJob:
+    return billing.track_change_bursts(run.warehouse, rows, rules=run.rules)
 
 
 # For each stream, the table whose rows arrive and how the job is made.
@@ -38,7 +45,7 @@ _STREAMS = {
     "current_rates": ("rate_history", _current_rates),
     "connection_state": _of_changes(billing.track_connection_state),
     "daily_changes": _of_changes(billing.track_daily_changes),
-    "change_bursts": _of_changes(billing.track_change_bursts),
+    "change_bursts": ("connection_changes", _change_bursts),
 }
 
 
