@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: quality, exact copies, near copies, secrets, packing.
 
 Each stage takes all that the one before kept, and all but the last return the columns of `documents`. Rows with a
-null, empty or short text go in the first stage, and repeated rows in the second. An empty table gives no sequences.
+null, empty or short text go in the first stage, and repeated rows in the second. Every stage also takes such rows on
+its own, as its operator's docstring says, reads texts whole however long, and gives no rows for an empty table. The
+first four pass further columns through untouched, whatever their names and whether or not they are null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
