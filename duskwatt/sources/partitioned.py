@@ -129,7 +129,11 @@ class KeyedTable(PartitionedTable):
     def overwrite(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Replace all rows, and if asked the number of buckets."""
         self._properties["buckets"] = buckets or self._properties["buckets"]
-        self.replace_parts(self._by_bucket(rows), _PART)
+        try:
+            self.replace_parts(self._by_bucket(rows), _PART)
+        except BaseException:
+            self._properties |= self._current().properties
+            raise
 
     def upsert(self, rows: DataFrame) -> None:
         """Let `rows` take the place of the stored rows with their keys."""

@@ -128,6 +128,15 @@ def test_buckets_multiply_as_a_table_grows(spark, tmp_path, monkeypatch):
     assert numbers(table.read()) == list(range(20_001))
 
 
+def test_a_failed_change_of_buckets_leaves_keys_where_they_are_looked_for(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], buckets=2)
+    table.overwrite(spark.range(20))
+    with pytest.raises(PySparkException):
+        table.overwrite(spark.range(20).where("assert_true(id < 5) IS NULL"), buckets=50)
+    table.upsert(spark.range(3))
+    assert (table.parts(), numbers(table.read())) == ([0, 1], list(range(20)))
+
+
 def test_a_long_running_writer_keeps_just_its_last_two_versions(spark, tmp_path):
     PartitionedTable(spark, str(tmp_path), spark.range(0).schema).replace_part(0, spark.range(1))
     table = PartitionedTable(spark, str(tmp_path), spark.range(0).schema)
