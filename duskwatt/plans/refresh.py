@@ -148,8 +148,13 @@ def refresh(
         partial(load_seeds, warehouse, sources),
     )
     Outcome(month, loads).or_raise()
-    model = publish_layers(warehouse, rules)
-    return replace(outcome_of(build, warehouse, model, month, populations, progress), loads=loads).or_raise()
+    model = LightingModel.from_warehouse(warehouse, rules)
+    built, _ = side_by_side(
+        warehouse.spark,
+        partial(outcome_of, build, warehouse, model, month, populations, progress),
+        partial(publish_layers, warehouse, rules),
+    )
+    return replace(built, loads=loads).or_raise()
 
 
 def outcome_of(job: Callable[..., Outcome], *arguments, **options) -> Outcome:
