@@ -88,14 +88,14 @@ def track_daily_changes(
 
 
 def track_change_bursts(
-    warehouse: Warehouse, changes: DataFrame, gap_minutes: int = 30, rules: Rules = DEFAULT_RULES
+    warehouse: Warehouse, changes: DataFrame, gap_minutes: int = 30, rules: Rules = DEFAULT_RULES, by_day: bool = False
 ) -> StreamJob:
     """Group each location's edits into bursts, which a pause of more than `gap_minutes` ends.
 
     What is stored is one summary per location and clock slot of that length. Edits within a slot are always
     one burst, a late edit changes just its own slot, and even the busiest location has no more rows than
-    the calendar has slots. Slots are stored by day, so a batch rewrites only the days on which its edits
-    were made. Reading joins neighbouring slots up.
+    the calendar has slots. Storing slots `by_day` has a batch rewrite only the days of its edits, which suits
+    a live log but not a backfill. Reading joins neighbouring slots up.
     """
     edits = filter_prefix(changes, rules).where(has_both_ids()).select(
         "change_id", rules.key("location_id").alias("location_key"), "changed_at", is_delete().alias("is_delete")
@@ -112,7 +112,7 @@ def track_change_bursts(
         .withColumn("slot", F.col("window.start"))
         .drop("window")
     )
-    day = F.unix_date(cast_date("slot"))
+    day = F.unix_date(cast_date("slot")) if by_day else None
     job = keep_aggregate(warehouse, "change_slots", slots, ["location_key", "slot"], part=day)
     return replace(job, read=lambda: _join_slots(job.read(), gap_minutes))
 

@@ -130,7 +130,7 @@ def test_a_late_edit_joins_two_bursts(warehouse, inbox):
 
 def test_a_batch_of_edits_leaves_the_bursts_of_other_days_alone(warehouse, inbox):
     stream, deliver = inbox("connection_changes")
-    job = billing.track_change_bursts(warehouse, stream)
+    job = billing.track_change_bursts(warehouse, stream, by_day=True)
     deliver(*(change(day, datetime(2025, 4, day)) for day in range(1, 6)))
     job.catch_up()
     files = set(job.read().inputFiles())
