@@ -88,7 +88,7 @@ def track_daily_changes(
 
 
 def track_change_bursts(
-    warehouse: Warehouse, changes: DataFrame, gap_minutes: int = 30, rules: Rules = DEFAULT_RULES, by_day: bool = False
+    warehouse: Warehouse, changes: DataFrame, gap_minutes: int = 30, rules: Rules = DEFAULT_RULES, by_day: bool = True
 ) -> StreamJob:
     """Group each location's edits into bursts, which a pause of more than `gap_minutes` ends.
 

@@ -49,5 +49,6 @@ def stream_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_change_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits to each location's lights grouped into sittings, so that bulk edits stand out before a run."""
-    job = partial(billing.track_change_bursts, Warehouse.scratch(spark))
+    # Every delivery of a replay has edits of every day, so parts by day would only multiply the files.
+    job = partial(billing.track_change_bursts, Warehouse.scratch(spark), by_day=False)
     return replay(read_table(spark, data_dir, "connection_changes"), job)

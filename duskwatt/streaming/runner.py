@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from duskwatt.sources.folders import Folder
-from duskwatt.sources.partitioned import KeyedTable
+from duskwatt.sources.partitioned import KeyedTable, buckets_for
 from duskwatt.sources.scratch import scratch_path
 from duskwatt.sources.warehouse import LIVE, Warehouse
 
@@ -109,6 +109,9 @@ def replay(rows: DataFrame, job_for: Callable[[DataFrame], StreamJob], deliverie
 
     Rows are dealt out in turn, so they arrive far out of order. The job stops after each delivery and
     resumes from its checkpoint for the next, as it does when a scheduler starts it now and then.
+
+    Each batch opens and commits a state store per shuffle partition, however few rows it has. So unless the
+    session sets their number, it follows from the size of the table.
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_path(spark, "replay"))
@@ -116,8 +119,10 @@ def replay(rows: DataFrame, job_for: Callable[[DataFrame], StreamJob], deliverie
     dealt.write.partitionBy("delivery").parquet(folder / "waiting")
     folder.make("arrived")
     job = job_for(watch_folder(spark, folder / "arrived", rows.schema))
-    for name in folder.names("waiting"):
-        if name.startswith("delivery="):
-            folder.move(f"waiting/{name}", folder / f"arrived/{name.removeprefix('delivery=')}")
-            job.catch_up()
+    stores = max(buckets_for(rows), spark.sparkContext.defaultParallelism)
+    with _unless_set(spark, {"spark.sql.shuffle.partitions": str(stores)}):
+        for name in folder.names("waiting"):
+            if name.startswith("delivery="):
+                folder.move(f"waiting/{name}", folder / f"arrived/{name.removeprefix('delivery=')}")
+                job.catch_up()
     return job.read()

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from duskwatt.schemas import TABLES
 from duskwatt.sources.partitioned import KeyedTable
 from duskwatt.sources.tables import read_table
 from duskwatt.streaming import billing, inventory
-from duskwatt.streaming.runner import watch_folder
+from duskwatt.streaming.runner import replay, watch_folder
 from tests.compare import rows_of
 from tests.town import connection, light, town
 
@@ -130,7 +131,7 @@ def test_a_late_edit_joins_two_bursts(warehouse, inbox):
 
 def test_a_batch_of_edits_leaves_the_bursts_of_other_days_alone(warehouse, inbox):
     stream, deliver = inbox("connection_changes")
-    job = billing.track_change_bursts(warehouse, stream, by_day=True)
+    job = billing.track_change_bursts(warehouse, stream)
     deliver(*(change(day, datetime(2025, 4, day)) for day in range(1, 6)))
     job.catch_up()
     files = set(job.read().inputFiles())
@@ -158,3 +159,18 @@ def test_starting_a_stream_leaves_the_session_settings_alone(spark, warehouse, i
     before = spark.conf.getAll
     billing.track_daily_changes(warehouse, inbox("connection_changes")[0]).catch_up()
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("partitions", [None, 2])
+def test_a_replay_has_a_state_store_per_core_unless_the_session_says_otherwise(
+    spark, warehouse, folder_of, configure, tmp_path, partitions
+):
+    setting = "spark.sql.shuffle.partitions"
+    configure({setting: partitions or 1})
+    if not partitions:
+        spark.conf.unset(setting)
+    changes = read_table(spark, folder_of(connection_changes=[change(1, at(5))]), "connection_changes")
+    assert replay(changes, partial(billing.track_daily_changes, warehouse)).count() == 1
+    stores = list(tmp_path.glob("warehouse/**/state/0/[0-9]*"))
+    assert len(stores) == (partitions or spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(setting, None) == (partitions and str(partitions))
