@@ -75,22 +75,32 @@ def duplicate_connections(billing_connections: DataFrame, rules: Rules = DEFAULT
     )
 
 
-def _on_one_side_only(keys: Sequence[str], sides: Mapping[str, DataFrame]) -> DataFrame:
-    """The non-null keys that only one of two tables has, labelled as that side's problem."""
-    (first_problem, first), (second_problem, second) = sides.items()
-    tagged = first.select(*keys, F.lit(True).alias("is_first")).union(second.select(*keys, F.lit(False)))
-    counted = (
-        tagged.dropna(subset=list(keys))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("source_rows"), F.count_if("is_first").alias("in_first"))
-    )
-    in_first = F.col("in_first")
-    problem = F.when(in_first == F.col("source_rows"), first_problem).when(in_first == 0, second_problem)
-    return counted.select(problem.alias("problem"), *keys, "source_rows").where(F.col("problem").isNotNull())
+# The references between tables: their key, and the problem if only the first or only the second table has it.
+_REFERENCES = {
+    "pair": (PAIR, "connection_without_history", "history_without_connection"),
+    "equipment": (["equipment_key"], "connection_without_equipment", "equipment_without_connection"),
+    "rate": (["rate_key"], "unknown_rate", "unused_rate"),
+}
+_REFERENCE_KEYS = [*PAIR, "rate_key"]
+
+
+def _mentions(rows: DataFrame, **is_first: bool) -> DataFrame:
+    """Each row once for every named reference whose key it has, and whether it is in that reference's first table."""
+
+    def mention(reference: str) -> Column:
+        keys, unnamed = _REFERENCES[reference][0], F.lit(None).cast("string")
+        values = [(F.col(key) if key in keys else unnamed).alias(key) for key in _REFERENCE_KEYS]
+        fields = F.struct(F.lit(reference).alias("reference"), F.lit(is_first[reference]).alias("is_first"), *values)
+        return F.when(~reduce(or_, map(F.isnull, keys)), fields)
+
+    return rows.select(F.inline(F.array(*map(mention, is_first)))).where("reference IS NOT NULL")
 
 
 def orphans(connections: DataFrame, equipment: DataFrame, history: DataFrame, rate_wattage: DataFrame) -> DataFrame:
-    """Keys that one table has and its counterpart lacks, with the number of rows that carry each."""
+    """Keys that one table has and its counterpart lacks, with the number of rows that carry each.
+
+    Each table is read once, and all references are counted by one aggregate.
+    """
 
     def located(rows: DataFrame) -> DataFrame:
         return with_pair_keys(rows.where(F.col("location_id").isNotNull()))
@@ -98,14 +108,23 @@ def orphans(connections: DataFrame, equipment: DataFrame, history: DataFrame, ra
     connections, history = located(connections), located(history).withColumn("rate_key", match_key("rate_code"))
     listed = equipment.select(match_key("equipment_id").alias("equipment_key"))
     rates = rate_wattage.select(match_key("bill_rate").alias("rate_key"))
+    mentions = [
+        _mentions(connections, pair=True, equipment=True),
+        _mentions(history, pair=False, rate=True),
+        _mentions(listed, equipment=False),
+        _mentions(rates, rate=False),
+    ]
+    counted = (
+        union_all(mentions)
+        .groupBy("reference", *_REFERENCE_KEYS)
+        .agg(F.count("*").alias("source_rows"), F.count_if("is_first").alias("in_first"))
+    )
     problems = [
-        _on_one_side_only(PAIR, {"connection_without_history": connections, "history_without_connection": history}),
-        _on_one_side_only(
-            ["equipment_key"], {"connection_without_equipment": connections, "equipment_without_connection": listed}
-        ),
-        _on_one_side_only(["rate_key"], {"unknown_rate": history, "unused_rate": rates}),
+        F.when(F.col("reference") == reference, F.when(F.col("in_first") > 0, first).otherwise(second))
+        for reference, (_, first, second) in _REFERENCES.items()
     ]
-    return union_all(problems).select("problem", *PAIR, "rate_key", "source_rows")
+    one_sided = counted.where("in_first IN (0, source_rows)")
+    return one_sided.select(F.coalesce(*problems).alias("problem"), *_REFERENCE_KEYS, "source_rows")
 
 
 def status_date_conflicts(connections: DataFrame, as_of: date, rules: Rules = DEFAULT_RULES) -> DataFrame:

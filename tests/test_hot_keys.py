@@ -130,6 +130,11 @@ def test_the_checks_read_the_history_once_and_count_just_their_failing_rows(spar
             assert failures[check.name] == check.failing_rows(model, 3).count() > 0
 
 
+def test_the_search_for_orphans_reads_each_table_once(spark, odd_dir, plan_of):
+    plan = plan_of(named_queries()["billing_orphans"](spark, odd_dir), "formatted")
+    assert sum(line.startswith("Location") for line in plan.splitlines()) == 4
+
+
 def test_the_street_mart_neither_shuffles_the_inventory_nor_reads_unused_columns(spark, sample_dir, plan_of):
     plan = plan_of(LightingModel.from_folder(spark, sample_dir).mart(STREET, 3), "formatted")
     main_plan = plan.split("===== Subqueries =====")[0]
