@@ -1,22 +1,24 @@
 """Near-duplicate detection by SuperMinHash: signatures, bands, verification on full sets, and union-find.
 
 Words are split at ASCII white space, with A-Z in lower case. Texts that share a band's bucket are candidates, and
-every candidate pair ends up verified or already connected. Yet pairs are never listed:
+every candidate pair ends up verified, ruled out exactly or already connected. Yet pairs are never listed:
 
 1. Equal texts count once, and texts that share no bucket are done without being shuffled.
 2. Candidates that share a bucket with the same least text are a family. A family is dealt into blocks of bounded size,
    which tasks verify on their own. The roots of a large family's blocks then meet in blocks again, so a crowd of near
    copies costs linear work.
-3. In a bucket that still has several components, the texts outside its largest one meet the rest, block by block.
+3. In a bucket that still has several components, the strays outside its largest one meet the rest, block by block.
+4. Buckets with more than a block of strays, as a common template makes them, come last. Each of their texts first
+   counts the shingles that it shares with any other component, and one with too few for a link meets nobody.
 """
 
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duskwatt.llm.batches import map_slices
+from duskwatt.llm.batches import map_slices, offsets_of
 from duskwatt.llm.bloom import BloomFilter, without
 from duskwatt.llm.columns import content_key, id_and_text, or_empty
 from duskwatt.llm.superminhash import Similarity, band_keys, link_block, shingle_sets, signatures
@@ -41,9 +43,13 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return signed.withColumn("row", F.monotonically_increasing_id())
 
 
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + _TEXT_WEIGHT)
+
+
 def _dealt(texts: DataFrame, keys: list[str], seed: int, block_shingles: int) -> DataFrame:
     """Give the texts of each key a `block`, out of as many `parts` as their weight needs."""
-    parts = F.ceil(F.sum(F.col("n_shingles") + _TEXT_WEIGHT) / block_shingles).alias("parts")
+    parts = F.ceil(_weight() / block_shingles).alias("parts")
     sized = salted_join(texts.drop("parts"), texts.groupBy(*keys).agg(parts, salts_used("node")), keys, "node")
     return sized.withColumn("block", F.xxhash64(*keys, F.pmod(F.xxhash64("node", F.lit(seed)), F.col("parts"))))
 
@@ -80,26 +86,60 @@ def _family_links(corpus: DataFrame, similarity: Similarity, block_shingles: int
         blocks, before = _dealt(roots, ["family"], level, block_shingles), left
 
 
-def _open_tiles(labelled: DataFrame, block_shingles: int) -> DataFrame:
-    """The `node`s that have to meet in each `tile`, which is one block of stray texts and one other `block`."""
+def _open_seats(labelled: DataFrame, block_shingles: int) -> DataFrame:
+    """A row for each `node` in each `bucket` that may hold a link between components.
+
+    It says whether the text is a `stray` there, whether the bucket is `crowded` with strays, and the number of
+    shingles of the bucket's `shortest` text.
+    """
     members = labelled.select("*", F.explode("buckets").alias("bucket")).drop("buckets")
     factions = members.groupBy("bucket", "component").agg(
-        F.sum("centrality").alias("weight"), F.min("block").alias("low"), F.max("block").alias("high")
+        F.sum("centrality").alias("centrality"),
+        _weight().alias("weight"),
+        F.min("n_shingles").alias("shortest"),
+        F.min("block").alias("low"),
+        F.max("block").alias("high"),
     )
+    largest = F.max(F.struct("centrality", "component", "weight"))
     unsettled = (
         factions.groupBy("bucket")
         .agg(
-            F.max(F.struct("weight", "component"))["component"].alias("largest"),
+            largest["component"].alias("largest"),
+            (F.sum("weight") - largest["weight"] > block_shingles).alias("crowded"),
+            F.min("shortest").alias("shortest"),
             ((F.count("*") > 1) & (F.min("low") != F.max("high"))).alias("is_open"),
         )
         .where("is_open")
     )
-    is_stray = F.bool_or(F.col("component") != F.col("largest"))
-    involved = materialize(
-        splittable_join(members, unsettled, ["bucket"])
-        .groupBy("node", "family", "n_shingles")
-        .agg(is_stray.alias("stray"), F.collect_list("bucket").alias("buckets"))
-    )
+    seats = splittable_join(members, unsettled, ["bucket"]).withColumn("stray", F.col("component") != F.col("largest"))
+    return seats.select("node", "family", "n_shingles", "bucket", "stray", "crowded", "shortest")
+
+
+def _within_reach(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats of those `texts` that share enough shingles with other components to be linked with one.
+
+    A text shares no more with any one partner than with all of them together, and no partner is shorter than the
+    bucket's shortest text. That bounds the Jaccard index from above, so no link is lost.
+    """
+    width, percent = similarity.width, similarity.percent
+
+    def shingled(rows: pa.RecordBatch) -> dict:
+        shingles, sizes = shingle_sets(rows["text"], width)
+        return {"shingles": pa.ListArray.from_arrays(offsets_of(sizes), shingles.view("int64"))}
+
+    sets = materialize(map_slices(texts, "text", shingled, "node long, component long, shingles array<long>"))
+    uses = sets.select("node", "component", F.explode("shingles").alias("shingle"))
+    holders = uses.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("several"))
+    common = splittable_join(uses, materialize(holders.where("several")), ["shingle"], "semi")
+    counted = seats.join(common.groupBy("node").agg(F.count("*").alias("common")), "node")
+    least_union = F.col("n_shingles") + F.greatest(F.col("shortest") - F.col("common"), F.lit(0))
+    return counted.where(100 * F.col("common") >= percent * least_union)
+
+
+def _tiles(seats: DataFrame, block_shingles: int) -> DataFrame:
+    """The `node`s that have to meet in each `tile`, which is one block of stray texts and one other `block`."""
+    per_text = seats.groupBy("node", "family", "n_shingles")
+    involved = materialize(per_text.agg(F.bool_or("stray").alias("stray"), F.collect_list("bucket").alias("buckets")))
     cells = (
         _dealt(involved, ["family", "stray"], 0, block_shingles)
         .select("node", "block", "stray", F.explode("buckets").alias("bucket"))
@@ -120,6 +160,18 @@ def _merged(labelled: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(renamed.withColumn("component", F.coalesce("whole", "component")).drop("whole"))
 
 
+def _bridged(components: DataFrame, tiles: DataFrame, corpus: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge the components between which the `tiles` hold a link."""
+    tiles, number = materialize_counted(splittable_join(tiles, components, ["node"]))
+    if not number:
+        return components
+    roots = _verified(splittable_join(tiles, corpus.drop("block"), ["node"]), similarity).where("node != root")
+    ends = splittable_join(roots, components, ["node"]).select("component", F.col("root").alias("node")).distinct()
+    bridges = splittable_join(ends, components.toDF("node", "other"), ["node"]).where("component != other")
+    bridges, number = materialize_counted(bridges.select("component", "other"))
+    return _merged(components, bridges) if number else components
+
+
 def _components(docs: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """The `component` of each `node` that has a candidate."""
     candidates, number = materialize_counted(_candidates(texts))
@@ -133,14 +185,15 @@ def _components(docs: DataFrame, texts: DataFrame, similarity: Similarity, block
     apart = corpus.drop("text").withColumn("component", F.col("node"))
     labelled = _merged(apart, _family_links(corpus, similarity, block_shingles))
     components = labelled.select("node", "component")
-    tiles, number = materialize_counted(splittable_join(_open_tiles(labelled, block_shingles), components, ["node"]))
+    seats, number = materialize_counted(_open_seats(labelled, block_shingles))
     if not number:
         return components
-    roots = _verified(splittable_join(tiles, corpus.drop("block"), ["node"]), similarity).where("node != root")
-    ends = splittable_join(roots, components, ["node"]).select("component", F.col("root").alias("node")).distinct()
-    bridges = splittable_join(ends, components.toDF("node", "other"), ["node"]).where("component != other")
-    bridges, number = materialize_counted(bridges.select("component", "other"))
-    return _merged(components, bridges) if number else components
+    components = _bridged(components, _tiles(seats.where("NOT crowded"), block_shingles), corpus, similarity)
+    crowds = seats.where("crowded")
+    if crowds.isEmpty():
+        return components
+    seated = corpus.select("node", "text").join(components.join(crowds, "node", "semi"), "node")
+    return _bridged(components, _tiles(_within_reach(crowds, seated, similarity), block_shingles), corpus, similarity)
 
 
 def near_duplicates(

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from duskwatt.llm import near_dedup
 from duskwatt.llm.near_dedup import drop_near_duplicates, near_duplicates
 from duskwatt.llm.superminhash import SLOTS, Similarity, signatures
 from tests.llm.texts import ODD_DOCS, assert_passed_through, made_up_words, prose, rows_in
@@ -60,6 +61,39 @@ def test_groups_equal_those_of_all_pairs_however_small_the_blocks(docs_of, block
     assert rows_in(found, *COLUMNS) == by_all_pairs(rows, 3, 85)
 
 
+def templated_corpus(size):
+    """Texts that are four fifths template and so not linked, every fifth of them with a near copy."""
+    random = Random(5)
+    template = made_up_words(random, 160)
+    texts = [template + made_up_words(random, 40) for _ in range(size)]
+    texts += [edited(random, words, 2) for words in texts[::5]]
+    return [(n, " ".join(words)) for n, words in enumerate(texts)]
+
+
+def test_texts_that_share_only_a_template_do_not_all_meet(docs_of, monkeypatch):
+    verified, loads = near_dedup._verified, []
+
+    def counting(tiles, similarity):
+        loads.append(tiles.count())
+        return verified(tiles, similarity)
+
+    monkeypatch.setattr(near_dedup, "_verified", counting)
+    rows = templated_corpus(500)
+    found = near_duplicates(docs_of(rows), Similarity(3, 85), block_shingles=12_000)
+    assert rows_in(found, *COLUMNS) == by_all_pairs(rows, 3, 85)
+    # These texts fill 60 blocks, and each of them shares a bucket with nearly every block.
+    assert sum(loads) < 4 * len(rows)
+
+
+def test_a_link_right_at_the_threshold_is_found_in_a_crowd(docs_of):
+    template = [f"t{n}" for n in range(170)]
+    endings = [[f"e{n}x{at}" for at in range(16)] for n in range(150)]
+    endings += [[f"a{at}" for at in range(15)], [f"b{at}" for at in range(15)]]
+    rows = [(n, " ".join(template + ending)) for n, ending in enumerate(endings)]
+    found = near_duplicates(docs_of(rows), Similarity(1, 85), block_shingles=5_000)
+    assert rows_in(found.where("NOT kept"), "doc_id", "component_id") == Counter([(151, 150)])
+
+
 def test_the_threshold_is_exact_and_odd_rows_are_defined(docs_of):
     words, long = [f"w{n}" for n in range(22)], prose(1, 150_000)
     rows = [(1, " ".join(words)), (2, " ".join(words[:19])), (3, " ".join(words[4:]))]
