@@ -8,7 +8,8 @@ blocks, and a one-word paragraph stays with its neighbours.
 3. Smooth: scores spread over the tree of paths, freely among headings, lists and tables, weakly through layout boxes.
 4. Threshold: paths near the best score are content, unless they are mostly links.
 
-Scores are weighted by what the markup says: where the headline is, and what is named an article or furniture.
+Scores are weighted by what the markup says: where the headline is, and what is named an article or furniture. Where
+a headline stands in an article or a main element, what lies outside weighs as little as furniture does.
 Pages are independent, so nothing is shuffled.
 """
 
@@ -34,6 +35,14 @@ _FURNITURE_WORDS = frozenset(
     " complementary widget related share social newsletter subscribe signup login search cookie cookies consent notice"
     " alert popup modal dialog comment comments reply replies discussion".split()
 )
+# The same where words are run together, as in "commentlist".
+_FURNITURE_STEMS = re.compile(
+    "comment(?!ary)|sidebar|footer|advert|cookie|newsletter|breadcrumb|disqus|nav$|^ad(?:box|slot|unit|sense|sby)"
+)
+# The words that make a header the story's own, and the classes that describe an element without naming it.
+_STORY_WORDS = frozenset("article entry post story".split())
+_DESCRIPTION = re.compile(r"(?<!\S)(?:category|tag|has|with|no)[-_]\S+")
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BOX_TAGS = frozenset("div section article main center".split()) | _FURNITURE_TAGS
 _EXHIBIT_TAGS = frozenset("pre table blockquote figure".split())
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？؟،।]")
@@ -52,6 +61,7 @@ class _Path:
     tag: str = "html"
     is_box: bool = False
     in_article: bool = False
+    in_headed: bool = False
     furniture: int = 0
     nearness: float = 1.0
     elements: int = 0
@@ -67,6 +77,11 @@ class _Path:
         weight = self.nearness * _FURNITURE_WEIGHT**self.furniture * (_ARTICLE_WEIGHT if self.in_article else 1)
         return (totals * ratios**2) ** (1 / 6) * weight
 
+    def is_prose(self) -> bool:
+        """Whether it is mostly unlinked text, or of a kind that belongs to the article even as a link."""
+        in_running_text = self.in_article and (self.tag == "p" or self.tag in _HEADING_TAGS)
+        return 2 * self.linked <= self.length or self.tag == "h1" or in_running_text
+
     def passed_up(self) -> float:
         """Boxes that repeat are the paragraphs or sections of their parent, and keep nothing from it."""
         return self.score * (_THROUGH_BOX if self.is_box and self.elements == 1 else 1)
@@ -86,6 +101,15 @@ def _headline(page: Outline) -> tuple[Element | None, Element | None]:
     return headline, stories[headline][1]
 
 
+def _headed(page: Outline) -> set[Element]:
+    """For each `h1`, the innermost article or main element around it."""
+    around = {page.root: None}
+    for element in page.elements[1:]:
+        is_landmark = {element.tag, element.attributes.get("role")} & {"article", "main"}
+        around[element] = element if is_landmark else around[element.parent]
+    return {around[element] for element in page.elements if element.tag == "h1" and element.blocks} - {None}
+
+
 def _wrappers(page: Outline) -> set[Element]:
     """The `div`s that are no part of the layout: those around just an exhibit, or around each paragraph of a run."""
     inner = [each for each in page.elements[1:] if each.parent.tag == "div" and each.blocks == each.parent.blocks > 0]
@@ -98,10 +122,24 @@ def _wrappers(page: Outline) -> set[Element]:
     return in_runs | {each.parent for each in inner if each.tag in _EXHIBIT_TAGS}
 
 
-def _is_furniture(element: Element, words: frozenset[str], in_article: bool) -> bool:
-    marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
+def _name_words(tag: str, given: dict[str, str]) -> frozenset[str]:
+    """The words of an element's classes, role and id. A heading's id merely spells its text."""
+    telling = ("class", "role") if tag in _HEADING_TAGS else ("class", "role", "id")
+    names = " ".join(given.get(name, "") for name in telling)
+    return frozenset(map(str.lower, _NAME_WORDS.findall(_DESCRIPTION.sub("", names))))
+
+
+def _furniture_marks(words: frozenset[str]) -> set[str]:
+    marks = {word for word in words if word in _FURNITURE_WORDS or _FURNITURE_STEMS.search(word)}
+    return marks - {"header"} if words & _STORY_WORDS else marks
+
+
+def _is_furniture(element: Element, words: frozenset[str], parent: _Path) -> bool:
+    marks = _furniture_marks(words | ({element.tag} & _FURNITURE_TAGS))
     # An article's own header holds its headline, and an article inside another is a comment on it.
-    return bool(marks - {"header"} or element.tag == "article") if in_article else bool(marks)
+    if parent.in_article or parent.in_headed:
+        marks.discard("header")
+    return bool(marks) or (parent.in_article and element.tag == "article")
 
 
 def _aggregate(page: Outline, story: Element | None) -> dict[Element, _Path]:
@@ -111,23 +149,24 @@ def _aggregate(page: Outline, story: Element | None) -> dict[Element, _Path]:
         around_story.add(outer)
         outer = outer.parent
     path_of, holder_of, steps, wrappers = {page.root: _Path()}, {None: None, page.root: page.root}, {}, _wrappers(page)
+    headed = _headed(page)
     for element in page.elements[1:]:
         parent, tag = path_of[element.parent], element.tag
-        names = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
-        words = frozenset(map(str.lower, _NAME_WORDS.findall(names)))
-        # A name such as "has-sidebar" on what holds the story describes the layout.
+        words = _name_words(tag, element.attributes) if element.attributes else frozenset()
+        # A name such as "sidebar-left" on what holds the story describes the layout.
         telling = words & {"header"} if element in around_story and len(words) > 1 else words
-        is_furniture = _is_furniture(element, telling, parent.in_article)
+        is_furniture = _is_furniture(element, telling, parent)
         if element in wrappers and not is_furniture:
             path_of[element], holder_of[element] = parent, holder_of[element.parent]
             continue
         is_layout = tag in ("div", "td") and element.blocks > 1
         is_box = is_layout or tag in _BOX_TAGS
-        step = (parent, tag, is_furniture, element if is_layout and not words else is_box and words)
+        step = (parent, tag, is_furniture, element in headed, element if is_layout and not words else is_box and words)
         if step not in steps:
             damps, in_article = is_box and not parent.in_article, parent.in_article or tag == "article"
             nearness = _HEADLINE_WEIGHT if element is story else parent.nearness ** (0.5 if damps else 1)
-            steps[step] = _Path(parent, tag, damps, in_article, parent.furniture + is_furniture, nearness)
+            in_headed = parent.in_headed or element in headed
+            steps[step] = _Path(parent, tag, damps, in_article, in_headed, parent.furniture + is_furniture, nearness)
         path_of[element], holder_of[element] = steps[step], element
         steps[step].elements += 1
     for block in page.blocks:
@@ -151,10 +190,13 @@ def _score(paths: list[_Path]) -> None:
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The content blocks of one page, a line each."""
-    page = Outline(html)
+    page = Outline(html, stands_apart=lambda tag, given: bool(_furniture_marks(_name_words(tag, given))))
     headline, story = _headline(page)
     path_of = _aggregate(page, story)
     paths = list(dict.fromkeys(path_of.values()))
+    if headline and path_of[headline].in_headed and not path_of[headline].furniture:
+        for path in paths:
+            path.furniture += not path.in_headed
     _score(paths)
     best = max(paths, key=lambda path: path.score * path.fused() ** 0.5)
     content = {
@@ -162,7 +204,7 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         for path in paths
         if path.score >= max(threshold * best.score, _LEAST_SCORE)
         and path.furniture <= best.furniture
-        and (2 * path.linked <= path.length or path.tag == "h1" or (path.tag == "p" and path.in_article))
+        and path.is_prose()
     }
     # A headline is too short to score, and often has a box of its own beside the text that it heads.
     heads_best = headline and (best.nearness > 1 or headline.parent is page.root)

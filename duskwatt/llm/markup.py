@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -28,6 +28,10 @@ _BLOCK = frozenset(
     " tr ul".split()
 )
 
+# Inline elements that pages also use as boxes, and the elements directly inside which they do.
+_INLINE_BOXES = frozenset("span ins small".split())
+_CONTAINERS = frozenset("html main article section div".split())
+
 # The open elements that a start tag ends, and the elements that shield them from it.
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -96,10 +100,13 @@ def _is_hidden(source: str) -> bool:
 
 
 class Outline:
-    """A page's block-level `elements`, parents first, and its non-empty text `blocks` in page order."""
+    """A page's block-level `elements`, parents first, and its non-empty text `blocks` in page order.
+
+    An inline element between blocks counts as a block itself if `stands_apart` says so of its tag and attributes.
+    """
 
-    def __init__(self, html: str):
-        self.root = Element("html", {}, None)
+    def __init__(self, html: str, stands_apart: Callable[[str, dict[str, str]], bool] = lambda tag, given: False):
+        self.root, self._stands_apart = Element("html", {}, None), stands_apart
         self.elements, self.blocks = [self.root], []
         # Each open tag, the block-level element that it is or is in, and whether it is in a link and out of sight.
         self._stack = [("html", self.root, False, False)]
@@ -139,8 +146,14 @@ class Outline:
         while 0 < depth < len(self._stack):
             self._depths[self._stack.pop()[0]].pop()
 
+    def _is_inline_box(self, tag: str, source: str) -> bool:
+        if tag not in _INLINE_BOXES or self._stack[-1][0] not in _CONTAINERS or source.endswith("/"):
+            return False
+        return not (self._parts and self._parts[-1].strip()) and self._stands_apart(tag, attributes(source))
+
     def _open(self, tag: str, source: str) -> None:
-        if tag in _BLOCK:
+        is_block = tag in _BLOCK or self._is_inline_box(tag, source)
+        if is_block:
             self._close("p")
             if tag in _IMPLIED_ENDS:
                 ended, shields = (self._depth(*tags) for tags in _IMPLIED_ENDS[tag])
@@ -150,7 +163,7 @@ class Outline:
         if tag in _VOID or (tag in _SILENT and source.endswith("/")):
             return
         _, element, in_link, unseen = self._stack[-1]
-        if tag in _BLOCK:
+        if is_block:
             element = Element(tag, attributes(source) if source else {}, element)
             self.elements.append(element)
         self._depths[tag].append(len(self._stack))
@@ -159,7 +172,8 @@ class Outline:
 
     def _close(self, tag: str) -> None:
         depth = self._depths[tag][-1]
-        if tag in _BLOCK:
+        is_block = tag in _BLOCK or (depth > 0 and self._stack[depth][1] is not self._stack[depth - 1][1])
+        if is_block:
             self._end_block()
-        if tag in _BLOCK or self._stack[depth][1] is self._stack[-1][1]:
+        if is_block or self._stack[depth][1] is self._stack[-1][1]:
             self._pop_to(depth)

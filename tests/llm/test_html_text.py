@@ -69,6 +69,35 @@ def test_markup_is_read_as_a_browser_shows_it(html, text):
     assert main_text(html) == text
 
 
+HEAD, BODY = "<h1>Title</h1>", prose(4, 50)
+STORY = f"{HEAD}<p>{BODY}</p>"
+
+# Pages whose names and landmarks mislead, each with the blocks that follow its headline.
+MISLEADING = {
+    "a long box beside a short article": (f"<article>{HEAD}<p>Yes.</article><div><p>{prose(5)}</div>", ["Yes."]),
+    "loose notices": (f"<p>{NOTE}</p><article>{HEAD}<p>Yes.</article><div>{NOTE}</div>", ["Yes."]),
+    "the role of main": (f"<div role=main>{HEAD}<p>Yes.</div><div class=x><p>{NOTE}</div>", ["Yes."]),
+    "teasers": (f"<main><article>{STORY}</article><article><h3>Next</h3><p>{NOTE}</article></main>", [BODY]),
+    "two stories": (f"<article>{STORY}</article><article>{STORY}</article>", [BODY, "Title", BODY]),
+    "a headline in the sidebar": (f"<div>{STORY}</div><aside><article><h1>Next</h1><p>Soon.</article></aside>", [BODY]),
+    "names run together": (f"<div>{STORY}<div class=commentlist><p>{prose(5)}</div></div>", [BODY]),
+    "embedded services": (f"<article>{STORY}<div class=adslot>{NOTE}</div><div id=disqus_thread>{NOTE}", [BODY]),
+    "inline adverts": (f"<article>{STORY}<span class=ad>{NOTE}</span><ins class=ads>{NOTE}</ins><p>End", [BODY, "End"]),
+    "a comment in code": (f"<article>{STORY}<pre><span class=comment># one</span> x</pre>", [BODY, "# one x"]),
+    "a header in main": (f"<header>{NOTE}</header><main><header>{HEAD}</header><p>{BODY}</main>", [BODY]),
+    "the header of an entry": (f"<div><div class=entry-header>{HEAD}</div><div class=x><p>{BODY}</div></div>", [BODY]),
+    "a heading's id": (f"<article>{STORY}<h2 id=related-work>Related work</h2>", [BODY, "Related work"]),
+    "a linked heading": (f"<article>{STORY}<h2><a href=#two>Two</a></h2>", [BODY, "Two"]),
+    "a topic as a class": (f"<article>{HEAD}<div class='text category-social'><p>{BODY}</div>", [BODY]),
+}
+
+
+@pytest.mark.parametrize("case", MISLEADING)
+def test_names_and_landmarks_are_read_in_their_context(case):
+    html, blocks = MISLEADING[case]
+    assert main_text(html).split("\n") == ["Title", *blocks]
+
+
 @given(st.lists(st.sampled_from("< > </ <!-- --> <p> </p> <td> <li> <a <script> <div = ' \" &# x . /".split())))
 def test_broken_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
