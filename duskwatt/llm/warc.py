@@ -8,8 +8,10 @@ import gzip
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
-from functools import partial
+from io import BufferedReader
+from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
@@ -24,7 +26,7 @@ from duskwatt.llm.batches import SLICE_BYTES, map_slices
 from duskwatt.llm.bloom import BloomFilter
 from duskwatt.llm.columns import content_key, or_empty
 from duskwatt.llm.exact_dedup import first_copies, with_first_copy
-from duskwatt.llm.warc_records import DamagedArchive, Record, gzip_members, pack_record, parse_record, sha1_label
+from duskwatt.llm.warc_records import DamagedArchive, Record, pack_record, read_records, sha1_label
 from duskwatt.operators.joins import splittable_join, union_all
 from duskwatt.sources.folders import Folder
 from duskwatt.sources.scratch import materialize_counted
@@ -39,7 +41,9 @@ RECORDS = (
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNFIT_FOR_HEADER = re.compile(r"[\x00-\x20\x7f<>\s]")
 _WHOLE_NUMBER = re.compile("-?[0-9]{1,19}")
-_BLOCK_BYTES = 1 << 14
+
+# An object store renames a file by copying it, so many are renamed at once.
+_RENAMES_AT_ONCE = 32
 
 
 def _record_id(*identity: object) -> str:
@@ -109,9 +113,9 @@ def write_archives(
     members = map_slices(_planned_records(pages, min_revisit_bytes), "payload", pack, "member binary")
     members.select(F.col("member").cast("string")).write.text(path, compression="none", lineSep="\0")
     folder = Folder(pages.sparkSession, path)
-    for name in folder.names():
-        if name.endswith(".txt"):
-            folder.move(name, folder / f"{name.removesuffix('.txt')}.warc.gz")
+    written = [name for name in folder.names() if name.endswith(".txt")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(folder.move, written, (folder / f"{name.removesuffix('.txt')}.warc.gz" for name in written)))
 
 
 def _number(field: str | None) -> int | None:
@@ -135,25 +139,11 @@ def _columns(record: Record) -> dict:
     }
 
 
-def _file_rows(stream: pa.NativeFile, max_record_bytes: int) -> Iterator[dict]:
-    offset = 0
-    try:
-        for packed, content in gzip_members(iter(partial(stream.read, _BLOCK_BYTES), b""), max_record_bytes):
-            try:
-                if content:
-                    yield {"offset": offset, **_columns(parse_record(content))}
-            except DamagedArchive as damage:
-                yield {"offset": offset, "problem": str(damage)}
-            offset += packed
-    except DamagedArchive as damage:
-        yield {"offset": offset, "problem": f"{damage}; the rest of the file is unread"}
-
-
-def _opened(path: str, content: pa.Scalar) -> pa.NativeFile:
+def _opened(path: str, content: pa.Scalar) -> BinaryIO:
     if content.is_valid:
         return pa.BufferReader(content.as_buffer())
     files, location = FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
-    return files.open_input_stream(location, compression=None, buffer_size=SLICE_BYTES)
+    return BufferedReader(files.open_input_file(location), SLICE_BYTES)
 
 
 def read_archives(
@@ -169,19 +159,21 @@ def read_archives(
     gzip member starts in its `file`.
 
     Args:
-        strict: Whether damage fails the job. If not, it gives a row with just the place and the `problem`.
+        strict: Whether damage fails the job. If not, it gives a row with just the place and the `problem`, and
+            reading goes on with the file's next sound record.
         max_record_bytes: A record that inflates to more counts as damage.
         stream_from_bytes: Spark hands smaller files to the task whole. The task streams the others itself, which
             needs a store that Arrow knows too: a mounted folder, HDFS, S3, GCS or Azure.
     """
     layout = to_arrow_schema(StructType.fromDDL(RECORDS))
 
-    def read_file(name: str, stream: pa.NativeFile) -> Iterator[pa.RecordBatch]:
+    def read_file(name: str, stream: BinaryIO) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for row in _file_rows(stream, max_record_bytes):
+        for offset, found in read_records(stream, max_record_bytes):
+            row = _columns(found) if isinstance(found, Record) else {"problem": str(found)}
             if strict and "problem" in row:
-                raise DamagedArchive(f"{name} at byte {row['offset']}: {row['problem']}")
-            rows.append({"file": name, **row})
+                raise DamagedArchive(f"{name} at byte {offset}: {found}")
+            rows.append({"file": name, "offset": offset, **row})
             held += len(row.get("payload") or b"") + 512
             if held >= SLICE_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, layout)

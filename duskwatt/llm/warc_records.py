@@ -5,10 +5,17 @@ import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
+from typing import BinaryIO
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
 _INFLATE_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 14
+_LENGTH_DIGITS = 100
+
+# How every gzip member starts: two bytes of magic and the number of the deflate method.
+_MEMBER_START = b"\x1f\x8b\x08"
 
 
 class DamagedArchive(ValueError):
@@ -78,7 +85,7 @@ def parse_record(content: bytes) -> Record:
     head, _, rest = content.partition(_BLANK_LINE)
     fields = _named_fields(head)
     length = fields.get("content-length", "")
-    if not head.startswith(b"WARC/") or not length.isdecimal():
+    if not head.startswith(b"WARC/") or not length.isdecimal() or len(length) > _LENGTH_DIGITS:
         raise DamagedArchive("no record header")
     block = rest[: int(length)]
     if rest[int(length) :] != _BLANK_LINE:
@@ -91,3 +98,44 @@ def parse_record(content: bytes) -> Record:
     if fields.get("warc-type") != "revisit" and not fields.keys() & {"warc-truncated", "warc-segment-number"}:
         _verify(fields.get("warc-payload-digest"), payload, "payload")
     return Record(fields, _named_fields(http), payload)
+
+
+def _blocks_from(file: BinaryIO, offset: int) -> Iterator[bytes]:
+    file.seek(offset)
+    return iter(partial(file.read, _BLOCK_BYTES), b"")
+
+
+def _next_member(file: BinaryIO, offset: int) -> int | None:
+    """The first place from `offset` on that looks like the start of a gzip member."""
+    tail = b""
+    for block in _blocks_from(file, offset):
+        window = tail + block
+        if (at := window.find(_MEMBER_START)) >= 0:
+            return offset - len(tail) + at
+        offset, tail = offset + len(block), window[1 - len(_MEMBER_START) :]
+    return None
+
+
+def read_records(file: BinaryIO, max_bytes: int) -> Iterator[tuple[int, Record | DamagedArchive]]:
+    """Each record of an archive, or the damage in its place, with the offset of its gzip member.
+
+    Where a member cannot be inflated its end is unknown, so reading resumes at the next place that holds a sound
+    record. All that lies between is reported once.
+    """
+    offset, searching = 0, False
+    while offset is not None:
+        try:
+            for packed, content in gzip_members(_blocks_from(file, offset), max_bytes):
+                try:
+                    if content:
+                        yield offset, parse_record(content)
+                        searching = False
+                except DamagedArchive as damage:
+                    if not searching:
+                        yield offset, damage
+                offset += packed
+            return
+        except DamagedArchive as damage:
+            if not searching:
+                yield offset, damage
+            offset, searching = _next_member(file, offset + 1), True

@@ -4,12 +4,13 @@ import gzip
 import hashlib
 from base64 import b32encode
 from collections import Counter
+from io import BytesIO
 
 import pytest
 from pyspark.errors import PythonException
 
 from duskwatt.llm.warc import read_archives, write_archives
-from duskwatt.llm.warc_records import DamagedArchive, gzip_members, pack_record, parse_record
+from duskwatt.llm.warc_records import DamagedArchive, gzip_members, pack_record, parse_record, read_records
 from tests.llm.texts import prose, rows_in
 
 LOOKS_LIKE_A_RECORD = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00"
@@ -107,3 +108,41 @@ def test_damage_fails_the_job_or_is_reported_in_place(spark, tmp_path):
         (len(good + changed), b"hello", True),
         (len(good + changed + good), None, False),
     ]
+
+
+def payloads_of(archive, max_bytes=1 << 30):
+    """Each record's offset and payload, with None for damage."""
+    return [(at, getattr(found, "payload", None)) for at, found in read_records(BytesIO(archive), max_bytes)]
+
+
+def test_no_changed_byte_or_cut_in_a_member_costs_another_record():
+    first, middle, last = (record(prose(seed).encode()[:300]) for seed in range(3))
+    sound = [payload for _, payload in payloads_of(first + middle + last)]
+    for at in range(len(middle)):
+        for damaged in (middle[:at] + bytes([middle[at] ^ 0x55]) + middle[at + 1 :], middle[: at + 1]):
+            before, between, after = payloads_of(first + damaged + last)
+            assert (before, after) == ((0, sound[0]), (len(first + damaged), sound[2]))
+            assert between in [(len(first), None), (len(first), sound[1])]
+
+
+@pytest.mark.parametrize("size", range((1 << 14) - 3, (1 << 14) + 3))
+def test_the_next_record_is_found_across_the_end_of_a_block(size):
+    assert payloads_of(b"?" * size + record(b"hello")) == [(0, None), (size, b"hello")]
+
+
+def test_false_starts_in_a_damaged_stretch_are_reported_once():
+    noise = b"?" + b"\x1f\x8b\x08" * 50 + gzip.compress(b"no record") + b"?"
+    assert payloads_of(noise + record(b"hello")) == [(0, None), (len(noise), b"hello")]
+
+
+def test_an_absurd_length_is_damage():
+    member = gzip.compress(b"WARC/1.1\r\nContent-Length: " + b"9" * 5000 + b"\r\n\r\n")
+    assert payloads_of(member + record(b"hello")) == [(0, None), (len(member), b"hello")]
+
+
+@pytest.mark.parametrize("stream_from_bytes", [0, 1 << 30])
+def test_reading_goes_on_after_broken_and_oversized_members(spark, tmp_path, stream_from_bytes):
+    members = [record(b"cut")[:40], record(b"one"), record(b"\0" * 5_000_000), record(b"two")]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    records = read_archives(spark, str(tmp_path), False, max_record_bytes=1000, stream_from_bytes=stream_from_bytes)
+    assert [row.payload for row in records.orderBy("offset").collect()] == [None, b"one", None, b"two"]
