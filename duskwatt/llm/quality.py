@@ -60,63 +60,73 @@ RULES = (
 )
 
 
-def _repeated(values: Column, key: Callable[[Column], Column]) -> Column:
-    """The elements whose `key`, by which they must sort, another element has too."""
+def _window(start: Column) -> list[Column]:
+    words = F.col("words")
+    return [words[start], words[start + 1], words[start + 2]]
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        def has_one(value: Column, at: Column) -> Column:
-            return (key(value) == key(F.get(ordered, at - 1))) | (key(value) == key(F.get(ordered, at + 1)))
-
-        return F.filter(ordered, has_one)
 
-    return computed_once(F.sort_array(values), with_equal_neighbour)
+def _hashed_windows() -> Column:
+    """The three-word windows of `words`, sorted. Each is one bigint, with its hash above its place."""
+    openers = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
+    return F.sort_array(F.transform(openers, lambda _, start: F.shiftleft(F.xxhash64(*_window(start)), 32) + start))
 
 
-def _repeat_words(words: Column) -> Column:
+def _repeat_words(windows: Column) -> Column:
     """How many words lie in a three-word window that the text has twice, in n log n and without a shuffle.
 
-    A window's hash and place are packed into one bigint, which sorts fast. Only windows that share a hash are then
-    compared as text.
+    Only the `_hashed_windows` that share their hash with a neighbour are compared as text.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [words[start], words[start + 1], words[start + 2]]
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_one(entry: Column, at: Column) -> Column:
+            return entry["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
 
-    openers = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    packed = F.transform(openers, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
-    suspects = _repeated(packed, lambda entry: F.shiftright(entry, 32))
+        return F.filter(ordered, has_one)
+
+    def hashes_like_next(at: Column) -> Column:
+        return F.shiftright(windows[at].bitwiseXOR(windows[at + 1]), 32) == 0
+
+    ties = F.filter(F.sequence(F.lit(0), F.size(windows) - 2), hashes_like_next)
+    suspects = F.array_distinct(F.flatten(F.transform(ties, lambda at: F.array(windows[at], windows[at + 1]))))
     starts = F.transform(suspects, lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"))
-    spelt = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start")))
-    repeats = _repeated(spelt, lambda entry: entry["text"])
-    covered = F.flatten(F.transform(repeats, lambda entry: F.sequence(entry["start"], entry["start"] + 2)))
-    return F.size(F.array_distinct(covered))
+    spelt = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *_window(at)).alias("text"), at.alias("start")))
+    repeats = computed_once(F.sort_array(spelt), with_equal_neighbour)
+    covered = F.flatten(F.transform(repeats["start"], lambda start: F.array(start, start + 1, start + 2)))
+    return F.when(F.size(windows) > 1, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def with_signals(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text` and the counts that rules look at, each over the whole text."""
+    """`doc_id`, `text` and the counts that rules look at, each over the whole text.
+
+    Small letters and spaces are most of a text and belong to no counted class of characters, so those classes are
+    counted in the `marks` that are left without them.
+    """
     parts = id_and_text(docs).withColumns(
         {
-            "words": F.regexp_extract_all("text", F.lit(f"[^{SPACE}]+"), 0),
+            "words": F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), ""),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]")),
+            "marks": F.regexp_replace("text", "[a-z ]+", ""),
         }
     )
+    # As a column of their own, the windows are sorted by generated code, not by the interpreter that runs lambdas.
+    parts = parts.withColumn("windows", _hashed_windows())
 
-    def matches(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
+    def marks(kind: str) -> Column:
+        return F.length(F.regexp_replace("marks", f"[^{kind}]+", ""))
 
     signals = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": matches("[#*$%&|<>]"),
+        "n_symbols": marks("#*$%&|<>"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeat_words(F.col("words")),
+        "n_repeat_words": _repeat_words(F.col("windows")),
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size(F.array_distinct("words")),
         "n_stop_words": F.size(F.filter("words", lambda word: word.isin(STOP_WORDS))),
-        "n_signs": matches(rf"[^\p{{L}}{SPACE}\p{{M}}\p{{N}}]"),
-        "n_capitals": matches(r"\p{Lu}"),
-        "n_exclamations": matches("!"),
-        "n_sentences": matches(r"[.!?](?<=[\p{L}\p{N})\"].)(?![^\s\"])"),
+        "n_signs": F.length("marks") - marks(rf"\p{{L}}{SPACE}\p{{M}}\p{{N}}"),
+        "n_capitals": marks(r"\p{Lu}"),
+        "n_exclamations": marks("!"),
+        "n_sentences": F.regexp_count("text", F.lit(r"[.!?](?<=[\p{L}\p{N})\"].)(?![^\s\"])")),
     }
     return parts.select("doc_id", "text", *(count.cast("long").alias(name) for name, count in signals.items()))
 
