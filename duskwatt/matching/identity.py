@@ -6,6 +6,7 @@ matched on the weight of what agrees.
 """
 
 from dataclasses import dataclass
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from duskwatt.operators.inventory import LIGHT_ID
 from duskwatt.operators.joins import splittable_join, union_all
 from duskwatt.operators.ordering import greatest_per_key, with_row_number
 from duskwatt.sources.scratch import materialize, materialize_counted
+from duskwatt.sources.tables import small_table
 from duskwatt.sources.warehouse import LIVE, Warehouse
+from duskwatt.spatial.proximity import POSITION, TARGET_POSITION, pairs_within
 
 IDENTITY_TABLE = "light_identities"
 
@@ -35,23 +38,8 @@ _SAME_COORDINATES_POINTS, _SAME_SPOT_POINTS, _OTHER_SPOT_POINTS = 3, 2, -3
 _SAME_SPOT_M = 12
 _POINTS_TO_MATCH = 4
 
-# Records are compared only if they agree in one of these combinations.
-_SIGNATURES = [
-    [LIGHT_ID],
-    ["legacy_id"],
-    ["image_key"],
-    ["pole_key"],
-    ["north", "east"],
-    ["pole_key", LIGHT_ID],
-    ["pole_key", "tag_key"],
-    ["pole_key", "date_installed"],
-    ["north", "east", "tag_key"],
-    ["tag_key", "date_installed"],
-]
-
 # Lamps get replaced, so they are no evidence. But they tell apart lights that are otherwise alike, such as twin heads.
 _LAMP = ["model_key", "wattage"]
-_REFINEMENTS = [[], ["model_key"], ["wattage"], _LAMP, [*_LAMP, "north", "east", "date_installed"]]
 
 FIELDS = [*_EVIDENCE, "north", "east", *_LAMP]
 
@@ -94,63 +82,142 @@ def _changes() -> Column:
     )
 
 
-def _candidates(leftovers: DataFrame) -> DataFrame:
-    """The `old_key` and `new_key` of records worth comparing: a bounded number for each, however many are alike.
+def _ranked(leftovers: DataFrame) -> DataFrame:
+    """Records of one side that differ only in their id are of one `kind`. Add how many are `alike`, and a `rank`."""
+    described = leftovers.withColumns({"numbered": F.col(LIGHT_ID).isNotNull(), "placed": F.col("north").isNotNull()})
+    shared = F.struct("is_known", "numbered", *(name for name in FIELDS if name != LIGHT_ID))
+    kinds = described.withColumn("kind", F.md5(F.to_json(shared)))
+    sizes = kinds.groupBy("kind").agg(F.count("*").alias("alike"))
+    return materialize(splittable_join(with_row_number(kinds, ["kind"], [LIGHT_ID], "rank"), sizes, ["kind"]))
 
-    A block of records with one signature and several on a side is also divided by each refinement. Within every
-    block, the two sides are lined up in the same order, and records of the same rank are paired.
-    """
-    signatures = ", ".join(
-        f"if({' AND '.join(f'{name} IS NOT NULL' for name in names)}, xxhash64({number}, {', '.join(names)}), NULL)"
-        for number, names in enumerate(_SIGNATURES)
-    )
-    sides = [
-        F.max(F.when(F.col("is_known"), F.col("light_key"))).alias("old_key"),
-        F.max(F.when(~F.col("is_known"), F.col("light_key"))).alias("new_key"),
+
+def _signatures(spot_points: int, both_numbered: bool) -> list[list[str]]:
+    """The least sets of fields that can make a match with these points for the spot. Each match agrees in one."""
+
+    def suffice(names: tuple[str, ...]) -> bool:
+        other_id = _EVIDENCE[LIGHT_ID][1] if both_numbered and LIGHT_ID not in names else 0
+        return spot_points + other_id + sum(_EVIDENCE[name][0] for name in names) >= _POINTS_TO_MATCH
+
+    return [
+        list(names)
+        for size in range(1, len(_EVIDENCE) + 1)
+        for names in combinations(_EVIDENCE, size)
+        if suffice(names) and not any(map(suffice, combinations(names, size - 1)))
     ]
-    signed = leftovers.selectExpr("*", f"explode(array({signatures})) AS block").where(F.col("block").isNotNull())
-    blocks = materialize(signed.groupBy("block").agg(F.count("*").alias("records"), *sides).dropna())
-    crowded = splittable_join(signed, blocks.where("records > 2").select("block"), ["block"], "semi")
-    finer = F.array([F.xxhash64("block", F.lit(number), *names) for number, names in enumerate(_REFINEMENTS)])
-    refined, count = materialize_counted(crowded.withColumn("block", F.explode(finer)))
-    pairs = [blocks.where("records = 2")]
-    if count:
-        ranked = with_row_number(refined, ["block", "is_known"], [*_LAMP, LIGHT_ID, "light_key"], "rank")
-        pairs.append(ranked.groupBy("block", "rank").agg(*sides).dropna())
-    return union_all(pairs).select("old_key", "new_key").distinct()
 
 
-def _likely_pairs(leftovers: DataFrame) -> DataFrame:
-    pairs = _candidates(leftovers)
+def _in_blocks(records: DataFrame, context: list[str]) -> DataFrame:
+    """The `block` of each record that has the fields of its `signature`. Ids aside, a kind's first stands for it."""
+    values = [F.when(F.array_contains("signature", name), F.col(name)) for name in _EVIDENCE]
+    is_filled = sum(value.isNotNull().cast("int") for value in values) == F.size("signature")
+    signed = records.where(is_filled & (F.array_contains("signature", LIGHT_ID) | (F.col("rank") == 1)))
+    return signed.select(F.xxhash64("signature", *context, *values).alias("block"), "kind", "rank")
+
+
+def _blocks_nearby(old: DataFrame, new: DataFrame) -> list[DataFrame]:
+    """Blocks of each side for matches on one spot. An old record visits every new position within its reach."""
+    old, new = (side.withColumnsRenamed({"north": "latitude", "east": "longitude"}) for side in (old, new))
+    spots = pairs_within(*(side.where("placed").select(POSITION).distinct() for side in (old, new)), _SAME_SPOT_M)
+    signature = F.explode(F.lit(_signatures(_SAME_COORDINATES_POINTS, both_numbered=False)))
+    return [
+        _in_blocks(splittable_join(old, spots, POSITION).withColumn("signature", signature), TARGET_POSITION),
+        _in_blocks(new.where("placed").withColumn("signature", signature), POSITION),
+    ]
+
+
+def _blocks_anywhere(old: DataFrame, new: DataFrame) -> list[DataFrame]:
+    """Blocks of each side for matches that are far apart or lack a position, and so must agree in more."""
+    state = ["numbered", "placed"]
+    seen = sorted(old.union(new).select("is_known", *state).distinct().collect())
+    meetings = product([row for row in seen if row.is_known], [row for row in seen if not row.is_known])
+    rows = [
+        (*side, meeting, signature)
+        for meeting, (a, b) in enumerate(meetings)
+        for signature in _signatures(_OTHER_SPOT_POINTS if a.placed and b.placed else 0, a.numbered and b.numbered)
+        for side in (a, b)
+    ]
+    schema = "is_known boolean, numbered boolean, placed boolean, meeting int, signature array<string>"
+    signatures = F.broadcast(small_table(old.sparkSession, rows, schema))
+    return [_in_blocks(side.join(signatures, ["is_known", *state]), ["meeting"]) for side in (old, new)]
+
+
+def _candidates(records: DataFrame) -> DataFrame:
+    """The kind and rank on each side of all pairs that could match: by their id, or as the first of their kinds."""
+    sides = records.where("is_known"), records.where("NOT is_known")
+    old, new = (
+        nearby.union(anywhere).toDF("block", f"{side}_kind", f"{side}_rank")
+        for side, nearby, anywhere in zip(("old", "new"), _blocks_nearby(*sides), _blocks_anywhere(*sides), strict=True)
+    )
+    return splittable_join(old, new, ["block"]).drop("block").distinct()
+
+
+def _matching(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Those of the pairs that have enough `points`, with their `old` and `new` record."""
     for side in ("old", "new"):
-        described = leftovers.select(F.col("light_key").alias(f"{side}_key"), F.struct(*FIELDS).alias(side))
-        pairs = pairs.join(described, f"{side}_key")
-    same_lamp = F.expr(" + ".join(f"int(old.{name} <=> new.{name})" for name in _LAMP))
-    scored = pairs.withColumn("moved_m", distance_m("old.north", "old.east", "new.north", "new.east")).select(
-        "old_key", "new_key", _points().alias("points"), same_lamp.alias("lamp"), _changes().alias("changes")
+        described = records.select("kind", "rank", F.struct("light_key", "alike", *FIELDS))
+        keys = [f"{side}_kind", f"{side}_rank"]
+        pairs = pairs.join(described.toDF(*keys, side), keys)
+    moved = pairs.withColumn("moved_m", distance_m("old.north", "old.east", "new.north", "new.east"))
+    return moved.withColumn("points", _points()).where(F.col("points") >= _POINTS_TO_MATCH)
+
+
+def _likely_pairs(leftovers: DataFrame) -> DataFrame:
+    """Pairs with enough points, in which each record meets every kind that it matches, and its best match there.
+
+    Unless their ids agree, all records of two kinds score the same. So they meet by rank, and those that the larger
+    kind has over meet the last of the smaller.
+    """
+    records = _ranked(leftovers)
+    steps = F.expr("sequence(0, if(old_rank = 1 AND new_rank = 1, greatest(old.alike, new.alike) - 1, 0))")
+    lined_up = (
+        _matching(_candidates(records), records)
+        .withColumn("step", F.explode(steps))
+        .withColumns({f"{side}_rank": F.expr(f"least({side}_rank + step, {side}.alike)") for side in ("old", "new")})
+        .select("old_kind", "old_rank", "new_kind", "new_rank")
+    )
+    return _matching(lined_up, records).select(
+        F.col("old.light_key").alias("old_key"),
+        F.col("new.light_key").alias("new_key"),
+        "points",
+        F.expr(" + ".join(f"int(old.{name} <=> new.{name})" for name in _LAMP)).alias("lamp"),
+        (-F.least(F.floor("moved_m"), F.lit(_SAME_SPOT_M))).alias("nearness"),
+        # Were ties broken by key, a crowd of equals would all claim one record, and a pass would settle one pair.
+        F.xxhash64("old.light_key", "new.light_key").alias("lot"),
+        _changes().alias("changes"),
+        F.expr("least(old.alike, new.alike) > 1").alias("by_rank"),
     )
-    return scored.where(F.col("points") >= _POINTS_TO_MATCH)
 
 
 def _best_pairs(leftovers: DataFrame) -> DataFrame:
     """Pair, one to one, known lights that are not in the export as they were with records that are not yet known.
 
-    Records that lose their match to a better claim are tried again among those that are still free.
+    Two records are paired when each is the other's best claim. Those that lose their match to a better claim are
+    tried again among those that are still free, until no two of these match.
     """
 
     def records_in(pairs: DataFrame) -> DataFrame:
         return pairs.select(F.explode(F.array("old_key", "new_key")).alias("light_key"))
 
-    found = []
+    found, merit = [], ["points", "lamp", "nearness", "lot"]
+    likely, claims = materialize_counted(_likely_pairs(leftovers))
     while True:
-        likely, claims = materialize_counted(_likely_pairs(leftovers))
-        for_new = greatest_per_key(likely, ["new_key"], ["points", "lamp", "old_key"], ["changes"])
-        for_both = greatest_per_key(for_new, ["old_key"], ["points", "lamp", "new_key"], ["changes"])
-        pairs, granted = materialize_counted(for_both.drop("lamp"))
+        for_new = greatest_per_key(likely, ["new_key"], [*merit, "old_key"], ["changes"])
+        for_old = greatest_per_key(likely, ["old_key"], [*merit, "new_key"])
+        for_both = for_new.join(for_old, ["old_key", "new_key"], "semi")
+        pairs, granted = materialize_counted(for_both.select("old_key", "points", "new_key", "changes"))
         found.append(pairs)
-        if granted == claims or records_in(likely).join(records_in(pairs), "light_key", "anti").isEmpty():
+        if granted == claims:
+            return union_all(found)
+        taken = records_in(pairs)
+        # Only records that met by rank have matches that are not listed, and must be lined up anew.
+        if records_in(likely.where("by_rank")).join(taken, "light_key", "anti").isEmpty():
+            likely = likely.join(pairs, "old_key", "anti").join(pairs, "new_key", "anti")
+        else:
+            outbid = records_in(likely).distinct().join(taken, "light_key", "anti")
+            likely = _likely_pairs(materialize(leftovers.join(outbid, "light_key", "semi")))
+        likely, claims = materialize_counted(likely)
+        if not claims:
             return union_all(found)
-        leftovers = materialize(leftovers.join(records_in(pairs), "light_key", "anti"))
 
 
 @dataclass(frozen=True)

@@ -172,6 +172,62 @@ def test_renumbered_heads_of_one_pole_keep_their_keys_however_many_they_are(spar
     assert len(set(keys[1].values())) == 14
 
 
+def keys_through(spark, folder_of, *exports: list[dict]) -> list[dict]:
+    """For each export in turn, the key of each light by its `comments`."""
+    identities, keys = Identities(), []
+    for number, lights in enumerate(exports):
+        export = read_table(spark, folder_of(street_lights=lights), "street_lights")
+        identities = identities.carry_to(str(number), export)
+        keys.append(dict(identities.attach(export).select("comments", "light_key").collect()))
+    return keys
+
+
+@pytest.mark.parametrize("first_id, spacing", [(1000, POLE_SPACING), (0, POLE_SPACING), (1000, POLE_SPACING / 6)])
+def test_lights_with_a_placeholder_pole_keep_their_keys_when_one_is_removed(spark, folder_of, first_id, spacing):
+    shared = {"pole": "UNKNOWN", "date_installed": date(2010, 5, 5), "model": "A", "wattage": 100, "latitude": 30.0}
+    lights = [shared | {"object_id_1": n, "comments": str(n), "longitude": -119 + n * spacing} for n in range(200)]
+    resurveyed = [light | {"object_id_1": first_id + n, "latitude": 30.00001} for n, light in enumerate(lights[1:])]
+    before, after = keys_through(spark, folder_of, lights, resurveyed)
+    assert sum(before[light] == key for light, key in after.items()) == 199
+
+
+def test_no_two_records_match_each_other_better_than_what_they_got(spark, folder_of):
+    random = Random(5)
+    evidence = {
+        "object_id_1": (3, -1, range(60)),
+        "object_id": (3, -3, range(1, 9)),
+        "image_path": (3, -1, "abcdef"),
+        "tag_number": (2, -1, "abcd"),
+        "pole": (2, -2, "abcd"),
+        "date_installed": (2, 0, [date(2010, 5, day) for day in range(1, 5)]),
+    }
+
+    def export(model: str) -> list[dict]:
+        lights = []
+        for _ in range(90):
+            light = {name: random.choice(values) for name, (_, _, values) in evidence.items() if random.random() < 0.6}
+            if random.random() < 0.8:
+                north, east = 30 + random.randrange(2) * 1e-5, -119 + random.randrange(9) * POLE_SPACING
+                light |= {"latitude": north, "longitude": east}
+            lights += [light, *(light | {"object_id_1": n} for n in random.sample(range(60), random.choice([0, 0, 3])))]
+        distinct = [light for n, light in enumerate(lights) if light not in lights[:n]]
+        return [light | {"model": model, "comments": f"{model}{n}"} for n, light in enumerate(distinct)]
+
+    def points(a: dict, b: dict) -> int:
+        total = sum(evidence[name][a[name] != b[name]] for name in evidence if name in a and name in b)
+        if "latitude" in a and "latitude" in b:
+            total += -3 if a["longitude"] != b["longitude"] else 3 if a["latitude"] == b["latitude"] else 2
+        return total
+
+    old, new = export("A"), export("B")
+    before, after = keys_through(spark, folder_of, old, new)
+    scores = {(a["comments"], b["comments"]): points(a, b) for a in old for b in new}
+    got = {light: score for (a, b), score in scores.items() if before[a] == after[b] for light in (a, b)}
+    assert len(set(after.values())) == len(new)
+    assert min(got.values()) >= 4
+    assert sum(score > max(got.get(a, 3), got.get(b, 3)) for (a, b), score in scores.items()) == 0
+
+
 def test_stored_keys_outlast_a_renumbering_and_a_repeated_export(spark, warehouse, folder_of):
     def keys(name, lights):
         export = read_table(spark, folder_of(street_lights=lights), "street_lights")
