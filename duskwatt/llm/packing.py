@@ -3,30 +3,29 @@
 A document longer than a sequence is cut into full windows and a remainder; no other is cut. Pieces are then placed,
 longest first, each in the open window that it fills most tightly.
 
-A task packs the ids that it has just encoded, a pool of some thousand windows at a time, so no token is shuffled or
-stored, and a task that is run again replaces whole sequences. Best fit needs a mix of lengths in each pool: repartition
-a corpus that is sorted by length first.
+Best fit looks only at lengths, so it is worked out for the whole corpus from the number of pieces of each length, in
+memory that depends on the capacity alone. The encoded pieces are stored once and numbered within their length, and
+each looks up its place by that number. So the padding does not depend on the corpus's order or partitions.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duskwatt.llm.batches import as_binaries, offsets_of, ranges, slices
+from duskwatt.llm.batches import as_binaries, map_slices, offsets_of, ranges, slices
 from duskwatt.llm.bpe import ENCODING_SLICE_BYTES, ID, Codec, broadcast_codec
 from duskwatt.llm.columns import id_and_text
+from duskwatt.sources.scratch import materialize
 from duskwatt.sources.tables import estimated_bytes
 
 POOL_TOKENS = 1 << 24
 
-_PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long,"
-    " sequence_tokens long"
-)
+_CUT = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PIECES = f"{_CUT}, sequence_id long, offset long, sequence_tokens long"
 _SMALLEST_PARTITION_BYTES = 4 << 20
 
 
@@ -36,7 +35,7 @@ class OpenWindows:
     def __init__(self, capacity: int):
         self._leaves = 1 << capacity.bit_length()
         self._largest = [0] * (2 * self._leaves)
-        self._windows: list[list[int]] = [[] for _ in range(capacity + 1)]
+        self._windows: list[list[range]] = [[] for _ in range(capacity + 1)]
 
     def _refresh(self, room: int) -> None:
         node = self._leaves + room
@@ -46,35 +45,73 @@ class OpenWindows:
             value = max(value, self._largest[node ^ 1])
             node //= 2
 
-    def put(self, window: int, room: int) -> None:
-        if room:
-            self._windows[room].append(window)
+    def put(self, windows: range, room: int) -> None:
+        if windows:
+            self._windows[room].append(windows)
             self._refresh(room)
 
-    def take_tightest(self, length: int) -> tuple[int, int] | None:
-        """Remove the window with the least room of `length` or more, and return it with that room."""
+    def take_tightest(self, length: int) -> tuple[range, int] | None:
+        """Remove a run of windows with the least room of `length` or more, and return it with that room."""
         if self._largest[1] < length:
             return None
         node = 1
         while node < self._leaves:
             node = 2 * node + (self._largest[2 * node] < length)
         room = node - self._leaves
-        window = self._windows[room].pop()
+        windows = self._windows[room].pop()
         self._refresh(room)
-        return window, room
+        return windows, room
+
+    def rooms(self) -> list[tuple[int, int]]:
+        """The first window of each run, in order, with the room that is left in each of its windows."""
+        return sorted((windows.start, room) for room, runs in enumerate(self._windows) for windows in runs)
+
+
+class Layout:
+    """Best-fit decreasing for `counts[length]` pieces of each length. Windows that fill alike are handled as one run.
+
+    A window that is the tightest for a piece stays so for the next of that length until no more fit. So a length
+    adds at most three runs, however many pieces have it.
+    """
+
+    def __init__(self, counts: Mapping[int, int], capacity: int):
+        self._longer = np.zeros(capacity + 1, np.int64)
+        open_windows, opened, placed, steps = OpenWindows(capacity), 0, 0, []
+        for length, left in sorted(counts.items(), reverse=True):
+            self._longer[length] = placed
+            while left:
+                fresh = range(opened, opened + max(left // (capacity // length), 1))
+                windows, room = open_windows.take_tightest(length) or (fresh, capacity)
+                each = min(room // length, left)
+                used = min(left // each, len(windows))
+                steps.append((placed, windows.start, each, capacity - room))
+                open_windows.put(windows[used:], room)
+                open_windows.put(windows[:used], room - each * length)
+                opened, placed, left = max(opened, windows.stop), placed + used * each, left - used * each
+        self._steps = np.array(steps, np.int64).reshape(-1, 4).T.copy()
+        self._run_starts, rooms = np.array(open_windows.rooms(), np.int64).reshape(-1, 2).T.copy()
+        self._run_tokens = capacity - rooms
+
+    def places(self, lengths: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The window and offset of pieces that are numbered from 0 within their length."""
+        turns = self._longer[lengths] + ranks
+        first_turn, window, each, offset = self._steps[:, np.searchsorted(self._steps[0], turns, "right") - 1]
+        later, slot = np.divmod(turns - first_turn, each)
+        return window + later, offset + slot * lengths
+
+    def tokens_in(self, windows: np.ndarray) -> np.ndarray:
+        return self._run_tokens[np.searchsorted(self._run_starts, windows, "right") - 1]
+
+
+def _ranks(lengths: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Each piece's number among those of its length, along an `order` that sorts them by length first."""
+    return np.argsort(order) - np.searchsorted(lengths[order], lengths)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Each piece's window, numbered from 0, and its offset there. Equal lengths are placed in their given order."""
-    windows, offsets = np.empty((2, len(lengths)), np.int64)
-    open_windows, opened = OpenWindows(capacity), 0
-    order = np.argsort(-lengths, kind="stable")
-    for piece, length in zip(order.tolist(), lengths[order].tolist(), strict=True):
-        window, room = open_windows.take_tightest(length) or (opened, capacity)
-        opened = max(opened, window + 1)
-        windows[piece], offsets[piece] = window, capacity - room
-        open_windows.put(window, room - length)
-    return windows, offsets
+    layout = Layout(dict(enumerate(np.bincount(lengths).tolist())), capacity)
+    return layout.places(lengths, _ranks(lengths, np.argsort(lengths, kind="stable")))
 
 
 def _pieces(rows: pa.RecordBatch, codec: Codec, capacity: int, end_id: int) -> pa.RecordBatch:
@@ -108,14 +145,34 @@ def _pools(pieces: Iterable[pa.RecordBatch], pool_tokens: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(pool)
 
 
-def _placed(pool: pa.Table, capacity: int) -> np.ndarray:
-    """Windows and offsets that do not depend on the order in which the pool's documents arrived."""
-    order = pc.sort_indices(pool, [("doc_id", "ascending"), ("start", "ascending")]).to_numpy()
-    return np.stack(best_fit_decreasing(pool["length"].to_numpy()[order], capacity))[:, np.argsort(order)]
+def _ranked(pools: Iterable[pa.Table], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Add a `rank` among the task's pieces of that length, whatever the order in which a pool's documents arrived."""
+    earlier = np.zeros(capacity + 1, np.int64)
+    for pool in pools:
+        lengths = pool["length"].to_numpy()
+        order = pc.sort_indices(pool, [(name, "ascending") for name in ("length", "doc_id", "start")]).to_numpy()
+        yield from pool.append_column("rank", pa.array(earlier[lengths] + _ranks(lengths, order))).to_batches()
+        earlier += np.bincount(lengths, minlength=capacity + 1)
+
+
+def _placed(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Give stored pieces, which are ranked within their `part`, their places in the layout of all parts together."""
+    earlier_parts = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.zeroifnull(F.sum("count").over(earlier_parts))
+    counts = materialize(pieces.groupBy("part", "length").count().withColumn("earlier", earlier))
+    totals = dict(counts.groupBy("length").sum("count").collect())
+    layout = pieces.sparkSession.sparkContext.broadcast(Layout(totals, capacity))
+
+    def place(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
+        windows, offsets = layout.value.places(rows["length"].to_numpy(), rows["rank"].to_numpy())
+        return {"sequence_id": windows, "offset": offsets, "sequence_tokens": layout.value.tokens_in(windows)}
+
+    ranked = pieces.join(counts, ["part", "length"]).withColumn("rank", F.col("earlier") + F.col("rank"))
+    return map_slices(ranked, "ids", place, _PIECES)
 
 
 def _without_tiny_partitions(docs: DataFrame) -> DataFrame:
-    """Each partition ends in a part-filled window, so those of a few documents are merged, without a shuffle."""
+    """Each partition costs a task and a count per length, so those of a few documents are merged, without a shuffle."""
     size = estimated_bytes(docs)
     return docs if size is None else docs.coalesce(min(size // _SMALLEST_PARTITION_BYTES + 1, 2**31 - 1))
 
@@ -126,27 +183,20 @@ def pack_documents(
     """Encode each row, end it with `end_id`, and give each of its ids a place in a sequence of at most `capacity`.
 
     A row per piece: `doc_id`, `start` in the document, `length`, `doc_tokens`, `ids`, `sequence_id`, `offset` in the
-    sequence, and `sequence_tokens`. Sequence ids are unique but not consecutive. A null or empty text is just `end_id`.
-    Every row is packed, also one with a null or repeated `doc_id`.
+    sequence, and `sequence_tokens`. Sequences are numbered from 0. A null or empty text is just `end_id`.
+    Every row is packed, also one with a null or repeated `doc_id`. A task numbers about `pool_tokens` at a time, which
+    bounds its memory and has no bearing on the fit.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
     codec = broadcast_codec(docs.sparkSession.sparkContext, tokenizer)
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = (_pieces(rows, codec.value, capacity, end_id) for rows in slices(batches, "text", ENCODING_SLICE_BYTES))
-        used = 0
-        for pool in _pools(cut, pool_tokens):
-            windows, offsets = _placed(pool, capacity)
-            filled = np.bincount(windows, pool["length"].to_numpy()).astype(np.int64)
-            first = (pool["part"][0].as_py() << 32) + used
-            used += len(filled)
-            places = {"sequence_id": first + windows, "offset": offsets, "sequence_tokens": filled[windows]}
-            pieces = {name: pool[name] for name in pool.column_names if name != "part"}
-            yield from pa.table(pieces | places).to_batches()
-
-    texts = id_and_text(_without_tiny_partitions(docs))
-    return texts.withColumn("part", F.spark_partition_id()).mapInArrow(pack, _PIECES)
+        return _ranked(_pools(cut, pool_tokens), capacity)
+
+    texts = id_and_text(_without_tiny_partitions(docs)).withColumn("part", F.spark_partition_id())
+    return _placed(materialize(texts.mapInArrow(encode, f"{_CUT}, part int, rank long")), capacity)
 
 
 def padding_for(tokens: str, capacity: int = 2048) -> Column:

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from duskwatt.llm import packing
 from duskwatt.llm.bpe import ID
 from duskwatt.llm.packing import assemble_sequences, best_fit_decreasing, pack_documents
 from duskwatt.llm.queries import packed_pieces
@@ -44,6 +45,17 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(docs_of, configur
     assert all(piece.sequence_tokens == filled[piece.sequence_id] <= 64 for piece in pieces)
 
 
+@pytest.mark.parametrize("partitions, pool_tokens", [(1, 100), (4, 1_000_000)])
+def test_short_documents_fill_the_gaps_of_long_ones_far_away(spark, configure, monkeypatch, partitions, pool_tokens):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(packing, "_SMALLEST_PARTITION_BYTES", 1)
+    # With their end id, 40 documents have 16 tokens, which fill windows by themselves, and 40 have 48.
+    docs = spark.range(0, 80, 1, partitions).selectExpr("id AS doc_id", "repeat('a ', if(id < 40, 15, 47)) AS text")
+    sequences = assemble_sequences(pack_documents(docs, capacity=64, pool_tokens=pool_tokens), capacity=64).collect()
+    assert len(sequences) == 40
+    assert all((each.n_tokens, each.boundaries) == (64, [0, 48]) for each in sequences)
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(docs_of):
     pieces = pack_documents(docs_of([(1, "a a a a a"), (2, "a a a"), (3, None)]), capacity=8)
     sequences = assemble_sequences(pieces, capacity=8, pad_id=7).orderBy("n_tokens").collect()
