@@ -41,13 +41,18 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets, counted by kind and by whether they are live or widely copied."""
+    """Each document's secrets, counted by kind and by whether they are live or widely copied.
+
+    A span is a whole match, so that of an assignment runs from its name to the end of its value.
+    """
 
     def having(field: str, value: object) -> Column:
         return F.filter("secrets", lambda secret: secret[field] == value)
 
     def spelt(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        fields = ("match_start", "rank", "end", "kind")
+        spans = F.sort_array(F.transform(secrets, lambda s: F.struct(*(s[name].alias(name) for name in fields))))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["match_start"], s["end"])), ",")
 
     def counts(field: str, *values: str) -> list[Column]:
         return [F.size(having(field, value)).cast("long").alias(f"n_{value}") for value in values]

@@ -57,13 +57,26 @@ def test_repeat_removal_matches_counting_windows(spark, small_dir, documents):
 def test_secret_spans_match_a_plain_search(spark, small_dir, documents):
     expected = Counter()
     for doc_id, text in documents:
-        spans = sure_spans(text)
+        spans = sure_spans(text, whole=True)
         kinds, spelt = Counter(span[3] for span in spans), ",".join(f"{k}:{start}:{end}" for start, _, end, k in spans)
         expected[doc_id, kinds["assign"], kinds["access"], kinds["hex"], sha256(spelt.encode()).hexdigest()] += 1
     found = queries.secret_spans(spark, small_dir)
     assert rows_in(found, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == expected
 
 
+def test_the_span_of_an_assignment_begins_with_its_name(spark, docs_of, tmp_path):
+    # These credentials are made up for the test.
+    spans = {
+        f'😀 token = "{HEX}"': "assign:2:43,hex:11:43",
+        "'API_KEY': 'abcdefgh' passwd=abcdefg": "assign:1:20",
+        "AKIAQ7X2M9B4TOKEN=abcdefgh": "access:0:17,assign:12:26",
+        "token=token: abcdefgh": "",
+    }
+    docs_of(list(enumerate(spans))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = Counter((n, spelt, sha256(spelt.encode()).hexdigest()) for n, spelt in enumerate(spans.values()))
+    assert rows_in(queries.secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == expected
+
+
 def test_the_token_round_trip_matches_the_library(spark, small_dir, documents):
     library, expected = Tokenizer.from_file(tokenizer_path()), Counter()
     for doc_id, text in documents:
