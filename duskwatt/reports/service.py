@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duskwatt.functions.columns import total
@@ -13,13 +13,14 @@ from duskwatt.operators.rates import PAIR, latest_rate, with_pair_keys
 from duskwatt.operators.stays import class_keys, stays
 
 _LONGEST_MONTH = 31
+_AFTER_DECEMBER = 13
 _FLEET_COUNTS = ("connections", "lights")
 
 
 def _running_darkness(darkness_daily: DataFrame, year: int) -> DataFrame:
-    """One row per month of a year: its `first_day`, and the nights and ticks in its first 0, 1, ... 31 days."""
+    """One row per month of a year: the nights and ticks in its first 0, 1, ... 31 days."""
     day = F.try_to_date(F.concat_ws("-", F.lit(str(year)), "month_num", "day_num"))
-    nights = darkness_daily.where(day.isNotNull()).select(
+    nights = darkness_daily.where(day.isNotNull() & F.col("month_num").isNotNull()).select(
         "month_num", F.struct("day_num", hour_ticks("darkness_hours").alias("ticks")).alias("night")
     )
 
@@ -34,7 +35,6 @@ def _running_darkness(darkness_daily: DataFrame, year: int) -> DataFrame:
         .agg(F.collect_list("night").alias("nights"))
         .select(
             "month_num",
-            F.make_date(F.lit(year), "month_num", F.lit(1)).alias("first_day"),
             running("1").alias("nights_within"),
             running("night.ticks").alias("ticks_within"),
         )
@@ -48,40 +48,65 @@ def _own_wattage(history: DataFrame, rate_wattage: DataFrame) -> DataFrame:
     return splittable_join(latest_rate(coded, per=PAIR), watts, ["rate1"]).select(*PAIR, "wattage")
 
 
-def prorated_kwh(
-    connections: DataFrame, history: DataFrame, rate_wattage: DataFrame, darkness_daily: DataFrame, year: int
-) -> DataFrame:
-    """Each pair's energy per month of a year, counting only the nights it served.
+def _service_levels(connections: DataFrame, calendar: DataFrame, year: int) -> DataFrame:
+    """A row for each pair and month of a year in which one of its stays begins or ends.
 
-    A period's nights are the difference of two running totals, so rows are expanded to months, not to days.
+    `rows` and `lights` are in service at the end of that month, `since`, and stay so up to the month `until`. Had they
+    served all of `since`, it would count `surplus_nights` and `surplus_ticks` more than it does.
     """
     start = F.greatest("start_day", F.lit(date(year, 1, 1)))
     end = F.least("end_day", F.lit(date(year + 1, 1, 1)))
-    # Clipped to one year, a pair has a bounded number of distinct periods however many rows it has.
-    periods = (
+    entry = F.struct(F.col("month_num").cast("int"), F.struct("nights_within", "ticks_within"))
+    by_month = calendar.agg(F.map_from_entries(F.collect_list(entry))).scalar()
+
+    def before_day(running: str) -> Column:
+        return F.get(F.try_element_at(by_month, F.month("day"))[running], F.dayofmonth("day") - 1)
+
+    sign = F.col("sign")
+    lights = sign * F.zeroifnull("lights")
+    amounts = {
+        "rows": sign,
+        "lights": lights,
+        "surplus_nights": sign * before_day("nights_within"),
+        "surplus_ticks": lights * before_day("ticks_within"),
+    }
+    # Summed by month, a pair takes at most twelve rows to its window however many stays it has.
+    steps = (
         stays(connections)
         .where(F.col("location_key").isNotNull() & (start < end))
-        .groupBy(*PAIR, start.alias("start"), end.alias("end"))
-        .agg(F.count("*").alias("rows"), total("lights").alias("lights"))
+        .select(*PAIR, "lights", F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("day", "sign"))
+        .where(F.year("day") == year)
+        .withColumns(amounts)
+        .groupBy(*PAIR, F.month("day").alias("since"))
+        .agg(*(F.sum(name).alias(name) for name in amounts))
     )
-    priced = periods.repartition(*PAIR).join(_own_wattage(history, rate_wattage), PAIR, "left")
+    in_order = Window.partitionBy(*PAIR).orderBy("since")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    levels = {name: F.sum(name).over(so_far) for name in ("rows", "lights")}
+    return steps.withColumns({**levels, "until": F.lead("since", default=_AFTER_DECEMBER).over(in_order)})
 
-    def served(running: str) -> Column:
-        before, through = (
-            F.greatest(F.lit(0), F.least(F.datediff(day, "first_day"), F.lit(_LONGEST_MONTH)))
-            for day in ("start", "end")
-        )
-        return F.get(running, through) - F.get(running, before)
 
+def prorated_kwh(
+    connections: DataFrame, history: DataFrame, rate_wattage: DataFrame, darkness_daily: DataFrame, year: int
+) -> DataFrame:
+    """Each pair's energy per month of a year, counting only the nights it served.
+
+    A pair's stays are added up before they are expanded to months, so no task has to hold the expanded rows.
+    """
+    calendar = _running_darkness(darkness_daily, year)
+    priced = _service_levels(connections, calendar, year).join(_own_wattage(history, rate_wattage), PAIR, "left")
+    month = F.col("month_num")
+
+    def served(level: str, running: str, surplus: str) -> Column:
+        whole_month = F.col(level) * F.get(running, _LONGEST_MONTH)
+        return whole_month - F.when(month == F.col("since"), F.col(surplus)).otherwise(0)
+
+    nights = served("rows", "nights_within", "surplus_nights")
+    kwh = whole_kwh("wattage", served("lights", "ticks_within", "surplus_ticks"))
     return (
-        repeat_for_calendar(priced, _running_darkness(darkness_daily, year))
-        .where(served("nights_within") > 0)
-        .groupBy(*PAIR, "month_num", "wattage")
-        .agg(
-            F.sum(served("nights_within") * F.col("rows")).alias("nights"),
-            F.sum(served("ticks_within") * F.col("lights")).alias("lamp_ticks"),
-        )
-        .select(*PAIR, "month_num", "nights", "wattage", whole_kwh("wattage", "lamp_ticks").alias("est_kwh"))
+        repeat_for_calendar(priced, calendar)
+        .where((month >= F.col("since")) & (month < F.col("until")) & (nights > 0))
+        .select(*PAIR, "month_num", nights.alias("nights"), "wattage", kwh.alias("est_kwh"))
     )
 
 

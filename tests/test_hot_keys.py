@@ -1,5 +1,9 @@
 """Plans that hold up at scale: pushed filters, no pairing of whole tables, and hot keys spread over tasks."""
 
+from datetime import datetime
+from decimal import Decimal
+from itertools import product
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,7 +15,9 @@ from duskwatt.operators.ordering import with_next, with_row_number, with_totals_
 from duskwatt.operators.rates import connection_info
 from duskwatt.plans.checks import CHECKS, count_failures
 from duskwatt.plans.model import LightingModel
-from tests.compare import rows_of
+from duskwatt.reports.sql import PRORATED_RENTAL_KWH
+from tests.compare import assert_matches_sql, rows_of
+from tests.town import town
 
 # Thresholds scaled down so that a few thousand rows behave as billions would.
 AS_IF_LARGE = {
@@ -142,6 +148,27 @@ def test_the_street_mart_neither_shuffles_the_inventory_nor_reads_unused_columns
     assert "image_path" not in main_plan
 
 
+def test_prorated_months_are_never_grouped_sorted_or_shuffled(spark, odd_dir, configure, plan_of):
+    configure(AS_IF_LARGE)
+    plan = plan_of(named_queries()["prorated_rental_kwh"](spark, odd_dir))
+    after_expansion = plan[: plan.index("Generate inline")]
+    assert not any(operator in after_expansion for operator in ("Aggregate", "Sort", "Window", "Exchange"))
+
+
+def test_many_stays_of_one_pair_add_up_across_gaps_in_the_almanac(spark, folder_of):
+    days = [None, datetime(2023, 12, 31), datetime(2025, 1, 1), datetime(2024, 12, 31)]
+    days += [datetime(2024, month, day) for month in (1, 2, 3, 4, 5, 12) for day in (1, 15, 29)]
+    stays = [
+        (location, "zz01", start, end, "Active", None if n % 7 == 0 else Decimal(n % 5 - 1))
+        for n, (start, end) in enumerate(product(days, days))
+        for location in ("L1", f"few{n % 150}", f"own{n}")
+    ]
+    history = [(location, "zz01", 1, "R1000") for location, *_ in stays]
+    nights = [(month, day, Decimal(400 + day) / 40) for month in (1, 5, 12) for day in range(1, 32, 2)]
+    folder = folder_of(**town(billing_connections=stays, rate_history=history, darkness_daily=nights))
+    assert_matches_sql(named_queries()["prorated_rental_kwh"](spark, folder), folder, PRORATED_RENTAL_KWH)
+
+
 def test_the_shortlist_is_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert "10, Partial" in plan_of(named_queries()["top_lights_per_substation"](spark, sample_dir))
 
