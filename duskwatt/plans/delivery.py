@@ -3,10 +3,11 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ShortType, StringType, StructType
 
 from duskwatt.functions.dates import report_month
-from duskwatt.operators.marts import field_names, importer_fields
+from duskwatt.operators.marts import RENTAL, field_names, importer_fields
 from duskwatt.plans.model import LightingModel
 from duskwatt.schemas import schema_of
 from duskwatt.sources.csv_files import read_csv, write_csv
@@ -54,8 +55,10 @@ class MartArchive:
         self.table = PartitionedTable(warehouse.spark, warehouse.path(ARCHIVE, population), schema)
 
     def backfill(self, model: LightingModel) -> None:
-        """Replace the whole archive, estimating all months in one pass."""
-        self.table.replace_parts(self._rows(model, None), "month_num")
+        """Replace the whole archive at once. The billing joins run once, and each month streams to its own files."""
+        months = [row.month_num for row in model.darkness().collect()]
+        rows = self._rows(model.with_stored_rentals() if self.population == RENTAL else model, None)
+        self.table.replace_all({month: rows.where(F.col("month_num").eqNullSafe(month)) for month in months})
 
     def restate(self, model: LightingModel, month: int) -> None:
         """Replace one month. The files of the others are not touched."""

@@ -15,7 +15,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # With a file open for each month, the archive is written without being sorted first.
+    # With a file open for each bucket, a keyed table is written without being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A batch or a run needs more generated classes than the 100 that Spark would keep for the next one.
     "spark.sql.codegen.cache.maxEntries": "1000",

@@ -1,8 +1,9 @@
 """Tables of which single parts can be replaced: months of an archive, batches of a stream, buckets of keys."""
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from duskwatt.functions.columns import ColumnOrName, as_column
 from duskwatt.operators.joins import splittable_join
+from duskwatt.session import side_by_side
 from duskwatt.sources.tables import estimated_bytes, small_table
 from duskwatt.sources.versions import Version, VersionedFolder
 
@@ -53,9 +55,16 @@ class PartitionedTable:
     def replace_part(self, part: int, rows: DataFrame) -> None:
         """Make `rows` the content of one part. Doing so twice equals doing it once."""
         place = self.folder.new_data_folder()
-        rows.select(self.schema.names).write.parquet(self.folder / place)
+        self._write(rows, place)
         self._commit({str(part): place}, [part])
 
+    def replace_all(self, parts: Mapping[int, DataFrame]) -> None:
+        """Replace the whole table by a few parts. Each has a write of its own, so no task sorts rows by their part."""
+        folder = self.folder.new_data_folder()
+        places = {str(part): f"{folder}/{_PART}={part}" for part in parts}
+        side_by_side(self.spark, *(partial(self._write, rows, places[str(part)]) for part, rows in parts.items()))
+        self._commit(places, None)
+
     def replace_parts(self, rows: DataFrame, part: ColumnOrName, parts: Collection[int] | None = None) -> None:
         """Replace the listed parts, or the whole table, by rows that `part` assigns to their parts."""
         place = self.folder.new_data_folder()
@@ -64,6 +73,9 @@ class PartitionedTable:
         subfolders = [name for name in self.folder.names(place) if name.startswith(f"{_PART}=")]
         self._commit({name.removeprefix(f"{_PART}="): f"{place}/{name}" for name in subfolders}, parts)
 
+    def _write(self, rows: DataFrame, place: str) -> None:
+        rows.select(self.schema.names).write.parquet(self.folder / place)
+
     def _current(self) -> Version:
         return self.folder.current() or Version(self.schema, {})
 

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from duskwatt.operators.marts import POPULATIONS, RENTAL, STREET
 from duskwatt.plans.checks import run_checks
@@ -155,3 +156,38 @@ def test_restating_a_month_leaves_the_files_of_the_others(warehouse, sources_of)
     assert rows_of(archive.read_month(3)) == rows_of(corrected.mart(STREET, 3))
     assert archive.read_month(2).inputFiles() == february_files
     assert archive.read_month(2).count() == 8
+
+
+def plans_run_by(spark, action) -> list[str]:
+    def executions() -> dict:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(50)
+        return {run.executionId(): run for run in map(listed.apply, range(listed.size()))}
+
+    earlier = executions()
+    action()
+    return [run.physicalPlanDescription() for number, run in executions().items() if number not in earlier]
+
+
+@pytest.mark.parametrize("population", POPULATIONS)
+def test_a_backfill_sorts_no_monthly_rows_and_joins_billing_once(warehouse, sources_of, configure, population):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    archive, model = MartArchive(warehouse, population), LightingModel.from_sources(sources_of())
+    plans = plans_run_by(warehouse.spark, lambda: archive.backfill(model))
+    writes = [plan for plan in plans if archive.table.folder.path in plan]
+    assert writes and not any("Sort" in plan for plan in writes)
+    assert sum("rate_history" in plan for plan in plans) == (population == RENTAL)
+    assert archive.table.parts() == [2, 3]
+    for month in (2, 3):
+        assert rows_of(archive.read_month(month)) == rows_of(model.mart(population, month))
+
+
+def test_an_archive_stays_as_it_was_if_one_of_its_new_months_fails(warehouse, sources_of):
+    archive = MartArchive(warehouse, STREET)
+    archive.backfill(LightingModel.from_sources(sources_of()))
+    stored = archive.read()
+    before = rows_of(stored)
+    broken = stored.withColumn("kWh", F.raise_error("no estimate").cast("string"))
+    with pytest.raises(Exception, match="no estimate"):
+        archive.table.replace_all({2: stored.limit(1), 3: broken})
+    assert rows_of(archive.read()) == before
